@@ -15,7 +15,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -4,16 +4,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.helpers import EMPTY, NOTE
+from vectorload import ObjectTable
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The time zone has a daylight-saving gap in the test data's month, and no result may show it.
+    # A task may fail once, so that tests can lose one.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -26,3 +31,11 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the tables at their several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def target(spark, tmp_path):
+    """An empty object table with a few classes."""
+    table = ObjectTable(spark, str(tmp_path / "target"))
+    table.create_classes(NOTE, EMPTY)
+    return table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -6,31 +6,27 @@ Inside an object a null field stays null, which leaves it out of the JSON.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# What a null of each scalar type is sent as, and the time of day that follows every date.
+# What a null of each scalar type is sent as, in SQL, and the time of day that follows every date.
 DEFAULTS = {
-    T.StringType(): "",
-    T.BooleanType(): False,
-    T.IntegerType(): 0,
-    T.LongType(): 0,
-    T.DoubleType(): 0.0,
-    T.DateType(): datetime.date(1970, 1, 1),
+    T.StringType(): "''",
+    T.BooleanType(): "false",
+    T.IntegerType(): "0",
+    T.LongType(): "0L",
+    T.DoubleType(): "0.0D",
+    T.DateType(): "DATE '1970-01-01'",
 }
 MIDNIGHT_UTC = "T00:00:00Z"
 
 
 def default_of(data_type: T.DataType) -> Column:
-    """The value that stands for a null property. An object has none and is left out."""
-    if isinstance(data_type, T.StructType):
-        return F.lit(None).cast(data_type)
+    """The value that stands for a null scalar or list. A null object has none and is left out."""
     if isinstance(data_type, T.ArrayType):
         return F.array().cast(data_type)
-    return F.lit(DEFAULTS[data_type]).cast(data_type)
+    return F.expr(DEFAULTS[data_type])
 
 
 def encode_property(value: Column, data_type: T.DataType) -> Column:

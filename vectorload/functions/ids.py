@@ -13,7 +13,7 @@ UUID_SHAPE = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-
 
 def is_uuid(text: Column) -> Column:
     """Whether ``text`` is UUID-shaped and nothing else; false for null."""
-    return text.isNotNull() & text.rlike(rf"\A{UUID_SHAPE}\z")
+    return F.coalesce(text.rlike(rf"\A{UUID_SHAPE}\z"), F.lit(False))
 
 
 def id_verdict(text: Column) -> Column:

@@ -10,13 +10,28 @@ A ``.sql`` file beside a job states the same result for DuckDB, and the tests co
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: the subpackages' public functions that take a session and a data_dir."""
+    found = {}
+    for area in (module for module in pkgutil.iter_modules(__path__) if module.ispkg):
+        package = importlib.import_module(f"{__name__}.{area.name}")
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, job in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+                is_own = job.__module__ == listed.name and not name.startswith("_")
+                if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
+                    found[name] = job
+    return found
+
+
 def expected_sql(job: Callable[..., DataFrame]) -> str | None:
     """The SQL beside ``job`` that states its result, less any generated or free-form column."""
     file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

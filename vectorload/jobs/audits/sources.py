@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vectorload.classes import ClassDefinition, define_class
 from vectorload.functions.ids import id_verdict
 from vectorload.jobs.classes import FULL_ARTICLE, HEADLINE, PASSAGE
-from vectorload.jobs.loads.passages import MULTI_VECTORS, NAMED_VECTORS
+from vectorload.jobs.inputs import MULTI_VECTORS, NAMED_VECTORS
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators import profile

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.jobs.classes import CLASSES_BY_TOPIC
-from vectorload.jobs.tables import read_table
+from vectorload.jobs.tables import read_input, read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators import topic_profile
 from vectorload.operators.groups import latest_by_key
@@ -31,7 +31,7 @@ def latest_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields in which messages have drifted from their class, and when that was first seen."""
     return topic_profile.schema_drift(
-        read_table(spark, data_dir, "topic_messages"),
+        read_input(spark, data_dir, "topic_messages"),
         read_table(spark, data_dir, "class_properties"),
         {topic: definition.name for topic, definition in CLASSES_BY_TOPIC.items()},
         ignore=["id_column", "embedding"],

@@ -2,34 +2,25 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.classes import define_class
 from vectorload.functions import ids
-from vectorload.jobs.classes import RAW_MESSAGE
+from vectorload.jobs.classes import MARKER, RAW_MESSAGE
 from vectorload.jobs.delivery.faulty_targets import BusyTarget, ErraticTarget, UnreachableTarget
-from vectorload.jobs.tables import read_table
+from vectorload.jobs.inputs import article_ids
+from vectorload.jobs.tables import read_input
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import batch_outcomes, object_outcomes
 from vectorload.options import DEFAULT_BATCH_SIZE
 from vectorload.plans.load import load
 from vectorload.plans.ordered import load_by_shard
+from vectorload.sinks.client import Client
 from vectorload.sources.topics import POSITION, SHARD
 
-# An object that is nothing but its id.
-MARKER = define_class("Marker")
-
 _BATCH = [*SHARD, "shard_batch_no"]
 
 
-def article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct ids of the articles, well formed or not."""
-    return read_table(spark, data_dir, "articles").select("id_col").dropna().distinct()
-
-
 def sized_batches(
     spark: SparkSession,
     data_dir: str,
@@ -43,7 +34,7 @@ def sized_batches(
     """
     work = Workspace(spark, work_dir, RAW_MESSAGE)
     own_id = ids.uuid5(ids.key_name(*map(F.col, POSITION)))
-    rows = read_table(spark, data_dir, "topic_messages").select(
+    rows = read_input(spark, data_dir, "topic_messages").select(
         *POSITION,
         "msg_value",
         F.coalesce("msg_key", own_id).alias("object_id"),
@@ -96,11 +87,11 @@ def retry_with_shared_budget(
 
 
 def _send_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None, client: Any
+    spark: SparkSession, data_dir: str, work_dir: str | None, client: type[Client]
 ) -> DataFrame:
     work = Workspace(spark, work_dir, RAW_MESSAGE)
     receipts = load_by_shard(
-        read_table(spark, data_dir, "topic_messages").select(*POSITION, "msg_value"),
+        read_input(spark, data_dir, "topic_messages").select(*POSITION, "msg_value"),
         work.options(RAW_MESSAGE, receipts=True),
         client=client,
         idFrom=POSITION,

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.functions.ids import is_uuid
-from vectorload.jobs.classes import ARTICLE, HEADLINE
-from vectorload.jobs.delivery.batches import MARKER, article_ids
+from vectorload.jobs.classes import ARTICLE, HEADLINE, MARKER
 from vectorload.jobs.delivery.faulty_targets import StubbornTarget
-from vectorload.jobs.loads.articles import PER_TENANT, article_rows
+from vectorload.jobs.inputs import PER_TENANT, article_ids, article_rows
 from vectorload.jobs.tables import REVISION, read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import is_ok

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vectorload.errors import OptionError
 from vectorload.jobs.classes import ARTICLE
 from vectorload.jobs.delivery.faulty_targets import GuardedTarget, VectorizingTarget
-from vectorload.jobs.loads.articles import OWN_IDS_AND_VECTORS, article_rows
+from vectorload.jobs.inputs import OWN_IDS_AND_VECTORS, article_rows
 from vectorload.jobs.tables import REVISION
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import object_outcomes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import define_class
 from vectorload.functions.vectors import is_broken
-from vectorload.jobs.tables import read_table
+from vectorload.jobs.tables import read_input, read_table
 from vectorload.operators.catalog import column_types
 from vectorload.operators.conform import FAULTS, conform
 from vectorload.operators.objects import accepted, build_objects, payload
@@ -42,7 +42,7 @@ def build_object_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text sent for each article with an id and a finite embedding, and what it says."""
     roles = Roles(id="id_col", check_ids=False, tenant="tenant_a", vector="embedding", keep=("row_id",))
     rows = (
-        read_table(spark, data_dir, "articles")
+        read_input(spark, data_dir, "articles")
         .where(~is_broken(F.col("embedding")))
         .select("row_id", "id_col", "embedding", *DATED_ARTICLE.property_names)
     )
@@ -51,7 +51,7 @@ def build_object_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         properties struct<title string, keywords array<string>, published_on string>"""
     return (
         accepted(build_objects(rows, DATED_ARTICLE, roles))
-        .select("trace.row_id", "object_id", payload().alias("payload"))
+        .select("trace.row_id", "object_id", payload(roles).alias("payload"))
         .withColumn("sent", F.from_json("payload", sent_type))
         .select(
             "row_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vectorload.classes import ClassDefinition
 from vectorload.functions.ids import is_uuid
 from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, HEADLINE, PASSAGE
-from vectorload.jobs.loads.passages import MULTI_VECTORS, NAMED_VECTORS
+from vectorload.jobs.inputs import MULTI_VECTORS, NAMED_VECTORS
 from vectorload.jobs.tables import read_table
 from vectorload.operators.conform import FAULTS, conform, target_schema
 from vectorload.operators.objects import accepted, build_objects, with_generated_ids

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vectorload.classes import ClassDefinition, define_class
 from vectorload.functions import encoding, json_values
 from vectorload.jobs.classes import VENUE_DETAILS
-from vectorload.jobs.tables import read_table
+from vectorload.jobs.tables import read_input, read_table
 from vectorload.operators.conform import FAULTS
 from vectorload.operators.objects import encode_properties
 from vectorload.options import Roles
@@ -18,13 +18,13 @@ from vectorload.options import Roles
 _BY_ROW = Roles(keep=("row_id",))
 
 
-def encoded_columns(table: DataFrame, definition: ClassDefinition) -> DataFrame:
+def _encoded(table: DataFrame, definition: ClassDefinition) -> DataFrame:
     """A table's row_id, the values sent for the class's properties, and the row's ``FAULTS``."""
     return encode_properties(table.select("row_id", *definition.property_names), definition, _BY_ROW)
 
 
 def _preview(spark: SparkSession, data_dir: str, table: str, **types: Any) -> DataFrame:
-    return encoded_columns(read_table(spark, data_dir, table), define_class("Preview", **types))
+    return _encoded(read_table(spark, data_dir, table), define_class("Preview", **types))
 
 
 def encode_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def encode_bool_date_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_nested_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the JSON of a nested object has: a null field is left out, not defaulted."""
-    encoded = encoded_columns(read_table(spark, data_dir, "places"), VENUE_DETAILS)
+    encoded = _encoded(read_table(spark, data_dir, "places"), VENUE_DETAILS)
     return encoded.select("row_id", F.json_object_keys(F.to_json("details")).alias("sent_fields"))
 
 
@@ -66,14 +66,14 @@ def encode_object_array(spark: SparkSession, data_dir: str) -> DataFrame:
     (details,) = VENUE_DETAILS.properties
     inspected = ClassDefinition("Inspected", details.nested[-1:])
     rows = read_table(spark, data_dir, "places").select("row_id", "details.inspections")
-    return encoded_columns(rows, inspected).select(
+    return _encoded(rows, inspected).select(
         "row_id", F.col("inspections.passed").alias("passed"), F.col("inspections.held_on").alias("held_on")
     )
 
 
 def encode_deep_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value sent for objects inside lists inside an object; null fields are left out."""
-    encoded = encoded_columns(read_table(spark, data_dir, "places"), VENUE_DETAILS)
+    encoded = _encoded(read_input(spark, data_dir, "places"), VENUE_DETAILS)
     sent_type = encoding.encoded_type(VENUE_DETAILS.schema["details"].dataType)
     values = encoding.list_values(F.col("details"), sent_type, F.lit("details"))
     return encoded.select("row_id", F.inline(values))

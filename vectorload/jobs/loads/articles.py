@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from vectorload.errors import InvalidRowsError
 from vectorload.functions.ids import is_uuid
 from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, HEADLINE, OWN_VECTOR
-from vectorload.jobs.tables import REVISION, read_table
+from vectorload.jobs.inputs import OWN_IDS_AND_VECTORS, PER_TENANT, article_rows
+from vectorload.jobs.tables import REVISION, read_input, read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.groups import line_up
 from vectorload.operators.messages import Route, decode_messages
@@ -21,16 +22,6 @@ from vectorload.sources.topics import RECENCY
 
 log = logging.getLogger(__name__)
 
-# Articles go under their own ids with their own embeddings, and the latest revision wins.
-OWN_IDS_AND_VECTORS: dict[str, Any] = {"id": "id_col", "vector": "embedding", "orderBy": REVISION}
-PER_TENANT: dict[str, Any] = {**OWN_IDS_AND_VECTORS, "tenantColumn": "tenant_name"}
-
-
-def article_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    """The columns that class Article needs under ``OWN_IDS_AND_VECTORS``, and any ``more``."""
-    articles = read_table(spark, data_dir, "articles")
-    return articles.select(*ARTICLE.property_names, "id_col", "embedding", *REVISION, *more)
-
 
 def load_articles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The basic load: every row becomes a new object under a generated id.
@@ -38,7 +29,7 @@ def load_articles(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     Rows whose word count does not fit 32 bits are quarantined.
     """
     work = Workspace(spark, work_dir, FULL_ARTICLE)
-    rows = read_table(spark, data_dir, "articles").select("row_id", *FULL_ARTICLE.property_names)
+    rows = read_input(spark, data_dir, "articles").select("row_id", *FULL_ARTICLE.property_names)
     load(rows, work.options(FULL_ARTICLE, quarantine=True), ignore="row_id")
     return work.loaded(FULL_ARTICLE).select("object_id", "properties.*")
 
@@ -63,7 +54,7 @@ def load_articles_for_tenant(
 ) -> DataFrame:
     """Two writes into one class: all articles for one tenant, and the public ones for another."""
     work = Workspace(spark, work_dir, HEADLINE)
-    articles = read_table(spark, data_dir, "articles")
+    articles = read_input(spark, data_dir, "articles")
     for tenant, rows in {"tenant_a": articles, "tenant_b": articles.where("is_public")}.items():
         load(
             rows.select("title", "id_col", *REVISION),
@@ -137,7 +128,7 @@ def attach_late_vectors(
     articles = read_table(spark, data_dir, "articles").select(
         F.col("id_col").alias("object_id"), "title", *REVISION
     )
-    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == "vectors")
+    messages = read_input(spark, data_dir, "topic_messages").where(F.col("topic") == "vectors")
     roles = Roles(id="id_column", vector="embedding", keep=tuple(RECENCY))
     offers = decode_messages(messages, Route(OWN_VECTOR, roles)).select(
         F.col("id_column").alias("object_id"), "embedding", *RECENCY

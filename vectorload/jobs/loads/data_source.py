@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import ClassDefinition
 from vectorload.jobs.classes import PLACE, VENUE_DETAILS
-from vectorload.jobs.tables import read_table, stream_table
+from vectorload.jobs.tables import read_input, stream_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.load import prepare
 from vectorload.sinks.data_source import FORMAT, register
@@ -21,7 +21,7 @@ def append_with_writer(
 ) -> DataFrame:
     """Append the places with ``write.format``, under ids that are derived from their row_id."""
     work = Workspace(spark, work_dir, PLACE)
-    requests, options = _prepared(work, read_table(spark, data_dir, "places"), PLACE)
+    requests, options = _prepared(work, read_input(spark, data_dir, "places"), PLACE)
     requests.write.format(FORMAT).options(**options).mode("append").save()
     return work.loaded(PLACE).select("object_id", "properties.title", "properties.geo.*")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import define_class
 from vectorload.jobs.classes import ARTICLE
-from vectorload.jobs.loads.articles import PER_TENANT, article_rows
+from vectorload.jobs.inputs import PER_TENANT, article_rows
 from vectorload.jobs.tables import read_export
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.reconcile import with_stored_fields

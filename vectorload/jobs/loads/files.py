@@ -7,28 +7,19 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import ClassDefinition
 from vectorload.jobs.classes import AUTHOR_LIST, BOOK, CLASSES_BY_FOLDER, MOVIE
-from vectorload.jobs.tables import read_table
+from vectorload.jobs.tables import read_input
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.load import load
 from vectorload.sources import csv_files, json_files
 
 
-def parsed_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.parse_lines(read_table(spark, data_dir, "movie_lines"), MOVIE.schema)
-
-
-def parsed_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    files = read_table(spark, data_dir, "json_files").where(F.col("folder_name") == folder)
-    return json_files.parse_files(files)
-
-
 def load_movies_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load every good CSV line as a movie, with titles and people's names in lower case.
 
     The job fails unless the target then holds as many objects as there are good lines.
     """
     work = Workspace(spark, work_dir, MOVIE)
-    records = csv_files.good_records(parsed_movie_lines(spark, data_dir))
+    records = csv_files.good_records(_parsed_movie_lines(spark, data_dir))
     lowered = {name: F.lower(name) for name in ("title", "actors", "director")}
     load(records.withColumns(lowered), work.options(MOVIE))
     work.check_count(MOVIE, records.count())
@@ -39,7 +30,7 @@ def csv_rejected_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the lines that the movie load skips, with file, line number and reason."""
-    bad = csv_files.bad_lines(parsed_movie_lines(spark, data_dir))
+    bad = csv_files.bad_lines(_parsed_movie_lines(spark, data_dir))
     return Workspace(spark, work_dir).save(
         "quarantine", bad.select("file_id", "line_no", "reason", "line_text")
     )
@@ -80,7 +71,7 @@ def _load_folder(
     definition: ClassDefinition,
 ) -> DataFrame:
     work = Workspace(spark, work_dir, definition)
-    parsed = parsed_folder(spark, data_dir, folder)
+    parsed = _parsed_folder(spark, data_dir, folder)
     work.save("skipped_files", json_files.skipped_files(parsed))
     load(json_files.documents(parsed, definition.schema), work.options(definition))
     return work.loaded(definition)
@@ -93,7 +84,7 @@ def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     work = Workspace(spark, work_dir, *CLASSES_BY_FOLDER.values())
     books, authors = (
-        json_files.check_columns(parsed_folder(spark, data_dir, folder), definition.schema)
+        json_files.check_columns(_parsed_folder(spark, data_dir, folder), definition.schema)
         for folder, definition in CLASSES_BY_FOLDER.items()
     )
     verdict = ["file_id", "extra_columns", "missing_columns", "is_accepted"]
@@ -104,3 +95,12 @@ def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = N
         rows = json_files.documents(accepted, definition.schema, any_case=True)
         load(rows, work.options(definition))
     return checked.select(*verdict)
+
+
+def _parsed_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.parse_lines(read_input(spark, data_dir, "movie_lines"), MOVIE.schema)
+
+
+def _parsed_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    files = read_input(spark, data_dir, "json_files").where(F.col("folder_name") == folder)
+    return json_files.parse_files(files)

@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.jobs.classes import PASSAGE, PLACE
-from vectorload.jobs.tables import read_table
+from vectorload.jobs.inputs import MULTI_VECTORS, NAMED_VECTORS
+from vectorload.jobs.tables import read_input
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.load import load
 
-NAMED_VECTORS = {"vectors:regular": "title_vector", "vectors:regular2": "body_vector"}
-MULTI_VECTORS = {"multiVectors:multi": "token_vectors", "multiVectors:multi2": "patch_vectors"}
-
 
 def load_named_vectors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -54,7 +52,7 @@ def _load_passages(
     spark: SparkSession, data_dir: str, work_dir: str | None, vectors: Mapping[str, str]
 ) -> DataFrame:
     work = Workspace(spark, work_dir, PASSAGE)
-    rows = read_table(spark, data_dir, "passages").select("row_id", "title", *vectors.values())
+    rows = read_input(spark, data_dir, "passages").select("row_id", "title", *vectors.values())
     load(rows, work.options(PASSAGE, quarantine=True, receipts=True) | vectors, keep="row_id")
     return work.traced(PASSAGE).select("trace.row_id", "properties.title", "vectors", "multi_vectors")
 
@@ -62,7 +60,7 @@ def _load_passages(
 def load_places_geo(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load places whose coordinates are a nested column. A missing coordinate never becomes 0."""
     work = Workspace(spark, work_dir, PLACE)
-    rows = read_table(spark, data_dir, "places").select("row_id", *PLACE.property_names)
+    rows = read_input(spark, data_dir, "places").select("row_id", *PLACE.property_names)
     load(rows, work.options(PLACE, receipts=True), keep="row_id")
     return work.traced(PLACE).select(
         "trace.row_id",

@@ -74,10 +74,11 @@ def load_orders_with_lines(
         F.struct(F.col("c_name").alias("name")).alias("customer"),
     )
     # Customers are joined first, while rows are narrow and Spark can still split a hot customer.
+    # The lines are the larger side, so they stay where their aggregation has put them.
     rows = (
         read_table(spark, data_dir, "orders")
         .join(customers, "o_custkey", "left")
-        .join(lines, "o_orderkey", "left")
+        .join(lines.hint("merge"), "o_orderkey", "left")
         .select(
             F.col("o_orderkey").alias("order_key"),
             F.col("o_orderdate").alias("order_date"),

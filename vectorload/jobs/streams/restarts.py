@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.jobs.classes import GAME, HEADLINE, PERSON, RAW_MESSAGE
-from vectorload.jobs.streams.topics import ROUTES
+from vectorload.jobs.inputs import ROUTES
 from vectorload.jobs.tables import read_table, stream_topics
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import is_ok
 from vectorload.plans.load import load
-from vectorload.sources.topics import POSITION, replay_in_waves, stream_parquet
+from vectorload.sources.parquet import stream_parquet
+from vectorload.sources.topics import POSITION, replay_in_waves
 from vectorload.streaming.changes import forward_changes
 from vectorload.streaming.messages import load_messages, route_messages
 from vectorload.streaming.queries import CATCH_UP

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import define_class
 from vectorload.jobs.classes import ARTICLE
-from vectorload.jobs.loads.articles import PER_TENANT
+from vectorload.jobs.inputs import PER_TENANT
 from vectorload.jobs.tables import REVISION, stream_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.sources.object_table import KEY

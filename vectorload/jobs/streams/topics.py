@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +10,17 @@ from pyspark.sql import functions as F
 from vectorload.classes import ClassDefinition
 from vectorload.functions.encoding import encode_property
 from vectorload.jobs.classes import BULLETIN, CLASSES_BY_TOPIC, GAME, OWN_VECTOR, PERSON
+from vectorload.jobs.inputs import ROUTES
 from vectorload.jobs.tables import read_export, stream_table, stream_topics
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.messages import Route, dead_letters, decode_messages
 from vectorload.operators.reconcile import with_stored_fields
 from vectorload.options import Roles
 from vectorload.sources.object_table import change_since
-from vectorload.sources.topics import POSITION, RECENCY
+from vectorload.sources.topics import POSITION
 from vectorload.streaming.messages import load_messages, route_messages
 from vectorload.streaming.queries import CATCH_UP
 
-# Messages bring their own id, and the newest one of an id wins.
-KEYED: dict[str, Any] = {"id": "id_column", "orderBy": RECENCY}
-ROUTES: dict[str, dict[str, Any]] = {
-    "bulletins": {"className": BULLETIN.name, "idFrom": POSITION},
-    "games": {"className": GAME.name, **KEYED},
-    "people": {"className": PERSON.name, **KEYED},
-    "vectors": {"className": OWN_VECTOR.name, **KEYED, "vector": "embedding"},
-}
-
 
 def stream_json_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.sources.topics import stream_parquet
+from vectorload.sources.parquet import spread_over_cores, stream_parquet
 
 SCHEMAS = {
     "articles": """
@@ -65,11 +65,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that parses or encodes every row, and so needs every core."""
+    return spread_over_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream from its first row on, in micro-batches of bounded size."""
     limit = _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     path = f"{data_dir}/{name}.parquet"
-    return stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=str(limit))
+    rows = stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=str(limit))
+    return spread_over_cores(rows, path)
 
 
 def stream_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:

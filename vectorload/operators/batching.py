@@ -4,8 +4,6 @@ One task that reads a shard in order closes a batch whenever it holds a given nu
 ids, so every batch depends on all before it. A *segment* is a run of whole batches, named by the
 number of its first. A sender that starts on a segment cuts exactly the batches that the one task
 would have cut there.
-
-Both functions take rows with topic, shard_no, offset_no and object_id, and add first_batch_no.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vectorload.operators.groups import number_rows
 from vectorload.sources.topics import POSITION, SHARD, STRETCH_OFFSETS, stretch_of_offset
 
 _STRETCH = [*SHARD, "stretch"]
@@ -43,31 +40,29 @@ _CUT = pa.schema(
 )
 
 
-def segments_of_unique_ids(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
-    """Where no id repeats, a row's rank in its shard settles its batch; each is a segment."""
-    ranked = number_rows(rows, SHARD, stretch_of_offset(width), "offset_no", "_rank")
-    return ranked.withColumn("first_batch_no", F.expr(f"(_rank - 1) div {size} + 1")).drop("_rank")
-
-
-def segments(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
-    """Start a segment in each stretch of ``width`` offsets in which a batch closes.
+def find_cuts(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
+    """For each stretch of ``width`` offsets, where its first batch of ``size`` ids closes.
 
-    A batch that is open when a stretch begins can only close on the first sight of one of the
-    stretch's first ``size`` ids. Every stretch is summarised in parallel for each of these
-    cases. One pass over a shard's summaries then picks the cases that come true.
+    ``rows`` has topic, shard_no, offset_no and object_id. A batch that is open when a stretch
+    begins can only close on the first sight of one of the stretch's first ``size`` ids. Every
+    stretch is summarised in parallel for each of these cases. One pass over a shard's summaries
+    then picks the cases that come true.
     """
-    stretches = rows.withColumn("stretch", stretch_of_offset(width))
-    cuts = (
-        stretches.select(*POSITION, "stretch", "object_id")
+    return (
+        rows.select(*POSITION, stretch_of_offset(width).alias("stretch"), "object_id")
         .groupBy(*_STRETCH)
         .applyInArrow(lambda stretch: _summarise(stretch, size), from_arrow_schema(_SUMMARY))
         .repartition(*SHARD)
         .sortWithinPartitions(*_STRETCH)
         .mapInArrow(functools.partial(_place_cuts, size=size), from_arrow_schema(_CUT))
     )
+
+
+def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS) -> DataFrame:
+    """Add first_batch_no, which names the segment that ``cuts`` put each row in."""
     is_after_cut = F.col("offset_no") > F.col("cut_after")
     first_batch_no = F.when(is_after_cut, F.col("after_cut")).otherwise(F.col("before_cut"))
-    placed = stretches.join(cuts, _STRETCH)
+    placed = rows.withColumn("stretch", stretch_of_offset(width)).join(cuts, _STRETCH)
     return placed.select(*rows.columns, first_batch_no.alias("first_batch_no"))
 
 

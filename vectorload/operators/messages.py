@@ -54,15 +54,14 @@ def message_objects(messages: DataFrame, route: Route) -> DataFrame:
 def routed_objects(messages: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
     """:func:`message_objects` with a route per topic, in a single pass over the messages.
 
-    The routes must trace the same columns. Any other topic is rejected as ``unknown_topic``.
+    The routes must trace the same columns, and a vector column is null in those that have none.
+    Any other topic is rejected as ``unknown_topic``.
     """
     by_topic = {topic: _object_columns(route) for topic, route in routes.items()}
     columns = {}
-    for name in next(iter(by_topic.values())):
-        chosen = F
-        for topic, own in by_topic.items():
-            chosen = chosen.when(F.col("topic") == topic, own[name])
-        columns[name] = chosen
+    for topic, own in by_topic.items():
+        for name, value in own.items():
+            columns[name] = columns.get(name, F).when(F.col("topic") == topic, value)
     unknown = all_faults(fault(F.lit(True), "topic", "unknown_topic"))
     columns["faults"] = columns["faults"].otherwise(unknown)
     return _select(messages, list(routes.values()), columns)

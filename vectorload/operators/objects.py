@@ -1,15 +1,16 @@
 """Turning rows into objects, and finding the rows that cannot become one.
 
-An *object frame* has the same columns whatever the class:
+An *object frame* has these columns whatever the class:
 
     class_name, tenant_name, object_id    the object's identity; see ``with_generated_ids``
     properties_json                       its encoded properties
-    vector, vectors, multi_vectors        its default vector, named vectors and multi-vectors
-    trace                                 the ``keep`` and ``orderBy`` columns, if there are any
     faults                                (column_name, reason) for all that is wrong with the row
-    source                                the row as it came
+    source                                the row as it came; Spark prunes it where it is not used
+
+and these if the roles call for them:
 
-Spark prunes the last two wherever they are not used.
+    vector, vectors, multi_vectors        its default vector, named vectors and multi-vectors
+    trace                                 the ``keep`` and ``orderBy`` columns
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ from vectorload.options import Roles
 
 OBJECT_KEY = ["class_name", "tenant_name", "object_id"]
 VECTOR_COLUMNS = ["vector", "vectors", "multi_vectors"]
-OBJECT_COLUMNS = [*OBJECT_KEY, "properties_json", *VECTOR_COLUMNS]
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
@@ -42,7 +42,7 @@ def build_objects(
     rows: DataFrame, definition: ClassDefinition, roles: Roles = Roles()
 ) -> DataFrame:
     """One object per row of a table or stream, as an object frame. Needs no shuffle."""
-    source = F.struct(*map(column, rows.columns)).alias("_source")
+    source = F.struct("*").alias("_source")
     conformed = conform(rows, definition, roles, add=[source])
     parsed = _parse_json_text(conformed, sent_properties(definition, roles))
     columns = object_columns(definition, roles, column)
@@ -93,10 +93,8 @@ def object_columns(
 ) -> dict[str, Column]:
     """An object frame's columns but ``source``, given each input column in its proper type."""
 
-    def by_name(columns: Mapping[str, str], value_type: T.DataType) -> Column:
-        pairs = [part for name, c in columns.items() for part in (F.lit(name), value_of(c))]
-        named = F.create_map(*pairs) if pairs else F.lit(None)
-        return named.cast(T.MapType(T.StringType(), value_type))
+    def by_name(columns: Mapping[str, str]) -> Column:
+        return F.create_map(*(x for name, c in columns.items() for x in (F.lit(name), value_of(c))))
 
     tenant = value_of(roles.tenant_column) if roles.tenant_column else F.lit(roles.tenant)
     object_id = value_of(roles.id) if roles.id else F.lit(None)
@@ -111,10 +109,13 @@ def object_columns(
         "tenant_name": tenant.cast("string"),
         "object_id": object_id.cast("string"),
         "properties_json": F.to_json(F.struct(*properties), _WITHOUT_NULLS),
-        "vector": F.lit(value_of(roles.vector) if roles.vector else None).cast(classes.VECTOR_TYPE),
-        "vectors": by_name(roles.vectors, classes.VECTOR_TYPE),
-        "multi_vectors": by_name(roles.multi_vectors, classes.MULTI_VECTOR_TYPE),
     }
+    if roles.vector:
+        columns["vector"] = value_of(roles.vector)
+    if roles.vectors:
+        columns["vectors"] = by_name(roles.vectors)
+    if roles.multi_vectors:
+        columns["multi_vectors"] = by_name(roles.multi_vectors)
     if roles.traced:
         columns["trace"] = F.struct(*(value_of(name).alias(name) for name in roles.traced))
     columns["faults"] = _role_faults(roles, value_of, columns["tenant_name"])
@@ -140,6 +141,11 @@ def _role_faults(roles: Roles, value_of: Callable[[str], Column], tenant: Column
     return all_faults(*found)
 
 
+def vector_columns(roles: Roles) -> list[str]:
+    """Those of ``VECTOR_COLUMNS`` that objects have under ``roles``."""
+    return [name for name in VECTOR_COLUMNS if getattr(roles, name)]
+
+
 def accepted(objects: DataFrame) -> DataFrame:
     """The objects that can be sent."""
     return objects.where(F.size("faults") == 0).drop("faults", "source")
@@ -173,27 +179,21 @@ def with_generated_ids(objects: DataFrame, seed: int | None = None) -> DataFrame
     return objects.withColumn("object_id", F.coalesce("object_id", F.uuid(seed)))
 
 
-def payload() -> Column:
+def payload(roles: Roles) -> Column:
     """An object of an object frame as the JSON text that a request carries."""
 
-    def without_braces(value: Column) -> Column:
+    def without_braces(value: Column | str) -> Column:
         return F.regexp_extract(F.to_json(value, _WITHOUT_NULLS), r"(?s)\A\{(.*)\}\z", 1)
 
     head = F.struct(
         F.col("class_name").alias("class"),
         F.col("object_id").alias("id"),
         F.col("tenant_name").alias("tenant"),
-        "vector",
-    )
-    # Named vectors and multi-vectors share one JSON object but no Spark type, so their texts
-    # are spliced together, as is the text of the properties.
-    named = F.concat_ws(",", *(without_braces(F.col(c)) for c in ("vectors", "multi_vectors")))
-    has_named = F.col("vectors").isNotNull() | F.col("multi_vectors").isNotNull()
-    return F.concat(
-        F.lit("{"),
-        without_braces(head),
-        F.lit(',"properties":'),
-        F.col("properties_json"),
-        F.when(has_named, F.concat(F.lit(',"vectors":{'), named, F.lit("}"))).otherwise(""),
-        F.lit("}"),
+        *(["vector"] if roles.vector else []),
     )
+    # The properties are JSON text already, and named vectors and multi-vectors share one JSON
+    # object but no Spark type. So the parts are joined as text.
+    parts = [F.lit("{"), without_braces(head), F.lit(',"properties":'), "properties_json"]
+    if named := [without_braces(name) for name in vector_columns(roles) if name != "vector"]:
+        parts += [F.lit(',"vectors":{'), F.concat_ws(",", *named), F.lit("}")]
+    return F.concat(*parts, F.lit("}"))

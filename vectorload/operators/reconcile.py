@@ -113,26 +113,25 @@ def compare_objects(
 
     Gives each key's sync_state (``new``, ``changed``, ``unchanged`` or ``orphan``) and its object
     as the struct ``source``. Key order and spacing of the held properties do not matter, and
-    only their digests are shuffled.
+    only their digests are shuffled. Vectors count if ``objects`` has them; ``held`` then must too.
     """
     schema = encoded_type(definition.schema)
     spellings = F.array(_digest(F.col("properties_json")), _digest(F.to_json("stored")))
     recency = [name for name in ("run_id", "stored_at") if name in held.columns]
-    vector_columns = [name for name in VECTOR_COLUMNS if name in held.columns]
+    supplied = [name for name in VECTOR_COLUMNS if name in objects.columns]
     digested = with_stored_fields(held, schema).select(
-        *OBJECT_KEY, spellings.alias("spellings"), *vector_columns, *recency
+        *OBJECT_KEY,
+        spellings.alias("spellings"),
+        *supplied,
+        *recency,
     )
     pairs = line_up(OBJECT_KEY, source=(objects, order_by), held=(digested, recency))
     same = F.array_contains("held.spellings", _digest(F.col("source.properties_json")))
-    for name in VECTOR_COLUMNS:
-        given = F.col("source")[name]
-        if name not in vector_columns:
-            same &= given.isNull()
-        elif name == "vector":
-            same &= given.isNull() | given.eqNullSafe(F.col("held.vector"))
-        else:
-            entries = [F.sort_array(F.map_entries(F.col(side)[name])) for side in ("source", "held")]
-            same &= given.isNull() | entries[0].eqNullSafe(entries[1])
+    for name in supplied:
+        given, stored = F.col("source")[name], F.col("held")[name]
+        if name != "vector":
+            given, stored = (F.sort_array(F.map_entries(named)) for named in (given, stored))
+        same &= given.eqNullSafe(stored)
     state = (
         F.when(F.col("held").isNull(), "new")
         .when(F.col("source").isNull(), "orphan")

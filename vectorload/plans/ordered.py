@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.batching import segments, segments_of_unique_ids
+from vectorload.operators.batching import find_cuts, with_segments
 from vectorload.operators.objects import accepted, rejected, traced
 from vectorload.options import LoadOptions
 from vectorload.plans.load import plan_objects, set_aside
@@ -18,6 +19,8 @@ from vectorload.sinks.delivery import deliver, ship_with_tasks
 from vectorload.sinks.sender import REQUEST_GROUP
 from vectorload.sources.topics import POSITION, SHARD, STRETCH_OFFSETS
 
+_SEGMENT = [*SHARD, "first_batch_no"]
+
 
 def load_by_shard(
     rows: DataFrame,
@@ -43,21 +46,29 @@ def load_by_shard(
     objects = plan_objects(rows, parsed)
     set_aside(rejected(objects), parsed)
 
-    ship_with_tasks()
-    split = segments_of_unique_ids if set(POSITION) <= set(roles.id_from) else segments
     placed = accepted(objects).withColumns({name: F.col("trace")[name] for name in POSITION})
-    segmented = split(placed, parsed.batch_size, stretch_offsets)
-    segmented = traced(segmented, "first_batch_no", F.col("first_batch_no")).withColumn(
-        REQUEST_GROUP, F.struct(*SHARD, "first_batch_no")
-    )
+    segmented = _segmented(placed, parsed, stretch_offsets)
     tasks = [parsed.send_tasks] if parsed.send_tasks else []
-    ordered = segmented.repartition(*tasks, *SHARD, "first_batch_no").sortWithinPartitions(
-        *SHARD, "first_batch_no", "offset_no"
+    ordered = (
+        traced(segmented, "first_batch_no", F.col("first_batch_no"))
+        .repartition(*tasks, *_SEGMENT)
+        .sortWithinPartitions(*_SEGMENT, "offset_no")
+        .withColumn(REQUEST_GROUP, F.struct(*_SEGMENT))
     )
     receipts = deliver(ordered, parsed, with_replaced=True).receipts
-
-    segment = Window.partitionBy(*SHARD, "trace.first_batch_no")
-    in_segment = F.col("batch_no") - F.min("batch_no").over(segment)
-    return receipts.withColumns({name: F.col("trace")[name] for name in SHARD}).withColumn(
-        "shard_batch_no", (F.col("trace.first_batch_no") + in_segment).cast("int")
+    shard_batch_no = F.col("trace.first_batch_no") + F.col("batch_in_group") - 1
+    return receipts.select(
+        "trace.topic", "trace.shard_no", shard_batch_no.cast("int").alias("shard_batch_no"), "*"
     )
+
+
+def _segmented(objects: DataFrame, options: LoadOptions, width: int) -> DataFrame:
+    ids = objects
+    if set(POSITION) <= set(options.roles.id_from):
+        # Such ids repeat no more than offsets do, and offsets need no hashing.
+        ids = objects.withColumn("object_id", F.col("offset_no").cast("string"))
+    ship_with_tasks()
+    # Once written, the cuts have a known size, and Spark broadcasts them if that is small enough.
+    cuts = find_cuts(ids, options.batch_size, width)
+    written = storage.write_table(cuts, storage.new_folder(objects.sparkSession))
+    return with_segments(objects, written, width)

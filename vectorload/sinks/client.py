@@ -14,13 +14,17 @@ JSON = "json"
 COLUMNS = "columns"
 
 
+def object_ids(objects: pa.RecordBatch) -> list[str]:
+    return objects["object_id"].to_numpy(zero_copy_only=False).tolist()
+
+
 class Client(abc.ABC):
     """One task's connection to the target. Subclass it and pass it as the ``client`` option.
 
     ``request_format`` says how objects arrive in :meth:`send`. Both forms have the columns
     class_name, tenant_name and object_id. ``JSON`` adds each object's whole JSON text as
-    payload. ``COLUMNS`` adds properties_json, vector, vectors and multi_vectors, which suits
-    binary transports because vectors are never turned into text.
+    payload. ``COLUMNS`` adds properties_json and whichever of vector, vectors and multi_vectors
+    the load has, which suits binary transports because vectors are never turned into text.
     """
 
     request_format: ClassVar[str] = JSON

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vectorload import storage
 from vectorload.classes import ClassDefinition
 from vectorload.errors import ClassNotFoundError, DeliveryError, LoadError, OptionError
-from vectorload.operators.objects import OBJECT_COLUMNS, OBJECT_KEY, payload
+from vectorload.operators.objects import OBJECT_KEY, payload, vector_columns
 from vectorload.options import LoadOptions
 from vectorload.sinks import sender
 from vectorload.sinks.client import JSON, Client
@@ -117,11 +117,15 @@ def to_requests(objects: DataFrame, options: LoadOptions) -> DataFrame:
             # Spark drops constants from a sort, so one class under one tenant is not sorted.
             objects = objects.sortWithinPartitions(*group)
     if client_class(options).request_format == JSON:
-        body = [*OBJECT_KEY, payload().alias("payload")]
+        body = [payload(options.roles).alias("payload")]
     else:
-        body = OBJECT_COLUMNS
+        # Unused vector columns must stay out: Spark takes quadratic time to pass a run of null
+        # lists to Arrow.
+        body = ["properties_json", *vector_columns(options.roles)]
     trace = ["trace"] if options.receipts and "trace" in objects.columns else []
-    return objects.select(*body, *trace, F.to_json(F.struct(*group)).alias(REQUEST_GROUP))
+    # The sender compares only neighbouring rows, for which a 64-bit hash is as good as the values.
+    request_group = F.xxhash64(*group, F.isnull("tenant_name")).alias(REQUEST_GROUP)
+    return objects.select(*OBJECT_KEY, *body, *trace, request_group)
 
 
 def deliver(objects: DataFrame, options: LoadOptions, *, with_replaced: bool = False) -> Delivery:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import time
 import uuid
 import zlib
@@ -14,12 +13,12 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 from vectorload.options import Connection
 from vectorload.sinks.client import COLUMNS, Client
+from vectorload.storage import arrow_location
 
 # Tenants share this many folders per class, however many tenants there are.
 TENANT_BUCKETS = 8
@@ -44,9 +43,7 @@ class FolderClient(Client):
 
     def __init__(self, connection: Connection, run_id: int):
         super().__init__(connection, run_id)
-        # Hadoop's s3a is Arrow's s3.
-        uri = re.sub(r"\As3[an]:", "s3:", connection.path)
-        self._files, self._root = pyarrow.fs.FileSystem.from_uri(uri)
+        self._files, self._root = arrow_location(connection.path)
         self._unfinished_name = f"_unfinished-{uuid.uuid4().hex}"
         self._writers: dict[str, pq.ParquetWriter] = {}
         self._buffered: dict[str, list[tuple[pa.RecordBatch, int]]] = defaultdict(list)
@@ -97,7 +94,7 @@ class FolderClient(Client):
             stored_at = np.repeat(clocks, [len(request) for request in requests])
             objects = (
                 pa.Table.from_batches(requests)
-                .select(_STORED)
+                .select([name for name in _STORED if name in requests[0].schema.names])
                 .combine_chunks()
                 .append_column("stored_at", pa.array(stored_at, pa.timestamp("us")))
                 .append_column("run_id", pa.array(np.full(len(stored_at), self.run_id)))

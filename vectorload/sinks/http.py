@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from vectorload.errors import DeliveryError, OptionError
 from vectorload.options import ANONYMOUS, Connection
-from vectorload.sinks.client import Client
+from vectorload.sinks.client import Client, object_ids
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class HttpClient(Client):
         )
         # Answers come in the order of the request. Their ids may be spelled differently.
         refusals = {}
-        for object_id, answer in zip(objects["object_id"].to_pylist(), _body(response), strict=True):
+        for object_id, answer in zip(object_ids(objects), _body(response), strict=True):
             if errors := (answer.get("result") or {}).get("errors"):
                 refusals[object_id] = "; ".join(e["message"] for e in errors.get("error") or ())
         return refusals

@@ -1,7 +1,7 @@
 """The loop that each task runs: cut its objects into batches, send them, and retry.
 
-This is the only Python that sees every object, and it touches nothing but their ids. The objects
-themselves stay in Arrow memory from Spark to the client.
+It touches nothing but the objects' ids. The objects themselves stay in Arrow memory from Spark
+to the client.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from vectorload.errors import DeliveryError
-from vectorload.sinks.client import Client
+from vectorload.sinks.client import Client, object_ids
 
 # The outcomes in a receipt. REPLACED marks a row that a later one with its id overtook unsent.
 OK = "ok"
@@ -35,20 +35,22 @@ ANSWER_SCHEMA = pa.schema(
         ("run_id", pa.int64()),
         ("task_no", pa.int32()),
         ("batch_no", pa.int32()),
+        ("batch_in_group", pa.int32()),
         ("attempt_no", pa.int32()),
         ("outcome", pa.string()),
         ("error_text", pa.string()),
-        ("logged_at", pa.timestamp("us")),
         ("paused", pa.bool_()),
+        ("logged_at", pa.timestamp("us")),
     ]
 )
 ECHOED_COLUMNS = ["class_name", "tenant_name", "object_id", "trace"]
 
 
 class Batch(NamedTuple):
-    """Positions in a chunk: the rows to send, and the rows that these replaced."""
+    """A batch's number in its task and in its group, and two lists of positions in a chunk."""
 
     number: int
+    number_in_group: int
     rows: list[int]
     replaced: list[int]
 
@@ -56,13 +58,12 @@ class Batch(NamedTuple):
 class Answer(NamedTuple):
     """The rows of one request that fared alike."""
 
-    batch_no: int
+    batch: Batch
+    rows: list[int]
     attempt_no: int
     outcome: str
-    error_text: str | None
-    logged_at: int
-    paused: bool
-    rows: list[int]
+    error_text: str | None = None
+    paused: bool = False
 
 
 def cut_batches(
@@ -70,30 +71,27 @@ def cut_batches(
 ) -> Iterator[tuple[pa.RecordBatch, list[Batch]]]:
     """Cut a task's rows into batches of ``size`` distinct ids; the last row of an id counts.
 
-    A batch that is still open at the end of a chunk is carried into the next one. It is then
-    listed without rows, so that the rows it has replaced so far can be accounted for.
+    A batch that is still open at the end of a chunk is carried into the next one. It is listed
+    there and then without rows, so that the rows it has replaced so far can be accounted for.
     """
-    number, carried = 1, None
+    number, in_group, carried = 1, 1, None
     for chunk in chunks:
         if carried:
             chunk = pa.concat_batches([carried, chunk])
         batches, held, replaced, held_group = [], {}, [], None
-        groups, ids = (_strings(chunk, name) for name in (REQUEST_GROUP, "object_id"))
-        for row, (group, object_id) in enumerate(zip(groups, ids)):
-            if len(held) == size or (held and group != held_group):
-                batches.append(Batch(number, list(held.values()), replaced))
-                number, held, replaced = number + 1, {}, []
+        groups = chunk[REQUEST_GROUP].to_numpy().tolist()
+        for row, (group, object_id) in enumerate(zip(groups, object_ids(chunk))):
+            if held and (len(held) == size or group != held_group):
+                batches.append(Batch(number, in_group, list(held.values()), replaced))
+                number, in_group = number + 1, in_group + 1 if group == held_group else 1
+                held, replaced = {}, []
             if object_id in held:
                 replaced.append(held.pop(object_id))
             held[object_id], held_group = row, group
-        yield chunk, [*batches, Batch(number, [], replaced)]
+        yield chunk, [*batches, Batch(number, in_group, [], replaced)]
         carried = chunk.take(list(held.values())) if held else None
     if carried:
-        yield carried, [Batch(number, list(range(len(carried))), [])]
-
-
-def _strings(chunk: pa.RecordBatch, name: str) -> list[str]:
-    return chunk[name].to_numpy(zero_copy_only=False).tolist()
+        yield carried, [Batch(number, in_group, list(range(len(carried))), [])]
 
 
 @dataclass(frozen=True)
@@ -102,8 +100,8 @@ class Sender:
 
     A batch has one budget of ``retries``. After a failed request the sender pauses and sends it
     again; after refusals it sends just the refused objects again, at once. When the budget is
-    spent, the task goes on with the next batch, or stops if ``stop_on_failure``, or fails if
-    ``raise_on_failure``.
+    spent it goes on with the next batch, unless ``stop_on_failure``. Having stopped, it also
+    fails the task if ``raise_on_failure``.
     """
 
     connect: Callable[[], Client]
@@ -116,89 +114,76 @@ class Sender:
     raise_on_failure: bool
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client, failed = None, []
+        client, failures = None, []
         with contextlib.ExitStack() as cleanup:
             for chunk, batches in cut_batches(chunks, self.batch_size):
-                answers = []
+                log = []
                 for batch in batches:
                     if batch.replaced:
-                        answers.append(_answer(batch.number, 0, REPLACED, None, batch.replaced))
-                    if batch.rows:
-                        client = client or cleanup.enter_context(contextlib.closing(self.connect()))
-                        answers += self._deliver(client, chunk, batch)
-                    if self.stop_on_failure and (failed := self._given_up(answers)):
+                        log.append((Answer(batch, batch.replaced, 0, REPLACED), time.time_ns()))
+                    if not batch.rows:
+                        continue
+                    client = client or cleanup.enter_context(contextlib.closing(self.connect()))
+                    for answer in self._deliver(client, chunk, batch):
+                        log.append((answer, time.time_ns()))
+                        if self.stop_on_failure and self._is_final_failure(answer):
+                            failures.append(answer)
+                    if failures:
                         break
-                if answers:
-                    yield self._receipts(chunk, answers)
-                if failed:
+                if log:
+                    yield self._receipts(chunk, log)
+                if failures:
                     break
             if client:
                 client.finish()
-        if failed and self.raise_on_failure:
-            ids = _strings(chunk, "object_id")
-            raise DeliveryError(describe_failures((ids[r], a.error_text) for a in failed for r in a.rows))
+        if failures and self.raise_on_failure:
+            ids = object_ids(chunk)
+            named = [(ids[row], answer.error_text) for answer in failures for row in answer.rows]
+            raise DeliveryError(describe_failures(named))
 
-    def _deliver(self, client: Client, chunk: pa.RecordBatch, batch: Batch) -> list[Answer]:
-        answers, rows = [], batch.rows
+    def _deliver(self, client: Client, chunk: pa.RecordBatch, batch: Batch) -> Iterator[Answer]:
+        rows = batch.rows
         for attempt in range(1, self.retries + 2):
             is_contiguous = rows[-1] - rows[0] + 1 == len(rows)
-            objects = chunk.slice(rows[0], len(rows)) if is_contiguous else chunk.take(rows)
+            objects = chunk.slice(rows[0], len(rows)) if is_contiguous else chunk.take(np.array(rows))
             try:
                 refusals = client.send(objects, self.consistency_level)
             except Exception as error:
                 paused = attempt <= self.retries
-                text = str(error) or type(error).__name__
-                answers.append(_answer(batch.number, attempt, REQUEST_ERROR, text, rows, paused))
+                yield Answer(batch, rows, attempt, REQUEST_ERROR, str(error) or repr(error), paused)
                 if paused:
                     time.sleep(self.pause)
                 continue
-            if not refusals:
-                return [*answers, _answer(batch.number, attempt, OK, None, rows)]
-            alike = defaultdict(list)
-            for row, object_id in zip(rows, _strings(objects, "object_id")):
-                outcome = OBJECT_ERROR if object_id in refusals else OK
-                alike[outcome, refusals.get(object_id)].append(row)
-            answers += [_answer(batch.number, attempt, *how, same) for how, same in alike.items()]
-            accepted = set(alike.get((OK, None), ()))
-            rows = [row for row in rows if row not in accepted]
+            taken, refused = rows, defaultdict(list)
+            if refusals:
+                taken = []
+                for row, object_id in zip(rows, object_ids(objects)):
+                    (refused[refusals[object_id]] if object_id in refusals else taken).append(row)
+            if taken:
+                yield Answer(batch, taken, attempt, OK)
+            for error_text, alike in refused.items():
+                yield Answer(batch, alike, attempt, OBJECT_ERROR, error_text)
+            rows = sorted(row for alike in refused.values() for row in alike)
             if not rows:
-                break
-        return answers
-
-    def _given_up(self, answers: list[Answer]) -> list[Answer]:
-        """The failures of the latest batch, if it used up its retries."""
-        last = []
-        for answer in reversed(answers):
-            if answer.attempt_no <= self.retries or answer.batch_no != answers[-1].batch_no:
-                break
-            last.append(answer)
-        return [answer for answer in last if answer.outcome != OK]
-
-    def _receipts(self, chunk: pa.RecordBatch, answers: list[Answer]) -> pa.RecordBatch:
+                return
+
+    def _is_final_failure(self, answer: Answer) -> bool:
+        return answer.outcome != OK and answer.attempt_no > self.retries
+
+    def _receipts(self, chunk: pa.RecordBatch, log: list[tuple[Answer, int]]) -> pa.RecordBatch:
         task = TaskContext.get()
-        task_no = task.partitionId() if task else 0
-        *described, rows = zip(*answers)
-        per_answer = pa.record_batch(
-            [[self.run_id] * len(answers), [task_no] * len(answers), *described],
-            schema=ANSWER_SCHEMA,
-        )
-        per_row = per_answer.take(np.repeat(np.arange(len(answers)), list(map(len, rows))))
+        write = (self.run_id, task.partitionId() if task else 0)
+        described = [
+            (*write, batch.number, batch.number_in_group, *how, nanoseconds // 1000)
+            for (batch, _, *how), nanoseconds in log
+        ]
+        rows = [answer.rows for answer, _ in log]
+        per_answer = pa.record_batch(list(map(list, zip(*described))), schema=ANSWER_SCHEMA)
+        per_row = per_answer.take(np.repeat(np.arange(len(rows)), list(map(len, rows))))
         echoed = chunk.select([name for name in ECHOED_COLUMNS if name in chunk.schema.names])
         objects = echoed.take(np.concatenate(rows))
-        return pa.record_batch(
-            per_row.columns + objects.columns, names=per_row.schema.names + objects.schema.names
-        )
-
-
-def _answer(
-    batch_no: int,
-    attempt_no: int,
-    outcome: str,
-    error_text: str | None,
-    rows: list[int],
-    paused: bool = False,
-) -> Answer:
-    return Answer(batch_no, attempt_no, outcome, error_text, time.time_ns() // 1000, paused, rows)
+        names = per_row.schema.names + objects.schema.names
+        return pa.record_batch(per_row.columns + objects.columns, names=names)
 
 
 def describe_failures(failures: Iterable[tuple[str, str | None]]) -> str:

@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
     lines = evaluate_once(lines.where(F.col("line_no") > 1), "_fields", split)
 
-    values = {f.name: _unquoted(F.get("_fields", i)) for i, f in enumerate(schema)}
+    values = {f.name: _field(i) for i, f in enumerate(schema)}
     has_shape = (F.size("_fields") == len(schema)) & (F.array_join("_fields", ",") == text)
     has_numbers = F.lit(True)
     for field in schema:
@@ -68,6 +68,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("record")
 
 
-def _unquoted(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _field(position: int) -> Column:
+    """The text of one of ``_fields``, without its quoting."""
+    field = f"get(_fields, {position})"
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({field}, '"'), {unquoted}, {field})""")

@@ -63,11 +63,7 @@ class ObjectTable:
         """
         run_id = new_run_id()
         bucket = F.crc32(F.coalesce("tenant_name", F.lit("")).cast("binary")) % TENANT_BUCKETS
-        values = {name: F.col(name) for name in objects.columns}
-        values |= {"tenant_bucket": bucket, "run_id": F.lit(run_id)}
-        rows = objects.select(
-            *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMA)
-        )
+        rows = objects.to(SCHEMA).withColumns({"tenant_bucket": bucket, "run_id": F.lit(run_id)})
         ordered = rows.sortWithinPartitions(*_FOLDERS, "tenant_name")
         ordered.write.partitionBy(*_FOLDERS).mode("append").parquet(self.path)
         return run_id

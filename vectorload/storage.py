@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from vectorload.errors import OptionError
@@ -65,6 +67,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a URI. Hadoop's s3a is Arrow's s3."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -58,7 +58,8 @@ def load_json_folders(
     def handle(batch: DataFrame, epoch: int) -> None:
         part = f"{query_id(batch)}-{epoch}"
         with held(batch):
-            deliver_micro_batch(_union([objects_of(batch, name) for name in schemas]), shared, part)
+            objects = _union([objects_of(batch, name) for name in schemas])
+            deliver_micro_batch(objects, list(routes.values()), part)
             count = F.coalesce(F.array_size("documents"), F.lit(0)).alias("document_count")
             logged = batch.select("file_id", "class_name", count, "reason")
             storage.write_once(logged, file_log, f"part={part}")

@@ -7,6 +7,7 @@ ids, generated ones included, and its rejected rows are quarantined only once.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorload.functions.faults import all_faults
-from vectorload.operators.objects import accepted, latest_objects, rejected, with_generated_ids
+from vectorload.operators.objects import (
+    accepted,
+    latest_objects,
+    rejected,
+    vector_columns,
+    with_generated_ids,
+)
 from vectorload.options import LoadOptions, require_append
 from vectorload.plans.load import plan_objects, set_aside
 from vectorload.sinks.delivery import deliver
@@ -51,7 +58,7 @@ def deliver_stream(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         with held(batch):
-            deliver_micro_batch(batch, loads[0], f"{query_id(batch)}-{epoch}")
+            deliver_micro_batch(batch, loads, f"{query_id(batch)}-{epoch}")
 
     return start_query(objects, handle, loads[0].checkpoint, trigger)
 
@@ -74,8 +81,15 @@ def _winners_remembered(objects: DataFrame, loads: Sequence[LoadOptions]) -> Dat
     )
 
 
-def deliver_micro_batch(objects: DataFrame, options: LoadOptions, name: str) -> None:
+def deliver_micro_batch(objects: DataFrame, loads: Sequence[LoadOptions], name: str) -> None:
     """Quarantine and send a micro-batch's object frame; the same ``name`` gives the same ids."""
-    set_aside(rejected(objects), options, part=name)
+    set_aside(rejected(objects), loads[0], part=name)
     seed = int.from_bytes(hashlib.sha256(name.encode()).digest()[:7], "big")
-    deliver(with_generated_ids(accepted(objects), seed), options)
+    # Classes whose objects have the same columns are sent by the same job.
+    alike = defaultdict(list)
+    for load in loads:
+        alike[tuple(vector_columns(load.roles))].append(load)
+    sendable = with_generated_ids(accepted(objects), seed)
+    for together in alike.values():
+        class_names = [load.class_name for load in together]
+        deliver(sendable.where(F.col("class_name").isin(class_names)), together[0])
