@@ -93,7 +93,8 @@ def test_a_restart_reads_no_committed_message_again(spark, done):
     result, _, work = done("stream_restart_from_checkpoint")
     assert sorted(file.name for file in (work / "checkpoint" / "commits").glob("[0-9]*")) == ["0", "1"]
     rejects = read_quarantine(spark, str(work / "quarantine")).count()
-    assert rows_of(result.agg(F.sum("message_count") + rejects)) == [(spark.read.parquet(str(work / "inbox")).count(),)]
+    replayed = spark.read.parquet(f"{work}/replay/arrived/*").count()
+    assert rows_of(result.agg(F.sum("message_count") + rejects)) == [(replayed,)]
 
 
 def test_a_replay_writes_every_object_twice(done):

@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{given.job} takes no {' and no '.join(sorted(unused))}")
 
     builder = SparkSession.builder.appName(f"vectorload {given.job}")
-    result = job(builder.config("spark.ui.enabled", "false").getOrCreate(), given.data_dir, **extras)
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    result = job(spark, given.data_dir, **extras)
     if given.output:
         result.write.parquet(given.output)
     else:

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FAULTS_TYPE = "array<struct<column_name:string,reason:string>>"
 
 
-def fault(condition: Column, column_name: str, reason: Column | str) -> Column:
-    """A list with one fault where ``condition`` holds, and an empty list elsewhere."""
-    found = F.struct(F.lit(column_name).alias("column_name"), F.lit(reason).alias("reason"))
-    return F.when(condition, F.array(found)).otherwise(F.array())
+class Check(NamedTuple):
+    """A column has a fault for this ``reason`` wherever ``fails`` is true."""
+
+    fails: Column
+    column_name: str
+    reason: Column | str
+
+
+def faults_of(checks: Iterable[Check]) -> Column:
+    """The faults that ``checks`` find in a row, in their order."""
+    none = F.array().cast(FAULTS_TYPE)
+    found = [
+        F.when(fails, F.array(_fault(column_name, reason))).otherwise(none)
+        for fails, column_name, reason in checks
+    ]
+    return F.concat(*found) if found else none
 
 
-def all_faults(*lists: Column) -> Column:
-    return (F.concat(*lists) if lists else F.array()).cast(FAULTS_TYPE)
+def _fault(column_name: str, reason: Column | str) -> Column:
+    return F.named_struct(F.lit("column_name"), F.lit(column_name), F.lit("reason"), F.lit(reason))

@@ -30,8 +30,9 @@ KINDS = {
 # the marker comes second only if the text was exactly one value.
 _END_MARKER = "end-of-text-7c1f0b6e5a9d4e32"
 
-# Runs from the previous match to the next -0.0 outside a string. A variant holds such a literal
-# as a decimal, which has no negative zero, unless it is given an exponent.
+# A variant holds -0.0 as a decimal, which has no negative zero, unless it is given an exponent.
+# The first pattern is a quick test; the second runs up to the next such literal outside a string.
+_NEGATIVE_ZERO = r"-0\.00*+(?![0-9eE])"
 _UP_TO_NEGATIVE_ZERO = r'\G(?:[^"-]++|"(?:[^"\\]++|\\.)*+"|-(?!0\.0++(?![0-9eE])))*+-0\.0++'
 
 _NUMBERS_OR_NULLS = "VOID|BIGINT|DECIMAL|DOUBLE"
@@ -42,10 +43,11 @@ def with_json(rows: DataFrame, name: str, text: Column, *, signed_zeros: bool =
     """Add ``text`` as the variant column ``name``.
 
     It is null unless the text is exactly one standard JSON value without repeated keys.
-    ``signed_zeros`` keeps the sign of -0.0, at the price of one more pass over the text.
+    ``signed_zeros`` keeps the sign of -0.0, at the price of a search through the text.
     """
     if signed_zeros:
-        text = F.regexp_replace(text, _UP_TO_NEGATIVE_ZERO, "$0e0")
+        respelled = F.regexp_replace(text, _UP_TO_NEGATIVE_ZERO, "$0e0")
+        text = F.when(text.rlike(_NEGATIVE_ZERO), respelled).otherwise(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARKER
     value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
@@ -138,7 +140,8 @@ def read_fields(
     def read(field: T.StructField) -> Column:
         if not any_case:
             return read_value(document, field.dataType, member_path(field.name, path))
-        matching = F.map_filter(members(document, path), lambda k, _: F.lower(k) == field.name.lower())
+        wanted = field.name.lower()
+        matching = F.map_filter(members(document, path), lambda key, _: F.lower(key) == wanted)
         return read_value(F.get(F.map_values(matching), 0), field.dataType, "$", any_case)
 
     return {field.name: read(field) for field in schema}
@@ -156,11 +159,11 @@ def holds_fractions(data_type: T.DataType) -> bool:
 def has_bad_coordinates(document: Column) -> Column:
     """Whether an object's latitude or longitude is there, but is neither a number nor null."""
     latitude, longitude = (
-        F.coalesce(kind_of(F.try_variant_get(document, member_path(name), "variant")), F.lit("null"))
+        kind_of(F.try_variant_get(document, member_path(name), "variant"))
         for name in GEO_TYPE.names
     )
     allowed = ["null", "integer", "number"]
-    return ~(latitude.isin(allowed) & longitude.isin(allowed))
+    return F.coalesce(~(latitude.isin(allowed) & longitude.isin(allowed)), F.lit(False))
 
 
 def key_paths(documents: Column, text: Column) -> Column:

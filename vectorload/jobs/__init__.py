@@ -1,9 +1,9 @@
 """Ready-made jobs over a folder of Parquet tables; ``tables`` describes them.
 
 Every job takes a session and that folder, and returns its result as a DataFrame. A job that
-writes also takes a ``work_dir``, which must be new, for its target, quarantine, receipts and
-checkpoints; by default it gets a new folder under ``spark.checkpoint.dir``. Such a job has done
-all its writing when it returns, and reading its result repeats none of it.
+writes also takes a ``work_dir`` for its target, quarantine, receipts and checkpoints; by default
+it gets a new folder under ``spark.checkpoint.dir``. Such a job overwrites nothing, has done all
+its writing when it returns, and repeats none of it when its result is read.
 
 A ``.sql`` file beside a job states the same result for DuckDB, and the tests compare the two.
 """
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the subpackages' public functions that take a session and a data_dir."""
     found = {}
-    for area in (module for module in pkgutil.iter_modules(__path__) if module.ispkg):
+    for area in (entry for entry in pkgutil.iter_modules(__path__) if entry.ispkg):
         package = importlib.import_module(f"{__name__}.{area.name}")
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+            module = importlib.import_module(listed.name)
+            for name, job in inspect.getmembers(module, inspect.isfunction):
                 is_own = job.__module__ == listed.name and not name.startswith("_")
                 if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = job

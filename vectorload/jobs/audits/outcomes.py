@@ -52,7 +52,7 @@ def fetch_objects_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored article has the vector of its latest revision, and if not, how far off."""
+    """Whether each stored article has the vector of its latest revision, or how far off it is."""
     source = _articles(spark, data_dir)
     return reconcile.compare_vectors(source, REVISION, _stored_articles(spark, data_dir))
 
@@ -60,7 +60,7 @@ def verify_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def replayed_duplicates(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Bulletins that a replay stored again under a new id, with the copy to keep. Deletes nothing."""
+    """Bulletins that a replay stored again under a new id, and the copy to keep. Deletes none."""
     bulletins = read_export(spark, data_dir, BULLETIN.name)
     fingerprints = reconcile.fingerprint_contents(bulletins, BULLETIN)
     return reconcile.surplus_copies(Workspace(spark, work_dir).save("fingerprints", fingerprints))

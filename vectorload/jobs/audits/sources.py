@@ -27,10 +27,12 @@ FATAL_REASONS = ["null_id", "null_vector", "null_multi_vector", "bad_json"]
 def validate_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the articles into an accepted and a rejected table by their id. Sends nothing."""
     work = Workspace(spark, work_dir)
-    judged = read_table(spark, data_dir, "articles").withColumn("verdict", id_verdict(F.col("id_col")))
+    articles = read_table(spark, data_dir, "articles")
+    judged = articles.withColumn("verdict", id_verdict(F.col("id_col")))
     is_ok = F.col("verdict") == "ok"
-    both = work.save("accepted", judged.where(is_ok)).union(work.save("rejected", judged.where(~is_ok)))
-    return both.select("row_id", "id_col", "verdict")
+    good = work.save("accepted", judged.where(is_ok))
+    bad = work.save("rejected", judged.where(~is_ok))
+    return good.union(bad).select("row_id", "id_col", "verdict")
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,12 @@ from vectorload.operators.objects import accepted, build_objects, payload
 from vectorload.options import Roles
 
 ARTICLE_FIGURES = define_class(
-    "ArticleFigures", stars="int", page_count="int", word_count="int", rating="number", price="number"
+    "ArticleFigures",
+    stars="int",
+    page_count="int",
+    word_count="int",
+    rating="number",
+    price="number",
 )
 DATED_ARTICLE = define_class("Article", title="text", keywords="text[]", published_on="date")
 
@@ -40,7 +45,9 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_object_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text sent for each article with an id and a finite embedding, and what it says."""
-    roles = Roles(id="id_col", check_ids=False, tenant="tenant_a", vector="embedding", keep=("row_id",))
+    roles = Roles(
+        id="id_col", check_ids=False, tenant="tenant_a", vector="embedding", keep=("row_id",)
+    )
     rows = (
         read_input(spark, data_dir, "articles")
         .where(~is_broken(F.col("embedding")))

@@ -15,12 +15,11 @@ from vectorload.operators.conform import FAULTS
 from vectorload.operators.objects import encode_properties
 from vectorload.options import Roles
 
-_BY_ROW = Roles(keep=("row_id",))
-
 
 def _encoded(table: DataFrame, definition: ClassDefinition) -> DataFrame:
     """A table's row_id, the values sent for the class's properties, and the row's ``FAULTS``."""
-    return encode_properties(table.select("row_id", *definition.property_names), definition, _BY_ROW)
+    rows = table.select("row_id", *definition.property_names)
+    return encode_properties(rows, definition, Roles(keep=("row_id",)))
 
 
 def _preview(spark: SparkSession, data_dir: str, table: str, **types: Any) -> DataFrame:
@@ -66,9 +65,7 @@ def encode_object_array(spark: SparkSession, data_dir: str) -> DataFrame:
     (details,) = VENUE_DETAILS.properties
     inspected = ClassDefinition("Inspected", details.nested[-1:])
     rows = read_table(spark, data_dir, "places").select("row_id", "details.inspections")
-    return _encoded(rows, inspected).select(
-        "row_id", F.col("inspections.passed").alias("passed"), F.col("inspections.held_on").alias("held_on")
-    )
+    return _encoded(rows, inspected).select("row_id", "inspections.passed", "inspections.held_on")
 
 
 def encode_deep_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +100,9 @@ def encode_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("kind", json_values.kind_of(F.col("value")))
     kind = F.col("kind")
     value_kind = (
-        F.when(kind == "integer", "number").when(kind.isin("list", "object"), "nested").otherwise(kind)
+        F.when(kind == "integer", "number")
+        .when(kind.isin("list", "object"), "nested")
+        .otherwise(kind)
     )
 
     def value_if(wanted: str, as_type: str) -> Column:

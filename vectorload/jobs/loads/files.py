@@ -89,7 +89,8 @@ def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
     verdict = ["file_id", "extra_columns", "missing_columns", "is_accepted"]
     to_load = F.when(F.col("is_accepted"), F.col("documents")).alias("documents")
-    checked = work.save("checked_files", books.union(authors).select(*verdict, "folder_name", to_load))
+    checked = books.union(authors).select(*verdict, "folder_name", to_load)
+    checked = work.save("checked_files", checked)
     for folder, definition in CLASSES_BY_FOLDER.items():
         accepted = checked.where(F.col("is_accepted") & (F.col("folder_name") == folder))
         rows = json_files.documents(accepted, definition.schema, any_case=True)

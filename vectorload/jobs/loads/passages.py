@@ -44,8 +44,8 @@ def load_mixed_vectors(
         F.explode(lists).alias("vector_name", "listed"),
     )
     is_multi = F.array_contains("multi_names", F.col("vector_name")).alias("is_multi")
-    single = by_name.select("*", is_multi, F.posexplode("listed").alias("vector_no", "vector_values"))
-    return single.select("row_id", "vector_name", "vector_no", "is_multi", "title", "vector_values")
+    single = by_name.select("*", F.posexplode("listed").alias("vector_no", "vector_values"))
+    return single.select("row_id", "vector_name", "vector_no", is_multi, "title", "vector_values")
 
 
 def _load_passages(
@@ -54,7 +54,8 @@ def _load_passages(
     work = Workspace(spark, work_dir, PASSAGE)
     rows = read_input(spark, data_dir, "passages").select("row_id", "title", *vectors.values())
     load(rows, work.options(PASSAGE, quarantine=True, receipts=True) | vectors, keep="row_id")
-    return work.traced(PASSAGE).select("trace.row_id", "properties.title", "vectors", "multi_vectors")
+    held = work.traced(PASSAGE)
+    return held.select("trace.row_id", "properties.title", "vectors", "multi_vectors")
 
 
 def load_places_geo(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -57,16 +57,23 @@ def load_embedded_documents(
 def load_orders_with_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Fold each order with its customer and its sorted lines into one object, and load it."""
+    """Fold each order with its customer and its sorted lines into one object, and load it.
+
+    An object is sent whole, so all lines of one order have to fit into one task's memory.
+    """
     work = Workspace(spark, work_dir, ORDER)
     line = F.struct(
         F.col("l_linenumber").alias("line_number"),
         F.col("l_quantity").alias("quantity"),
         F.to_date("l_shipdate").alias("ship_date"),
     )
+    orders = read_table(spark, data_dir, "orders")
+    # Lines without an order are dropped before they can pile up under one key.
     lines = (
         read_table(spark, data_dir, "lineitem")
-        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        .withColumnRenamed("l_orderkey", "o_orderkey")
+        .join(orders.select("o_orderkey"), "o_orderkey", "left_semi")
+        .groupBy("o_orderkey")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
     )
     customers = read_table(spark, data_dir, "customer").select(
@@ -76,8 +83,7 @@ def load_orders_with_lines(
     # Customers are joined first, while rows are narrow and Spark can still split a hot customer.
     # The lines are the larger side, so they stay where their aggregation has put them.
     rows = (
-        read_table(spark, data_dir, "orders")
-        .join(customers, "o_custkey", "left")
+        orders.join(customers, "o_custkey", "left")
         .join(lines.hint("merge"), "o_orderkey", "left")
         .select(
             F.col("o_orderkey").alias("order_key"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vectorload.jobs.classes import CLASSES_BY_FOLDER
 from vectorload.jobs.workspace import Workspace
-from vectorload.streaming.json_folders import load_json_folders
-from vectorload.streaming.queries import CATCH_UP
+from vectorload.streaming.json_folders import load_json_folders, small_file_settings
+from vectorload.streaming.queries import CATCH_UP, filled_in
 
 _CLASS_NAMES = {folder: definition.name for folder, definition in CLASSES_BY_FOLDER.items()}
 
@@ -16,8 +16,10 @@ _CLASS_NAMES = {folder: definition.name for folder, definition in CLASSES_BY_FOL
 def load_arrived_files(work: Workspace, inbox: str) -> None:
     """Load the files that have arrived since the last call with this workspace, and stop."""
     options = work.options(receipts=True, checkpoint="checkpoint")
-    file_log = work.path("file_log")
-    load_json_folders(work.spark, inbox, _CLASS_NAMES, file_log, options, CATCH_UP).awaitTermination()
+    with filled_in(work.spark, small_file_settings(work.spark)):
+        load_json_folders(
+            work.spark, inbox, _CLASS_NAMES, work.path("file_log"), options, CATCH_UP
+        ).awaitTermination()
 
 
 def account_for_files(work: Workspace, expected: DataFrame) -> DataFrame:
@@ -29,7 +31,9 @@ def account_for_files(work: Workspace, expected: DataFrame) -> DataFrame:
     place = ["class_name", "file_name"]
 
     def located(table: DataFrame, path: str, finding: Column) -> DataFrame:
-        file_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+        # A file's id is a URI, in which a plus sign stands for itself.
+        last_part = F.substring_index(path, "/", -1)
+        file_name = F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
         return table.select("class_name", file_name.alias("file_name"), finding)
 
     log = work.spark.read.parquet(work.path("file_log"))

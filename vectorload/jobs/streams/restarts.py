@@ -11,7 +11,6 @@ from vectorload.jobs.tables import read_table, stream_topics
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import is_ok
 from vectorload.plans.load import load
-from vectorload.sources.parquet import stream_parquet
 from vectorload.sources.topics import POSITION, replay_in_waves
 from vectorload.streaming.changes import forward_changes
 from vectorload.streaming.messages import load_messages, route_messages
@@ -29,8 +28,7 @@ def stream_restart_from_checkpoint(
     routes = {topic: ROUTES[topic] for topic in ("games", "people")}
     options = work.options(quarantine=True, receipts=True, checkpoint="checkpoint")
     archive = read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*routes))
-    for _ in replay_in_waves(archive, work.path("inbox"), waves):
-        messages = stream_parquet(spark, work.path("inbox"), archive.schema)
+    for messages in replay_in_waves(archive, work.path("replay"), waves):
         route_messages(messages, routes, options | {"keep": "topic"}, CATCH_UP).awaitTermination()
 
     games, people = (work.traced(held).select("object_id", "trace") for held in (GAME, PERSON))
@@ -52,7 +50,7 @@ def stream_replay_with_stable_ids(
     Their ids are derived from their position, so the second pass replaces what the first wrote.
     """
     work = Workspace(spark, work_dir, HEADLINE)
-    for checkpoint in ("first_pass", "replay"):
+    for checkpoint in ("first_pass", "second_pass"):
         load_messages(
             stream_topics(spark, data_dir, "bulletins"),
             work.options(HEADLINE, receipts=True, checkpoint=checkpoint),
@@ -74,9 +72,9 @@ def stream_skip_unchanged(
     shown = [*POSITION, "msg_key", "skipped_before"]
     options = work.options(RAW_MESSAGE, receipts=True) | {"idFrom": POSITION, "keep": shown}
     archive = read_table(spark, data_dir, "topic_messages").where(F.col("msg_key").isNotNull())
-    for _ in replay_in_waves(archive, work.path("inbox"), waves):
+    for messages in replay_in_waves(archive, work.path("replay"), waves):
         forward_changes(
-            stream_parquet(spark, work.path("inbox"), archive.schema),
+            messages,
             lambda changed: load(changed.select(*shown, "msg_value"), options),
             work.path("checkpoint"),
             CATCH_UP,

@@ -84,5 +84,6 @@ def stream_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame
 
 def read_export(spark: SparkSession, data_dir: str, class_name: str | None = None) -> DataFrame:
     """The stored objects, or those of one class, in the shape of the object table."""
-    held = read_table(spark, data_dir, "stored_objects").withColumnRenamed("stored_vector", "vector")
+    export = read_table(spark, data_dir, "stored_objects")
+    held = export.withColumnRenamed("stored_vector", "vector")
     return held if class_name is None else held.where(F.col("class_name") == class_name)

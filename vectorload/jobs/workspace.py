@@ -18,12 +18,13 @@ from vectorload.sources.object_table import KEY, ObjectTable, with_properties
 
 
 class Workspace:
-    """Creates the given classes in a new target under ``work_dir``."""
+    """Creates the given classes in the target under ``work_dir``."""
 
     def __init__(self, spark: SparkSession, work_dir: str | None, *classes: ClassDefinition):
         self.spark = spark
         self.root = work_dir or storage.new_folder(spark)
         self.target = ObjectTable(spark, self.path("target"))
+        self._started_empty = not storage.exists(spark, self.target.path)
         self.target.create_classes(*classes)
 
     def path(self, name: str) -> str:
@@ -56,11 +57,13 @@ class Workspace:
         return read_receipts(self.spark, self.path("receipts"))
 
     def loaded(self, definition: ClassDefinition) -> DataFrame:
-        """The objects of a class in which no id was written twice, with their ``properties``."""
+        """:meth:`current` where this run wrote no id twice, which spares a new target a shuffle."""
+        if not self._started_empty:
+            return self.current(definition)
         return with_properties(self.target.read(definition.name), definition)
 
     def current(self, definition: ClassDefinition) -> DataFrame:
-        """The objects of any class, with their ``properties``."""
+        """The objects that a class holds, with their ``properties``."""
         return with_properties(self.target.current(definition.name), definition)
 
     def traced(self, definition: ClassDefinition) -> DataFrame:
@@ -75,7 +78,7 @@ class Workspace:
         return with_properties(objects, definition)
 
     def check_count(self, definition: ClassDefinition, expected: int) -> None:
-        """Raise unless a class in which no id was written twice has so many objects."""
-        held = self.target.read(definition.name).count()
+        """Raise unless :meth:`loaded` has so many objects."""
+        held = self.loaded(definition).count()
         if held != expected:
             raise CountMismatchError(f"{definition.name} holds {held} objects, not {expected}")

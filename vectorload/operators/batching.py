@@ -94,7 +94,7 @@ def _summarise(stretch: pa.Table, size: int) -> pa.Table:
 
 
 def _batch_ends(codes: list[int], size: int) -> tuple[list[int], list[int]]:
-    """For a batch that starts at each row or at the very end: where it ends, and with how many ids."""
+    """For a batch that starts at each row, or after the last: its end and its number of ids."""
     ends, held = [], []
     counts, end, distinct = [0] * len(codes), 0, 0
     for code in codes:

@@ -20,7 +20,7 @@ from vectorload.classes import ClassDefinition
 from vectorload.errors import SchemaMismatchError, UnsupportedTypeError
 from vectorload.functions.columns import column
 from vectorload.functions.encoding import encode_blob
-from vectorload.functions.faults import all_faults, fault
+from vectorload.functions.faults import Check, faults_of
 from vectorload.options import Roles
 
 FAULTS = "_faults"
@@ -90,7 +90,7 @@ def conform(
     }
     cast_names = {name.lower() for name in casts}
     overflows = [
-        fault(cast.overflowed, name, "out_of_range")
+        Check(cast.overflowed, name, "out_of_range")
         for name, cast in casts.items()
         if cast.overflowed is not None
     ]
@@ -98,7 +98,7 @@ def conform(
         *add,
         *(column(name) for name in roles.side_columns if name.lower() not in cast_names),
         *(cast.value.alias(name) for name, cast in casts.items()),
-        all_faults(*overflows).alias(FAULTS),
+        faults_of(overflows).alias(FAULTS),
     )
 
 

@@ -85,12 +85,9 @@ def number_rows(
     rises. Rows are numbered inside their stretch, and only the stretches' sizes are added up.
     """
     cut = rows.withColumn("_stretch", stretch)
-    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        cut.groupBy(*keys, "_stretch")
-        .count()
-        .select(*keys, "_stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    )
+    in_order = Window.partitionBy(*keys).orderBy("_stretch")
+    start = F.sum("count").over(in_order) - F.col("count")
+    starts = cut.groupBy(*keys, "_stretch").count().select(*keys, "_stretch", start.alias("_start"))
     inside = Window.partitionBy(*keys, "_stretch").orderBy(order_by)
     numbered = cut.join(starts, [*keys, "_stretch"])
     return numbered.withColumn(name, F.col("_start") + F.row_number().over(inside)).select(

@@ -6,6 +6,8 @@ as missing. Anything but one UTF-8 JSON object has no fields. Tables and streams
 
 from __future__ import annotations
 
+import functools
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from vectorload import classes
 from vectorload.classes import ClassDefinition
 from vectorload.functions import json_values
-from vectorload.functions.columns import column
-from vectorload.functions.faults import all_faults, fault
+from vectorload.functions.columns import column, evaluate_once
+from vectorload.functions.faults import Check, faults_of
 from vectorload.operators.conform import sent_properties, target_schema
-from vectorload.operators.objects import object_columns
+from vectorload.operators.objects import object_columns, role_checks
 from vectorload.options import Roles
 
 # What is wrong with a message, for each fault of the row that it decodes to.
@@ -48,7 +50,7 @@ def message_objects(messages: DataFrame, route: Route) -> DataFrame:
     A message is rejected only if its object cannot be sent, and then for the first of
     ``no_value``, ``not_an_object``, ``no_id``, ``bad_id`` and ``no_vector`` that applies.
     """
-    return _select(messages, [route], _object_columns(route))
+    return _object_frame(messages, [route], *_object_and_reason(route))
 
 
 def routed_objects(messages: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
@@ -57,14 +59,16 @@ def routed_objects(messages: DataFrame, routes: Mapping[str, Route]) -> DataFram
     The routes must trace the same columns, and a vector column is null in those that have none.
     Any other topic is rejected as ``unknown_topic``.
     """
-    by_topic = {topic: _object_columns(route) for topic, route in routes.items()}
-    columns = {}
-    for topic, own in by_topic.items():
-        for name, value in own.items():
-            columns[name] = columns.get(name, F).when(F.col("topic") == topic, value)
-    unknown = all_faults(fault(F.lit(True), "topic", "unknown_topic"))
-    columns["faults"] = columns["faults"].otherwise(unknown)
-    return _select(messages, list(routes.values()), columns)
+    columns, reasons = defaultdict(list), []
+    for topic, route in routes.items():
+        is_own = F.col("topic") == topic
+        own_columns, reason = _object_and_reason(route)
+        reasons.append((is_own, reason))
+        for name, value in own_columns.items():
+            columns[name].append((is_own, value))
+    chosen = {name: _first_that_holds(cases) for name, cases in columns.items()}
+    reason = _first_that_holds([*reasons, (F.lit(True), "unknown_topic")])
+    return _object_frame(messages, list(routes.values()), chosen, reason)
 
 
 def dead_letters(quarantine: DataFrame) -> DataFrame:
@@ -72,10 +76,25 @@ def dead_letters(quarantine: DataFrame) -> DataFrame:
     return quarantine.select("source.*", F.col("faults")[0]["reason"].alias("reason"))
 
 
-def _select(messages: DataFrame, routes: Sequence[Route], columns: dict[str, Column]) -> DataFrame:
-    source = F.struct(*map(column, messages.columns)).alias("source")
-    named = [value.alias(name) for name, value in columns.items()]
-    return _parsed(messages, routes).select(*named, source)
+def _object_frame(
+    messages: DataFrame, routes: Sequence[Route], columns: Mapping[str, Column], row_reason: Column
+) -> DataFrame:
+    judged = evaluate_once(_parsed(messages, routes), "_reason", row_reason)
+    found = F.col("_reason")
+    reason = _first_that_holds(
+        [
+            (found == "unknown_topic", found),
+            (F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value"),
+            (~json_values.is_object(F.col(_DOCUMENT)), "not_an_object"),
+            *((found == of_row, of_message) for of_row, of_message in MESSAGE_REASONS.items()),
+            (F.lit(True), found),
+        ]
+    )
+    return judged.select(
+        *(value.alias(name) for name, value in columns.items()),
+        faults_of([Check(found.isNotNull(), "msg_value", reason)]).alias("faults"),
+        F.struct(*map(column, messages.columns)).alias("source"),
+    )
 
 
 def _parsed(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
@@ -97,14 +116,18 @@ def _fields(route: Route) -> dict[str, Column]:
     return fields
 
 
-def _object_columns(route: Route) -> dict[str, Column]:
+def _object_and_reason(route: Route) -> tuple[dict[str, Column], Column]:
+    """A message's object, and the first fault of its row or else null."""
     fields = _fields(route)
-    columns = object_columns(*route, lambda name: fields.get(name, column(name)))
-    row_reason = F.get(columns["faults"], 0)["reason"]
-    reason = F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value").when(
-        ~json_values.is_object(F.col(_DOCUMENT)), "not_an_object"
-    )
-    renamed = F.create_map(*(F.lit(text) for pair in MESSAGE_REASONS.items() for text in pair))
-    reason = F.coalesce(reason, F.try_element_at(renamed, row_reason), row_reason)
-    columns["faults"] = all_faults(fault(F.size(columns["faults"]) > 0, "msg_value", reason))
-    return columns
+
+    def value_of(name: str) -> Column:
+        return fields[name] if name in fields else column(name)
+
+    checks = [(check.fails, check.reason) for check in role_checks(route.roles, value_of)]
+    return object_columns(*route, value_of), _first_that_holds(checks).cast("string")
+
+
+def _first_that_holds(cases: Sequence[tuple[Column, Column | str]]) -> Column:
+    if not cases:
+        return F.lit(None)
+    return functools.reduce(lambda so_far, case: so_far.when(*case), cases[1:], F.when(*cases[0]))

@@ -15,7 +15,7 @@ and these if the roles call for them:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from vectorload.classes import ClassDefinition, Property
 from vectorload.functions import ids, json_values
 from vectorload.functions.columns import column
 from vectorload.functions.encoding import encode_property
-from vectorload.functions.faults import all_faults, fault
+from vectorload.functions.faults import Check, faults_of
 from vectorload.functions.vectors import lacks_a_vector
 from vectorload.operators.conform import FAULTS, conform, sent_properties
 from vectorload.operators.groups import latest_by_key
@@ -34,8 +34,8 @@ from vectorload.options import Roles
 
 OBJECT_KEY = ["class_name", "tenant_name", "object_id"]
 VECTOR_COLUMNS = ["vector", "vectors", "multi_vectors"]
-
-_WITHOUT_NULLS = {"ignoreNullFields": "true"}
+# The options with which properties are turned into JSON.
+WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
 def build_objects(
@@ -46,7 +46,7 @@ def build_objects(
     conformed = conform(rows, definition, roles, add=[source])
     parsed = _parse_json_text(conformed, sent_properties(definition, roles))
     columns = object_columns(definition, roles, column)
-    columns["faults"] = all_faults(columns["faults"], F.col(FAULTS))
+    columns["faults"] = F.concat(faults_of(role_checks(roles, column)), FAULTS)
     columns["source"] = F.col("_source")
     return parsed.select(*(value.alias(name) for name, value in columns.items()))
 
@@ -68,15 +68,15 @@ def _parse_json_text(conformed: DataFrame, properties: list[Property]) -> DataFr
             continue
         text, document, is_geo = column(prop.name), F.col("_json"), prop.data_type == classes.GEO
         is_object = json_values.is_object(document)
-        found = [fault(~is_object & ~json_values.is_blank(text), prop.name, "bad_json")]
+        checks = [Check(~is_object & ~json_values.is_blank(text), prop.name, "bad_json")]
         value = F.when(is_object, document)
         if is_geo:
             mistyped = json_values.has_bad_coordinates(document)
-            found.append(fault(mistyped, prop.name, "bad_coordinates"))
+            checks.append(Check(mistyped, prop.name, "bad_coordinates"))
             value = F.when(~mistyped, json_values.read_value(document, classes.GEO_TYPE))
         conformed = (
             json_values.with_json(conformed, "_json", text, signed_zeros=is_geo)
-            .withColumns({prop.name: value, FAULTS: all_faults(F.col(FAULTS), *found)})
+            .withColumns({prop.name: value, FAULTS: F.concat(FAULTS, faults_of(checks))})
             .drop("_json")
         )
     return conformed
@@ -91,12 +91,11 @@ def _encoded(prop: Property, value: Column) -> Column:
 def object_columns(
     definition: ClassDefinition, roles: Roles, value_of: Callable[[str], Column]
 ) -> dict[str, Column]:
-    """An object frame's columns but ``source``, given each input column in its proper type."""
+    """The columns of the objects themselves, given each input column in its proper type."""
 
     def by_name(columns: Mapping[str, str]) -> Column:
         return F.create_map(*(x for name, c in columns.items() for x in (F.lit(name), value_of(c))))
 
-    tenant = value_of(roles.tenant_column) if roles.tenant_column else F.lit(roles.tenant)
     object_id = value_of(roles.id) if roles.id else F.lit(None)
     if roles.id_from:
         object_id = ids.uuid5(ids.key_name(*map(value_of, roles.id_from)), roles.id_namespace)
@@ -106,9 +105,9 @@ def object_columns(
     ]
     columns = {
         "class_name": F.lit(definition.name),
-        "tenant_name": tenant.cast("string"),
+        "tenant_name": _tenant(roles, value_of),
         "object_id": object_id.cast("string"),
-        "properties_json": F.to_json(F.struct(*properties), _WITHOUT_NULLS),
+        "properties_json": F.to_json(F.struct(*properties), WITHOUT_NULLS),
     }
     if roles.vector:
         columns["vector"] = value_of(roles.vector)
@@ -118,27 +117,29 @@ def object_columns(
         columns["multi_vectors"] = by_name(roles.multi_vectors)
     if roles.traced:
         columns["trace"] = F.struct(*(value_of(name).alias(name) for name in roles.traced))
-    columns["faults"] = _role_faults(roles, value_of, columns["tenant_name"])
     return columns
 
 
-def _role_faults(roles: Roles, value_of: Callable[[str], Column], tenant: Column) -> Column:
-    found = []
+def _tenant(roles: Roles, value_of: Callable[[str], Column]) -> Column:
+    tenant = value_of(roles.tenant_column) if roles.tenant_column else F.lit(roles.tenant)
+    return tenant.cast("string")
+
+
+def role_checks(roles: Roles, value_of: Callable[[str], Column]) -> Iterator[Check]:
+    """What the id, tenant and vector columns must pass for a row to be sent."""
     if roles.id:
         given = value_of(roles.id)
         unusable = ~ids.is_uuid(given) if roles.check_ids else given.isNull()
-        reason = F.when(given.isNull(), "null_id").otherwise("invalid_id")
-        found.append(fault(unusable, roles.id, reason))
+        yield Check(unusable, roles.id, F.when(given.isNull(), "null_id").otherwise("invalid_id"))
     for name in roles.id_from:
-        found.append(fault(value_of(name).isNull(), name, "null_id"))
+        yield Check(value_of(name).isNull(), name, "null_id")
     if roles.require_tenant:
-        no_tenant = F.coalesce(tenant, F.lit("")) == ""
-        found.append(fault(no_tenant, roles.tenant_column or "tenant", "no_tenant"))
+        has_none = F.coalesce(_tenant(roles, value_of), F.lit("")) == ""
+        yield Check(has_none, roles.tenant_column or "tenant", "no_tenant")
     for name in dict.fromkeys(filter(None, [roles.vector, *roles.vectors.values()])):
-        found.append(fault(value_of(name).isNull(), name, "null_vector"))
+        yield Check(value_of(name).isNull(), name, "null_vector")
     for name in dict.fromkeys(roles.multi_vectors.values()):
-        found.append(fault(lacks_a_vector(value_of(name)), name, "null_multi_vector"))
-    return all_faults(*found)
+        yield Check(lacks_a_vector(value_of(name)), name, "null_multi_vector")
 
 
 def vector_columns(roles: Roles) -> list[str]:
@@ -158,11 +159,14 @@ def rejected(objects: DataFrame) -> DataFrame:
 
 def latest_objects(objects: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
     """Per object the row that is greatest in the traced ``order_by``, tracing its row_count."""
-    order = [F.col("trace")[name] for name in order_by]
-    winners = latest_by_key(objects, OBJECT_KEY, order, row_count=F.count("*"))
+    winners = latest_by_key(objects, OBJECT_KEY, traced_values(order_by), row_count=F.count("*"))
     return traced(winners, "row_count", F.col("row_count")).drop("row_count")
 
 
+def traced_values(names: Iterable[str]) -> list[Column]:
+    return [F.col("trace")[name] for name in names]
+
+
 def traced(objects: DataFrame, name: str, value: Column) -> DataFrame:
     """Set a field of ``trace``, so that it shows in the objects' receipts."""
     if "trace" not in objects.columns:
@@ -183,7 +187,7 @@ def payload(roles: Roles) -> Column:
     """An object of an object frame as the JSON text that a request carries."""
 
     def without_braces(value: Column | str) -> Column:
-        return F.regexp_extract(F.to_json(value, _WITHOUT_NULLS), r"(?s)\A\{(.*)\}\z", 1)
+        return F.regexp_extract(F.to_json(value, WITHOUT_NULLS), r"(?s)\A\{(.*)\}\z", 1)
 
     head = F.struct(
         F.col("class_name").alias("class"),

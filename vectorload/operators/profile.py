@@ -23,7 +23,7 @@ def default_substitutions(rows: DataFrame) -> DataFrame:
     def counts(field: T.StructField) -> Column:
         value, null_elements = column(field.name), F.lit(0)
         if isinstance(field.dataType, T.ArrayType):
-            null_elements = F.when(value.isNotNull(), F.size(value) - F.size(F.array_compact(value)))
+            null_elements = F.array_size(value) - F.array_size(F.array_compact(value))
         return F.struct(
             F.lit(field.name).alias("property_name"),
             F.count("*").alias("row_count"),
@@ -66,7 +66,8 @@ def vector_health(single: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("source_name").orderBy(
         (length > 0).desc(), F.desc("vector_count"), length
     )
-    return counted.withColumn("is_usual", (length > 0) & (F.row_number().over(commonest_first) == 1))
+    is_commonest = F.row_number().over(commonest_first) == 1
+    return counted.withColumn("is_usual", (length > 0) & is_commonest)
 
 
 def conflicting_ids(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorload.operators.groups import join_on
+from vectorload.operators.groups import join_on, latest_by_key
 from vectorload.operators.objects import OBJECT_KEY
 from vectorload.options import DEFAULT_RETRIES
 from vectorload.sinks.sender import OK, REQUEST_ERROR
@@ -24,20 +24,19 @@ def is_ok() -> Column:
     return F.col("outcome") == OK
 
 
-def send_history(log: DataFrame) -> DataFrame:
-    """Per object, its send_count and whether it is_acknowledged."""
-    sends = log.select(*OBJECT_KEY, *REQUEST, is_ok().alias("ok")).distinct()
-    return sends.groupBy(*OBJECT_KEY).agg(
-        F.count("*").alias("send_count"), F.bool_or("ok").alias("is_acknowledged")
-    )
-
-
-def unacknowledged(objects: DataFrame, log: DataFrame) -> DataFrame:
-    """The objects that ``log`` does not acknowledge, each with its number of earlier_sends."""
-    known = join_on(objects, send_history(log), OBJECT_KEY, "left")
-    return known.where(~F.coalesce("is_acknowledged", F.lit(False))).select(
-        *objects.columns, F.coalesce("send_count", F.lit(0)).alias("earlier_sends")
+def unacknowledged(objects: DataFrame, order_by: Sequence[Column], log: DataFrame) -> DataFrame:
+    """Per id the latest of ``objects``, unless ``log`` acknowledges it, with its earlier_sends."""
+    sends = log.select(*OBJECT_KEY, *REQUEST, is_ok().alias("ok")).distinct().drop(*REQUEST)
+    due = objects.withColumn("is_due", F.lit(True))
+    latest = latest_by_key(
+        due.unionByName(sends, allowMissingColumns=True),
+        OBJECT_KEY,
+        ["is_due", *order_by],
+        earlier_sends=F.count("ok"),
+        acknowledgements=F.count_if("ok"),
     )
+    left = latest.where(F.col("is_due") & (F.col("acknowledgements") == 0))
+    return left.select(*objects.columns, "earlier_sends")
 
 
 def pending_objects(log: DataFrame) -> DataFrame:

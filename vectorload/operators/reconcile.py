@@ -17,7 +17,7 @@ from vectorload.functions import json_values, vectors
 from vectorload.functions.encoding import encoded_type
 from vectorload.functions.ids import is_uuid
 from vectorload.operators.groups import join_on, line_up, with_group_best
-from vectorload.operators.objects import OBJECT_KEY, VECTOR_COLUMNS
+from vectorload.operators.objects import OBJECT_KEY, VECTOR_COLUMNS, WITHOUT_NULLS
 from vectorload.operators.receipts import is_ok
 
 _IN_CLASS = ["tenant_name", "object_id"]
@@ -116,7 +116,8 @@ def compare_objects(
     only their digests are shuffled. Vectors count if ``objects`` has them; ``held`` then must too.
     """
     schema = encoded_type(definition.schema)
-    spellings = F.array(_digest(F.col("properties_json")), _digest(F.to_json("stored")))
+    respelled = F.to_json("stored", WITHOUT_NULLS)
+    spellings = F.array(_digest(F.col("properties_json")), _digest(respelled))
     recency = [name for name in ("run_id", "stored_at") if name in held.columns]
     supplied = [name for name in VECTOR_COLUMNS if name in objects.columns]
     digested = with_stored_fields(held, schema).select(
@@ -163,7 +164,8 @@ def surplus_copies(fingerprints: DataFrame) -> DataFrame:
     """Every object but the first stored of its ``content``, with the kept_id of that one."""
     rank = F.struct("stored_at", "object_id")
     grouped = with_group_best(fingerprints, "content", F.min, rank, spread_by="object_id")
-    return grouped.where(F.col("object_id") != F.col("group_best.object_id")).select(
+    copied = grouped.where(F.col("group_size") > 1)
+    return copied.where(F.col("object_id") != F.col("group_best.object_id")).select(
         *_IN_CLASS,
         F.col("group_best.object_id").alias("kept_id"),
         F.col("group_size").alias("copy_count"),

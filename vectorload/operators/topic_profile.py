@@ -47,9 +47,13 @@ def estimate_sizes(messages: DataFrame, percentiles: Sequence[int]) -> DataFrame
     topics = (
         messages.where(F.col("msg_value").isNotNull())
         .groupBy("topic")
-        .agg(F.count("*").alias("message_count"), F.max(size).alias("max_bytes"), quantiles.alias("q"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.max(size).alias("max_bytes"),
+            quantiles.alias("sizes"),
+        )
     )
-    paired = F.map_from_arrays(F.lit(list(percentiles)), "q")
+    paired = F.map_from_arrays(F.lit(list(percentiles)), "sizes")
     return topics.select("*", F.explode(paired).alias("percentile_no", "size_bytes")).select(
         "topic", "percentile_no", "message_count", "max_bytes", "size_bytes"
     )
@@ -91,7 +95,11 @@ def schema_drift(
     shapes = (
         parsed.where(json_values.is_object(F.col("document")))
         .groupBy("topic", F.map_entries(shape).alias("shape"))
-        .agg(F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("sent_at").alias("first"),
+            F.max("sent_at").alias("last"),
+        )
     )
     class_name = F.try_element_at(
         F.map_from_arrays(F.lit(list(classes_by_topic)), F.lit(list(classes_by_topic.values()))),
@@ -107,7 +115,7 @@ def schema_drift(
         .where(F.col("problem").isNotNull() & ~F.col("field_name").isin(list(ignore)))
         .groupBy("topic", "field_name", "problem")
         .agg(
-            F.sum("n").alias("message_count"),
+            F.sum("messages").alias("message_count"),
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
         )

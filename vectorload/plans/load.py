@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import InvalidRowsError, OptionError
-from vectorload.operators.objects import (
-    accepted,
-    build_objects,
-    latest_objects,
-    rejected,
-    with_generated_ids,
-)
+from vectorload.operators.objects import accepted, build_objects, latest_objects, rejected
 from vectorload.options import LoadOptions, Roles, require_append
 from vectorload.sinks.delivery import (
     NAMED_IN_ERRORS,
@@ -42,7 +36,8 @@ def load(
     parsed = LoadOptions.of(options, **more)
     objects = plan_objects(rows, parsed)
     rejected_count = set_aside(rejected(objects), parsed)
-    return replace(deliver(to_send(objects, parsed.roles), parsed), rejected=rejected_count)
+    delivery = deliver(one_per_id(accepted(objects), parsed.roles), parsed)
+    return replace(delivery, rejected=rejected_count)
 
 
 def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more: Any) -> DataFrame:
@@ -58,7 +53,7 @@ def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more
     objects = plan_objects(rows, parsed)
     complaint = F.concat(F.lit("Cannot send "), F.to_json(F.struct("object_id", "faults")))
     checked = objects.where(F.assert_true(F.size("faults") == 0, complaint).isNull())
-    return to_requests(_one_per_id(checked.drop("faults", "source"), parsed.roles), parsed)
+    return to_requests(one_per_id(checked.drop("faults", "source"), parsed.roles), parsed)
 
 
 def plan_objects(rows: DataFrame, options: LoadOptions) -> DataFrame:
@@ -66,14 +61,8 @@ def plan_objects(rows: DataFrame, options: LoadOptions) -> DataFrame:
     return build_objects(rows, fetch_class(rows.sparkSession, options), options.roles)
 
 
-def to_send(objects: DataFrame, roles: Roles) -> DataFrame:
-    """The accepted objects of an object frame, each with an id."""
-    return _one_per_id(accepted(objects), roles)
-
-
-def _one_per_id(objects: DataFrame, roles: Roles) -> DataFrame:
-    if roles.generates_ids:
-        return with_generated_ids(objects)
+def one_per_id(objects: DataFrame, roles: Roles) -> DataFrame:
+    """The latest of the accepted ``objects`` per id if there is an ``orderBy``, or else all."""
     return latest_objects(objects, roles.order_by) if roles.order_by else objects
 
 
@@ -83,7 +72,7 @@ def set_aside(rejects: DataFrame, options: LoadOptions, part: str | None = None)
     A ``part`` that the quarantine has already is not written again, and counts as 0.
     """
     if options.quarantine is None:
-        if named := rejects.select("object_id", "faults").take(NAMED_IN_ERRORS):
+        if named := rejects.select("object_id", "faults").sort("object_id").take(NAMED_IN_ERRORS):
             raise InvalidRowsError(f"Cannot send some rows, such as {_describe(named)}", rejects)
         return 0
     counted = Observation()

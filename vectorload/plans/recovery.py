@@ -7,15 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.objects import rejected, traced
+from vectorload.operators.objects import accepted, rejected, traced, traced_values
 from vectorload.operators.receipts import unacknowledged
 from vectorload.options import LoadOptions
-from vectorload.plans.load import plan_objects, set_aside, to_send
+from vectorload.plans.load import one_per_id, plan_objects, set_aside
 from vectorload.sinks.delivery import Delivery, deliver
 
 
@@ -24,13 +24,13 @@ def resume(
 ) -> Delivery:
     """Load ``rows`` as ``load`` would, but send no object that the receipts ``log`` acknowledge.
 
-    The new receipts trace each object's number of earlier_sends.
+    Each id is sent once. The new receipts trace each object's number of earlier_sends.
     """
     parsed = _with_stable_ids(LoadOptions.of(options, **more))
     objects = plan_objects(rows, parsed)
     rejected_count = set_aside(rejected(objects), parsed)
     own_log = log.where(F.col("class_name") == parsed.class_name)
-    left = _count_earlier_sends(to_send(objects, parsed.roles), own_log)
+    left = _still_to_send(accepted(objects), parsed, own_log)
     return replace(deliver(left, parsed), rejected=rejected_count)
 
 
@@ -53,12 +53,13 @@ def redeliver(
     parsed = _with_stable_ids(LoadOptions.of(options, **more, onFailure="record"))
     objects = plan_objects(rows, parsed)
     set_aside(rejected(objects), parsed)
-    left = traced(to_send(objects, parsed.roles), "earlier_sends", F.lit(0).cast("bigint"))
+    left = one_per_id(accepted(objects), parsed.roles)
+    left = traced(left, "earlier_sends", F.lit(0).cast("bigint"))
     deliveries = []
     for number in itertools.count(1):
         delivery = deliver(left, parsed)
         deliveries.append(delivery)
-        left = _count_earlier_sends(left, delivery.receipts)
+        left = _still_to_send(left, parsed, delivery.receipts, F.col("trace.earlier_sends"))
         left = storage.write_table(left, f"{folder}/after={number}")
         if delivery.failed == 0 or delivery.delivered == 0:
             return Redelivery(deliveries, left)
@@ -70,9 +71,9 @@ def _with_stable_ids(options: LoadOptions) -> LoadOptions:
     return options
 
 
-def _count_earlier_sends(objects: DataFrame, log: DataFrame) -> DataFrame:
-    """The unacknowledged objects, their sends in ``log`` added to their traced earlier_sends."""
-    sends = F.col("earlier_sends")
-    if "trace" in objects.columns and "earlier_sends" in objects.schema["trace"].dataType.names:
-        sends += F.col("trace.earlier_sends")
-    return traced(unacknowledged(objects, log), "earlier_sends", sends).drop("earlier_sends")
+def _still_to_send(
+    objects: DataFrame, options: LoadOptions, log: DataFrame, sent_before: Column | int = 0
+) -> DataFrame:
+    """The unacknowledged objects, tracing as earlier_sends those in ``log`` and before it."""
+    left = unacknowledged(objects, traced_values(options.roles.order_by), log)
+    return traced(left, "earlier_sends", F.col("earlier_sends") + sent_before).drop("earlier_sends")

@@ -12,7 +12,13 @@ from vectorload import storage
 from vectorload.classes import ClassDefinition
 from vectorload.errors import OptionError
 from vectorload.operators.conform import sent_properties
-from vectorload.operators.objects import OBJECT_KEY, accepted, build_objects, rejected
+from vectorload.operators.objects import (
+    OBJECT_KEY,
+    accepted,
+    build_objects,
+    rejected,
+    traced_values,
+)
 from vectorload.operators.reconcile import compare_objects
 from vectorload.options import LoadOptions
 from vectorload.plans.load import set_aside
@@ -43,11 +49,12 @@ def sync(
 
     compared = compare_objects(
         accepted(objects),
-        [F.col("trace")[name] for name in roles.order_by],
+        traced_values(roles.order_by),
         held.where(F.col("class_name") == parsed.class_name),
         ClassDefinition(definition.name, tuple(sent_properties(definition, roles))),
     )
     is_due = F.col("sync_state").isin("new", "changed")
-    plan = storage.write_table(compared.withColumn("source", F.when(is_due, F.col("source"))), folder)
+    only_due = compared.withColumn("source", F.when(is_due, F.col("source")))
+    plan = storage.write_table(only_due, folder)
     deliver(plan.where(is_due).select(*OBJECT_KEY, "source.*"), parsed)
     return plan.drop("source")

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vectorload import storage
 from vectorload.classes import ClassDefinition
 from vectorload.errors import ClassNotFoundError, DeliveryError, LoadError, OptionError
-from vectorload.operators.objects import OBJECT_KEY, payload, vector_columns
+from vectorload.operators.objects import OBJECT_KEY, payload, vector_columns, with_generated_ids
 from vectorload.options import LoadOptions
 from vectorload.sinks import sender
 from vectorload.sinks.client import JSON, Client
@@ -102,20 +102,24 @@ def make_sender(options: LoadOptions, run_id: int) -> Sender:
     )
 
 
-def to_requests(objects: DataFrame, options: LoadOptions) -> DataFrame:
+def to_requests(
+    objects: DataFrame, options: LoadOptions, id_seed: int | None = None, is_mixed: bool = False
+) -> DataFrame:
     """Lay accepted objects out for the sender, in the format that the client asks for.
 
-    If ``objects`` has a ``request_group`` column, its rows must be partitioned and sorted already.
+    A request holds one class and tenant, so objects are sorted by both if they have a tenant
+    column or are said to be mixed. Those with a ``request_group`` column must be partitioned and
+    sorted as they are to be sent.
     """
     group = ["class_name", "tenant_name"]
     if REQUEST_GROUP in objects.columns:
         group.append(REQUEST_GROUP)
-    else:
-        if options.send_tasks:
-            objects = objects.repartition(options.send_tasks)
-        if not objects.isStreaming:
-            # Spark drops constants from a sort, so one class under one tenant is not sorted.
-            objects = objects.sortWithinPartitions(*group)
+    elif options.send_tasks:
+        objects = objects.repartition(options.send_tasks)
+    if options.roles.tenant_column or is_mixed:
+        objects = objects.sortWithinPartitions(*group)
+    # Ids are drawn after the last shuffle, where no recomputation can move one to another task.
+    objects = with_generated_ids(objects, id_seed)
     if client_class(options).request_format == JSON:
         body = [payload(options.roles).alias("payload")]
     else:
@@ -128,8 +132,15 @@ def to_requests(objects: DataFrame, options: LoadOptions) -> DataFrame:
     return objects.select(*OBJECT_KEY, *body, *trace, request_group)
 
 
-def deliver(objects: DataFrame, options: LoadOptions, *, with_replaced: bool = False) -> Delivery:
-    """Send accepted objects that all have an id. This runs at once, and only once.
+def deliver(
+    objects: DataFrame,
+    options: LoadOptions,
+    *,
+    id_seed: int | None = None,
+    is_mixed: bool = False,
+    with_replaced: bool = False,
+) -> Delivery:
+    """Send accepted objects, generating the ids that they lack. This runs at once, and only once.
 
     Receipts go to a new part of the ``receipts`` table, and are complete even if the delivery
     then raises :class:`DeliveryError`. ``with_replaced`` also keeps a receipt for each row that
@@ -137,7 +148,7 @@ def deliver(objects: DataFrame, options: LoadOptions, *, with_replaced: bool = F
     """
     spark, run_id = objects.sparkSession, new_run_id()
     options = locate_target(spark, options)
-    requests = to_requests(objects, options)
+    requests = to_requests(objects, options, id_seed, is_mixed)
     schema = _receipt_schema(requests.schema)
     ship_with_tasks()
     receipts = requests.mapInArrow(make_sender(options, run_id), schema)

@@ -144,8 +144,7 @@ class Sender:
     def _deliver(self, client: Client, chunk: pa.RecordBatch, batch: Batch) -> Iterator[Answer]:
         rows = batch.rows
         for attempt in range(1, self.retries + 2):
-            is_contiguous = rows[-1] - rows[0] + 1 == len(rows)
-            objects = chunk.slice(rows[0], len(rows)) if is_contiguous else chunk.take(np.array(rows))
+            objects = _pick(chunk, rows)
             try:
                 refusals = client.send(objects, self.consistency_level)
             except Exception as error:
@@ -186,6 +185,12 @@ class Sender:
         return pa.record_batch(per_row.columns + objects.columns, names=names)
 
 
+def _pick(chunk: pa.RecordBatch, rows: list[int]) -> pa.RecordBatch:
+    """The given ascending rows, without copying them if they are adjacent."""
+    are_adjacent = rows[-1] - rows[0] + 1 == len(rows)
+    return chunk.slice(rows[0], len(rows)) if are_adjacent else chunk.take(np.array(rows))
+
+
 def describe_failures(failures: Iterable[tuple[str, str | None]]) -> str:
     """One line that names the failed ids under each distinct error."""
     ids_by_error = defaultdict(list)

@@ -84,7 +84,8 @@ class ObjectTable:
             wanted = F.col("tenant_name").isin([tenant for tenant in tenants if tenant is not None])
             if None in tenants:
                 wanted |= F.col("tenant_name").isNull()
-            rows = rows.where(F.col("tenant_bucket").isin(list(map(tenant_bucket, tenants))) & wanted)
+            buckets = [tenant_bucket(tenant) for tenant in tenants]
+            rows = rows.where(F.col("tenant_bucket").isin(buckets) & wanted)
         return rows.drop("tenant_bucket", *([] if with_vectors else VECTOR_COLUMNS))
 
     def current(

@@ -46,16 +46,22 @@ def write_once(rows: DataFrame, folder: str, part: str) -> bool:
     can be repeated. Returns whether it was written.
     """
     spark = rows.sparkSession
-    file_system, final = _locate(spark, f"{folder}/{part}")
-    if file_system.exists(final):
+    if exists(spark, f"{folder}/{part}"):
         return False
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     rows.write.parquet(unfinished)
-    if not file_system.rename(_locate(spark, unfinished)[1], final):
-        raise OSError(f"Could not publish {unfinished} as {part}")
+    rename(spark, unfinished, f"{folder}/{part}")
     return True
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder that this run has written a name that is not in use."""
+    file_system, located = _locate(spark, new)
+    file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(_locate(spark, old)[1], located):
+        raise OSError(f"Could not rename {old} to {new}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)

@@ -33,7 +33,7 @@ def load_json_folders(
 
     The checkpoint remembers the files, so each is loaded once. The table ``file_log`` gets a row
     per file: file_id, class_name, document_count, and the reason if the file was skipped.
-    Receipts trace every object to its file_id.
+    Receipts trace every object to its file_id. See also :func:`small_file_settings`.
     """
     routes = {
         folder: LoadOptions.of(options, className=class_name, keep="file_id")
@@ -67,5 +67,17 @@ def load_json_folders(
     return start_query(files, handle, shared.checkpoint, trigger)
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """What the session should have set while many small files arrive.
+
+    By default Spark spends a task on listing each file, and reads at most 32 files in a task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), frames)

@@ -15,14 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vectorload.functions.faults import all_faults
-from vectorload.operators.objects import (
-    accepted,
-    latest_objects,
-    rejected,
-    vector_columns,
-    with_generated_ids,
-)
+from vectorload.functions.faults import faults_of
+from vectorload.operators.objects import accepted, latest_objects, rejected, vector_columns
 from vectorload.options import LoadOptions, require_append
 from vectorload.plans.load import plan_objects, set_aside
 from vectorload.sinks.delivery import deliver
@@ -76,7 +70,7 @@ def _winners_remembered(objects: DataFrame, loads: Sequence[LoadOptions]) -> Dat
         return slim
     is_keyed = F.col("class_name").isin([load.class_name for load in keyed])
     winners = latest_objects(accepted(objects.where(is_keyed)), keyed[0].roles.order_by)
-    return winners.withColumn("faults", all_faults()).unionByName(
+    return winners.withColumn("faults", faults_of([])).unionByName(
         slim.where(is_rejected | ~is_keyed), allowMissingColumns=True
     )
 
@@ -84,12 +78,12 @@ def _winners_remembered(objects: DataFrame, loads: Sequence[LoadOptions]) -> Dat
 def deliver_micro_batch(objects: DataFrame, loads: Sequence[LoadOptions], name: str) -> None:
     """Quarantine and send a micro-batch's object frame; the same ``name`` gives the same ids."""
     set_aside(rejected(objects), loads[0], part=name)
-    seed = int.from_bytes(hashlib.sha256(name.encode()).digest()[:7], "big")
     # Classes whose objects have the same columns are sent by the same job.
     alike = defaultdict(list)
     for load in loads:
         alike[tuple(vector_columns(load.roles))].append(load)
-    sendable = with_generated_ids(accepted(objects), seed)
     for together in alike.values():
         class_names = [load.class_name for load in together]
-        deliver(sendable.where(F.col("class_name").isin(class_names)), together[0])
+        seed = int.from_bytes(hashlib.sha256(f"{name} {class_names}".encode()).digest()[:7], "big")
+        own = objects.where(F.col("class_name").isin(class_names))
+        deliver(accepted(own), together[0], id_seed=seed, is_mixed=len(together) > 1)

@@ -48,8 +48,7 @@ def track_progress(
     """Start appending the hours that each micro-batch changes to ``table``."""
 
     def append(hours: DataFrame, epoch: int) -> None:
-        changed = hours.withColumn("epoch", F.lit(epoch).cast("bigint"))
-        changed.repartition(1).write.mode("append").parquet(table)
+        hours.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(table)
 
     return start_query(hourly_progress(log), append, checkpoint, trigger)
 

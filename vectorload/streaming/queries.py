@@ -30,7 +30,9 @@ def start_query(
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    spark = stream.sparkSession
+    # A query copies the session's settings as it starts.
+    with filled_in(spark, _state_settings(spark)):
         return writer.start()
 
 
@@ -39,12 +41,11 @@ def query_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-@contextlib.contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset, for as long as a query takes to copy it.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State has a row per id, so it belongs in RocksDB rather than on the heap.
 
-    State has a row per id, so it belongs in RocksDB rather than on the heap. Each partition of it
-    costs a commit per micro-batch, so a single machine gets no more of them than it has cores.
+    Each partition of it costs a commit per micro-batch, so a single machine gets no more of them
+    than it has cores.
     """
     wanted = {
         f"{_STATE_STORE}.providerClass": (
@@ -54,6 +55,12 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     }
     if spark.sparkContext.master.startswith("local"):
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return wanted
+
+
+@contextlib.contextmanager
+def filled_in(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """For the time being, make those ``wanted`` settings that the session has not made itself."""
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])
