@@ -20,7 +20,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert list(map(_type_name, actual.schema.types)) == list(
+        map(_type_name, expected.schema.types)
+    )
     got, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus, {len(missing)} missing"

@@ -35,7 +35,9 @@ ARTICLES = _numbered(
         _article(id_col=HOT.lower(), tenant_name="", content="", embedding=[]),
         _article(id_col=uid(1), title=None, content="x", embedding=[-0.0, math.nan, None]),
         _article(id_col=uid(1), title="x", content=None, embedding=[-0.0, math.nan, None]),
-        _article(id_col=uid(2), tenant_name=" ", published_on=datetime.date(1, 1, 1), price=-math.inf),
+        _article(
+            id_col=uid(2), tenant_name=" ", published_on=datetime.date(1, 1, 1), price=-math.inf
+        ),
         _article(id_col=uid(3), title='"\\\n\0😀', review_dates=[datetime.date(1582, 10, 10), None]),
         _article(id_col=f"{{{HOT}}}"),
         _article(id_col=f"urn:uuid:{SPARE}\n", updated_at=at(1)),
@@ -48,8 +50,18 @@ PASSAGES = _numbered(
     "row_id",
     [
         {},
-        {"title_vector": [], "body_vector": [1e-300, -0.0, None], "token_vectors": [], "patch_vectors": [[]]},
-        {"title_vector": [0.0, None], "body_vector": [], "token_vectors": [[1.0], None], "patch_vectors": []},
+        {
+            "title_vector": [],
+            "body_vector": [1e-300, -0.0, None],
+            "token_vectors": [],
+            "patch_vectors": [[]],
+        },
+        {
+            "title_vector": [0.0, None],
+            "body_vector": [],
+            "token_vectors": [[1.0], None],
+            "patch_vectors": [],
+        },
     ],
 )
 
@@ -58,8 +70,17 @@ PLACES = _numbered(
     [
         {},
         {"geo": {}, "geo_json": "{}", "phone_json": "{}", "photo": b"", "details": {}},
-        {"geo": {"latitude": math.nan}, "geo_json": "{} {}", "phone_json": "null", "photo": b"\xff" * 57},
-        {"geo_json": "\t\r\n", "phone_json": '{"":null,"a.b":[1],"A":" 1","a":1e2}', "photo_base64": "?"},
+        {
+            "geo": {"latitude": math.nan},
+            "geo_json": "{} {}",
+            "phone_json": "null",
+            "photo": b"\xff" * 57,
+        },
+        {
+            "geo_json": "\t\r\n",
+            "phone_json": '{"":null,"a.b":[1],"A":" 1","a":1e2}',
+            "photo_base64": "?",
+        },
         {"geo_json": '{"Latitude":1,"longitude":true}', "details": {"note": "", "inspections": []}},
         {
             "geo_json": '{"latitude":-0.0,"longitude":0.1234567890123456789}',
@@ -97,7 +118,8 @@ JSON_FILES = _numbered(
             "null",
             '[{"title": 5, "genre": 5, "author": "x", "authors": {"age": 1}}]',
             '{"author": {"name": {}, "age": 1.0}, "authors": [1, {}, {"isAlive": 1, "age": -1}]}',
-            '{"TITLE": "t", "author": {"AGE": 1, "name": [{"firstname": {"É": null}}, {"lastName": 1}]}}',
+            '{"TITLE": "t", "author": {"AGE": 1, "name": '
+            '[{"firstname": {"É": null}}, {"lastName": 1}]}}',
         ]
     ],
 )
@@ -119,11 +141,19 @@ def _messages(topic, *values):
 
 TOPIC_MESSAGES = [
     *_messages("stray", None, None, b"", b"", {"id_column": HOT}),
-    *_messages("bulletins", b"{} x", b" ", {"title": 1, "keywords": ["a", 1], "views": 1.0, "score": -0.0}),
-    *_messages("games", {"id_column": 5}, {"id_column": HOT, "is_live": 1}, {"id_column": HOT, "plays": {}}),
+    *_messages(
+        "bulletins", b"{} x", b" ", {"title": 1, "keywords": ["a", 1], "views": 1.0, "score": -0.0}
+    ),
+    *_messages(
+        "games", {"id_column": 5}, {"id_column": HOT, "is_live": 1}, {"id_column": HOT, "plays": {}}
+    ),
     *_messages(
         "people",
-        {"id_column": HOT, "address": {}, "phoneNumbers": [None, 1, {}, {"number": 1, "country": "x"}]},
+        {
+            "id_column": HOT,
+            "address": {},
+            "phoneNumbers": [None, 1, {}, {"number": 1, "country": "x"}],
+        },
         {"id_column": uid(1), "address": [], "phoneNumbers": {}, "isAlive": 2**70},
     ),
     *_messages(
@@ -169,7 +199,13 @@ STORED_OBJECTS = [
     for class_name, tenant, object_id, text, vector in [
         ("Article", None, HOT, '{"word_count": 0, "content": "", "title": "tied too"}', [1.5]),
         ("Article", "", HOT.lower(), '{"title":"","content":"","word_count":0}', []),
-        ("Article", None, uid(1), '{"title":"x","content":"","word_count":0}', [0.0, math.nan, None]),
+        (
+            "Article",
+            None,
+            uid(1),
+            '{"title":"x","content":"","word_count":0}',
+            [0.0, math.nan, None],
+        ),
         ("Article", "only stored", "not an id", '{"title":1,"word_count":2147483648}', [1.0]),
         ("Article", None, uid(9), "[]", [1.0]),
         ("article", None, uid(9), "{}", [1.0]),
@@ -191,8 +227,19 @@ CLASS_PROPERTIES = _numbered(
     [
         {"class_name": "Game", "ordinal_no": 0, "property_name": "plays", "data_types": ["int"]},
         {"class_name": "Game", "ordinal_no": 0, "property_name": "clock", "data_types": []},
-        {"class_name": "Odd", "ordinal_no": 0, "property_name": "empty", "data_types": ["object[]"]},
-        {"class_name": "Odd", "ordinal_no": 0, "property_name": "x", "data_types": ["int"], "parent_id": -1},
+        {
+            "class_name": "Odd",
+            "ordinal_no": 0,
+            "property_name": "empty",
+            "data_types": ["object[]"],
+        },
+        {
+            "class_name": "Odd",
+            "ordinal_no": 0,
+            "property_name": "x",
+            "data_types": ["int"],
+            "parent_id": -1,
+        },
     ],
 )
 

@@ -35,7 +35,9 @@ def test_reading_a_result_runs_no_python_and_pairs_no_rows_blindly(runs, name):
     assert [node for node in nodes(plan_of(runs(JOBS[name])[0])) if re.search(risky, node)] == []
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith(("encode_", "vectors_"))])
+@pytest.mark.parametrize(
+    "name", [name for name in JOBS if name.startswith(("encode_", "vectors_"))]
+)
 def test_encoding_needs_no_shuffle(runs, name):
     assert "Exchange" not in nodes(plan_of(runs(JOBS[name])[0]))
 

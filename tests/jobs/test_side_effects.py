@@ -27,10 +27,14 @@ def test_objects_and_rejects_add_up_to_the_input(spark, tables, done):
     result, _, work = done("load_articles")
     rejects = read_quarantine(spark, str(work / "quarantine"))
     assert result.count() + rejects.count() == read_table(spark, tables, "articles").count()
-    assert rows_of(rejects.select(F.inline("faults")).distinct()) == [("word_count", "out_of_range")]
+    assert rows_of(rejects.select(F.inline("faults")).distinct()) == [
+        ("word_count", "out_of_range")
+    ]
 
 
-def test_a_failed_strict_load_sends_nothing_and_a_clean_one_reports_nothing(spark, tables, tmp_path, done):
+def test_a_failed_strict_load_sends_nothing_and_a_clean_one_reports_nothing(
+    spark, tables, tmp_path, done
+):
     assert done("load_fails_on_invalid_ids")[1].read("Headline").count() == 0
     valid = spark.read.parquet(str(done("validate_ids")[2] / "accepted"))
     valid.write.parquet(str(tmp_path / "articles.parquet"))
@@ -41,7 +45,11 @@ def test_a_failed_strict_load_sends_nothing_and_a_clean_one_reports_nothing(spar
 
 @pytest.mark.parametrize(
     ("name", "class_name"),
-    [("retry_failed_requests", "RawMessage"), ("retry_with_shared_budget", "RawMessage"), ("retry_failed_objects", "Marker")],
+    [
+        ("retry_failed_requests", "RawMessage"),
+        ("retry_with_shared_budget", "RawMessage"),
+        ("retry_failed_objects", "Marker"),
+    ],
 )
 def test_the_target_holds_exactly_what_the_receipts_acknowledge(spark, done, name, class_name):
     _, target, work = done(name)
@@ -51,7 +59,10 @@ def test_the_target_holds_exactly_what_the_receipts_acknowledge(spark, done, nam
 
 @pytest.mark.parametrize(
     ("name", "merged"),
-    [("upsert_stored_articles", "class_name = 'Article'"), ("stream_merge_into_stored", "class_name = 'Game' AND tenant_name IS NULL")],
+    [
+        ("upsert_stored_articles", "class_name = 'Article'"),
+        ("stream_merge_into_stored", "class_name = 'Game' AND tenant_name IS NULL"),
+    ],
 )
 def test_a_merge_leaves_other_classes_and_tenants_untouched(spark, tables, done, name, merged):
     others = read_export(spark, tables).where(f"NOT ({merged})")
@@ -71,7 +82,9 @@ def test_only_repaired_rows_are_reloaded_and_the_hopeless_stay_in_quarantine(spa
     reloaded = result.where("repair_state = 'reloaded'")
     assert rows_of(target.read("Headline"), "object_id") == rows_of(reloaded, "repaired_id")
     hopeless = result.where("repair_state IN ('taken', 'unrepairable')")
-    assert rows_of(spark.read.parquet(str(work / "quarantine")), "row_id") == rows_of(hopeless, "row_id")
+    assert rows_of(
+        spark.read.parquet(str(work / "quarantine")), "row_id"
+    ) == rows_of(hopeless, "row_id")
 
 
 def test_a_refused_file_sends_none_of_its_documents(spark, done):
@@ -91,7 +104,9 @@ def test_nested_nulls_are_left_out_and_geo_is_an_object(done):
 
 def test_a_restart_reads_no_committed_message_again(spark, done):
     result, _, work = done("stream_restart_from_checkpoint")
-    assert sorted(file.name for file in (work / "checkpoint" / "commits").glob("[0-9]*")) == ["0", "1"]
+    assert sorted(
+        file.name for file in (work / "checkpoint" / "commits").glob("[0-9]*")
+    ) == ["0", "1"]
     rejects = read_quarantine(spark, str(work / "quarantine")).count()
     replayed = spark.read.parquet(f"{work}/replay/arrived/*").count()
     assert rows_of(result.agg(F.sum("message_count") + rejects)) == [(replayed,)]
@@ -104,7 +119,9 @@ def test_a_replay_writes_every_object_twice(done):
 
 def test_remote_loads_pass_their_settings_to_every_request(spark, tables, tmp_path, done):
     result, target, _ = done("deliver_to_remote_cluster")
-    assert rows_of(result.drop("object_id").distinct()) == [(1, True, "api_key", "columns", "QUORUM")]
+    assert rows_of(result.drop("object_id").distinct()) == [
+        (1, True, "api_key", "columns", "QUORUM")
+    ]
     assert rows_of(result, "object_id") == rows_of(target.read("Article"), "object_id")
     anonymous = {"path": target.path, "client": GuardedTarget, "retriesBackoff": 0}
     with pytest.raises(DeliveryError, match="anonymous access"):
@@ -119,7 +136,16 @@ def test_remote_loads_pass_their_settings_to_every_request(spark, tables, tmp_pa
 
 
 def test_the_command_line_runs_a_job(spark, tables, tmp_path):
-    main(["failure_summary", tables, "--work-dir", str(tmp_path / "w"), "--output", str(tmp_path / "o")])
+    main(
+        [
+            "failure_summary",
+            tables,
+            "--work-dir",
+            str(tmp_path / "w"),
+            "--output",
+            str(tmp_path / "o"),
+        ]
+    )
     assert pq.read_table(tmp_path / "o").num_rows > 0 and (tmp_path / "w" / "failed_ids").exists()
     with pytest.raises(SystemExit):
         main(["pending_objects", tables, "--work-dir", str(tmp_path)])

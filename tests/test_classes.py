@@ -69,7 +69,11 @@ def test_catalog_goes_deeper_than_sparks_default_recursion_limit(spark):
     depth = 105
     chain = [(n, "A", n - 1 if n else None, 1, "x", ["object"]) for n in range(depth)]
     types = dict(
-        rows_of(column_types(frame(spark, chain, SCHEMAS["class_properties"])), "depth_no", "column_type")
+        rows_of(
+            column_types(frame(spark, chain, SCHEMAS["class_properties"])),
+            "depth_no",
+            "column_type",
+        )
     )
     assert types[depth] == "struct<>"
     assert types[1] == "struct<x:" * (depth - 1) + "struct<>" + ">" * (depth - 1)

@@ -23,7 +23,11 @@ def test_nested_fields_match_by_name_and_nulls_stay_null(spark):
         [([((40, "x"), 7), None, (None, None)],), (None,)],
         "books array<struct<AUTHOR struct<age bigint, Name string>, pages smallint>>",
     )
-    books = [{"pages": 7, "author": {"name": "x", "age": 40}}, None, {"pages": None, "author": None}]
+    books = [
+        {"pages": 7, "author": {"name": "x", "age": 40}},
+        None,
+        {"pages": None, "author": None},
+    ]
     assert rows_of(conform(rows, SHELF), "books") == [(None,), (books,)]
 
 
@@ -33,7 +37,11 @@ def test_nested_fields_match_by_name_and_nulls_stay_null(spark):
         (NOTE, "title string, stars int, rank int, by string", "extra columns: rank, by"),
         (NOTE, "title string", "missing columns: stars"),
         (NOTE, "title string, TITLE string, stars int", "repeated columns: title"),
-        (SHELF, "books array<struct<pages int, author struct<name string>>>", r"books\[\].author.age"),
+        (
+            SHELF,
+            "books array<struct<pages int, author struct<name string>>>",
+            r"books\[\].author.age",
+        ),
     ],
 )
 def test_names_that_do_not_fit_are_named(spark, definition, schema, named):
@@ -43,7 +51,9 @@ def test_names_that_do_not_fit_are_named(spark, definition, schema, named):
 
 def test_a_side_column_may_be_there_and_must_be(spark):
     roles = Roles(keep=("seq",))
-    assert "seq" in conform(frame(spark, [], "title string, stars int, seq int"), NOTE, roles).columns
+    assert "seq" in conform(
+        frame(spark, [], "title string, stars int, seq int"), NOTE, roles
+    ).columns
     with pytest.raises(SchemaMismatchError, match="missing columns: seq"):
         conform(frame(spark, [], "title string, stars int"), NOTE, roles)
 
@@ -70,7 +80,16 @@ def test_widening_casts(spark):
     definition = define_class("C", f="number", d="number", t="date", n="text", b="blob", v="int[]")
     rows = frame(
         spark,
-        [(0.01, decimal.Decimal("1.50"), datetime.datetime(1969, 12, 31, 23), 7, b"\xff" * 60, [1])],
+        [
+            (
+                0.01,
+                decimal.Decimal("1.50"),
+                datetime.datetime(1969, 12, 31, 23),
+                7,
+                b"\xff" * 60,
+                [1],
+            )
+        ],
         "f float, d decimal(3,2), t timestamp_ntz, n bigint, b binary, v array<bigint>",
     )
     assert rows_of(conform(rows, definition)) == [

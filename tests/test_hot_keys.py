@@ -14,7 +14,9 @@ from vectorload.operators.repair import triage_ids
 
 def test_latest_by_key_takes_whole_rows_and_treats_null_as_a_lowest_value_and_a_key(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, None, "only")]
-    latest = groups.latest_by_key(frame(spark, rows, "k string, t int, v string"), ["k"], ["t"], n=F.count("*"))
+    latest = groups.latest_by_key(
+        frame(spark, rows, "k string, t int, v string"), ["k"], ["t"], n=F.count("*")
+    )
     assert rows_of(latest) == [("a", 2, None, 3), (None, None, "only", 1)]
 
 
@@ -22,7 +24,12 @@ def test_line_up_is_a_full_null_safe_join_of_latest_rows(spark):
     left = frame(spark, [(None, 1), (None, 2), ("", None), ("l", 3)], "k string, t int")
     right = frame(spark, [(None, "x"), ("r", None)], "k string, v string")
     assert rows_of(groups.line_up(["k"], a=(left, ["t"]), b=(right, []))) == ordered(
-        [(None, {"t": 2}, {"v": "x"}), ("", {"t": None}, None), ("l", {"t": 3}, None), ("r", None, {"v": None})]
+        [
+            (None, {"t": 2}, {"v": "x"}),
+            ("", {"t": None}, None),
+            ("l", {"t": 3}, None),
+            ("r", None, {"v": None}),
+        ]
     )
 
 
@@ -36,7 +43,13 @@ def test_every_row_of_a_split_group_meets_the_groups_result(spark):
 
 def test_repairs_overwrite_nothing(spark):
     one, two = uid(1), uid(2)
-    rejects = [(f" {one}", 5, 1), (f"{{{one}}}", None, 2), (f"{one} ", 5, 3), (f" {two}", 1, 4), (None, 1, 5)]
+    rejects = [
+        (f" {one}", 5, 1),
+        (f"{{{one}}}", None, 2),
+        (f"{one} ", 5, 3),
+        (f" {two}", 1, 4),
+        (None, 1, 5),
+    ]
     in_use = frame(spark, [(two,), (two,), (uid(3),)], "id string")
     triaged = triage_ids(frame(spark, rejects, "id string, t int, n int"), "id", ["t", "n"], in_use)
     assert rows_of(triaged, "n", "repair_state") == [
@@ -59,8 +72,12 @@ def shards(seed, keys):
             yield shard, offset, "hot" if is_hot else f"k{chance.randrange(keys)}"
 
 
-@pytest.mark.parametrize(("size", "width", "keys"), [(1, 64, 5), (7, 16, 12), (7, 300, 500), (40, 50, 45)])
-def test_a_shard_sent_by_many_tasks_has_the_batches_of_one(spark, tmp_path, target, size, width, keys):
+@pytest.mark.parametrize(
+    ("size", "width", "keys"), [(1, 64, 5), (7, 16, 12), (7, 300, 500), (40, 50, 45)]
+)
+def test_a_shard_sent_by_many_tasks_has_the_batches_of_one(
+    spark, tmp_path, target, size, width, keys
+):
     rows = list(shards(size, keys))
     expected = []
     for shard in range(3):
@@ -75,7 +92,9 @@ def test_a_shard_sent_by_many_tasks_has_the_batches_of_one(spark, tmp_path, targ
 
     random.Random(0).shuffle(rows)
     receipts = vectorload.load_by_shard(
-        frame(spark, rows, "shard_no bigint, offset_no bigint, key string").withColumn("topic", F.lit("t")),
+        frame(
+            spark, rows, "shard_no bigint, offset_no bigint, key string"
+        ).withColumn("topic", F.lit("t")),
         {"className": "Empty", "path": target.path, "receipts": str(tmp_path / "receipts")},
         stretch_offsets=width,
         id="key",
@@ -83,7 +102,9 @@ def test_a_shard_sent_by_many_tasks_has_the_batches_of_one(spark, tmp_path, targ
         batchSize=size,
         sendTasks=3,
     )
-    assert rows_of(receipts, "shard_no", "trace.offset_no", "shard_batch_no", "outcome") == ordered(expected)
+    assert rows_of(
+        receipts, "shard_no", "trace.offset_no", "shard_batch_no", "outcome"
+    ) == ordered(expected)
 
 
 def changing_messages(seed):
@@ -110,6 +131,10 @@ def test_changes_are_found_across_stretches_and_across_calls(spark, width):
     for part in (messages[:240], messages[240:260], messages[260:]):
         marked = changes.mark_changes(frame(spark, part, MESSAGES), width)
         links = changes.link_stretches(marked, frame(spark, memory, changes.MEMORY_TYPES))
-        found += rows_of(changes.forwarded(marked, links), "shard_no", "offset_no", "skipped_before")
-        memory = list({row[:3]: row for row in memory + rows_of(changes.updated_memory(links))}.values())
+        found += rows_of(
+            changes.forwarded(marked, links), "shard_no", "offset_no", "skipped_before"
+        )
+        memory = list(
+            {row[:3]: row for row in memory + rows_of(changes.updated_memory(links))}.values()
+        )
     assert ordered(found) == ordered(forwarded_by_a_plain_loop(messages))

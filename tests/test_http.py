@@ -84,7 +84,9 @@ def test_a_missing_class_differs_from_a_failed_request():
 def test_signs_in_once_and_again_when_the_token_expires(monkeypatch, options, grant):
     clock = SimpleNamespace(now=1000)
     monkeypatch.setattr(http.time, "monotonic", lambda: clock.now)
-    client, calls = connect(options | {"header:x": "1"}, *SIGN_IN, ALL_FINE, ALL_FINE, *SIGN_IN, ALL_FINE)
+    client, calls = connect(
+        options | {"header:x": "1"}, *SIGN_IN, ALL_FINE, ALL_FINE, *SIGN_IN, ALL_FINE
+    )
     for clock.now in (1000, 1200, 1290):
         client.send(OBJECTS, None)
     assert len(calls) == 9

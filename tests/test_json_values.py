@@ -31,24 +31,37 @@ def test_only_exactly_one_standard_value_parses(spark):
     good = {"{}": "object", " [1]\r\n": "list", "null": "null", '"x"': "text", "1e3": "number"}
     bad = [None, "", " ", "{} x", "{},{}", "{}]", '{},"x"]', "{a:1}", "{'a':1}", '{"a":1,}', "NaN"]
     bad += ["01", '{"a":1,"a":2}', '"\t"', "﻿{}", "{} // note", '{"a":']
-    assert evaluate(spark, [*good, *bad], json_values.kind_of) == [*good.values(), *[None] * len(bad)]
+    assert evaluate(spark, [*good, *bad], json_values.kind_of) == [
+        *good.values(),
+        *[None] * len(bad),
+    ]
 
 
 @pytest.mark.parametrize(
     ("type_name", "values"),
     [
         ("string", {'"5"': "5", '""': "", "5": None, "true": None, "[]": None, "null": None}),
-        ("int", {"-2147483648": -(2**31), "2147483648": None, "1.0": None, "1e2": None, '"1"': None}),
+        (
+            "int",
+            {"-2147483648": -(2**31), "2147483648": None, "1.0": None, "1e2": None, '"1"': None},
+        ),
         ("double", {"1": 1.0, "2.5e-1": 0.25, "1" + "0" * 40: 1e40, '"1"': None, "true": None}),
         ("boolean", {"false": False, "0": None, '"true"': None}),
         ("date", {'"2025-03-01T00:00:00Z"': datetime.date(2025, 3, 1), '"soon"': None, "5": None}),
         ("array<string>", {'["a",1,null,["b"]]': ["a", None, None, None], '"a"': None}),
         ("array<int>", {'[1,"2",3.5]': [1, None, None], "{}": None}),
-        ("array<float>", {"[1,null,0.5]": [1, None, 0.5], "[]": [], '[1,"2"]': None, "[[1]]": None}),
+        (
+            "array<float>",
+            {"[1,null,0.5]": [1, None, 0.5], "[]": [], '[1,"2"]': None, "[[1]]": None},
+        ),
         ("array<array<float>>", {"[[1],[],null]": [[1], [], None], "[1]": None, '[["1"]]': None}),
         (
             "struct<a:int,b:string>",
-            {'{"a":"x","b":"y"}': {"a": None, "b": "y"}, '{"A":1}': {"a": None, "b": None}, "[]": None},
+            {
+                '{"a":"x","b":"y"}': {"a": None, "b": "y"},
+                '{"A":1}': {"a": None, "b": None},
+                "[]": None,
+            },
         ),
     ],
 )
@@ -57,7 +70,9 @@ def test_a_value_is_read_only_if_it_fits(spark, type_name, values):
 
 
 def test_names_can_be_matched_in_any_case(spark):
-    found = read(spark, ['{"A":[{"FirstName":"x"}]}'], "a array<struct<firstName string>>", any_case=True)
+    found = read(
+        spark, ['{"A":[{"FirstName":"x"}]}'], "a array<struct<firstName string>>", any_case=True
+    )
     assert found == [{"a": [{"firstName": "x"}]}]
 
 
@@ -74,7 +89,11 @@ def test_very_long_text_is_read_whole(spark):
 
 
 def test_key_paths_at_any_depth(spark):
-    texts = ['{"A":{"b":[[{"C":null}],{"d":{}}]},"a":1,"":{"":2}}', "{}", '{"x":' * 40 + "1" + "}" * 40]
+    texts = [
+        '{"A":{"b":[[{"C":null}],{"d":{}}]},"a":1,"":{"":2}}',
+        "{}",
+        '{"x":' * 40 + "1" + "}" * 40,
+    ]
     found = evaluate(spark, texts, lambda d: json_values.key_paths(F.array(d), F.col("text")))
     assert list(map(sorted, found)) == [
         ["", ".", "a", "a.b", "a.b.c", "a.b.d"],

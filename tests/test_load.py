@@ -6,7 +6,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import vectorload
-from tests.helpers import RecordingClient, frame, ordered, properties_of, recorded_requests, rows_of, uid
+from tests.helpers import (
+    RecordingClient,
+    frame,
+    ordered,
+    properties_of,
+    recorded_requests,
+    rows_of,
+    uid,
+)
 from vectorload import load
 from vectorload.operators import receipts
 from vectorload.sinks.folder import FolderClient
@@ -83,7 +91,9 @@ def test_an_unreachable_target_is_not_taken_for_a_missing_class(spark, to_record
 
 def test_a_strict_load_names_a_bad_id_and_offers_all_rejected_rows(spark, to_table):
     rows = frame(spark, [("a", 1, f"bad-{n}", n) for n in range(30)], KEYED)
-    with pytest.raises(vectorload.InvalidRowsError, match=r"'bad-\d+' \(key: invalid_id\)") as raised:
+    with pytest.raises(
+        vectorload.InvalidRowsError, match=r"'bad-\d+' \(key: invalid_id\)"
+    ) as raised:
         load(rows, to_table, id="key", ignore="seq")
     assert raised.value.rejected.count() == 30
 
@@ -94,7 +104,9 @@ def test_rejects_go_to_the_quarantine_whole_and_never_displace_a_good_row(
     rows = [("old", 1, uid(1), None), ("new", 2, uid(1), 1), ("huge", 2**40, uid(1), 2)]
     quarantine = str(tmp_path / "quarantine")
     for _ in range(2):
-        delivery = load(frame(spark, rows, KEYED), to_table, id="key", orderBy="seq", quarantine=quarantine)
+        delivery = load(
+            frame(spark, rows, KEYED), to_table, id="key", orderBy="seq", quarantine=quarantine
+        )
         assert (delivery.delivered, delivery.rejected) == (1, 1)
     assert properties_of(target.current("Note")) == {uid(1): {"title": "new", "stars": 2}}
     kept = vectorload.read_quarantine(spark, quarantine)
@@ -144,7 +156,9 @@ def test_redelivery_stops_when_it_gets_nothing_through(spark, tmp_path, to_recor
     assert rows_of(done.left_over, "object_id", "trace.earlier_sends") == [(uid(5), 6)]
 
 
-def test_a_lost_task_leaves_no_duplicates_even_with_generated_ids(spark, tmp_path, target, to_table):
+def test_a_lost_task_leaves_no_duplicates_even_with_generated_ids(
+    spark, tmp_path, target, to_table
+):
     class Dying(FolderClient):
         def finish(self):
             if TaskContext.get().attemptNumber() == 0:
@@ -153,7 +167,9 @@ def test_a_lost_task_leaves_no_duplicates_even_with_generated_ids(spark, tmp_pat
                 os._exit(1)
             super().finish()
 
-    rows = spark.range(0, 500, numPartitions=2).select(F.lit("x").alias("title"), F.col("id").alias("stars"))
+    rows = spark.range(0, 500, numPartitions=2).select(
+        F.lit("x").alias("title"), F.col("id").alias("stars")
+    )
     delivery = load(rows, to_table, client=Dying, receipts=str(tmp_path / "receipts"))
     held = properties_of(target.read("Note"))
     assert (tmp_path / "died").exists()
@@ -178,11 +194,18 @@ def test_a_second_sync_sends_nothing_and_orphans_stay(spark, tmp_path, target, t
     ]
     stored = frame(spark, held, "object_id string, properties_json string, vector array<float>")
     target.append(stored.withColumn("class_name", F.lit("Note")))
-    source = [("a", 1, uid(1), held[0][2]), ("b", None, uid(2), [1.0]), ("c", 0, uid(3), [1.0]), ("e", 0, uid(5), [])]
+    source = [
+        ("a", 1, uid(1), held[0][2]),
+        ("b", None, uid(2), [1.0]),
+        ("c", 0, uid(3), [1.0]),
+        ("e", 0, uid(5), []),
+    ]
     rows = frame(spark, source, f"{NOTES}, key string, v array<float>")
 
     def sync(name):
-        states = vectorload.sync(rows, target.read("Note"), str(tmp_path / name), to_table, id="key", vector="v")
+        states = vectorload.sync(
+            rows, target.read("Note"), str(tmp_path / name), to_table, id="key", vector="v"
+        )
         return [state for _, state in rows_of(states, "object_id", "sync_state")]
 
     assert sync("first") == ["unchanged", "changed", "changed", "orphan", "new"]

@@ -39,7 +39,9 @@ def values_of(prop):
         single = st.fixed_dictionaries({child.name: values_of(child) for child in prop.nested})
     else:
         single = SCALARS[base][0]
-    return st.none() | (single if base == prop.data_type else st.lists(st.none() | single, max_size=3))
+    return st.none() | (
+        single if base == prop.data_type else st.lists(st.none() | single, max_size=3)
+    )
 
 
 def encoded(prop, value):
@@ -68,7 +70,9 @@ def test_any_nested_class_is_encoded_by_the_rules(spark, data):
     row = st.tuples(*map(values_of, definition.properties))
     rows = data.draw(st.lists(row, min_size=4, max_size=8))
     objects = build_objects(frame(spark, rows, definition.schema.toDDL()), definition)
-    assert [json.loads(row.properties_json) for row in objects.select("properties_json").collect()] == [
+    assert [
+        json.loads(row.properties_json) for row in objects.select("properties_json").collect()
+    ] == [
         {
             prop.name: encoded(prop, value)
             for prop, value in zip(definition.properties, row)
@@ -95,7 +99,8 @@ def test_payload_with_every_role(spark):
     rows = frame(
         spark,
         [(title, None, uid(1), [0.5], [1.0, 2.0], [[3.0], []])],
-        "title string, stars int, key string, v array<double>, tokens array<float>, m array<array<float>>",
+        "title string, stars int, key string, v array<double>, "
+        "tokens array<float>, m array<array<float>>",
     )
     assert payloads(rows, NOTE, roles) == [
         {
@@ -120,7 +125,10 @@ def test_geo_and_phone_are_objects_whether_given_as_text_or_nested(spark):
     definition = define_class("C", geo="geoCoordinates", phone="phoneNumber")
     text = frame(
         spark,
-        [('{"longitude": 2, "latitude": null, "x": 1}', '{"input": "1", "valid": true}'), (" ", None)],
+        [
+            ('{"longitude": 2, "latitude": null, "x": 1}', '{"input": "1", "valid": true}'),
+            (" ", None),
+        ],
         "geo string, phone string",
     )
     nested = frame(
@@ -145,18 +153,32 @@ def test_all_faults_of_a_row_are_listed(spark):
             (2**40, '{"latitude": "1"}', "[]", None, "", None, [None]),
             (None, "{", "{} {}", uid(1) + "\n", None, [], None),
         ],
-        "n bigint, geo string, phone string, key string, t string, v array<float>, m array<array<float>>",
+        "n bigint, geo string, phone string, key string, t string, "
+        "v array<float>, m array<array<float>>",
     )
-    assert [row.reason for row in build_objects(rows, definition, roles).select("faults.reason").collect()] == [
+    assert [
+        row.reason
+        for row in build_objects(rows, definition, roles).select("faults.reason").collect()
+    ] == [
         [],
-        ["null_id", "no_tenant", "null_vector", "null_multi_vector", "out_of_range", "bad_coordinates", "bad_json"],
+        [
+            "null_id",
+            "no_tenant",
+            "null_vector",
+            "null_multi_vector",
+            "out_of_range",
+            "bad_coordinates",
+            "bad_json",
+        ],
         ["invalid_id", "no_tenant", "null_multi_vector", "bad_json", "bad_json"],
     ]
 
 
 def test_identical_rows_get_different_ids_and_a_seed_repeats_them(spark):
     objects = build_objects(spark.range(0, 50, numPartitions=4).drop("id"), EMPTY)
-    first, again, other = (rows_of(with_generated_ids(objects, s), "object_id") for s in (1, 1, 2**50))
+    first, again, other = (
+        rows_of(with_generated_ids(objects, s), "object_id") for s in (1, 1, 2**50)
+    )
     assert first == again and len({*first, *other}) == 100
 
 

@@ -88,7 +88,9 @@ def test_json_files_are_taken_or_skipped_whole(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     parsed = json_files.parse_files(json_files.read_files(spark, str(tmp_path)))
-    skipped = rows_of(json_files.skipped_files(parsed), F.substring_index("file_id", "/", -1), "reason")
+    skipped = rows_of(
+        json_files.skipped_files(parsed), F.substring_index("file_id", "/", -1), "reason"
+    )
     assert len(skipped) == 5 and all(name.startswith(reason) for name, reason in skipped)
     read = ("T", {"name": {"firstName": None, "lastName": "L"}, "age": None})
     assert rows_of(json_files.documents(parsed, BOOK.schema)) == [read, read, (None, None)]
@@ -97,15 +99,21 @@ def test_json_files_are_taken_or_skipped_whole(spark, tmp_path):
 def test_the_object_table_keeps_odd_tenants_and_classes_apart(spark, target):
     tenants = [None, "", " ", "a", "A", "a/b=%", "é" * 300, "__HIVE_DEFAULT_PARTITION__"]
     rows = [(name, tenant, "id", [1.0]) for name in ("007", "7", "a b/c") for tenant in tenants]
-    objects = frame(spark, rows, "class_name string, tenant_name string, object_id string, vector array<float>")
+    objects = frame(
+        spark, rows, "class_name string, tenant_name string, object_id string, vector array<float>"
+    )
     target.append(objects)
     before = set(target.read("007").inputFiles())
     target.append(objects.withColumn("vector", F.lit(None)))
 
     assert before < set(target.read("007").inputFiles())
-    assert rows_of(target.current("a b/c"), "tenant_name", "vector") == ordered((t, None) for t in tenants)
+    assert rows_of(target.current("a b/c"), "tenant_name", "vector") == ordered(
+        (t, None) for t in tenants
+    )
     for wanted in ([None], ["", "a/b=%"]):
-        assert {t for (t,) in rows_of(target.read("7", tenants=wanted), "tenant_name")} == set(wanted)
+        assert {
+            t for (t,) in rows_of(target.read("7", tenants=wanted), "tenant_name")
+        } == set(wanted)
     opened = rows_of(target.read("007").select(F.input_file_name()).distinct())
     assert all("class_name=007/" in name for (name,) in opened)
     assert "vector" not in target.read("7", with_vectors=False).columns
@@ -126,7 +134,9 @@ def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path, rows_per_gr
 def test_a_part_is_written_once_and_only_whole(spark, tmp_path):
     folder, rows = str(tmp_path / "table"), spark.range(3)
     with pytest.raises(Exception, match="cut short"):
-        storage.write_once(rows.withColumn("id", F.raise_error("cut short").cast("long")), folder, "p=1")
+        storage.write_once(
+            rows.withColumn("id", F.raise_error("cut short").cast("long")), folder, "p=1"
+        )
     assert [storage.write_once(rows, folder, "p=1") for _ in range(2)] == [True, False]
     assert spark.read.parquet(folder).count() == 3
 

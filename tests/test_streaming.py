@@ -5,7 +5,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import vectorload
-from tests.helpers import MESSAGES, at, drop_file, frame, message, ordered, properties_of, rows_of, uid
+from tests.helpers import (
+    MESSAGES,
+    at,
+    drop_file,
+    frame,
+    message,
+    ordered,
+    properties_of,
+    rows_of,
+    uid,
+)
 from tests.test_hot_keys import changing_messages, forwarded_by_a_plain_loop
 from vectorload.jobs.classes import CLASSES_BY_FOLDER
 from vectorload.jobs.streams.files import account_for_files, load_arrived_files
@@ -78,7 +88,9 @@ def test_a_replayed_micro_batch_adds_no_objects_and_no_rejects(
                 run()
         run()
     assert target.read("Note").count() == 60
-    assert list(properties_of(target.current("Note")).values()) == [{"title": "same", "stars": 0}] * 40
+    assert list(properties_of(target.current("Note")).values()) == [
+        {"title": "same", "stars": 0}
+    ] * 40
     quarantined = vectorload.read_quarantine(spark, options["quarantine"])
     assert rows_of(quarantined, "source.stars") == [(2**40,), (2**40 + 1,)]
     assert spark.conf.getAll == settings
@@ -88,16 +100,31 @@ def test_a_late_or_rejected_message_never_displaces_a_newer_one(
     spark, tmp_path, inbox, target, options, crash_after_sending
 ):
     def note(offset, minute, key, title, **more):
-        return message(offset, {"key": uid(key), "title": title, "v": [offset], **more}, minute=minute)
+        return message(
+            offset, {"key": uid(key), "title": title, "v": [offset], **more}, minute=minute
+        )
 
     def run():
         messages = stream_parquet(spark, str(inbox), MESSAGES)
-        keyed = {"id": "key", "vector": "v", "orderBy": topics.RECENCY, "receipts": str(tmp_path / "log")}
+        keyed = {
+            "id": "key",
+            "vector": "v",
+            "orderBy": topics.RECENCY,
+            "receipts": str(tmp_path / "log"),
+        }
         vectorload.load_messages(messages, options | keyed, trigger=CATCH_UP).awaitTermination()
 
-    drop_file(inbox, [note(0, 5, 1, "kept"), note(1, 5, 2, "old", stars=3), note(2, 5, 3, "alone")], MESSAGES)
+    drop_file(
+        inbox,
+        [note(0, 5, 1, "kept"), note(1, 5, 2, "old", stars=3), note(2, 5, 3, "alone")],
+        MESSAGES,
+    )
     run()
-    drop_file(inbox, [note(3, 1, 1, "late"), note(4, 5, 2, "tied"), note(5, 9, 3, "bad", v=None)], MESSAGES)
+    drop_file(
+        inbox,
+        [note(3, 1, 1, "late"), note(4, 5, 2, "tied"), note(5, 9, 3, "bad", v=None)],
+        MESSAGES,
+    )
     crash_after_sending()
     with pytest.raises(StreamingQueryException, match="crash"):
         run()
@@ -138,7 +165,9 @@ def test_last_values_outlast_restarts_replays_and_snapshots(spark, tmp_path, inb
             found.extend(rows_of(changed, "shard_no", "offset_no", "skipped_before"))
 
         stream = stream_parquet(spark, str(inbox), MESSAGES)
-        changes.forward_changes(stream, forward, str(tmp_path / "c"), CATCH_UP, 40).awaitTermination()
+        changes.forward_changes(
+            stream, forward, str(tmp_path / "c"), CATCH_UP, 40
+        ).awaitTermination()
 
     for part in (messages[:220], messages[220:240], messages[240:260], messages[260:]):
         drop_file(inbox, part, MESSAGES)
@@ -152,12 +181,16 @@ def test_last_values_outlast_restarts_replays_and_snapshots(spark, tmp_path, inb
 
 
 def test_waves_keep_each_shard_in_order(spark, inbox):
-    rows = [message(shard * 2**40 + n * n, b"", shard=shard) for shard in range(2) for n in range(30)]
+    rows = [
+        message(shard * 2**40 + n * n, b"", shard=shard) for shard in range(2) for n in range(30)
+    ]
     for stream in topics.replay_in_waves(frame(spark, rows, MESSAGES), str(inbox), 3):
         arrived = set(rows_of(spark.read.parquet(f"{inbox}/arrived/*")))
         assert stream.isStreaming
         for shard in (rows[:30], rows[30:]):
-            assert {row for row in arrived if row[2] == shard[0][2]} == set(shard[: len(arrived) // 2])
+            assert {row for row in arrived if row[2] == shard[0][2]} == set(
+                shard[: len(arrived) // 2]
+            )
     assert spark.read.parquet(f"{inbox}/arrived/*").count() == 60
 
 
@@ -172,14 +205,22 @@ def test_progress_counts_a_receipt_once_and_drops_none_for_being_late(spark, tmp
         log = stream_parquet(spark, str(inbox), schema)
         progress.track_progress(log, table, str(tmp_path / "c"), CATCH_UP).awaitTermination()
     assert rows_of(progress.read_progress(spark, table)) == ordered(
-        [("Note", at(0), 2, 1, 1, 1, 0), ("Note", at(60), 1, 1, 0, 0, 1), ("Note", at(60_000), 1, 1, 1, 0, 0)]
+        [
+            ("Note", at(0), 2, 1, 1, 1, 0),
+            ("Note", at(60), 1, 1, 0, 0, 1),
+            ("Note", at(60_000), 1, 1, 1, 0, 0),
+        ]
     )
 
 
 def test_each_arriving_file_is_loaded_once(spark, tmp_path, inbox):
     work = Workspace(spark, str(tmp_path / "work"), *CLASSES_BY_FOLDER.values())
     waves = [
-        {"books/a b+.json": '[\n{"title": "x"},\r\n{"title": "x"}]', "authors/cut": '[{"genre":', "books/none": "[]"},
+        {
+            "books/a b+.json": '[\n{"title": "x"},\r\n{"title": "x"}]',
+            "authors/cut": '[{"genre":',
+            "books/none": "[]",
+        },
         {"authors/a b+.json": '{"genre": 1}', "books/empty": "", "other/a": "{}"},
     ]
     for wave in waves:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectorload import storage
 from vectorload.jobs.classes import CLASSES_BY_FOLDER
 from vectorload.jobs.workspace import Workspace
 from vectorload.streaming.json_folders import load_json_folders, small_file_settings
 from vectorload.streaming.queries import CATCH_UP, filled_in
 
 _CLASS_NAMES = {folder: definition.name for folder, definition in CLASSES_BY_FOLDER.items()}
+_FILE = ["class_name", "file_name"]
 
 
 def load_arrived_files(work: Workspace, inbox: str) -> None:
@@ -28,24 +30,25 @@ def account_for_files(work: Workspace, expected: DataFrame) -> DataFrame:
     ``expected`` has a folder_name and a file_name; files of other folders are left out. The list
     is needed because an empty file never shows up in a stream.
     """
-    place = ["class_name", "file_name"]
-
-    def located(table: DataFrame, path: str, finding: Column) -> DataFrame:
-        # A file's id is a URI, in which a plus sign stands for itself.
-        last_part = F.substring_index(path, "/", -1)
-        file_name = F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
-        return table.select("class_name", file_name.alias("file_name"), finding)
+    watched = expected.where(F.col("folder_name").isin(list(_CLASS_NAMES)))
+    named = watched.withColumn("class_name", F.col("folder_name")).replace(
+        _CLASS_NAMES, subset=["class_name"]
+    )
+    if not storage.exists(work.spark, work.path("file_log")):
+        return named.withColumns({"is_loaded": F.lit(False), "object_count": F.lit(0).cast("long")})
 
     log = work.spark.read.parquet(work.path("file_log"))
-    evidence = located(log, "file_id", F.col("reason").isNull().alias("is_loaded"))
+    evidence = _by_file(log, "file_id", F.col("reason").isNull().alias("is_loaded"))
     for definition in CLASSES_BY_FOLDER.values():
-        held = located(work.traced(definition), "trace.file_id", F.lit(1).alias("objects"))
+        held = _by_file(work.traced(definition), "trace.file_id", F.lit(1).alias("objects"))
         evidence = evidence.unionByName(held, allowMissingColumns=True)
-    found = evidence.groupBy(*place).agg(
+    found = evidence.groupBy(*_FILE).agg(
         F.bool_or("is_loaded").alias("is_loaded"), F.count("objects").alias("object_count")
     )
-    watched = expected.where(F.col("folder_name").isin(list(_CLASS_NAMES)))
-    named = watched.withColumn("class_name", F.col("folder_name")).replace(
-        _CLASS_NAMES, subset=["class_name"]
-    )
-    return named.join(found, place, "left").fillna({"is_loaded": False, "object_count": 0})
+    return named.join(found, _FILE, "left").fillna({"is_loaded": False, "object_count": 0})
+
+
+def _by_file(table: DataFrame, file_id: str, finding: Column) -> DataFrame:
+    # A file's id is a URI, in which a plus sign stands for itself.
+    last_part = F.replace(F.substring_index(file_id, "/", -1), F.lit("+"), F.lit("%2B"))
+    return table.select("class_name", F.url_decode(last_part).alias("file_name"), finding)
