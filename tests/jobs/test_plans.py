@@ -12,7 +12,7 @@ from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, GAME
 from vectorload.jobs.inputs import PER_TENANT, article_rows
 from vectorload.jobs.tables import read_table
 from vectorload.operators.messages import Route, routed_objects
-from vectorload.operators.objects import accepted
+from vectorload.operators.objects import accepted, build_objects, rejected
 from vectorload.options import Roles
 
 JOBS = all_jobs()
@@ -51,6 +51,12 @@ def test_a_plain_load_is_one_stage_over_only_its_columns(spark, tables, target):
     assert "embedding" not in re.search("ReadSchema: .*", plan).group()
 
 
+def test_the_search_for_rejects_is_pushed_down_to_the_scan(spark, tables):
+    rows = article_rows(spark, tables).drop("id_col", "updated_at", "row_id")
+    plan = plan_of(rejected(build_objects(rows, ARTICLE, Roles(vector="embedding"))))
+    assert re.search(r"PushedFilters: .*word_count,2147483647.*IsNull\(embedding\)", plan)
+
+
 def test_a_keyed_load_shuffles_once_after_collapsing_each_tasks_rows(spark, tables, target):
     target.create_classes(ARTICLE)
     rows = article_rows(spark, tables, "tenant_name")

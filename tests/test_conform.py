@@ -5,7 +5,8 @@ import pytest
 
 from tests.helpers import NOTE, frame, rows_of
 from vectorload import SchemaMismatchError, UnsupportedTypeError, define_class
-from vectorload.operators.conform import FAULTS, conform
+from vectorload.functions.faults import FAULTS, IS_FAULTY
+from vectorload.operators.conform import conform
 from vectorload.options import Roles
 
 SHELF = define_class("Shelf", books=[{"pages": "int", "author": {"name": "text", "age": "int"}}])
@@ -14,7 +15,7 @@ SHELF = define_class("Shelf", books=[{"pages": "int", "author": {"name": "text",
 def test_columns_match_in_any_order_and_case(spark):
     conformed = conform(frame(spark, [(3, "a")], "STARS tinyint, Title string"), NOTE)
     assert conformed.dtypes[:2] == [("title", "string"), ("stars", "int")]
-    assert rows_of(conformed) == [("a", 3, [])]
+    assert rows_of(conformed) == [("a", 3, [], False)]
 
 
 def test_nested_fields_match_by_name_and_nulls_stay_null(spark):
@@ -93,7 +94,7 @@ def test_widening_casts(spark):
         "f float, d decimal(3,2), t timestamp_ntz, n bigint, b binary, v array<bigint>",
     )
     assert rows_of(conform(rows, definition)) == [
-        (0.009999999776482582, 1.5, datetime.date(1969, 12, 31), "7", "/" * 80, [1], [])
+        (0.009999999776482582, 1.5, datetime.date(1969, 12, 31), "7", "/" * 80, [1], [], False)
     ]
 
 
@@ -107,8 +108,8 @@ def test_overflow_is_a_fault_at_any_depth_and_never_wraps(spark, ansi):
         [(2**31 - 1, None), (2**31, [([None],)]), (None, [None, ([1, -(2**31) - 1],)])],
         "n bigint, deep array<struct<n array<bigint>>>",
     )
-    assert rows_of(conform(rows, definition), "n", f"{FAULTS}.column_name") == [
-        (2**31 - 1, []),
-        (None, ["deep"]),
-        (None, ["n"]),
+    assert rows_of(conform(rows, definition), "n", f"{FAULTS}.column_name", IS_FAULTY) == [
+        (2**31 - 1, [], False),
+        (None, ["deep"], True),
+        (None, ["n"], True),
     ]

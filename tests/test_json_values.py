@@ -116,7 +116,7 @@ def test_messages_are_rejected_for_the_first_reason_that_applies(spark):
     }
     messages = frame(spark, [message(n, value) for n, value in enumerate(values)], MESSAGES)
     objects = message_objects(messages, Route(NOTE, Roles(id="key", vector="v")))
-    assert rows_of(objects, "source.offset_no", F.get("faults.reason", 0), "source.msg_value") == [
+    assert rows_of(objects, "source.offset_no", F.get("_faults.reason", 0), "source.msg_value") == [
         (n, reason, value) for n, (value, reason) in enumerate(values.items())
     ]
 
@@ -127,7 +127,7 @@ def test_a_property_may_share_its_name_with_a_message_column(spark):
     messages = frame(spark, [message(0, value), message(1, value, topic="stray")], MESSAGES)
     assert rows_of(decode_messages(messages.limit(1), Route(definition)), "topic") == [("inner",)]
     routed = routed_objects(messages, {"notes": Route(definition)})
-    assert rows_of(routed, "properties_json", "faults.reason") == [
+    assert rows_of(routed, "properties_json", "_faults.reason") == [
         ('{"topic":"inner","geo":{"latitude":1.0},"phone":{"input":"1"}}', []),
         (None, ["unknown_topic"]),
     ]

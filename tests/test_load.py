@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import vectorload
 from tests.helpers import (
     RecordingClient,
+    drop_file,
     frame,
     ordered,
     properties_of,
@@ -98,6 +99,18 @@ def test_a_strict_load_names_a_bad_id_and_offers_all_rejected_rows(spark, to_tab
     assert raised.value.rejected.count() == 30
 
 
+def test_without_a_check_first_a_bad_row_fails_its_task_but_only_if_it_is_loaded(
+    spark, tmp_path, target, to_table
+):
+    drop_file(tmp_path / "rows", [("a", 1, uid(1), 1), ("b", 1, "nonsense", 2)], KEYED)
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    options = to_table | {"id": "key", "ignore": "seq", "checkFirst": False}
+    with pytest.raises(vectorload.InvalidRowsError, match="nonsense.*invalid_id"):
+        load(rows, options)
+    assert load(rows.join(frame(spark, [(1,)], "seq int"), "seq"), options).delivered == 1
+    assert rows_of(target.read("Note"), "object_id") == [(uid(1),)]
+
+
 def test_rejects_go_to_the_quarantine_whole_and_never_displace_a_good_row(
     spark, tmp_path, target, to_table
 ):

@@ -158,19 +158,19 @@ def test_all_faults_of_a_row_are_listed(spark):
     )
     assert [
         row.reason
-        for row in build_objects(rows, definition, roles).select("faults.reason").collect()
+        for row in build_objects(rows, definition, roles).select("_faults.reason").collect()
     ] == [
         [],
         [
+            "out_of_range",
+            "bad_coordinates",
+            "bad_json",
             "null_id",
             "no_tenant",
             "null_vector",
             "null_multi_vector",
-            "out_of_range",
-            "bad_coordinates",
-            "bad_json",
         ],
-        ["invalid_id", "no_tenant", "null_multi_vector", "bad_json", "bad_json"],
+        ["bad_json", "bad_json", "invalid_id", "no_tenant", "null_multi_vector"],
     ]
 
 
@@ -187,7 +187,7 @@ def test_derived_ids_are_version_5_uuids_of_unambiguous_names(spark):
     roles = Roles(id_from=("x", "y"), id_namespace=uuid.NAMESPACE_DNS)
     objects = build_objects(frame(spark, keys, "x string, y string"), EMPTY, roles)
     names = ["a/b%2Fc", "a%2Fb/c", "é/%252F"]
-    assert rows_of(objects, "object_id", "faults.reason") == ordered(
+    assert rows_of(objects, "object_id", "_faults.reason") == ordered(
         [*((str(uuid.uuid5(uuid.NAMESPACE_DNS, name)), []) for name in names), (None, ["null_id"])]
     )
 

@@ -26,6 +26,7 @@ GEO = "geoCoordinates"
 PHONE = "phoneNumber"
 BLOB = "blob"
 
+INT_RANGE = (-(2**31), 2**31 - 1)
 VECTOR_TYPE = T.ArrayType(T.FloatType())
 MULTI_VECTOR_TYPE = T.ArrayType(VECTOR_TYPE)
 GEO_TYPE = T.StructType().add("latitude", T.DoubleType()).add("longitude", T.DoubleType())

@@ -24,7 +24,8 @@ class UnsupportedTypeError(LoadError):
 class InvalidRowsError(LoadError):
     """Some rows cannot be sent, and the load has no quarantine to put them in.
 
-    The message names a few of them. ``rejected`` is a DataFrame of them all.
+    The message names a few of them. If they were found before anything was sent, ``rejected`` is
+    a DataFrame of them all.
     """
 
     def __init__(self, message, rejected=None):

@@ -1,33 +1,41 @@
-"""Faults: the reasons why a row cannot be sent, as a list of (column_name, reason)."""
+"""Faults: the reasons why a row cannot be sent.
+
+A checked table has two more columns. ``FAULTS`` lists a row's (column_name, reason), and
+``IS_FAULTY`` says whether there are any. Filters use the latter: it is a plain condition, which
+Spark can push down to the scan.
+"""
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FAULTS_TYPE = "array<struct<column_name:string,reason:string>>"
+FAULTS = "_faults"
+IS_FAULTY = "_is_faulty"
+FINDINGS = [FAULTS, IS_FAULTY]
 
 
 class Check(NamedTuple):
-    """A column has a fault for this ``reason`` wherever ``fails`` is true."""
+    """A column has a fault for this ``reason`` wherever ``fails``, which is never null, is true."""
 
     fails: Column
     column_name: str
     reason: Column | str
 
 
-def faults_of(checks: Iterable[Check]) -> Column:
-    """The faults that ``checks`` find in a row, in their order."""
-    none = F.array().cast(FAULTS_TYPE)
-    found = [
-        F.when(fails, F.array(_fault(column_name, reason))).otherwise(none)
-        for fails, column_name, reason in checks
-    ]
-    return F.concat(*found) if found else none
-
-
-def _fault(column_name: str, reason: Column | str) -> Column:
-    return F.named_struct(F.lit("column_name"), F.lit(column_name), F.lit("reason"), F.lit(reason))
+def findings(checks: Iterable[Check], add_to_earlier: bool = False) -> dict[str, Column]:
+    """The two columns of a checked table, by name."""
+    none = F.expr("CAST(array() AS array<struct<column_name:string,reason:string>>)")
+    lists, flags = ([F.col(FAULTS)], [F.col(IS_FAULTY)]) if add_to_earlier else ([], [])
+    for fails, column_name, reason in checks:
+        fault = F.struct(F.lit(column_name).alias("column_name"), F.lit(reason).alias("reason"))
+        lists.append(F.when(fails, F.array(fault)).otherwise(none))
+        flags.append(fails)
+    if not flags:
+        return {FAULTS: none, IS_FAULTY: F.lit(False)}
+    return {FAULTS: F.concat(*lists), IS_FAULTY: functools.reduce(operator.or_, flags)}

@@ -47,7 +47,7 @@ def validate_payloads(spark: SparkSession, data_dir: str, work_dir: str | None =
         roles = LoadOptions.of(options, className=definition.name, ignore=rows.columns).roles
         fatal = F.filter("faults", lambda fault: fault["reason"].isin(FATAL_REASONS))
         faulty = rejected(build_objects(rows, definition, roles)).withColumn("faults", fatal)
-        kept = work.save(f"quarantine/{table}", rejected(faulty))
+        kept = work.save(f"quarantine/{table}", faulty.where(F.size("faults") > 0))
         return kept.select(F.lit(table).alias("source_table"), "source.row_id", F.inline("faults"))
 
     found = [

@@ -45,6 +45,7 @@ def sized_batches(
         work.options(RAW_MESSAGE, receipts=True),
         id="object_id",
         checkIds=False,
+        checkFirst=False,
         keep="value_bytes",
         batchSize=batch_size,
     )
@@ -95,6 +96,7 @@ def _send_messages(
         work.options(RAW_MESSAGE, receipts=True),
         client=client,
         idFrom=POSITION,
+        checkFirst=False,
         retriesBackoff=0,
         onFailure="record",
     )
@@ -115,6 +117,7 @@ def retry_failed_objects(
         client=BusyTarget,
         id="id_col",
         checkIds=False,
+        checkFirst=False,
         onFailure="record",
     )
     return object_outcomes(delivery.receipts).drop("class_name", "tenant_name")

@@ -52,6 +52,7 @@ def redeliver_until_drained(
         client=StubbornTarget,
         id="id_col",
         checkIds=False,
+        checkFirst=False,
     )
     numbered = (
         delivery.receipts.withColumn("round_no", F.lit(number))
@@ -89,5 +90,5 @@ def repair_and_reload_rejects(
     state = F.col("repair_state")
     work.save("quarantine", triaged.where(state.isin("unrepairable", "taken")))
     reloaded = triaged.where(state == "reloaded").select("title", "repaired_id")
-    load(reloaded, work.options(HEADLINE), id="repaired_id")
+    load(reloaded, work.options(HEADLINE), id="repaired_id", checkFirst=False)
     return triaged.select("row_id", "id_col", "repaired_id", "repair_state")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.classes import define_class
+from vectorload.functions.faults import IS_FAULTY
 from vectorload.functions.vectors import is_broken
 from vectorload.jobs.tables import read_input, read_table
 from vectorload.operators.catalog import column_types
-from vectorload.operators.conform import FAULTS, conform
+from vectorload.operators.conform import conform
 from vectorload.operators.objects import accepted, build_objects, payload
 from vectorload.options import Roles
 
@@ -37,7 +38,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
         "stars",
         "page_count",
         "word_count",
-        (F.size(FAULTS) > 0).alias("overflowed"),
+        F.col(IS_FAULTY).alias("overflowed"),
         "rating",
         "price",
     )

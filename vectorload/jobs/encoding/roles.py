@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.classes import ClassDefinition
+from vectorload.functions.faults import FAULTS, FINDINGS
 from vectorload.functions.ids import is_uuid
 from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, HEADLINE, PASSAGE
 from vectorload.jobs.inputs import MULTI_VECTORS, NAMED_VECTORS
 from vectorload.jobs.tables import read_table
-from vectorload.operators.conform import FAULTS, conform, target_schema
+from vectorload.operators.conform import conform, target_schema
 from vectorload.operators.objects import accepted, build_objects, with_generated_ids
 from vectorload.options import LoadOptions, Roles
 
@@ -29,13 +30,13 @@ def conform_to_class(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = {"row_id", *target_schema(FULL_ARTICLE, roles).names}
     articles = read_table(spark, data_dir, "articles")
     rows = articles.select([name for name in articles.columns if name in wanted])
-    return conform(rows, FULL_ARTICLE, roles).drop(FAULTS)
+    return conform(rows, FULL_ARTICLE, roles).drop(*FINDINGS)
 
 
 def preview_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article as an object: its identity, the names of its properties, and all its faults."""
     options = {"id": "id_col", "vector": "embedding", "tenantColumn": "tenant_name"}
-    faults = F.transform("faults", lambda f: F.concat_ws(": ", f["column_name"], f["reason"]))
+    faults = F.transform(FAULTS, lambda f: F.concat_ws(": ", f["column_name"], f["reason"]))
     return _objects(read_table(spark, data_dir, "articles"), ARTICLE, options).select(
         "trace.row_id",
         "class_name",
@@ -43,7 +44,7 @@ def preview_objects(spark: SparkSession, data_dir: str) -> DataFrame:
         "object_id",
         F.json_object_keys("properties_json").alias("property_names"),
         F.array_size("vector").alias("vector_length"),
-        faults.alias("faults"),
+        F.sort_array(faults).alias("faults"),
     )
 
 

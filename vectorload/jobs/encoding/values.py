@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import ClassDefinition, define_class
 from vectorload.functions import encoding, json_values
+from vectorload.functions.faults import FINDINGS, IS_FAULTY
 from vectorload.jobs.classes import VENUE_DETAILS
 from vectorload.jobs.tables import read_input, read_table
-from vectorload.operators.conform import FAULTS
 from vectorload.operators.objects import encode_properties
 from vectorload.options import Roles
 
 
 def _encoded(table: DataFrame, definition: ClassDefinition) -> DataFrame:
-    """A table's row_id, the values sent for the class's properties, and the row's ``FAULTS``."""
+    """A table's row_id, the values sent for the class's properties, and the row's faults."""
     rows = table.select("row_id", *definition.property_names)
     return encode_properties(rows, definition, Roles(keep=("row_id",)))
 
@@ -29,29 +29,29 @@ def _preview(spark: SparkSession, data_dir: str, table: str, **types: Any) -> Da
 def encode_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text, flags and numbers: a null is sent as '', false or zero, and all else as it is."""
     types = {"title": "text", "is_public": "boolean", "page_count": "int", "price": "number"}
-    return _preview(spark, data_dir, "articles", **types).drop(FAULTS)
+    return _preview(spark, data_dir, "articles", **types).drop(*FINDINGS)
 
 
 def encode_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates as midnight UTC text, in any session time zone. A null is sent as the epoch."""
-    return _preview(spark, data_dir, "articles", published_on="date").drop(FAULTS)
+    return _preview(spark, data_dir, "articles", published_on="date").drop(*FINDINGS)
 
 
 def encode_text_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of text: a null list is empty and a null element is ''."""
-    return _preview(spark, data_dir, "articles", keywords="text[]").drop(FAULTS)
+    return _preview(spark, data_dir, "articles", keywords="text[]").drop(*FINDINGS)
 
 
 def encode_numeric_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of numbers and integers: a null list is empty and a null element is zero."""
     lists = _preview(spark, data_dir, "articles", scores="number[]", daily_views="int[]")
-    return lists.drop(FAULTS)
+    return lists.drop(*FINDINGS)
 
 
 def encode_bool_date_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of booleans and dates: a null flag is false, and a date is midnight UTC as text."""
     lists = _preview(spark, data_dir, "articles", review_flags="boolean[]", review_dates="date[]")
-    return lists.drop(FAULTS)
+    return lists.drop(*FINDINGS)
 
 
 def encode_nested_object(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def encode_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_geo_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates that come as JSON text: ``ok``, ``omitted`` if blank, or ``malformed``."""
     geo = F.col("geo_json")
-    status = F.when(F.size(FAULTS) > 0, "malformed").when(geo.isNull(), "omitted").otherwise("ok")
+    status = F.when(F.col(IS_FAULTY), "malformed").when(geo.isNull(), "omitted").otherwise("ok")
     encoded = _preview(spark, data_dir, "places", geo_json="geoCoordinates")
     return encoded.select("row_id", status.alias("geo_status"), "geo_json.*")
 

@@ -145,7 +145,7 @@ def attach_late_vectors(
     attached = work.save("articles", attached, "state")
 
     ready = attached.where(F.col("state") == "ready").drop("state")
-    load(ready, work.options(HEADLINE, quarantine=True), id="object_id", vector="embedding")
+    load(ready, work.options(HEADLINE), id="object_id", vector="embedding", checkFirst=False)
     loaded = work.loaded(HEADLINE).select("object_id", "properties.title", F.lit(True), "vector")
     held_back = attached.where(F.col("state") == "held_back").select(
         "object_id", F.coalesce("title", F.lit("")), F.lit(False), "embedding"

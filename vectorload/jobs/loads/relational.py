@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.classes import define_class
+from vectorload.classes import INT_RANGE, define_class
 from vectorload.functions.ids import md5_id
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
@@ -30,23 +30,25 @@ def load_embedded_documents(
 ) -> DataFrame:
     """Load each document that has an embedding, with its quality label where there is one.
 
-    The id is a hash of the document's key, so loading again changes nothing. The joined rows are
-    written once, which spares the load's check and its send from joining twice.
+    The id is a hash of the document's key, so loading again changes nothing. Documents that
+    cannot be sent are left out before the join, which therefore runs only once.
     """
     work = Workspace(spark, work_dir, DOCUMENT)
+    n_chars = F.col("n_chars")
+    documents = read_table(spark, data_dir, "documents").where(
+        n_chars.isNull() | n_chars.between(*INT_RANGE)
+    )
     embeddings = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("doc_id"), "embedding"
     )
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     object_id = md5_id(F.concat(F.lit("Document:"), F.col("doc_id").cast("string")))
     rows = (
-        read_table(spark, data_dir, "documents")
-        .join(embeddings, "doc_id")
+        documents.join(embeddings.where(F.col("embedding").isNotNull()), "doc_id")
         .join(labels, "doc_id", "left")
         .select(*DOCUMENT.property_names, "embedding", object_id.alias("object_id"))
     )
-    options = work.options(DOCUMENT, quarantine=True)
-    load(work.save("joined", rows), options, id="object_id", vector="embedding")
+    load(rows, work.options(DOCUMENT), id="object_id", vector="embedding", checkFirst=False)
     return (
         work.loaded(DOCUMENT)
         .select("object_id", "properties.*", F.col("vector").alias("vector_values"))
@@ -93,7 +95,7 @@ def load_orders_with_lines(
             "lines",
         )
     )
-    load(rows, work.options(ORDER), idFrom="order_key")
+    load(rows, work.options(ORDER), idFrom="order_key", checkFirst=False)
     order = F.col("properties")
     return work.loaded(ORDER).select(
         order["order_key"].cast("bigint").alias("o_orderkey"),

@@ -70,7 +70,8 @@ def stream_skip_unchanged(
     """
     work = Workspace(spark, work_dir, RAW_MESSAGE)
     shown = [*POSITION, "msg_key", "skipped_before"]
-    options = work.options(RAW_MESSAGE, receipts=True) | {"idFrom": POSITION, "keep": shown}
+    options = work.options(RAW_MESSAGE, receipts=True)
+    options |= {"idFrom": POSITION, "keep": shown, "checkFirst": False}
     archive = read_table(spark, data_dir, "topic_messages").where(F.col("msg_key").isNotNull())
     for messages in replay_in_waves(archive, work.path("replay"), waves):
         forward_changes(

@@ -20,11 +20,9 @@ from vectorload.classes import ClassDefinition
 from vectorload.errors import SchemaMismatchError, UnsupportedTypeError
 from vectorload.functions.columns import column
 from vectorload.functions.encoding import encode_blob
-from vectorload.functions.faults import Check, faults_of
+from vectorload.functions.faults import Check, findings
 from vectorload.options import Roles
 
-FAULTS = "_faults"
-
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _TEXTS = (T.StringType, T.CharType, T.VarcharType)
 # For each scalar type of a class, the column types that may be cast to it.
@@ -76,9 +74,9 @@ def conform(
 ) -> DataFrame:
     """Select and cast the columns of :func:`target_schema`; nulls stay null.
 
-    A number that does not fit its type becomes null, and is ``out_of_range`` in the column
-    ``FAULTS``. The side columns of ``roles`` pass through, and ``add`` is selected with them. Any
-    other extra column is an error, as is a missing one.
+    A number that does not fit its type becomes null, and is a fault, ``out_of_range``. The side
+    columns of ``roles`` pass through, and ``add`` is selected with them. Any other extra column
+    is an error, as is a missing one.
 
     Besides text, a geo or phone property takes a struct and a blob takes bytes.
     """
@@ -98,7 +96,7 @@ def conform(
         *add,
         *(column(name) for name in roles.side_columns if name.lower() not in cast_names),
         *(cast.value.alias(name) for name, cast in casts.items()),
-        faults_of(overflows).alias(FAULTS),
+        *(value.alias(name) for name, value in findings(overflows).items()),
     )
 
 
@@ -150,7 +148,10 @@ def _cast(value: Column, given: T.DataType, wanted: T.DataType, path: str) -> _C
         )
     if wanted == T.IntegerType() and not isinstance(given, (T.ByteType, T.ShortType)):
         narrowed = value.try_cast(wanted)
-        return _Cast(narrowed, value.isNotNull() & narrowed.isNull())
+        # Parquet's statistics can answer a comparison, but not whether a cast succeeds.
+        is_whole = isinstance(given, T.IntegralType)
+        too_wide = ~value.between(*classes.INT_RANGE) if is_whole else narrowed.isNull()
+        return _Cast(narrowed, value.isNotNull() & too_wide)
     return _Cast(value.cast(wanted))
 
 
@@ -173,10 +174,11 @@ def _cast_array(value: Column, given: T.ArrayType, wanted: T.ArrayType, path: st
     can_overflow = of_element(value[0]).overflowed is not None
     if not can_overflow and not _holds_struct(wanted):
         return _Cast(value.cast(wanted))
-    return _Cast(
-        F.transform(value, lambda element: of_element(element).value),
-        F.exists(value, lambda element: of_element(element).overflowed) if can_overflow else None,
-    )
+    converted = F.transform(value, lambda element: of_element(element).value)
+    if not can_overflow:
+        return _Cast(converted)
+    overflowed = F.exists(value, lambda element: of_element(element).overflowed)
+    return _Cast(converted, value.isNotNull() & overflowed)
 
 
 def _holds_struct(data_type: T.DataType) -> bool:

@@ -18,7 +18,7 @@ from vectorload import classes
 from vectorload.classes import ClassDefinition
 from vectorload.functions import json_values
 from vectorload.functions.columns import column, evaluate_once
-from vectorload.functions.faults import Check, faults_of
+from vectorload.functions.faults import Check, findings
 from vectorload.operators.conform import sent_properties, target_schema
 from vectorload.operators.objects import object_columns, role_checks
 from vectorload.options import Roles
@@ -90,11 +90,12 @@ def _object_frame(
             (F.lit(True), found),
         ]
     )
-    return judged.select(
-        *(value.alias(name) for name, value in columns.items()),
-        faults_of([Check(found.isNotNull(), "msg_value", reason)]).alias("faults"),
-        F.struct(*map(column, messages.columns)).alias("source"),
-    )
+    columns = {
+        **columns,
+        **findings([Check(found.isNotNull(), "msg_value", reason)]),
+        "source": F.struct(*map(column, messages.columns)),
+    }
+    return judged.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _parsed(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:

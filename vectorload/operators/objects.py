@@ -4,7 +4,7 @@ An *object frame* has these columns whatever the class:
 
     class_name, tenant_name, object_id    the object's identity; see ``with_generated_ids``
     properties_json                       its encoded properties
-    faults                                (column_name, reason) for all that is wrong with the row
+    _faults, _is_faulty                   what is wrong with the row; see ``functions.faults``
     source                                the row as it came; Spark prunes it where it is not used
 
 and these if the roles call for them:
@@ -26,9 +26,9 @@ from vectorload.classes import ClassDefinition, Property
 from vectorload.functions import ids, json_values
 from vectorload.functions.columns import column
 from vectorload.functions.encoding import encode_property
-from vectorload.functions.faults import Check, faults_of
+from vectorload.functions.faults import FAULTS, FINDINGS, IS_FAULTY, Check, findings
 from vectorload.functions.vectors import lacks_a_vector
-from vectorload.operators.conform import FAULTS, conform, sent_properties
+from vectorload.operators.conform import conform, sent_properties
 from vectorload.operators.groups import latest_by_key
 from vectorload.options import Roles
 
@@ -36,6 +36,8 @@ OBJECT_KEY = ["class_name", "tenant_name", "object_id"]
 VECTOR_COLUMNS = ["vector", "vectors", "multi_vectors"]
 # The options with which properties are turned into JSON.
 WITHOUT_NULLS = {"ignoreNullFields": "true"}
+# How the error begins that a faulty row raises in its task.
+CANNOT_SEND = "Cannot send the row"
 
 
 def build_objects(
@@ -46,7 +48,7 @@ def build_objects(
     conformed = conform(rows, definition, roles, add=[source])
     parsed = _parse_json_text(conformed, sent_properties(definition, roles))
     columns = object_columns(definition, roles, column)
-    columns["faults"] = F.concat(faults_of(role_checks(roles, column)), FAULTS)
+    columns |= findings(role_checks(roles, column), add_to_earlier=True)
     columns["source"] = F.col("_source")
     return parsed.select(*(value.alias(name) for name, value in columns.items()))
 
@@ -76,7 +78,7 @@ def _parse_json_text(conformed: DataFrame, properties: list[Property]) -> DataFr
             value = F.when(~mistyped, json_values.read_value(document, classes.GEO_TYPE))
         conformed = (
             json_values.with_json(conformed, "_json", text, signed_zeros=is_geo)
-            .withColumns({prop.name: value, FAULTS: F.concat(FAULTS, faults_of(checks))})
+            .withColumns({prop.name: value, **findings(checks, add_to_earlier=True)})
             .drop("_json")
         )
     return conformed
@@ -149,12 +151,22 @@ def vector_columns(roles: Roles) -> list[str]:
 
 def accepted(objects: DataFrame) -> DataFrame:
     """The objects that can be sent."""
-    return objects.where(F.size("faults") == 0).drop("faults", "source")
+    return objects.where(~F.col(IS_FAULTY)).drop(*FINDINGS, "source")
 
 
 def rejected(objects: DataFrame) -> DataFrame:
     """The rows that cannot be sent, whole, as (class_name, object_id, faults, source)."""
-    return objects.where(F.size("faults") > 0).select("class_name", "object_id", "faults", "source")
+    faulty = objects.where(F.col(IS_FAULTY))
+    return faulty.select("class_name", "object_id", F.col(FAULTS).alias("faults"), "source")
+
+
+def all_or_error(objects: DataFrame) -> DataFrame:
+    """All objects, where reading the id of one that cannot be sent fails the task."""
+    described = F.to_json(F.struct("object_id", F.col(FAULTS).alias("faults")))
+    error = F.raise_error(F.concat(F.lit(f"{CANNOT_SEND} "), described))
+    # In a filter, Spark could move the error below a join, to rows that the join drops.
+    checked_id = F.when(F.col(IS_FAULTY), error).otherwise(F.col("object_id"))
+    return objects.withColumn("object_id", checked_id).drop(*FINDINGS, "source")
 
 
 def latest_objects(objects: DataFrame, order_by: tuple[str, ...]) -> DataFrame:

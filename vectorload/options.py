@@ -225,6 +225,7 @@ class LoadOptions:
     consistency_level: str | None = None
     stop_on_failure: bool = True
     send_tasks: int | None = None
+    check_first: bool = True
     quarantine: str | None = None
     receipts: str | None = None
     checkpoint: str | None = None
@@ -247,6 +248,7 @@ class LoadOptions:
             consistency_level=given.choice("consistencyLevel", CONSISTENCY_LEVELS),
             stop_on_failure=given.choice("onFailure", ("fail", "record"), "fail") == "fail",
             send_tasks=given.number("sendTasks", None, at_least=1),
+            check_first=given.flag("checkFirst", True),
             quarantine=given.value("quarantine"),
             receipts=given.value("receipts"),
             checkpoint=given.value("checkpointLocation"),

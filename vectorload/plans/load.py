@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import InvalidRowsError, OptionError
-from vectorload.operators.objects import accepted, build_objects, latest_objects, rejected
+from vectorload.operators.objects import (
+    accepted,
+    all_or_error,
+    build_objects,
+    latest_objects,
+    rejected,
+)
 from vectorload.options import LoadOptions, Roles, require_append
 from vectorload.sinks.delivery import (
     NAMED_IN_ERRORS,
@@ -29,15 +35,14 @@ def load(
     """Append ``rows`` to a class of the target, and return what that achieved.
 
     The class decides which columns and types the rows must have. Rows that cannot be sent go to
-    the ``quarantine`` table; without one, any such row fails the load before anything is sent.
-    There is no shuffle unless ``orderBy`` asks for one row per id.
+    the ``quarantine`` table; without one, any such row fails the load before anything is sent,
+    or when it is reached if ``checkFirst`` is false, which saves a pass over the input. There is
+    no shuffle unless ``orderBy`` asks for one row per id.
     """
     require_append(mode)
     parsed = LoadOptions.of(options, **more)
-    objects = plan_objects(rows, parsed)
-    rejected_count = set_aside(rejected(objects), parsed)
-    delivery = deliver(one_per_id(accepted(objects), parsed.roles), parsed)
-    return replace(delivery, rejected=rejected_count)
+    objects, rejected_count = screen(plan_objects(rows, parsed), parsed)
+    return replace(deliver(one_per_id(objects, parsed.roles), parsed), rejected=rejected_count)
 
 
 def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more: Any) -> DataFrame:
@@ -50,10 +55,7 @@ def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more
         raise OptionError("The data source has no quarantine; use vectorload.load for that")
     if rows.isStreaming and (parsed.roles.order_by or parsed.roles.tenant_column):
         raise OptionError("On a stream, orderBy and tenantColumn need vectorload.load_stream")
-    objects = plan_objects(rows, parsed)
-    complaint = F.concat(F.lit("Cannot send "), F.to_json(F.struct("object_id", "faults")))
-    checked = objects.where(F.assert_true(F.size("faults") == 0, complaint).isNull())
-    return to_requests(one_per_id(checked.drop("faults", "source"), parsed.roles), parsed)
+    return to_requests(one_per_id(all_or_error(plan_objects(rows, parsed)), parsed.roles), parsed)
 
 
 def plan_objects(rows: DataFrame, options: LoadOptions) -> DataFrame:
@@ -61,6 +63,13 @@ def plan_objects(rows: DataFrame, options: LoadOptions) -> DataFrame:
     return build_objects(rows, fetch_class(rows.sparkSession, options), options.roles)
 
 
+def screen(objects: DataFrame, options: LoadOptions) -> tuple[DataFrame, int]:
+    """Deal with an object frame's faulty rows. Returns what to send and how many were set aside."""
+    if options.quarantine is None and not options.check_first:
+        return all_or_error(objects), 0
+    return accepted(objects), set_aside(rejected(objects), options)
+
+
 def one_per_id(objects: DataFrame, roles: Roles) -> DataFrame:
     """The latest of the accepted ``objects`` per id if there is an ``orderBy``, or else all."""
     return latest_objects(objects, roles.order_by) if roles.order_by else objects

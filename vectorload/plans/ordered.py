@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from vectorload import storage
 from vectorload.errors import OptionError
 from vectorload.operators.batching import find_cuts, with_segments
-from vectorload.operators.objects import accepted, rejected, traced
+from vectorload.operators.objects import traced
 from vectorload.options import LoadOptions
-from vectorload.plans.load import plan_objects, set_aside
+from vectorload.plans.load import plan_objects, screen
 from vectorload.sinks.delivery import deliver, ship_with_tasks
 from vectorload.sinks.sender import REQUEST_GROUP
 from vectorload.sources.topics import POSITION, SHARD, STRETCH_OFFSETS
@@ -43,10 +43,9 @@ def load_by_shard(
     if parsed.receipts is None or roles.generates_ids or roles.order_by or roles.tenant_column:
         raise OptionError("A load by shard needs receipts and ids, and no orderBy or tenantColumn")
     parsed = replace(parsed, roles=roles)
-    objects = plan_objects(rows, parsed)
-    set_aside(rejected(objects), parsed)
+    objects, _ = screen(plan_objects(rows, parsed), parsed)
 
-    placed = accepted(objects).withColumns({name: F.col("trace")[name] for name in POSITION})
+    placed = objects.withColumns({name: F.col("trace")[name] for name in POSITION})
     segmented = _segmented(placed, parsed, stretch_offsets)
     tasks = [parsed.send_tasks] if parsed.send_tasks else []
     ordered = (

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.objects import accepted, rejected, traced, traced_values
+from vectorload.operators.objects import traced, traced_values
 from vectorload.operators.receipts import unacknowledged
 from vectorload.options import LoadOptions
-from vectorload.plans.load import one_per_id, plan_objects, set_aside
+from vectorload.plans.load import one_per_id, plan_objects, screen
 from vectorload.sinks.delivery import Delivery, deliver
 
 
@@ -27,10 +27,9 @@ def resume(
     Each id is sent once. The new receipts trace each object's number of earlier_sends.
     """
     parsed = _with_stable_ids(LoadOptions.of(options, **more))
-    objects = plan_objects(rows, parsed)
-    rejected_count = set_aside(rejected(objects), parsed)
+    objects, rejected_count = screen(plan_objects(rows, parsed), parsed)
     own_log = log.where(F.col("class_name") == parsed.class_name)
-    left = _still_to_send(accepted(objects), parsed, own_log)
+    left = _still_to_send(objects, parsed, own_log)
     return replace(deliver(left, parsed), rejected=rejected_count)
 
 
@@ -51,10 +50,8 @@ def redeliver(
     so every delivery reads only what it sends and no plan grows from one to the next.
     """
     parsed = _with_stable_ids(LoadOptions.of(options, **more, onFailure="record"))
-    objects = plan_objects(rows, parsed)
-    set_aside(rejected(objects), parsed)
-    left = one_per_id(accepted(objects), parsed.roles)
-    left = traced(left, "earlier_sends", F.lit(0).cast("bigint"))
+    objects, _ = screen(plan_objects(rows, parsed), parsed)
+    left = traced(one_per_id(objects, parsed.roles), "earlier_sends", F.lit(0).cast("bigint"))
     deliveries = []
     for number in itertools.count(1):
         delivery = deliver(left, parsed)

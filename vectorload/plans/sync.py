@@ -12,16 +12,10 @@ from vectorload import storage
 from vectorload.classes import ClassDefinition
 from vectorload.errors import OptionError
 from vectorload.operators.conform import sent_properties
-from vectorload.operators.objects import (
-    OBJECT_KEY,
-    accepted,
-    build_objects,
-    rejected,
-    traced_values,
-)
+from vectorload.operators.objects import OBJECT_KEY, build_objects, traced_values
 from vectorload.operators.reconcile import compare_objects
 from vectorload.options import LoadOptions
-from vectorload.plans.load import set_aside
+from vectorload.plans.load import screen
 from vectorload.sinks.delivery import deliver, fetch_class
 
 
@@ -44,11 +38,10 @@ def sync(
     if roles.generates_ids:
         raise OptionError("Generated ids match no stored object; give id or idFrom")
     definition = fetch_class(rows.sparkSession, parsed)
-    objects = build_objects(rows, definition, roles)
-    set_aside(rejected(objects), parsed)
+    objects, _ = screen(build_objects(rows, definition, roles), parsed)
 
     compared = compare_objects(
-        accepted(objects),
+        objects,
         traced_values(roles.order_by),
         held.where(F.col("class_name") == parsed.class_name),
         ClassDefinition(definition.name, tuple(sent_properties(definition, roles))),

@@ -8,10 +8,12 @@ import importlib
 import re
 import sys
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from vectorload import storage
 from vectorload.classes import ClassDefinition
-from vectorload.errors import ClassNotFoundError, DeliveryError, LoadError, OptionError
-from vectorload.operators.objects import OBJECT_KEY, payload, vector_columns, with_generated_ids
+from vectorload.errors import (
+    ClassNotFoundError,
+    DeliveryError,
+    InvalidRowsError,
+    LoadError,
+    OptionError,
+)
+from vectorload.operators.objects import (
+    CANNOT_SEND,
+    OBJECT_KEY,
+    payload,
+    vector_columns,
+    with_generated_ids,
+)
 from vectorload.options import LoadOptions
 from vectorload.sinks import sender
 from vectorload.sinks.client import JSON, Client
@@ -161,12 +175,11 @@ def deliver(
     receipts = receipts.observe(
         counts, F.count_if(is_ok).alias("delivered"), F.count_if(gave_up).alias("failed")
     )
-    if options.receipts is None:
-        with _delivery_errors_unwrapped():
+    with _task_errors_unwrapped():
+        if options.receipts is None:
             receipts.write.format("noop").mode("append").save()
-        return Delivery(run_id, **counts.get)
-
-    written = storage.write_table(receipts, f"{options.receipts}/part={run_id}")
+            return Delivery(run_id, **counts.get)
+        written = storage.write_table(receipts, f"{options.receipts}/part={run_id}")
     result = Delivery(run_id, **counts.get, receipts=written)
     if result.failed and options.stop_on_failure:
         named = written.where(gave_up).select("object_id", "error_text").take(NAMED_IN_ERRORS)
@@ -186,10 +199,13 @@ def _receipt_schema(requests: T.StructType) -> T.StructType:
 
 
 @contextlib.contextmanager
-def _delivery_errors_unwrapped():
+def _task_errors_unwrapped() -> Iterator[None]:
+    """Raise this library's own errors for those that Spark has wrapped on their way from a task."""
     try:
         yield
-    except PythonException as error:
+    except (PySparkException, Py4JJavaError) as error:
         if raised := re.search(rf"\b{DeliveryError.__name__}: (.*)", str(error)):
             raise DeliveryError(raised.group(1)) from error
+        if raised := re.search(rf"{CANNOT_SEND} \{{.*\}}", str(error)):
+            raise InvalidRowsError(raised.group()) from error
         raise

@@ -43,7 +43,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
             raise UnsupportedTypeError(f"Read CSV field {field.name} as string or double")
     text = F.col("line_text")
     split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    lines = evaluate_once(lines.where(F.col("line_no") > 1), "_fields", split)
+    lines = evaluate_once(lines.where(F.col("line_no") != 1), "_fields", split)
 
     values = {f.name: _field(i) for i, f in enumerate(schema)}
     has_shape = (F.size("_fields") == len(schema)) & (F.array_join("_fields", ",") == text)

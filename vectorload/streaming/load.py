@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vectorload.functions.faults import faults_of
+from vectorload.functions.faults import IS_FAULTY, findings
 from vectorload.operators.objects import accepted, latest_objects, rejected, vector_columns
 from vectorload.options import LoadOptions, require_append
 from vectorload.plans.load import plan_objects, set_aside
@@ -63,14 +63,14 @@ def _winners_remembered(objects: DataFrame, loads: Sequence[LoadOptions]) -> Dat
     The target keeps whatever it gets last, so the winners are held in state. Rejected rows and
     other classes pass by it, and only rejected rows keep their ``source``.
     """
-    is_rejected = F.size("faults") > 0
+    is_rejected = F.col(IS_FAULTY)
     slim = objects.withColumn("source", F.when(is_rejected, F.col("source")))
     keyed = [load for load in loads if load.roles.order_by]
     if not keyed:
         return slim
     is_keyed = F.col("class_name").isin([load.class_name for load in keyed])
     winners = latest_objects(accepted(objects.where(is_keyed)), keyed[0].roles.order_by)
-    return winners.withColumn("faults", faults_of([])).unionByName(
+    return winners.withColumns(findings([])).unionByName(
         slim.where(is_rejected | ~is_keyed), allowMissingColumns=True
     )
 
