@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.helpers import frame, ordered, rows_of
-from vectorload import storage
+from tests.helpers import NOTE, frame, ordered, rows_of
+from vectorload import SchemaMismatchError, define_class, storage
 from vectorload.jobs.classes import BOOK
 from vectorload.sources import csv_files, json_files
 from vectorload.sources.parquet import spread_over_cores
@@ -120,6 +120,12 @@ def test_the_object_table_keeps_odd_tenants_and_classes_apart(spark, target):
     assert target.read("Nothing").count() == 0
 
 
+def test_a_class_can_be_declared_again_but_not_changed(target):
+    target.create_classes(NOTE)
+    with pytest.raises(SchemaMismatchError):
+        target.create_classes(define_class(NOTE.name, title="int"))
+
+
 @pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10**6, True), (1000, False)])
 def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
     if spark.sparkContext.defaultParallelism < 3:

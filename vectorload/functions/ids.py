@@ -23,7 +23,10 @@ def id_verdict(text: Column) -> Column:
 
 def hyphenate(digits: Column) -> Column:
     """The first 32 hex digits in groups of 8-4-4-4-12."""
-    return F.regexp_replace(digits, r"\A(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    text = F.substring(digits, 1, 32)
+    for position in (9, 14, 19, 24):
+        text = F.overlay(text, F.lit("-"), position, 0)
+    return text
 
 
 def md5_id(name: Column) -> Column:
@@ -58,4 +61,4 @@ def repair_id(text: Column) -> Column:
     """
     bare = F.translate(text, " \t\r\n{}-", "")
     digits = F.regexp_extract(bare, r"\A(?:urn:uuid:)?([0-9a-fA-F]{32})\z", 1)
-    return F.nullif(hyphenate(F.lower(digits)), F.lit(""))
+    return hyphenate(F.lower(F.nullif(digits, F.lit(""))))

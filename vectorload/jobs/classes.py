@@ -1,6 +1,6 @@
 """The classes that the jobs load into."""
 
-from vectorload.classes import define_class
+from vectorload.classes import ClassDefinition, Property, define_class
 
 ARTICLE = define_class("Article", title="text", content="text", word_count="int")
 FULL_ARTICLE = define_class(
@@ -33,6 +33,15 @@ VENUE_DETAILS = define_class(
         ],
     },
 )
+VENUE = ClassDefinition(
+    "Venue",
+    (
+        *PLACE.properties,
+        Property("phone", "phoneNumber"),
+        Property("photo", "blob"),
+        *VENUE_DETAILS.properties,
+    ),
+)
 
 # The properties are in the order of the CSV files' fields.
 MOVIE = define_class(

@@ -1,4 +1,4 @@
-"""Loading objects with several vectors, and objects with coordinates.
+"""Loading objects with several vectors.
 
 Ids are generated here, and the receipts trace each object back to its row.
 """
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.jobs.classes import PASSAGE, PLACE
+from vectorload.jobs.classes import PASSAGE
 from vectorload.jobs.inputs import MULTI_VECTORS, NAMED_VECTORS
 from vectorload.jobs.tables import read_input
 from vectorload.jobs.workspace import Workspace
@@ -56,16 +56,3 @@ def _load_passages(
     load(rows, work.options(PASSAGE, quarantine=True, receipts=True) | vectors, keep="row_id")
     held = work.traced(PASSAGE)
     return held.select("trace.row_id", "properties.title", "vectors", "multi_vectors")
-
-
-def load_places_geo(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load places whose coordinates are a nested column. A missing coordinate never becomes 0."""
-    work = Workspace(spark, work_dir, PLACE)
-    rows = read_input(spark, data_dir, "places").select("row_id", *PLACE.property_names)
-    load(rows, work.options(PLACE, receipts=True), keep="row_id")
-    return work.traced(PLACE).select(
-        "trace.row_id",
-        "properties.title",
-        F.col("properties.geo").isNotNull().alias("has_geo"),
-        "properties.geo.*",
-    )

@@ -6,7 +6,7 @@ Option names ignore case; values do not. The README lists every option.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -218,7 +218,7 @@ class LoadOptions:
     class_name: str
     connection: Connection = Connection()
     roles: Roles = Roles()
-    client: str | Callable[..., Any] | None = None
+    client: str | type | None = None
     batch_size: int = DEFAULT_BATCH_SIZE
     retries: int = DEFAULT_RETRIES
     retries_backoff: float = DEFAULT_RETRIES_BACKOFF

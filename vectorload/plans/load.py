@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload import storage
@@ -90,7 +90,7 @@ def set_aside(rejects: DataFrame, options: LoadOptions, part: str | None = None)
     return counted.get["rows"] if is_new else 0
 
 
-def _describe(rejects: list) -> str:
+def _describe(rejects: list[Row]) -> str:
     return "; ".join(
         f"id {row.object_id!r} ({', '.join(f'{f.column_name}: {f.reason}' for f in row.faults)})"
         for row in rejects

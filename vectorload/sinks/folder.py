@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 
+from vectorload.errors import SchemaMismatchError
 from vectorload.options import Connection
 from vectorload.sinks.client import COLUMNS, Client
 from vectorload.storage import arrow_location
@@ -51,6 +52,11 @@ class FolderClient(Client):
         self._clock = 0
 
     def create_class(self, described: Mapping[str, Any]) -> None:
+        """Store a class's description, unless it is there already. A class never changes."""
+        if (known := self.get_class(described["class"])) is not None:
+            if known != described:
+                raise SchemaMismatchError(f"{described['class']} exists with other properties")
+            return
         self._files.create_dir(f"{self._root}/_classes")
         with self._files.open_output_stream(self._class_file(described["class"])) as file:
             file.write(json.dumps(described, indent=2).encode())
