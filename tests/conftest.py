@@ -35,7 +35,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def target(spark, tmp_path):
-    """An empty object table with a few classes."""
-    table = ObjectTable(spark, str(tmp_path / "target"))
+    """An empty object table with a few classes, in a folder whose name needs escaping."""
+    table = ObjectTable(spark, str(tmp_path / "target é+%20"))
     table.create_classes(NOTE, EMPTY)
     return table

@@ -1,7 +1,10 @@
 import datetime
+import json
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +72,54 @@ def test_a_value_is_read_only_if_it_fits(spark, type_name, values):
     assert read(spark, list(values), type_name) == list(values.values())
 
 
+ANY_JSON = st.recursive(
+    st.none()
+    | st.booleans()
+    | st.integers(-(2**33), 2**33)
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text('a"\\-0.é\n😀', max_size=6),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abAc"), inner),
+    max_leaves=8,
+)
+
+
+def fitted(value, data_type):
+    """What reading ``value`` as the type should give, written plainly."""
+    if isinstance(data_type, T.StructType):
+        is_object = isinstance(value, dict)
+        return {
+            f.name: fitted(value.get(f.name), f.dataType) for f in data_type
+        } if is_object else None
+    if isinstance(data_type, T.ArrayType):
+        return [
+            fitted(v, data_type.elementType) for v in value
+        ] if isinstance(value, list) else None
+    fits = {
+        "string": type(value) is str,
+        "boolean": type(value) is bool,
+        "int": type(value) is int and -(2**31) <= value < 2**31,
+        "double": type(value) in (int, float),
+    }
+    return value if fits[data_type.simpleString()] else None
+
+
+@settings(
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
+@given(st.lists(st.fixed_dictionaries(dict.fromkeys("abcde", ANY_JSON)), min_size=40, max_size=40))
+def test_any_document_is_read_by_the_rules(spark, documents):
+    type_name = """
+        a string, b double, c array<int>, d struct<a boolean, b array<string>>,
+        e array<struct<a double, c int>>"""
+    texts = [json.dumps(document, ensure_ascii=n % 2 == 0) for n, document in enumerate(documents)]
+    schema = T.DataType.fromDDL(type_name)
+    assert read(spark, texts, type_name) == [fitted(document, schema) for document in documents]
+
+
 def test_names_can_be_matched_in_any_case(spark):
     found = read(
         spark, ['{"A":[{"FirstName":"x"}]}'], "a array<struct<firstName string>>", any_case=True

@@ -1,11 +1,15 @@
+import subprocess
+import sys
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from vectorload import Client, DeliveryError
-from vectorload.options import Connection
-from vectorload.sinks import sender
+from vectorload.options import Connection, LoadOptions
+from vectorload.sinks import delivery, sender
 from vectorload.sinks.client import object_ids
 
 
@@ -134,3 +138,13 @@ def test_a_task_that_is_cut_short_closes_without_finishing():
     with pytest.raises(EOFError):
         send(client, interrupted())
     assert client.events == ["close"]
+
+
+def test_a_sender_runs_where_the_library_is_not_installed(tmp_path):
+    delivery.ship_with_tasks()
+    shipped = delivery.make_sender(LoadOptions.of(className="Note", path=str(tmp_path)), 1)
+    script = (
+        "import pickle, sys; sys.modules['vectorload'] = None;"
+        "assert pickle.load(sys.stdin.buffer).connect().get_class('Note') is None"
+    )
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(shipped), check=True)

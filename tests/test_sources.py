@@ -149,3 +149,10 @@ def test_a_part_is_written_once_and_only_whole(spark, tmp_path):
 
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):
     assert storage.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_path_behind_a_mount_table_is_resolved_for_arrow(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.test.link./shared", tmp_path.as_uri())
+    resolved = storage.qualified(spark, "viewfs://test/shared/not/there")
+    assert storage.arrow_location(resolved)[1] == str(tmp_path / "not" / "there")

@@ -46,6 +46,6 @@ def _prepared(
     work: Workspace, places: DataFrame, definition: ClassDefinition
 ) -> tuple[DataFrame, dict[str, Any]]:
     register(work.spark)
-    options = {"className": definition.name, "path": work.target.uri}
+    options = {"className": definition.name, "path": work.target.path}
     rows = places.select("row_id", *definition.property_names)
     return prepare(rows, options, idFrom="row_id"), options

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from vectorload.sources.topics import SHARD, STRETCH_OFFSETS, stretch_of_offset
 
-KEY = [*SHARD, "msg_key"]
+KEY = ["msg_key", *SHARD]
 # What has to be remembered of a key: its last value's digest, and how often that was repeated.
-MEMORY_TYPES = "topic string, shard_no bigint, msg_key string, digest binary, skipped bigint"
+MEMORY_TYPES = "msg_key string, topic string, shard_no bigint, digest binary, skipped bigint"
 
 _STRETCH = [*KEY, "stretch"]
 _MARKS = ["stretch", "digest", "rank", "change", "earlier_change"]

@@ -6,7 +6,7 @@ import functools
 import operator
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vectorload.functions.columns import column
@@ -26,7 +26,16 @@ def latest_by_key(
     others = [column(name) for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_winner")
     named = [value.alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(*keys).agg(winner, *named).select(*keys, "_winner.*", *aggregates)
+    return _grouped(rows, keys).agg(winner, *named).select(*keys, "_winner.*", *aggregates)
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by keys that are listed from coarse to fine, such as class, tenant and id.
+
+    Keeping a whole row per group makes Spark sort, and its sort is fastest when the first bytes
+    of the first key tell rows apart.
+    """
+    return rows.groupBy(*reversed(keys))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -53,7 +62,7 @@ def line_up(keys: Sequence[str], **sides: tuple[DataFrame, Sequence[str]]) -> Da
         stacked.append(rows.select(*keys, F.struct(*others).alias(name), rank))
         winners.append(F.max_by(name, f"_rank_{name}").alias(name))
     together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stacked)
-    return together.groupBy(*keys).agg(*winners)
+    return _grouped(together, keys).agg(*winners).select(*keys, *sides)
 
 
 def with_group_best(

@@ -1,7 +1,8 @@
 """The sender as a Spark data source, for ``write.format`` and ``writeStream.format``.
 
 A Python data source cannot add projections to a plan, so it takes what ``prepare`` returns
-rather than raw rows. It keeps no receipts: a batch that runs out of retries fails its task.
+rather than raw rows. It keeps no receipts: a batch that runs out of retries fails its task. And
+it cannot ask the session for its default file system, so a ``path`` without a scheme is local.
 """
 
 from __future__ import annotations

@@ -84,7 +84,7 @@ def locate_target(spark: SparkSession, options: LoadOptions) -> LoadOptions:
     """Spell out the ``path`` option, which tasks could otherwise take for a local folder."""
     if not options.connection.path:
         return options
-    path = storage.to_uri(spark, options.connection.path)
+    path = storage.qualified(spark, options.connection.path)
     return replace(options, connection=replace(options.connection, path=path))
 
 

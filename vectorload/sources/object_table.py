@@ -44,17 +44,13 @@ class ObjectTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-
-    @property
-    def uri(self) -> str:
-        """The path with its file system, as the data source's ``path`` option needs it."""
-        return storage.to_uri(self.spark, self.path)
+        self.path = storage.qualified(spark, path)
 
     def create_classes(self, *definitions: ClassDefinition) -> None:
         """Declare the classes that loads may write to."""
         for definition in definitions:
-            FolderClient(Connection(path=self.uri), new_run_id()).create_class(definition.to_dict())
+            client = FolderClient(Connection(path=self.path), new_run_id())
+            client.create_class(definition.to_dict())
 
     def append(self, objects: DataFrame) -> int:
         """Add objects as they are, without a shuffle, and return the run id that they got.

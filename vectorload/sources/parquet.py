@@ -34,7 +34,7 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     try:
-        file_system, located = storage.arrow_location(storage.to_uri(spark, path))
+        file_system, located = storage.arrow_location(storage.qualified(spark, path))
         files = pyarrow.dataset.dataset(located, filesystem=file_system).get_fragments()
         groups = list(itertools.islice((g for file in files for g in file.row_groups), cores))
     except (OSError, pa.ArrowException):

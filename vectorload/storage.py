@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +69,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with the file system spelled out, so that code outside Spark finds it too."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out and mounts resolved, for code outside Spark."""
     file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
-
-
-def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a URI. Hadoop's s3a is Arrow's s3."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    located, not_yet_there = file_system.makeQualified(located), []
+    while not located.isRoot() and not file_system.exists(located):
+        not_yet_there.insert(0, located.getName())
+        located = located.getParent()
+    return posixpath.join(file_system.resolvePath(located).toString(), *not_yet_there)
+
+
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a path of Spark's; one without a scheme is local."""
+    root, rest = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", path, re.DOTALL).groups()
+    if root is None:
+        return pyarrow.fs.LocalFileSystem(), rest
+    # Arrow wants a URI, escapes and all, and knows Hadoop's s3a as s3.
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root) + quote(rest))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vectorload.operators import changes
 from vectorload.operators.groups import latest_by_key
-from vectorload.sources.topics import STRETCH_OFFSETS
+from vectorload.sources.topics import SHARD, STRETCH_OFFSETS
 from vectorload.streaming.queries import held, start_query
 
 # Every so many micro-batches all keys are written out, and in between only those that changed.
@@ -61,4 +61,4 @@ def _history(spark: SparkSession, folder: str, epoch: int) -> DataFrame:
 
 
 def _latest(history: DataFrame) -> DataFrame:
-    return latest_by_key(history, changes.KEY, ["epoch"])
+    return latest_by_key(history, [*SHARD, "msg_key"], ["epoch"])
