@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.classes import ClassDefinition
@@ -21,8 +21,10 @@ def load_movies_csv(spark: SparkSession, data_dir: str, work_dir: str | None = N
     work = Workspace(spark, work_dir, MOVIE)
     records = csv_files.good_records(_parsed_movie_lines(spark, data_dir))
     lowered = {name: F.lower(name) for name in ("title", "actors", "director")}
-    load(records.withColumns(lowered), work.options(MOVIE))
-    work.check_count(MOVIE, records.count())
+    kept = Observation()
+    counted = records.observe(kept, F.count("*").alias("records"))
+    load(counted.withColumns(lowered), work.options(MOVIE), checkFirst=False)
+    work.check_count(MOVIE, kept.get["records"])
     return work.loaded(MOVIE).select("object_id", "properties.*")
 
 

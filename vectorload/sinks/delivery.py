@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import functools
 import importlib
+import logging
 import re
 import sys
 import time
@@ -42,6 +43,8 @@ from vectorload.sinks.folder import FolderClient
 from vectorload.sinks.http import HttpClient
 from vectorload.sinks.sender import REQUEST_GROUP, Sender
 
+log = logging.getLogger(__name__)
+
 # How many rows an error message names. The rest are in the receipts or the quarantine.
 NAMED_IN_ERRORS = 20
 
@@ -177,10 +180,12 @@ def deliver(
     )
     with _task_errors_unwrapped():
         if options.receipts is None:
+            written = None
             receipts.write.format("noop").mode("append").save()
-            return Delivery(run_id, **counts.get)
-        written = storage.write_table(receipts, f"{options.receipts}/part={run_id}")
+        else:
+            written = storage.write_table(receipts, f"{options.receipts}/part={run_id}")
     result = Delivery(run_id, **counts.get, receipts=written)
+    log.info("Run %s delivered %s objects and failed %s", run_id, result.delivered, result.failed)
     if result.failed and options.stop_on_failure:
         named = written.where(gave_up).select("object_id", "error_text").take(NAMED_IN_ERRORS)
         raise DeliveryError(f"{sender.describe_failures(named)}. All are in {options.receipts}")
