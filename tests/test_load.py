@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -18,7 +19,10 @@ from tests.helpers import (
 )
 from vectorload import load
 from vectorload.operators import receipts
+from vectorload.operators.conform import document_schema
+from vectorload.options import Roles
 from vectorload.sinks.folder import FolderClient
+from vectorload.sources import json_files
 
 NOTES = "title string, stars bigint"
 KEYED = f"{NOTES}, key string, seq int"
@@ -226,6 +230,23 @@ def test_a_second_sync_sends_nothing_and_orphans_stay(spark, tmp_path, target, t
     assert target.read("Note").count() == 4 + 3
 
 
+def test_geo_and_phone_survive_a_json_file_and_count_in_a_sync(spark, tmp_path, target, to_table):
+    shop = vectorload.define_class("Shop", geo="geoCoordinates", phone="phoneNumber")
+    target.create_classes(shop)
+    options, roles = to_table | {"className": "Shop", "id": "key"}, Roles(id="key")
+    sent = {"geo": {"latitude": 1.5}, "phone": {"input": "1", "valid": True}}
+
+    def rows(properties):
+        files = frame(spark, [(json.dumps({"key": uid(1), **properties}),)], "file_text string")
+        return json_files.documents(json_files.parse_files(files), document_schema(shop, roles))
+
+    load(rows(sent), options)
+    assert properties_of(target.read("Shop")) == {uid(1): sent}
+    for number, (given, state) in enumerate([(sent, "unchanged"), ({}, "changed")]):
+        found = vectorload.sync(rows(given), target.read("Shop"), f"{tmp_path}/{number}", options)
+        assert rows_of(found, "sync_state") == [(state,)]
+
+
 def test_the_data_source_appends_and_refuses_everything_else(spark, target, to_table):
     vectorload.register(spark)
     rows = frame(spark, [("a", 1, uid(1), 1), ("b", None, "nonsense", 2)], KEYED)

@@ -48,6 +48,11 @@ class Property:
             return T.ArrayType(struct_of(self.nested))
         return FLAT_TYPES.get(self.data_type, T.StringType())
 
+    @property
+    def json_type(self) -> T.DataType:
+        """The type of the property in a JSON document, where geo and phone values are objects."""
+        return {GEO: GEO_TYPE, PHONE: T.VariantType()}.get(self.data_type, self.spark_type)
+
     @classmethod
     def from_dict(cls, described: Mapping[str, Any]) -> Property:
         """Read the target's description of a property, of whose types only the first counts."""
@@ -73,6 +78,11 @@ class ClassDefinition:
         """The columns that an input needs for the properties."""
         return struct_of(self.properties)
 
+    @property
+    def json_schema(self) -> T.StructType:
+        """:attr:`schema` with the types in which a JSON document has the properties."""
+        return T.StructType([T.StructField(prop.name, prop.json_type) for prop in self.properties])
+
     @property
     def property_names(self) -> list[str]:
         return [prop.name for prop in self.properties]

@@ -95,7 +95,7 @@ def read_value(
     """The value at ``path`` as ``data_type``, or null if it is missing or does not fit.
 
     Names are case-sensitive unless ``any_case``. A field or element that does not fit is null on
-    its own, except in a vector, which is of no use with a hole in it and is null as a whole.
+    its own, except in a vector, which is then null as a whole. A variant takes any object.
     """
 
     def get(as_type: str) -> Column:
@@ -105,6 +105,8 @@ def read_value(
         fields = read_fields(document, data_type, path, any_case)
         named = [value.alias(name) for name, value in fields.items()]
         return F.when(is_object(document, path), F.struct(*named))
+    if isinstance(data_type, T.VariantType):
+        return F.when(is_object(document, path), get("variant"))
     # Of all JSON kinds only text casts to binary, which spares a separate check of the kind.
     if data_type == T.StringType():
         return get("binary").cast("string")

@@ -75,7 +75,7 @@ def _load_folder(
     work = Workspace(spark, work_dir, definition)
     parsed = _parsed_folder(spark, data_dir, folder)
     work.save("skipped_files", json_files.skipped_files(parsed))
-    load(json_files.documents(parsed, definition.schema), work.options(definition))
+    load(json_files.documents(parsed, definition.json_schema), work.options(definition))
     return work.loaded(definition)
 
 
@@ -95,7 +95,7 @@ def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = N
     checked = work.save("checked_files", checked)
     for folder, definition in CLASSES_BY_FOLDER.items():
         accepted = checked.where(F.col("is_accepted") & (F.col("folder_name") == folder))
-        rows = json_files.documents(accepted, definition.schema, any_case=True)
+        rows = json_files.documents(accepted, definition.json_schema, any_case=True)
         load(rows, work.options(definition))
     return checked.select(*verdict)
 

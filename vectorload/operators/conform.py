@@ -29,7 +29,6 @@ _TEXTS = (T.StringType, T.CharType, T.VarcharType)
 _CAST_FROM = {
     T.StringType(): (*_TEXTS, T.NumericType, T.BooleanType, *_TIMES),
     T.IntegerType(): (T.NumericType,),
-    T.LongType(): (T.IntegralType,),
     T.DoubleType(): (T.NumericType,),
     T.FloatType(): (T.NumericType,),
     T.BooleanType(): (T.BooleanType,),
@@ -54,16 +53,21 @@ def role_schema(roles: Roles) -> T.StructType:
     return T.StructType(list(fields.values()))
 
 
-def sent_properties(definition: ClassDefinition, roles: Roles) -> list[classes.Property]:
-    """The class's properties, less those whose column serves as id or vector."""
+def as_sent(definition: ClassDefinition, roles: Roles) -> ClassDefinition:
+    """The class without the properties whose column serves as id or vector."""
     claimed = {name.lower() for name in role_schema(roles).names}
-    return [prop for prop in definition.properties if prop.name.lower() not in claimed]
+    left = (prop for prop in definition.properties if prop.name.lower() not in claimed)
+    return ClassDefinition(definition.name, tuple(left))
 
 
 def target_schema(definition: ClassDefinition, roles: Roles = Roles()) -> T.StructType:
     """The columns of an input that fits exactly: properties, then id and vector columns."""
-    properties = classes.struct_of(sent_properties(definition, roles))
-    return T.StructType(properties.fields + role_schema(roles).fields)
+    return T.StructType(as_sent(definition, roles).schema.fields + role_schema(roles).fields)
+
+
+def document_schema(definition: ClassDefinition, roles: Roles = Roles()) -> T.StructType:
+    """The fields to read from a JSON document to get a row that :func:`conform` takes."""
+    return T.StructType(as_sent(definition, roles).json_schema.fields + role_schema(roles).fields)
 
 
 def conform(
@@ -78,9 +82,9 @@ def conform(
     columns of ``roles`` pass through, and ``add`` is selected with them. Any other extra column
     is an error, as is a missing one.
 
-    Besides text, a geo or phone property takes a struct and a blob takes bytes.
+    Besides text, a geo property takes a struct, a phone a struct or a variant, and a blob bytes.
     """
-    special = {prop.name: prop.data_type for prop in sent_properties(definition, roles)}
+    special = {prop.name: prop.data_type for prop in as_sent(definition, roles).properties}
     wanted = target_schema(definition, roles)
     given = _match_names(rows.schema, wanted, "", roles.side_columns)
     casts = {
@@ -127,7 +131,7 @@ def _cast_property(given: T.StructField, wanted: T.DataType, class_type: str | N
         return _Cast(encode_blob(value))
     if class_type == classes.GEO and isinstance(given.dataType, T.StructType):
         wanted = classes.GEO_TYPE
-    if class_type == classes.PHONE and isinstance(given.dataType, T.StructType):
+    if class_type == classes.PHONE and isinstance(given.dataType, (T.StructType, T.VariantType)):
         return _Cast(value)
     return _cast(value, given.dataType, wanted, given.name)
 

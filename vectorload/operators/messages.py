@@ -14,12 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorload import classes
 from vectorload.classes import ClassDefinition
 from vectorload.functions import json_values
 from vectorload.functions.columns import column, evaluate_once
 from vectorload.functions.faults import Check, findings
-from vectorload.operators.conform import sent_properties, target_schema
+from vectorload.operators.conform import document_schema
 from vectorload.operators.objects import object_columns, role_checks
 from vectorload.options import Roles
 
@@ -99,22 +98,13 @@ def _object_frame(
 
 
 def _parsed(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    fractions = any(json_values.holds_fractions(target_schema(*route)) for route in routes)
+    fractions = any(json_values.holds_fractions(document_schema(*route)) for route in routes)
     text = json_values.utf8_text(F.col("msg_value"))
     return json_values.with_json(messages, _DOCUMENT, text, signed_zeros=fractions)
 
 
 def _fields(route: Route) -> dict[str, Column]:
-    document, schema = F.col(_DOCUMENT), target_schema(*route)
-    fields = json_values.read_fields(document, schema)
-    for prop in sent_properties(*route):
-        path = json_values.member_path(prop.name)
-        if prop.data_type == classes.GEO:
-            fields[prop.name] = json_values.read_value(document, classes.GEO_TYPE, path)
-        elif prop.data_type == classes.PHONE:
-            whole = F.try_variant_get(document, path, "variant")
-            fields[prop.name] = F.when(json_values.is_object(document, path), whole)
-    return fields
+    return json_values.read_fields(F.col(_DOCUMENT), document_schema(*route))
 
 
 def _object_and_reason(route: Route) -> tuple[dict[str, Column], Column]:

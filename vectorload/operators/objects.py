@@ -28,7 +28,7 @@ from vectorload.functions.columns import column
 from vectorload.functions.encoding import encode_property
 from vectorload.functions.faults import FAULTS, FINDINGS, IS_FAULTY, Check, findings
 from vectorload.functions.vectors import lacks_a_vector
-from vectorload.operators.conform import conform, sent_properties
+from vectorload.operators.conform import as_sent, conform
 from vectorload.operators.groups import latest_by_key
 from vectorload.options import Roles
 
@@ -46,7 +46,7 @@ def build_objects(
     """One object per row of a table or stream, as an object frame. Needs no shuffle."""
     source = F.struct("*").alias("_source")
     conformed = conform(rows, definition, roles, add=[source])
-    parsed = _parse_json_text(conformed, sent_properties(definition, roles))
+    parsed = _parse_json_text(conformed, as_sent(definition, roles).properties)
     columns = object_columns(definition, roles, column)
     columns |= findings(role_checks(roles, column), add_to_earlier=True)
     columns["source"] = F.col("_source")
@@ -57,12 +57,12 @@ def encode_properties(
     rows: DataFrame, definition: ClassDefinition, roles: Roles = Roles()
 ) -> DataFrame:
     """Conform ``rows`` and replace each property by the value that would be sent for it."""
-    properties = sent_properties(definition, roles)
+    properties = as_sent(definition, roles).properties
     parsed = _parse_json_text(conform(rows, definition, roles), properties)
     return parsed.withColumns({prop.name: _encoded(prop, column(prop.name)) for prop in properties})
 
 
-def _parse_json_text(conformed: DataFrame, properties: list[Property]) -> DataFrame:
+def _parse_json_text(conformed: DataFrame, properties: Iterable[Property]) -> DataFrame:
     """Parse the geo and phone values that came as JSON text. Blank text becomes null."""
     for prop in properties:
         is_text = conformed.schema[prop.name].dataType == T.StringType()
@@ -103,7 +103,7 @@ def object_columns(
         object_id = ids.uuid5(ids.key_name(*map(value_of, roles.id_from)), roles.id_namespace)
     properties = [
         _encoded(prop, value_of(prop.name)).alias(prop.name)
-        for prop in sent_properties(definition, roles)
+        for prop in as_sent(definition, roles).properties
     ]
     columns = {
         "class_name": F.lit(definition.name),

@@ -115,16 +115,13 @@ def compare_objects(
     as the struct ``source``. Key order and spacing of the held properties do not matter, and
     only their digests are shuffled. Vectors count if ``objects`` has them; ``held`` then must too.
     """
-    schema = encoded_type(definition.schema)
+    schema = encoded_type(definition.json_schema)
     respelled = F.to_json("stored", WITHOUT_NULLS)
     spellings = F.array(_digest(F.col("properties_json")), _digest(respelled))
     recency = [name for name in ("run_id", "stored_at") if name in held.columns]
     supplied = [name for name in VECTOR_COLUMNS if name in objects.columns]
     digested = with_stored_fields(held, schema).select(
-        *OBJECT_KEY,
-        spellings.alias("spellings"),
-        *supplied,
-        *recency,
+        *OBJECT_KEY, spellings.alias("spellings"), *supplied, *recency
     )
     pairs = line_up(OBJECT_KEY, source=(objects, order_by), held=(digested, recency))
     same = F.array_contains("held.spellings", _digest(F.col("source.properties_json")))
@@ -147,7 +144,7 @@ def fingerprint_contents(held: DataFrame, definition: ClassDefinition) -> DataFr
 
     Objects whose properties are not a JSON object are left out.
     """
-    schema = encoded_type(definition.schema)
+    schema = encoded_type(definition.json_schema)
     parsed = json_values.with_json(held, "document", F.col("properties_json"))
     # Adding zero turns a negative zero into the zero that it equals.
     fields = [

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorload import storage
-from vectorload.classes import ClassDefinition
 from vectorload.errors import OptionError
-from vectorload.operators.conform import sent_properties
+from vectorload.operators.conform import as_sent
 from vectorload.operators.objects import OBJECT_KEY, build_objects, traced_values
 from vectorload.operators.reconcile import compare_objects
 from vectorload.options import LoadOptions
@@ -44,7 +43,7 @@ def sync(
         objects,
         traced_values(roles.order_by),
         held.where(F.col("class_name") == parsed.class_name),
-        ClassDefinition(definition.name, tuple(sent_properties(definition, roles))),
+        as_sent(definition, roles),
     )
     is_due = F.col("sync_state").isin("new", "changed")
     only_due = compared.withColumn("source", F.when(is_due, F.col("source")))

@@ -58,7 +58,10 @@ def parse_files(files: DataFrame, *, signed_zeros: bool = False) -> DataFrame:
 def documents(
     parsed: DataFrame, schema: T.StructType, keep: Sequence[str] = (), any_case: bool = False
 ) -> DataFrame:
-    """One row per document with the fields of ``schema``, and its file's ``keep`` columns."""
+    """One row per document with the fields of ``schema``, and its file's ``keep`` columns.
+
+    For a load, ``conform.document_schema`` gives the schema.
+    """
     fields = json_values.read_fields(F.col("_document"), schema, any_case=any_case)
     exploded = parsed.select(*keep, F.explode("documents").alias("_document"))
     return exploded.select(*keep, *(value.alias(name) for name, value in fields.items()))

@@ -106,8 +106,5 @@ def change_since(run_id: int) -> Column:
 
 def with_properties(objects: DataFrame, definition: ClassDefinition) -> DataFrame:
     """Add the struct ``properties`` to objects that this library encoded, with dates as text."""
-    schema = encoded_type(definition.schema)
-    sent_as = {classes.GEO: classes.GEO_TYPE, classes.PHONE: T.VariantType()}
-    for field, prop in zip(schema, definition.properties):
-        field.dataType = sent_as.get(prop.data_type, field.dataType)
+    schema = encoded_type(definition.json_schema)
     return objects.withColumn("properties", F.from_json("properties_json", schema))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vectorload import storage
 from vectorload.functions.json_values import holds_fractions
-from vectorload.operators.conform import target_schema
+from vectorload.operators.conform import document_schema
 from vectorload.operators.objects import build_objects
 from vectorload.options import LoadOptions
 from vectorload.sinks.delivery import fetch_class
@@ -41,7 +41,7 @@ def load_json_folders(
     }
     definitions = {route.class_name: fetch_class(spark, route) for route in routes.values()}
     shared = next(iter(routes.values()))
-    schemas = {name: target_schema(d, shared.roles) for name, d in definitions.items()}
+    schemas = {name: document_schema(d, shared.roles) for name, d in definitions.items()}
     arrivals = [
         json_files.watch_files(spark, f"{inbox}/{folder}").withColumn("class_name", F.lit(name))
         for folder, name in classes_by_folder.items()

@@ -1,7 +1,8 @@
 """The streaming load: the batch load's steps, with what must outlast a micro-batch in state.
 
 Delivery is at least once. A micro-batch that is replayed sends the same objects under the same
-ids, generated ones included, and its rejected rows are quarantined only once.
+ids, and its rejected rows are quarantined only once. That includes generated ids, as long as the
+replay is partitioned as before.
 """
 
 from __future__ import annotations
