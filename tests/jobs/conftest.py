@@ -1,10 +1,12 @@
 import inspect
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.jobs.odd_rows import ODD_ROWS
+from vectorload import storage
 
 
 @pytest.fixture(scope="session")
@@ -21,14 +23,18 @@ def tables(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def runs(spark, tables, tmp_path_factory):
-    """Runs a job once per session, and gives its result and its work folder."""
-    done = {}
+    """Runs a job once per session, and gives its result and its work folder.
+
+    Micro-batches are kept smaller than the messages, which therefore come in two.
+    """
+    done, limit = {}, storage.size(spark, f"{tables}/topic_messages.parquet") * 2 // 3
 
     def run(job):
         if job not in done:
             work = tmp_path_factory.mktemp(job.__name__)
             writes = "work_dir" in inspect.signature(job).parameters
-            done[job] = job(spark, tables, *([str(work)] if writes else [])), work
+            with mock.patch("vectorload.jobs.tables.micro_batch_bytes", return_value=limit):
+                done[job] = job(spark, tables, *([str(work)] if writes else [])), work
         return done[job]
 
     return run

@@ -102,6 +102,11 @@ def test_nested_nulls_are_left_out_and_geo_is_an_object(done):
     assert {type(place.get("geo")) for place in places} == {dict, type(None)}
 
 
+def test_a_backlog_is_taken_in_several_micro_batches(done):
+    commits = done("stream_game_events")[2] / "checkpoint" / "commits"
+    assert len(list(commits.glob("[0-9]*"))) == 2
+
+
 def test_a_restart_reads_no_committed_message_again(spark, done):
     result, _, work = done("stream_restart_from_checkpoint")
     assert sorted(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.jobs.classes import CLASSES_BY_FOLDER
+from vectorload.jobs.tables import micro_batch_bytes
 from vectorload.jobs.workspace import Workspace
 from vectorload.streaming.json_folders import load_json_folders, small_file_settings
 from vectorload.streaming.queries import CATCH_UP, filled_in
@@ -20,7 +21,13 @@ def load_arrived_files(work: Workspace, inbox: str) -> None:
     options = work.options(receipts=True, checkpoint="checkpoint")
     with filled_in(work.spark, small_file_settings(work.spark)):
         load_json_folders(
-            work.spark, inbox, _CLASS_NAMES, work.path("file_log"), options, CATCH_UP
+            work.spark,
+            inbox,
+            _CLASS_NAMES,
+            work.path("file_log"),
+            options,
+            CATCH_UP,
+            maxBytesPerTrigger=str(micro_batch_bytes(work.spark)),
         ).awaitTermination()
 
 

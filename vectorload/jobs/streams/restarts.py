@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.jobs.classes import GAME, HEADLINE, PERSON, RAW_MESSAGE
 from vectorload.jobs.inputs import ROUTES
-from vectorload.jobs.tables import read_table, stream_topics
+from vectorload.jobs.tables import read_table, stream_topics, waves_needed
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import is_ok
 from vectorload.plans.load import load
@@ -18,9 +20,9 @@ from vectorload.streaming.queries import CATCH_UP
 
 
 def stream_restart_from_checkpoint(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, waves: int = 2
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load games and people in ``waves``, stopping after each and restarting from the checkpoint.
+    """Load games and people in waves, stopping after each and restarting from the checkpoint.
 
     Returns the message that the target holds for each id, and how many that id had in all runs.
     """
@@ -28,7 +30,7 @@ def stream_restart_from_checkpoint(
     routes = {topic: ROUTES[topic] for topic in ("games", "people")}
     options = work.options(quarantine=True, receipts=True, checkpoint="checkpoint")
     archive = read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*routes))
-    for messages in replay_in_waves(archive, work.path("replay"), waves):
+    for messages in _replay(work, data_dir, archive):
         route_messages(messages, routes, options | {"keep": "topic"}, CATCH_UP).awaitTermination()
 
     games, people = (work.traced(held).select("object_id", "trace") for held in (GAME, PERSON))
@@ -62,18 +64,18 @@ def stream_replay_with_stable_ids(
 
 
 def stream_skip_unchanged(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, waves: int = 2
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Send a keyed message only if it differs from the one before it, and return those sent.
 
-    The archive is replayed in ``waves`` with a restart after each, so every shard comes in order.
+    The archive is replayed in waves with a restart after each, so every shard comes in order.
     """
     work = Workspace(spark, work_dir, RAW_MESSAGE)
     shown = [*POSITION, "msg_key", "skipped_before"]
     options = work.options(RAW_MESSAGE, receipts=True)
     options |= {"idFrom": POSITION, "keep": shown, "checkFirst": False}
     archive = read_table(spark, data_dir, "topic_messages").where(F.col("msg_key").isNotNull())
-    for messages in replay_in_waves(archive, work.path("replay"), waves):
+    for messages in _replay(work, data_dir, archive):
         forward_changes(
             messages,
             lambda changed: load(changed.select(*shown, "msg_value"), options),
@@ -81,3 +83,8 @@ def stream_skip_unchanged(
             CATCH_UP,
         ).awaitTermination()
     return work.receipts().where(is_ok()).select("trace.*").distinct()
+
+
+def _replay(work: Workspace, data_dir: str, archive: DataFrame) -> Iterator[DataFrame]:
+    waves = waves_needed(work.spark, data_dir, "topic_messages")
+    return replay_in_waves(archive, work.path("replay"), waves)

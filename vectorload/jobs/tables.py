@@ -15,9 +15,12 @@ Any other table is read with the schema that its files have.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorload import storage
 from vectorload.sources.parquet import spread_over_cores, stream_parquet
 
 SCHEMAS = {
@@ -62,22 +65,30 @@ _BACKLOG_BYTES_PER_CORE = 256 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(_path(data_dir, name))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for a job that parses or encodes every row, and so needs every core."""
-    return spread_over_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+    return spread_over_cores(read_table(spark, data_dir, name), _path(data_dir, name))
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    return _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream from its first row on, in micro-batches of bounded size."""
-    limit = _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    path = f"{data_dir}/{name}.parquet"
-    rows = stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=str(limit))
+    path, limit = _path(data_dir, name), str(micro_batch_bytes(spark))
+    rows = stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=limit)
     return spread_over_cores(rows, path)
 
 
+def waves_needed(spark: SparkSession, data_dir: str, name: str) -> int:
+    """In how many waves to replay a table for each to fit a micro-batch; at least two."""
+    return max(2, math.ceil(storage.size(spark, _path(data_dir, name)) / micro_batch_bytes(spark)))
+
+
 def stream_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*topics))
 
@@ -87,3 +98,7 @@ def read_export(spark: SparkSession, data_dir: str, class_name: str | None = Non
     export = read_table(spark, data_dir, "stored_objects")
     held = export.withColumnRenamed("stored_vector", "vector")
     return held if class_name is None else held.where(F.col("class_name") == class_name)
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -69,6 +69,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system spelled out and mounts resolved, for code outside Spark."""
     file_system, located = _locate(spark, path)

@@ -28,6 +28,7 @@ def load_json_folders(
     file_log: str,
     options: Mapping[str, Any],
     trigger: Mapping[str, Any] | None = None,
+    **reader_options: str,
 ) -> StreamingQuery:
     """Start loading the documents of each file that arrives in the named folders of ``inbox``.
 
@@ -43,7 +44,9 @@ def load_json_folders(
     shared = next(iter(routes.values()))
     schemas = {name: document_schema(d, shared.roles) for name, d in definitions.items()}
     arrivals = [
-        json_files.watch_files(spark, f"{inbox}/{folder}").withColumn("class_name", F.lit(name))
+        json_files.watch_files(spark, f"{inbox}/{folder}", **reader_options).withColumn(
+            "class_name", F.lit(name)
+        )
         for folder, name in classes_by_folder.items()
     ]
     signed_zeros = any(map(holds_fractions, schemas.values()))
