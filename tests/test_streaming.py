@@ -31,6 +31,12 @@ from vectorload.streaming.queries import CATCH_UP
 NOTES = "stars bigint, title string"
 
 
+def forget_commit(checkpoint, epoch):
+    """Makes the next start replay the last micro-batch."""
+    for commit in (checkpoint / "commits").glob(f"*{epoch}*"):
+        commit.unlink()
+
+
 @pytest.fixture
 def inbox(tmp_path):
     (tmp_path / "inbox").mkdir()
@@ -174,8 +180,7 @@ def test_last_values_outlast_restarts_replays_and_snapshots(spark, tmp_path, inb
         run()
     expected = ordered(forwarded_by_a_plain_loop(messages))
     assert ordered(found) == expected
-    for commit in (tmp_path / "c" / "commits").glob("*3*"):
-        commit.unlink()
+    forget_commit(tmp_path / "c", 3)
     run()
     assert len(found) > len(expected) and ordered(set(found)) == expected
 
@@ -200,10 +205,16 @@ def test_progress_counts_a_receipt_once_and_drops_none_for_being_late(spark, tmp
 
     table, schema = str(tmp_path / "progress"), SCHEMAS["send_log"]
     first = [receipt(1, "request_error", 59), receipt(2, "OK", 60), receipt(4, "ok", 60_000)]
-    for rows in (first, [first[0], receipt(3, "ok", 0)]):
-        drop_file(inbox, rows, schema)
+
+    def run():
         log = stream_parquet(spark, str(inbox), schema)
         progress.track_progress(log, table, str(tmp_path / "c"), CATCH_UP).awaitTermination()
+
+    for rows in (first * 50, [first[0], receipt(3, "ok", 0)]):
+        drop_file(inbox, rows, schema)
+        run()
+    forget_commit(tmp_path / "c", 1)
+    run()
     assert rows_of(progress.read_progress(spark, table)) == ordered(
         [
             ("Note", at(0), 2, 1, 1, 1, 0),

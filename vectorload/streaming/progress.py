@@ -9,50 +9,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vectorload.operators.groups import latest_by_key
 from vectorload.operators.receipts import REQUEST, is_ok
 from vectorload.sinks.sender import REQUEST_ERROR
 from vectorload.streaming.queries import start_query
 
 _HOUR = ["class_name", "hour_start"]
+_COUNTS = ["send_count", "retry_count", "ok_count", "request_errors", "object_errors"]
 
 
-def hourly_progress(log: DataFrame) -> DataFrame:
-    """Sends, retries and errors per class and clock hour, for a table or stream of receipts.
+def track_progress(
+    log: DataFrame, table: str, checkpoint: str, trigger: Mapping[str, Any] | None = None
+) -> StreamingQuery:
+    """Start appending to ``table`` what each micro-batch adds to every class and clock hour.
 
-    A repeated receipt counts once however late it comes, so a stream keeps every receipt's key
-    in its state and has no watermark.
+    A repeated receipt counts once however late it comes, so the state remembers every receipt
+    and there is no watermark.
     """
+
+    def append(receipts: DataFrame, epoch: int) -> None:
+        added = count_by_hour(receipts).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        added.write.mode("append").parquet(table)
+
+    return start_query(_first_seen(log), append, checkpoint, trigger)
+
+
+def read_progress(spark: SparkSession, table: str) -> DataFrame:
+    """The totals per class and hour of a table that :func:`track_progress` keeps."""
+    # A replayed micro-batch has appended the same rows again.
+    added = spark.read.parquet(table).distinct()
+    return added.groupBy(*_HOUR).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def count_by_hour(receipts: DataFrame) -> DataFrame:
+    """Sends, retries and errors per class and clock hour among distinct receipts."""
     at = F.col("logged_at")
     # Built from its parts, because truncating would pass through the session's time zone.
     hour_start = F.make_timestamp_ntz(
         F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0)
     )
     request_failed = F.col("outcome") == REQUEST_ERROR
-    return (
-        log.dropDuplicates([*REQUEST, "object_id"])
-        .groupBy("class_name", hour_start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("send_count"),
-            F.count_if(F.col("attempt_no") > 1).alias("retry_count"),
-            F.count_if(is_ok()).alias("ok_count"),
-            F.count_if(request_failed).alias("request_errors"),
-            F.count_if(~is_ok() & ~request_failed).alias("object_errors"),
-        )
+    return receipts.groupBy("class_name", hour_start.alias("hour_start")).agg(
+        F.count("*").alias("send_count"),
+        F.count_if(F.col("attempt_no") > 1).alias("retry_count"),
+        F.count_if(is_ok()).alias("ok_count"),
+        F.count_if(request_failed).alias("request_errors"),
+        F.count_if(~is_ok() & ~request_failed).alias("object_errors"),
     )
 
 
-def track_progress(
-    log: DataFrame, table: str, checkpoint: str, trigger: Mapping[str, Any] | None = None
-) -> StreamingQuery:
-    """Start appending the hours that each micro-batch changes to ``table``."""
-
-    def append(hours: DataFrame, epoch: int) -> None:
-        hours.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(table)
+def _first_seen(log: DataFrame) -> DataFrame:
+    """Each receipt once, in the micro-batch that first has it.
 
-    return start_query(hourly_progress(log), append, checkpoint, trigger)
-
-
-def read_progress(spark: SparkSession, table: str) -> DataFrame:
-    """The latest figures for every class and hour in a table that :func:`track_progress` keeps."""
-    return latest_by_key(spark.read.parquet(table), _HOUR, ["epoch"]).drop("epoch")
+    ``dropDuplicates`` would shuffle all copies of a receipt to one task, whereas an aggregation
+    collapses them first. In a stream the current time is that of the micro-batch, so a receipt
+    is new if all its copies so far have the same one.
+    """
+    stamped = log.withColumn("arrived", F.current_timestamp())
+    copies = stamped.groupBy(*REQUEST, "object_id", "class_name", "outcome", "logged_at")
+    return copies.agg((F.min("arrived") == F.max("arrived")).alias("is_new")).where("is_new")
