@@ -15,6 +15,7 @@ from vectorload.jobs import all_jobs, expected_sql
 
 JOBS = all_jobs()
 TESTED_WITHOUT_SQL = {
+    "requests_per_task",
     "sized_batches",
     "approx_object_counts",
     "approx_message_size_quantiles",
@@ -76,6 +77,17 @@ def test_sized_batches_equal_a_plain_loop(runs, tables):
     assert rows_of(runs(JOBS["sized_batches"])[0]) == ordered(expected)
 
 
+def test_a_task_sends_full_requests_and_then_its_rest(runs, tables):
+    sizes = defaultdict(dict)
+    for task_no, batch_no, object_count in rows_of(runs(JOBS["requests_per_task"])[0]):
+        sizes[task_no][batch_no] = object_count
+    for batches in sizes.values():
+        full, rest = divmod(sum(batches.values()), 100)
+        assert batches == dict(enumerate([100] * full + [rest] * (rest > 0), 1))
+    sent = sum(count for batches in sizes.values() for count in batches.values())
+    assert sent == pq.read_table(f"{tables}/articles.parquet").num_rows
+
+
 @pytest.fixture(scope="module", params=["sample", "many keys"])
 def topic_tables(request, spark, tables, tmp_path_factory):
     """The sample, and a topic with more keys than the sketches can hold exactly."""

@@ -71,6 +71,12 @@ def test_a_merge_leaves_other_classes_and_tenants_untouched(spark, tables, done,
     assert rows_of(kept, *shown) == rows_of(others, *shown)
 
 
+def test_an_outage_fails_the_first_load_after_three_attempts(spark, done):
+    log = read_receipts(spark, str(done("resume_after_outage")[2] / "receipts"))
+    per_run = log.groupBy("run_id").agg(F.max("attempt_no"), F.bool_and(F.col("outcome") == "ok"))
+    assert [run[1:] for run in sorted(rows_of(per_run))] == [(3, False), (1, True)]
+
+
 def test_a_sync_sends_only_what_is_new_or_changed(spark, tables, done):
     result, target, _ = done("sync_changed_articles")
     due = result.where("sync_state IN ('new', 'changed')").count()

@@ -18,6 +18,7 @@ from tests.helpers import (
     uid,
 )
 from vectorload import load
+from vectorload.jobs.delivery.faulty_targets import CollapsingTarget
 from vectorload.operators import receipts
 from vectorload.operators.conform import document_schema
 from vectorload.options import Roles
@@ -166,6 +167,16 @@ def test_a_failed_load_keeps_its_receipts_and_can_be_resumed(spark, tmp_path, to
     assert resumed.receipts.count() == 4 and len(recorded_requests(tmp_path)) == requests
 
 
+def test_a_task_may_stop_long_before_the_end_of_its_input(spark, tmp_path, target, to_table):
+    rows = spark.range(0, 200_000, numPartitions=2).selectExpr("repeat('x', 200) title", "id stars")
+    receipts_path = str(tmp_path / "receipts")
+    with pytest.raises(vectorload.DeliveryError, match="unreachable"):
+        load(rows, to_table, client=CollapsingTarget, retriesBackoff=0, receipts=receipts_path)
+    assert vectorload.read_receipts(spark, receipts_path).count() == 2 * (100 + 3 * 100)
+    assert target.read("Note").count() == 2 * 100
+    assert load(rows.limit(5), to_table).delivered == 5
+
+
 def test_redelivery_stops_when_it_gets_nothing_through(spark, tmp_path, to_recorder):
     options = to_recorder | {"id": "key", "ignore": "seq", "receipts": str(tmp_path / "receipts")}
     done = vectorload.redeliver(refused_fifth(spark), str(tmp_path / "pending"), options)

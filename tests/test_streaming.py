@@ -78,6 +78,18 @@ def test_a_stream_must_append_and_keep_a_checkpoint(spark, inbox, options, chang
         vectorload.load_stream(stream_parquet(spark, str(inbox), NOTES), options, **change)
 
 
+def test_the_data_source_refuses_the_complete_mode(spark, inbox, target, options):
+    vectorload.register(spark)
+    drop_file(inbox, [(1, "a")], NOTES)
+    del options["quarantine"]
+    rows = stream_parquet(spark, str(inbox), NOTES)
+    totals = rows.groupBy("title").agg(F.sum("stars").alias("stars"))
+    writer = vectorload.prepare(totals, options).writeStream.format("vectorload").options(**options)
+    with pytest.raises(Exception, match="Only the append mode"):
+        writer.outputMode("complete").trigger(**CATCH_UP).start().awaitTermination()
+    assert target.read("Note").count() == 0
+
+
 def test_a_replayed_micro_batch_adds_no_objects_and_no_rejects(
     spark, inbox, target, options, crash_after_sending
 ):

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.functions import ids
-from vectorload.jobs.classes import MARKER, RAW_MESSAGE
+from vectorload.jobs.classes import HEADLINE, MARKER, RAW_MESSAGE
 from vectorload.jobs.delivery.faulty_targets import BusyTarget, ErraticTarget, UnreachableTarget
 from vectorload.jobs.inputs import article_ids
 from vectorload.jobs.tables import read_input
 from vectorload.jobs.workspace import Workspace
-from vectorload.operators.receipts import batch_outcomes, object_outcomes
-from vectorload.options import DEFAULT_BATCH_SIZE
+from vectorload.operators.receipts import (
+    batch_outcomes,
+    final_failures,
+    object_outcomes,
+    summarise_failures,
+)
+from vectorload.options import DEFAULT_BATCH_SIZE, DEFAULT_RETRIES
 from vectorload.plans.load import load
 from vectorload.plans.ordered import load_by_shard
 from vectorload.sinks.client import Client
@@ -21,6 +26,23 @@ from vectorload.sources.topics import POSITION, SHARD
 _BATCH = [*SHARD, "shard_batch_no"]
 
 
+def requests_per_task(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """The requests of a plain load of all articles: full ones, and at most one rest per task.
+
+    Which task gets which rows depends on how the table is stored.
+    """
+    work = Workspace(spark, work_dir, HEADLINE)
+    rows = read_input(spark, data_dir, "articles").select("title")
+    delivery = load(rows, work.options(HEADLINE, receipts=True), batchSize=batch_size)
+    batches = batch_outcomes(delivery.receipts, ["task_no", "batch_no"])
+    return batches.select("task_no", "batch_no", "object_count")
+
+
 def sized_batches(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +132,20 @@ def retry_failed_objects(
 
     Only the refused objects of a request are sent again, at once and at most twice.
     """
+    return object_outcomes(_send_ids(spark, data_dir, work_dir)).drop("class_name", "tenant_name")
+
+
+def refusals_by_error(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, retries: int = 1
+) -> DataFrame:
+    """What the same target still refuses after fewer ``retries``, summed up by error."""
+    failures = final_failures(_send_ids(spark, data_dir, work_dir, retries), retries)
+    return summarise_failures(failures).select("error_text", "object_count", "first_object_id")
+
+
+def _send_ids(
+    spark: SparkSession, data_dir: str, work_dir: str | None, retries: int = DEFAULT_RETRIES
+) -> DataFrame:
     work = Workspace(spark, work_dir, MARKER)
     delivery = load(
         article_ids(spark, data_dir),
@@ -118,6 +154,7 @@ def retry_failed_objects(
         id="id_col",
         checkIds=False,
         checkFirst=False,
+        retries=retries,
         onFailure="record",
     )
-    return object_outcomes(delivery.receipts).drop("class_name", "tenant_name")
+    return delivery.receipts

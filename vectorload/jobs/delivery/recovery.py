@@ -7,11 +7,12 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorload.errors import DeliveryError
 from vectorload.functions.ids import is_uuid
 from vectorload.jobs.classes import ARTICLE, HEADLINE, MARKER
-from vectorload.jobs.delivery.faulty_targets import StubbornTarget
+from vectorload.jobs.delivery.faulty_targets import CollapsingTarget, StubbornTarget
 from vectorload.jobs.inputs import PER_TENANT, article_ids, article_rows
-from vectorload.jobs.tables import REVISION, read_table
+from vectorload.jobs.tables import REVISION, read_input, read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import is_ok
 from vectorload.operators.repair import triage_ids
@@ -36,6 +37,28 @@ def resume_failed_load(
     )
 
 
+def resume_after_outage(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load into a target that goes down midway, and resume from the failed load's own receipts.
+
+    Returns what the target then holds, and how often each object was written to it: once.
+    """
+    work = Workspace(spark, work_dir, HEADLINE)
+    rows = read_input(spark, data_dir, "articles").select("title", "id_col", *REVISION)
+    options = work.options(HEADLINE, quarantine=True, receipts=True)
+    options |= {"id": "id_col", "orderBy": REVISION}
+    try:
+        load(rows, options, client=CollapsingTarget, retriesBackoff=0)
+    except DeliveryError:
+        resume(rows, work.receipts(), options)
+    return (
+        work.loaded(HEADLINE)
+        .groupBy("object_id", F.col("properties.title").alias("title"))
+        .agg(F.count("*").alias("write_count"))
+    )
+
+
 def redeliver_until_drained(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.classes import ClassDefinition
 from vectorload.jobs.classes import AUTHOR_LIST, BOOK, CLASSES_BY_FOLDER, MOVIE
-from vectorload.jobs.tables import read_input
+from vectorload.jobs.tables import read_input, read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.load import load
 from vectorload.sources import csv_files, json_files
@@ -28,6 +29,20 @@ def load_movies_csv(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return work.loaded(MOVIE).select("object_id", "properties.*")
 
 
+def load_csv_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the CSV files as they are, and say of each how many lines it had and how many arrived.
+
+    The header is not counted. The receipts trace each object to its file.
+    """
+    work = Workspace(spark, work_dir, MOVIE)
+    records = csv_files.good_records(_parsed_movie_lines(spark, data_dir), keep=["file_id"])
+    load(records, work.options(MOVIE, receipts=True), keep="file_id")
+    lines = read_table(spark, data_dir, "movie_lines").where(F.col("line_no") != 1)
+    given = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
+    held = work.traced(MOVIE).groupBy("trace.file_id").agg(F.count("*").alias("object_count"))
+    return given.join(held, "file_id", "left").fillna(0)
+
+
 def csv_rejected_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -38,10 +53,32 @@ def csv_rejected_lines(
     )
 
 
+def load_json_documents(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load both folders of JSON files, and count each class's objects and its skipped files."""
+    work = Workspace(spark, work_dir, *CLASSES_BY_FOLDER.values())
+    found = []
+    for folder, definition in CLASSES_BY_FOLDER.items():
+        skipped = _load_folder(work, data_dir, folder)
+        found.append(skipped.select(F.lit(definition.name).alias("class_name"), "reason"))
+        found.append(work.loaded(definition).select("class_name", F.lit(None).alias("reason")))
+    return (
+        functools.reduce(lambda a, b: a.union(b), found)
+        .groupBy("class_name")
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("object_count"),
+            F.count("reason").alias("skipped_files"),
+        )
+    )
+
+
 def load_books_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load books with a nested author. What a document lacks inside the author stays absent."""
+    work = Workspace(spark, work_dir, BOOK)
+    _load_folder(work, data_dir, "books")
     author = F.col("properties.author")
-    return _load_folder(spark, data_dir, work_dir, "books", BOOK).select(
+    return work.loaded(BOOK).select(
         "object_id",
         "properties.title",
         author.isNotNull().alias("has_author"),
@@ -54,8 +91,10 @@ def load_books_json(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def load_authors_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load author lists, whose property is a list of objects. Null authors are dropped."""
+    work = Workspace(spark, work_dir, AUTHOR_LIST)
+    _load_folder(work, data_dir, "authors")
     authors = F.col("properties.authors")
-    return _load_folder(spark, data_dir, work_dir, "authors", AUTHOR_LIST).select(
+    return work.loaded(AUTHOR_LIST).select(
         "object_id",
         "properties.genre",
         authors["firstName"].alias("first_names"),
@@ -65,18 +104,13 @@ def load_authors_json(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def _load_folder(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None,
-    folder: str,
-    definition: ClassDefinition,
-) -> DataFrame:
-    work = Workspace(spark, work_dir, definition)
-    parsed = _parsed_folder(spark, data_dir, folder)
-    work.save("skipped_files", json_files.skipped_files(parsed))
+def _load_folder(work: Workspace, data_dir: str, folder: str) -> DataFrame:
+    """Load a folder's documents into its class, and return the report of its skipped files."""
+    definition = CLASSES_BY_FOLDER[folder]
+    parsed = _parsed_folder(work.spark, data_dir, folder)
+    skipped = work.save(f"skipped_files/{folder}", json_files.skipped_files(parsed))
     load(json_files.documents(parsed, definition.json_schema), work.options(definition))
-    return work.loaded(definition)
+    return skipped
 
 
 def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ that a query happens to need. Here a line is good or bad regardless of its use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +62,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return lines.withColumns({"record": record, "reason": reason}).drop("_fields")
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("record.*")
+def good_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select(*keep, "record.*")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
