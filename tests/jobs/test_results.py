@@ -4,6 +4,7 @@ import json
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from importlib import resources
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +26,11 @@ TESTED_WITHOUT_SQL = {
 }
 
 
+def test_the_list_of_jobs_is_complete():
+    listing = resources.files("vectorload.jobs").joinpath("README.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", listing, re.MULTILINE)) == sorted(JOBS)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_WITHOUT_SQL])
 def test_result_equals_sql(runs, tables, name):
     result = runs(JOBS[name])[0].toArrow()

@@ -138,7 +138,7 @@ def retry_failed_objects(
 def refusals_by_error(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, retries: int = 1
 ) -> DataFrame:
-    """What the same target still refuses after fewer ``retries``, summed up by error."""
+    """The article ids that a busy target still refuses after few ``retries``, by error."""
     failures = final_failures(_send_ids(spark, data_dir, work_dir, retries), retries)
     return summarise_failures(failures).select("error_text", "object_count", "first_object_id")
 
