@@ -1,12 +1,14 @@
 """The HTTP client against canned answers. No connection is opened."""
 
+import io
 import json
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
-from vectorload import DeliveryError, OptionError
+from tests.helpers import NOTE, frame, rows_of, uid
+from vectorload import DeliveryError, OptionError, load
 from vectorload.options import LoadOptions
 from vectorload.sinks import http
 
@@ -102,6 +104,59 @@ def test_a_given_token_is_used_while_it_lasts():
     assert calls[0].headers["authorization"] == "Bearer t"
 
 
+def test_a_token_that_the_database_turns_down_is_renewed_for_the_retry():
+    answers = [*SIGN_IN, (401, "revoked"), *SIGN_IN, ALL_FINE]
+    client, calls = connect({"oidc:clientSecret": "s"}, *answers)
+    with pytest.raises(DeliveryError, match="revoked"):
+        client.send(OBJECTS, None)
+    assert client.send(OBJECTS, None) == {} and len(calls) == len(answers)
+
+
 def test_a_host_is_required():
     with pytest.raises(OptionError):
         connect({"host": None})
+
+
+def test_a_whole_load_through_a_real_session(spark, tmp_path):
+    requests = pytest.importorskip("requests")
+    described = NOTE.to_dict()
+
+    class Echo(requests.adapters.BaseAdapter):
+        """Answers in process, and refuses every object with the request as the error."""
+
+        def send(self, request, **_):
+            answer = described
+            if request.method == "POST":
+                heard = [request.url, request.headers["Authorization"]]
+                answer = [
+                    {"result": {"errors": {"error": [{"message": json.dumps([*heard, one])}]}}}
+                    for one in json.loads(request.body)["objects"]
+                ]
+            response = requests.Response()
+            response.status_code, response.raw = 200, io.BytesIO(json.dumps(answer).encode())
+            return response
+
+        def close(self):
+            pass
+
+    class InProcess(http.HttpClient):
+        def open_session(self):
+            session = super().open_session()
+            session.mount("https://", Echo())
+            return session
+
+    delivery = load(
+        frame(spark, [("é", 1, uid(1))], "title string, stars int, key string"),
+        {"className": "Note", "host": "db.example", "apiKey": "k", "consistencyLevel": "ONE"},
+        client=InProcess,
+        id="key",
+        retries=0,
+        onFailure="record",
+        receipts=str(tmp_path / "receipts"),
+    )
+    ((error_text,),) = rows_of(delivery.receipts, "error_text")
+    assert json.loads(error_text) == [
+        "https://db.example/v1/batch/objects?consistency_level=ONE",
+        "Bearer k",
+        {"class": "Note", "id": uid(1), "properties": {"title": "é", "stars": 1}},
+    ]

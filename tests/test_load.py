@@ -206,6 +206,17 @@ def test_a_lost_task_leaves_no_duplicates_even_with_generated_ids(
     assert rows_of(delivery.receipts, "object_id") == ordered((i,) for i in held)
 
 
+def test_a_task_writes_more_than_its_buffer_holds(spark, target, to_table):
+    class Cramped(FolderClient):
+        buffer_bytes = 50_000
+
+    rows = spark.range(0, 25_000, numPartitions=1).selectExpr(
+        "'x' title", "id stars", "string(id % 11) owner", "array(float(id), null) v"
+    )
+    load(rows, to_table, client=Cramped, tenantColumn="owner", vector="v")
+    assert rows_of(target.read("Note"), "tenant_name", "vector") == rows_of(rows, "owner", "v")
+
+
 def test_an_empty_input_loads_nothing(spark, tmp_path, target, to_table):
     folders = {name: str(tmp_path / name) for name in ("quarantine", "receipts")}
     delivery = load(frame(spark, [], KEYED), to_table | folders, id="key", orderBy="seq")

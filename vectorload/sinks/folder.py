@@ -25,7 +25,6 @@ from vectorload.storage import arrow_location
 TENANT_BUCKETS = 8
 
 _STORED = ["tenant_name", "object_id", "properties_json", "vector", "vectors", "multi_vectors"]
-_BUFFERED_BYTES = 64 << 20
 
 
 def tenant_bucket(tenant: str | None) -> int:
@@ -41,6 +40,7 @@ class FolderClient(Client):
     """
 
     request_format = COLUMNS
+    buffer_bytes = 64 << 20
 
     def __init__(self, connection: Connection, run_id: int):
         super().__init__(connection, run_id)
@@ -69,14 +69,15 @@ class FolderClient(Client):
             return None
 
     def send(self, objects: pa.RecordBatch, consistency_level: str | None) -> Mapping[str, str]:
+        # Room is made first, so that a request which fails here is not kept as well.
+        if self._buffered_bytes >= self.buffer_bytes:
+            self._write_buffered()
         class_name = quote(objects["class_name"][0].as_py(), safe="")
         bucket = tenant_bucket(objects["tenant_name"][0].as_py())
         folder = f"{self._root}/class_name={class_name}/tenant_bucket={bucket}"
         self._clock = max(self._clock + 1, time.time_ns() // 1000)
         self._buffered[folder].append((objects, self._clock))
         self._buffered_bytes += objects.nbytes
-        if self._buffered_bytes >= _BUFFERED_BYTES:
-            self._write_buffered()
         return {}
 
     def finish(self) -> None:
@@ -95,8 +96,8 @@ class FolderClient(Client):
         return f"{self._root}/_classes/{quote(name, safe='')}.json"
 
     def _write_buffered(self) -> None:
-        for folder, buffered in self._buffered.items():
-            requests, clocks = zip(*buffered)
+        for folder in list(self._buffered):
+            requests, clocks = zip(*self._buffered[folder])
             stored_at = np.repeat(clocks, [len(request) for request in requests])
             objects = (
                 pa.Table.from_batches(requests)
@@ -115,5 +116,5 @@ class FolderClient(Client):
                     write_statistics=["tenant_name", "object_id", "run_id"],
                 )
             self._writers[folder].write_table(objects)
-        self._buffered.clear()
+            del self._buffered[folder]
         self._buffered_bytes = 0

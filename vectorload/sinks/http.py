@@ -12,7 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 
 from vectorload.errors import DeliveryError, OptionError
-from vectorload.options import ANONYMOUS, Connection
+from vectorload.options import Connection
 from vectorload.sinks.client import Client, object_ids
 
 log = logging.getLogger(__name__)
@@ -41,9 +41,13 @@ class HttpClient(Client):
         credentials = connection.credentials
         self._token = credentials.secrets.get("apiKey", credentials.secrets.get("oidc:accessToken"))
         self._refresh_token = credentials.refresh_token
-        self._renew_at = math.inf if self._token or credentials.method == ANONYMOUS else 0
-        if credentials.method == "access_token" and self._refresh_token:
-            self._renew_at = time.monotonic() + credentials.token_lifetime - _RENEW_EARLY
+        self._can_sign_in = credentials.method in ("password", "client_secret") or (
+            credentials.method == "access_token" and bool(self._refresh_token)
+        )
+        self._renew_at = math.inf
+        if self._can_sign_in:
+            lifetime = credentials.token_lifetime if self._token else 0
+            self._renew_at = time.monotonic() + lifetime - _RENEW_EARLY
 
     def open_session(self) -> Any:
         """The ``requests`` session to use. Override it to set proxies or certificates."""
@@ -81,7 +85,10 @@ class HttpClient(Client):
         headers = {"content-type": "application/json", **self.connection.headers}
         if self._token:
             headers["authorization"] = f"Bearer {self._token}"
-        return self._request(method, self._root + path, headers=headers, **arguments)
+        response = self._request(method, self._root + path, headers=headers, **arguments)
+        if response.status_code == 401 and self._can_sign_in:
+            self._renew_at = 0
+        return response
 
     def _request(self, method: str, url: str, **arguments: Any) -> Any:
         timeout = self.connection.timeout or None
