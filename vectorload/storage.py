@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vectorload.errors import OptionError
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -41,6 +44,49 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """``rows`` as a new table in the shared folder, where it survives the loss of any executor."""
+    return _write_step(rows, new_folder(rows.sparkSession))
+
+
+class Scratch:
+    """A new folder for the tables between the steps of one operation, deleted when that ends.
+
+    Whatever outlives the ``with`` block must not read them; :func:`materialize` it first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        file_system, located = _locate(self._spark, self._folder)
+        file_system.delete(located, True)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        return _write_step(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _write_step(rows: DataFrame, path: str) -> DataFrame:
+    # The table replaces the lineage, so the shuffle files that led to it are of no further use.
+    with _setting(rows.sparkSession, _DROP_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_once(rows: DataFrame, folder: str, part: str) -> bool:
     """Add ``rows`` to the table in ``folder`` as ``part``, unless that part is there already.
 
