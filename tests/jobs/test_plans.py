@@ -51,6 +51,12 @@ def test_a_plain_load_is_one_stage_over_only_its_columns(spark, tables, target):
     assert "embedding" not in re.search("ReadSchema: .*", plan).group()
 
 
+def test_a_table_of_one_row_group_is_loaded_without_a_shuffle(spark, data_root, target):
+    target.create_classes(ARTICLE)
+    rows = article_rows(spark, str(data_root / "sf0.1")).select(*ARTICLE.property_names)
+    assert "Exchange" not in nodes(plan_of(prepare(rows, className="Article", path=target.path)))
+
+
 def test_the_search_for_rejects_is_pushed_down_to_the_scan(spark, tables):
     rows = article_rows(spark, tables).drop("id_col", "updated_at", "row_id")
     plan = plan_of(rejected(build_objects(rows, ARTICLE, Roles(vector="embedding"))))

@@ -3,8 +3,6 @@ import io
 import json
 import random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +11,6 @@ from tests.helpers import NOTE, frame, ordered, rows_of
 from vectorload import SchemaMismatchError, define_class, storage
 from vectorload.jobs.classes import BOOK
 from vectorload.sources import csv_files, json_files
-from vectorload.sources.parquet import spread_over_cores
 
 # The broken lines and files in here are made up for the tests.
 RECORD = T.StructType().add("n", T.DoubleType()).add("a", T.StringType()).add("b", T.StringType())
@@ -126,17 +123,6 @@ def test_a_class_can_be_declared_again_but_not_changed(target):
         target.create_classes(define_class(NOTE.name, title="int"))
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10**6, True), (1000, False)])
-def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
-    if spark.sparkContext.defaultParallelism < 3:
-        pytest.skip("needs three cores")
-    path = str(tmp_path / "table.parquet")
-    texts = pa.table({"text": [f"{n:0200}" for n in range(60_000)]})
-    pq.write_table(texts, path, row_group_size=rows_per_group)
-    rows = spark.read.parquet(path)
-    assert (spread_over_cores(rows, path) is not rows) == is_shuffled
-
-
 def test_a_part_is_written_once_and_only_whole(spark, tmp_path):
     folder, rows = str(tmp_path / "table"), spark.range(3)
     with pytest.raises(Exception, match="cut short"):

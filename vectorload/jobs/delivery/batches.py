@@ -9,7 +9,7 @@ from vectorload.functions import ids
 from vectorload.jobs.classes import HEADLINE, MARKER, RAW_MESSAGE
 from vectorload.jobs.delivery.faulty_targets import BusyTarget, ErraticTarget, UnreachableTarget
 from vectorload.jobs.inputs import article_ids
-from vectorload.jobs.tables import read_input
+from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import (
     batch_outcomes,
@@ -37,7 +37,7 @@ def requests_per_task(
     Which task gets which rows depends on how the table is stored.
     """
     work = Workspace(spark, work_dir, HEADLINE)
-    rows = read_input(spark, data_dir, "articles").select("title")
+    rows = read_table(spark, data_dir, "articles").select("title")
     delivery = load(rows, work.options(HEADLINE, receipts=True), batchSize=batch_size)
     batches = batch_outcomes(delivery.receipts, ["task_no", "batch_no"])
     return batches.select("task_no", "batch_no", "object_count")
@@ -56,7 +56,7 @@ def sized_batches(
     """
     work = Workspace(spark, work_dir, RAW_MESSAGE)
     own_id = ids.uuid5(ids.key_name(*map(F.col, POSITION)))
-    rows = read_input(spark, data_dir, "topic_messages").select(
+    rows = read_table(spark, data_dir, "topic_messages").select(
         *POSITION,
         "msg_value",
         F.coalesce("msg_key", own_id).alias("object_id"),
@@ -114,7 +114,7 @@ def _send_messages(
 ) -> DataFrame:
     work = Workspace(spark, work_dir, RAW_MESSAGE)
     receipts = load_by_shard(
-        read_input(spark, data_dir, "topic_messages").select(*POSITION, "msg_value"),
+        read_table(spark, data_dir, "topic_messages").select(*POSITION, "msg_value"),
         work.options(RAW_MESSAGE, receipts=True),
         client=client,
         idFrom=POSITION,

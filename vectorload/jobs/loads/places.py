@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vectorload.functions.encoding import encode_blob
 from vectorload.jobs.classes import PLACE, VENUE
-from vectorload.jobs.tables import read_input
+from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.load import load
 
@@ -18,7 +18,7 @@ from vectorload.plans.load import load
 def load_places_geo(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load places whose coordinates are a nested column. A missing coordinate never becomes 0."""
     work = Workspace(spark, work_dir, PLACE)
-    rows = read_input(spark, data_dir, "places").select("row_id", *PLACE.property_names)
+    rows = read_table(spark, data_dir, "places").select("row_id", *PLACE.property_names)
     load(rows, work.options(PLACE, receipts=True), keep="row_id")
     return work.traced(PLACE).select(
         "trace.row_id",
@@ -34,7 +34,7 @@ def load_venues(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     Rows with broken JSON or mistyped coordinates are quarantined.
     """
     work = Workspace(spark, work_dir, VENUE)
-    rows = read_input(spark, data_dir, "places").select(
+    rows = read_table(spark, data_dir, "places").select(
         "row_id",
         "title",
         F.col("geo_json").alias("geo"),

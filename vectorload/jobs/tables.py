@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload import storage
-from vectorload.sources.parquet import spread_over_cores, stream_parquet
+from vectorload.sources.parquet import stream_parquet
 
 SCHEMAS = {
     "articles": """
@@ -68,11 +68,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(_path(data_dir, name))
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for a job that parses or encodes every row, and so needs every core."""
-    return spread_over_cores(read_table(spark, data_dir, name), _path(data_dir, name))
-
-
 def micro_batch_bytes(spark: SparkSession) -> int:
     return _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
@@ -80,8 +75,7 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream from its first row on, in micro-batches of bounded size."""
     path, limit = _path(data_dir, name), str(micro_batch_bytes(spark))
-    rows = stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=limit)
-    return spread_over_cores(rows, path)
+    return stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=limit)
 
 
 def waves_needed(spark: SparkSession, data_dir: str, name: str) -> int:

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
 import re
 
-import pyarrow as pa
-import pyarrow.dataset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vectorload import storage
-
-# Less data than this, uncompressed, is not worth a task of its own.
-_TASK_BYTES = 2 << 20
-
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType | str, **reader_options: str
@@ -23,22 +15,3 @@ def stream_parquet(
     # A file stream refuses the path of a single file, but not a pattern that matches only it.
     pattern = re.sub(r"(\w)/*\Z", r"[\1]", path)
     return spark.readStream.schema(schema).options(**reader_options).parquet(pattern)
-
-
-def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle the ``rows`` of the table at ``path`` if its scan would leave most cores idle.
-
-    A row group is read by one task, and parsing or encoding a row costs far more than moving it.
-    A table with half as many row groups as there are cores, as any large one has, is left alone.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        file_system, located = storage.arrow_location(storage.qualified(spark, path))
-        files = pyarrow.dataset.dataset(located, filesystem=file_system).get_fragments()
-        groups = list(itertools.islice((g for file in files for g in file.row_groups), cores))
-    except (OSError, pa.ArrowException):
-        # Spark may be able to read what Arrow cannot, and has its own error for a missing table.
-        return rows
-    tasks = min(cores, sum(group.total_byte_size for group in groups) // _TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows

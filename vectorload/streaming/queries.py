@@ -14,7 +14,13 @@ from vectorload.errors import OptionError
 # The trigger that works off what has arrived and then stops.
 CATCH_UP = {"availableNow": True}
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+# State has a row per id, so it belongs in RocksDB rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_query(
@@ -32,7 +38,7 @@ def start_query(
         writer = writer.trigger(**trigger)
     spark = stream.sparkSession
     # A query copies the session's settings as it starts.
-    with filled_in(spark, _state_settings(spark)):
+    with filled_in(spark, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -41,23 +47,6 @@ def query_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State has a row per id, so it belongs in RocksDB rather than on the heap.
-
-    Each partition of it costs a commit per micro-batch, so a single machine gets no more of them
-    than it has cores.
-    """
-    wanted = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return wanted
-
-
 @contextlib.contextmanager
 def filled_in(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """For the time being, make those ``wanted`` settings that the session has not made itself."""
