@@ -30,10 +30,15 @@ def read(spark, texts, type_name, **reading):
     )
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    texts = ['{"a":1,"a":2}', '{"a":3,"b":{"c":1,"c":2}}']
+    assert read(spark, texts, "a int") == [{"a": 2}, {"a": 3}]
+
+
 def test_only_exactly_one_standard_value_parses(spark):
     good = {"{}": "object", " [1]\r\n": "list", "null": "null", '"x"': "text", "1e3": "number"}
     bad = [None, "", " ", "{} x", "{},{}", "{}]", '{},"x"]', "{a:1}", "{'a':1}", '{"a":1,}', "NaN"]
-    bad += ["01", '{"a":1,"a":2}', '"\t"', "﻿{}", "{} // note", '{"a":']
+    bad += ["01", '"\t"', "﻿{}", "{} // note", '{"a":']
     assert evaluate(spark, [*good, *bad], json_values.kind_of) == [
         *good.values(),
         *[None] * len(bad),

@@ -42,9 +42,11 @@ _DEEPEST_NESTING = 1000
 def with_json(rows: DataFrame, name: str, text: Column, *, signed_zeros: bool = False) -> DataFrame:
     """Add ``text`` as the variant column ``name``.
 
-    It is null unless the text is exactly one standard JSON value without repeated keys.
-    ``signed_zeros`` keeps the sign of -0.0, at the price of a search through the text.
+    It is null unless the text is exactly one standard JSON value. Of a repeated key the last
+    value counts. ``signed_zeros`` keeps the sign of -0.0, at the price of a search of the text.
     """
+    # Spark's parser takes this from the session when the plan runs, and in no other way.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if signed_zeros:
         respelled = F.regexp_replace(text, _UP_TO_NEGATIVE_ZERO, "$0e0")
         text = F.when(text.rlike(_NEGATIVE_ZERO), respelled).otherwise(text)
@@ -68,6 +70,12 @@ def is_object(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
+def repeats_a_key(text: Column) -> Column:
+    """Whether ``text`` is a JSON object with some top-level key more than once; never null."""
+    keys = F.json_object_keys(text)
+    return F.coalesce(F.array_size(keys) > F.array_size(F.array_distinct(keys)), F.lit(False))
+
+
 def kind_of(value: Column) -> Column:
     """One of the JSON kinds in ``KINDS``, or null where there is no value."""
     type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vectorload.classes import ClassDefinition, define_class
 from vectorload.functions.ids import id_verdict
-from vectorload.jobs.classes import FULL_ARTICLE, HEADLINE, PASSAGE
+from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, PASSAGE
 from vectorload.jobs.inputs import MULTI_VECTORS, NAMED_VECTORS
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
@@ -19,9 +19,12 @@ from vectorload.options import LoadOptions
 
 VENUE_FEED = define_class("VenueFeed", geo_json="geoCoordinates", phone_json="phoneNumber")
 
-# The faults that keep a row from becoming an object at all. A malformed id or coordinate still
-# makes an object, though one that the target would refuse.
-FATAL_REASONS = ["null_id", "null_vector", "null_multi_vector", "bad_json"]
+# What the dry run's report calls the faults of a row, where that is another word.
+REPORTED_AS = {
+    "invalid_id": "bad_id",
+    "out_of_range": "int_overflow",
+    "bad_coordinates": "bad_coordinate",
+}
 
 
 def validate_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -36,7 +39,7 @@ def validate_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def validate_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A dry run over three tables that quarantines, whole, each row that cannot become an object.
+    """A dry run over three tables that quarantines, whole, each row that would fail a write.
 
     Returns one row per faulty column of a row. Sends nothing.
     """
@@ -45,17 +48,16 @@ def validate_payloads(spark: SparkSession, data_dir: str, work_dir: str | None =
     def dry_run(table: str, definition: ClassDefinition, options: dict[str, str]) -> DataFrame:
         rows = read_table(spark, data_dir, table)
         roles = LoadOptions.of(options, className=definition.name, ignore=rows.columns).roles
-        fatal = F.filter("faults", lambda fault: fault["reason"].isin(FATAL_REASONS))
-        faulty = rejected(build_objects(rows, definition, roles)).withColumn("faults", fatal)
-        kept = work.save(f"quarantine/{table}", faulty.where(F.size("faults") > 0))
+        kept = work.save(f"quarantine/{table}", rejected(build_objects(rows, definition, roles)))
         return kept.select(F.lit(table).alias("source_table"), "source.row_id", F.inline("faults"))
 
     found = [
-        dry_run("articles", HEADLINE, {"id": "id_col", "vector": "embedding"}),
+        dry_run("articles", ARTICLE, {"id": "id_col", "vector": "embedding"}),
         dry_run("passages", PASSAGE, NAMED_VECTORS | MULTI_VECTORS),
         dry_run("places", VENUE_FEED, {}),
     ]
-    return functools.reduce(lambda a, b: a.union(b), found).distinct()
+    faults = functools.reduce(lambda a, b: a.union(b), found)
+    return faults.replace(REPORTED_AS, subset=["reason"]).distinct()
 
 
 def default_substitution_report(spark: SparkSession, data_dir: str) -> DataFrame:

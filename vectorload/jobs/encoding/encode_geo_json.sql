@@ -6,6 +6,7 @@ WITH parsed AS (
 SELECT row_id,
        CASE WHEN regexp_full_match(coalesce(geo_json, ''), '[ \t\r\n]*') THEN 'omitted'
             WHEN doc IS NULL
+              OR len(json_keys(doc)) > list_unique(json_keys(doc))
               OR json_type(doc, '$.latitude') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
               OR json_type(doc, '$.longitude') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL') THEN 'malformed'
             ELSE 'ok' END AS geo_status,

@@ -63,19 +63,23 @@ def encode_properties(
 
 
 def _parse_json_text(conformed: DataFrame, properties: Iterable[Property]) -> DataFrame:
-    """Parse the geo and phone values that came as JSON text. Blank text becomes null."""
+    """Parse the geo and phone values that came as JSON text. Blank text becomes null.
+
+    An object that repeats one of its own keys is ambiguous, and so a fault.
+    """
     for prop in properties:
         is_text = conformed.schema[prop.name].dataType == T.StringType()
         if prop.data_type not in (classes.GEO, classes.PHONE) or not is_text:
             continue
         text, document, is_geo = column(prop.name), F.col("_json"), prop.data_type == classes.GEO
-        is_object = json_values.is_object(document)
+        is_object = json_values.is_object(document) & ~json_values.repeats_a_key(text)
         checks = [Check(~is_object & ~json_values.is_blank(text), prop.name, "bad_json")]
         value = F.when(is_object, document)
         if is_geo:
-            mistyped = json_values.has_bad_coordinates(document)
+            mistyped = is_object & json_values.has_bad_coordinates(document)
             checks.append(Check(mistyped, prop.name, "bad_coordinates"))
-            value = F.when(~mistyped, json_values.read_value(document, classes.GEO_TYPE))
+            coordinates = json_values.read_value(document, classes.GEO_TYPE)
+            value = F.when(is_object & ~mistyped, coordinates)
         conformed = (
             json_values.with_json(conformed, "_json", text, signed_zeros=is_geo)
             .withColumns({prop.name: value, **findings(checks, add_to_earlier=True)})
