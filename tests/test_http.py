@@ -48,6 +48,11 @@ def test_a_batch_is_one_request_with_key_headers_timeout_and_consistency_level()
     assert json.loads(call.data) == {"objects": [{"id": "A"}, {"t": "é"}]}
 
 
+def test_grpc_is_not_replaced_by_http_in_silence():
+    with pytest.raises(OptionError, match="gRPC"):
+        connect({"grpc:host": "db.example:50051"})
+
+
 def test_refusals_come_back_under_the_ids_as_they_were_sent():
     refused = {"id": "a", "result": {"errors": {"error": [{"message": "x"}, {"message": "y"}]}}}
     client, calls = connect({}, (200, [refused, {"id": "b"}]))
@@ -57,7 +62,7 @@ def test_refusals_come_back_under_the_ids_as_they_were_sent():
 
 @pytest.mark.parametrize("answer", [(503, "later"), (200, [{"id": "a"}])])
 def test_an_error_or_an_incomplete_answer_fails_the_request(answer):
-    with pytest.raises((DeliveryError, ValueError)):
+    with pytest.raises(DeliveryError):
         connect({}, answer)[0].send(OBJECTS, None)
 
 

@@ -129,6 +129,13 @@ def test_running_out_of_retries_stops_the_task_and_names_ids_and_errors():
     assert client.events == ["finish", "close"]
 
 
+def test_a_fault_in_the_client_is_not_retried():
+    client = ScriptedClient(KeyError("bug"))
+    with pytest.raises(KeyError):
+        send(client, chunks("abc"))
+    assert client.requests == ["abc"]
+
+
 def test_a_task_that_is_cut_short_closes_without_finishing():
     def interrupted():
         yield from chunks("abcdefgh")

@@ -133,6 +133,19 @@ def test_a_part_is_written_once_and_only_whole(spark, tmp_path):
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_a_part_that_was_only_half_moved_is_written_again(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "p=1"))
+    assert storage.write_once(spark.range(3), str(tmp_path), "p=1")
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+def test_scratch_tables_go_when_their_operation_ends(spark):
+    with storage.Scratch(spark) as scratch:
+        step = scratch.save(spark.range(3))
+        kept, (file, *_) = storage.materialize(step), step.inputFiles()
+    assert kept.count() == 3 and not storage.exists(spark, file)
+
+
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):
     assert storage.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -222,7 +222,8 @@ def test_progress_counts_a_receipt_once_and_drops_none_for_being_late(spark, tmp
         log = stream_parquet(spark, str(inbox), schema)
         progress.track_progress(log, table, str(tmp_path / "c"), CATCH_UP).awaitTermination()
 
-    for rows in (first * 50, [first[0], receipt(3, "ok", 0)]):
+    other_tenant = (*first[2][:5], "tenant", *first[2][6:])
+    for rows in (first * 50, [first[0], receipt(3, "ok", 0), other_tenant]):
         drop_file(inbox, rows, schema)
         run()
     forget_commit(tmp_path / "c", 1)
@@ -231,7 +232,7 @@ def test_progress_counts_a_receipt_once_and_drops_none_for_being_late(spark, tmp
         [
             ("Note", at(0), 2, 1, 1, 1, 0),
             ("Note", at(60), 1, 1, 0, 0, 1),
-            ("Note", at(60_000), 1, 1, 1, 0, 0),
+            ("Note", at(60_000), 2, 2, 2, 0, 0),
         ]
     )
 

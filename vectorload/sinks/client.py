@@ -41,7 +41,8 @@ class Client(abc.ABC):
     def send(self, objects: pa.RecordBatch, consistency_level: str | None) -> Mapping[str, str]:
         """Make one request, all of one class and tenant, and return the refusals by object id.
 
-        Raises if the request fails as a whole.
+        Raises ``OSError`` or ``DeliveryError`` if the request fails as a whole, and is then
+        retried. Any other error fails the task.
         """
 
     def finish(self) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 import time
 from collections.abc import Mapping
@@ -15,8 +14,6 @@ from vectorload.errors import DeliveryError, OptionError
 from vectorload.options import Connection
 from vectorload.sinks.client import Client, object_ids
 
-log = logging.getLogger(__name__)
-
 # The paths of the database's REST interface that a load uses.
 CLASS_PATH = "/v1/schema/{name}"
 BATCH_PATH = "/v1/batch/objects"
@@ -34,7 +31,7 @@ class HttpClient(Client):
         if not connection.host:
             raise OptionError("Give the host of a database or the path of an object table")
         if connection.grpc_host:
-            log.warning("grpc:host needs a client that speaks gRPC; sending over HTTP instead")
+            raise OptionError("grpc:host needs a client that speaks gRPC; name one in client")
         self._root = f"{connection.scheme}://{connection.host}"
         self._session = self.open_session()
 
@@ -70,8 +67,10 @@ class HttpClient(Client):
             data=f'{{"objects":[{",".join(payloads)}]}}'.encode(),
         )
         # Answers come in the order of the request. Their ids may be spelled differently.
-        refusals = {}
-        for object_id, answer in zip(object_ids(objects), _body(response), strict=True):
+        answers, refusals = _body(response), {}
+        if len(answers) != len(objects):
+            raise DeliveryError(f"Got {len(answers)} answers for {len(objects)} objects")
+        for object_id, answer in zip(object_ids(objects), answers):
             if errors := (answer.get("result") or {}).get("errors"):
                 refusals[object_id] = "; ".join(e["message"] for e in errors.get("error") or ())
         return refusals

@@ -26,6 +26,9 @@ OBJECT_ERROR = "object_error"
 REQUEST_ERROR = "request_error"
 REPLACED = "replaced"
 
+# What a failing transport or target raises. Anything else is a fault in the code and not retried.
+REQUEST_FAILURES = (OSError, DeliveryError)
+
 # Objects that differ in this column never share a request.
 REQUEST_GROUP = "request_group"
 
@@ -147,7 +150,7 @@ class Sender:
             objects = _pick(chunk, rows)
             try:
                 refusals = client.send(objects, self.consistency_level)
-            except Exception as error:
+            except REQUEST_FAILURES as error:
                 paused = attempt <= self.retries
                 yield Answer(batch, rows, attempt, REQUEST_ERROR, str(error) or repr(error), paused)
                 if paused:

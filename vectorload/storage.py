@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vectorload.errors import OptionError
 
+_COMMITTED = "_COMMITTED"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,8 +64,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_error) -> None:
-        file_system, located = _locate(self._spark, self._folder)
-        file_system.delete(located, True)
+        remove(self._spark, self._folder)
 
     def save(self, rows: DataFrame) -> DataFrame:
         return _write_step(rows, f"{self._folder}/{uuid.uuid4().hex}")
@@ -90,20 +90,31 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def write_once(rows: DataFrame, folder: str, part: str) -> bool:
     """Add ``rows`` to the table in ``folder`` as ``part``, unless that part is there already.
 
-    The part appears in a single rename, so a write that is cut short leaves nothing visible and
-    can be repeated. Returns whether it was written.
+    The part is written out of sight and then renamed, so a write that is cut short leaves nothing
+    visible. An object store renames file by file, so only a marker, made last, says that the part
+    is whole; one without it is hidden and written again. Returns whether the part was written.
     """
-    spark = rows.sparkSession
-    if exists(spark, f"{folder}/{part}"):
+    spark, path = rows.sparkSession, f"{folder}/{part}"
+    if exists(spark, f"{path}/{_COMMITTED}"):
         return False
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     rows.write.parquet(unfinished)
-    rename(spark, unfinished, f"{folder}/{part}")
+    if exists(spark, path):
+        rename(spark, path, f"{folder}/_incomplete-{uuid.uuid4().hex}")
+    rename(spark, unfinished, path)
+    file_system, marker = _locate(spark, f"{path}/{_COMMITTED}")
+    file_system.create(marker).close()
     return True
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
-    """Give a folder that this run has written a name that is not in use."""
+    """Give a folder a name that is not in use."""
     file_system, located = _locate(spark, new)
     file_system.mkdirs(located.getParent())
     if file_system.exists(located) or not file_system.rename(_locate(spark, old)[1], located):

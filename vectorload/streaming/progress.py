@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vectorload.operators.receipts import REQUEST, is_ok
+from vectorload.operators.receipts import is_ok
 from vectorload.sinks.sender import REQUEST_ERROR
 from vectorload.streaming.queries import start_query
 
@@ -65,5 +65,5 @@ def _first_seen(log: DataFrame) -> DataFrame:
     is new if all its copies so far have the same one.
     """
     stamped = log.withColumn("arrived", F.current_timestamp())
-    copies = stamped.groupBy(*REQUEST, "object_id", "class_name", "outcome", "logged_at")
+    copies = stamped.groupBy(*log.columns)
     return copies.agg((F.min("arrived") == F.max("arrived")).alias("is_new")).where("is_new")
