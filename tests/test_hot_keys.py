@@ -1,14 +1,14 @@
 """The operators that split a hot key or shard, against plain loops over the whole of it."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 import vectorload
-from tests.helpers import MESSAGES, frame, message, ordered, rows_of, uid
-from vectorload.operators import changes, groups
+from tests.helpers import MESSAGES, frame, message, ordered, properties_of, rows_of, uid
+from vectorload.operators import batching, changes, groups
 from vectorload.operators.repair import triage_ids
 
 
@@ -102,9 +102,46 @@ def test_a_shard_sent_by_many_tasks_has_the_batches_of_one(
         batchSize=size,
         sendTasks=3,
     )
-    assert rows_of(
-        receipts, "shard_no", "trace.offset_no", "shard_batch_no", "outcome"
-    ) == ordered(expected)
+    found = rows_of(receipts, "shard_no", "trace.offset_no", "shard_batch_no", "outcome")
+    assert set(found) <= set(expected)
+    assert [row for row in found if row[3] == "ok"] == ordered(r for r in expected if r[3] == "ok")
+    counted = receipts.groupBy("shard_no", "shard_batch_no").agg(F.sum("trace.message_count"))
+    per_batch = Counter((shard, number) for shard, _, number, _ in expected)
+    assert rows_of(counted) == ordered((*batch, count) for batch, count in per_batch.items())
+
+
+def test_a_hot_run_is_collapsed_before_it_is_sent_and_the_newest_message_wins(
+    spark, tmp_path, target
+):
+    key = F.expr("if(id BETWEEN 400 AND 20000, 'hot', concat('k', id % 7))")
+    rows = spark.range(20_400).select(
+        F.lit("t").alias("topic"),
+        F.lit(0).cast("long").alias("shard_no"),
+        F.col("id").alias("offset_no"),
+        key.alias("key"),
+        key.alias("title"),
+        F.col("id").alias("stars"),
+    )
+    options = {"className": "Note", "path": target.path, "receipts": str(tmp_path / "receipts")}
+    receipts = vectorload.load_by_shard(
+        rows, options, stretch_offsets=100, id="key", checkIds=False, batchSize=5, sendTasks=4
+    )
+    assert receipts.count() < 1100
+    assert rows_of(receipts.agg(F.sum("trace.message_count"))) == [(20_400,)]
+    held = {i: stored["stars"] for i, stored in properties_of(target.current("Note")).items()}
+    assert held == dict(rows_of(rows.groupBy("key").max("stars")))
+
+
+def test_ids_that_never_repeat_are_cut_into_batches_without_python(spark):
+    rows = spark.range(50).selectExpr("'t' topic", "id % 2 shard_no", "id * id offset_no")
+    segmented = batching.with_even_segments(rows, size=4, width=9)
+    assert "Arrow" not in segmented._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(segmented.where("shard_no = 1").groupBy("first_batch_no").count()) == [
+        (1, 8),
+        (3, 8),
+        (5, 8),
+        (7, 1),
+    ]
 
 
 def changing_messages(seed):

@@ -76,9 +76,9 @@ def sized_batches(
         receipts.where(F.col("attempt_no") <= 1)
         .groupBy(*SHARD, F.col("shard_batch_no").alias("batch_no"))
         .agg(
-            F.min("trace.offset_no").alias("first_offset"),
+            F.min("trace.first_offset").alias("first_offset"),
             F.max("trace.offset_no").alias("last_offset"),
-            F.count("*").alias("message_count"),
+            F.sum("trace.message_count").alias("message_count"),
             F.count_if(is_sent).cast("int").alias("object_count"),
             F.sum(F.when(is_sent, F.col("trace.value_bytes"))).alias("payload_bytes"),
         )

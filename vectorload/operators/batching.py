@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from vectorload.operators.groups import latest_by_key, number_rows
 from vectorload.sources.topics import POSITION, SHARD, STRETCH_OFFSETS, stretch_of_offset
 
+SEGMENT = [*SHARD, "first_batch_no"]
+
 _STRETCH = [*SHARD, "stretch"]
 _STRETCH_FIELDS = [("topic", pa.string()), ("shard_no", pa.int64()), ("stretch", pa.int64())]
 
@@ -59,11 +62,41 @@ def find_cuts(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataF
 
 
 def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS) -> DataFrame:
-    """Add first_batch_no, which names the segment that ``cuts`` put each row in."""
+    """Add first_batch_no, which names the segment that ``cuts`` put each row in.
+
+    The stretches in which no batch closes all feed one batch, however many they are. There the
+    rows of an id are collapsed into the last, which gets their message_count and first_offset. So
+    a segment has at most two stretches of rows and one more row per id of a batch.
+    """
+    stretched = rows.withColumn("stretch", stretch_of_offset(width))
+    is_cut = F.col("cut_after").isNotNull()
     is_after_cut = F.col("offset_no") > F.col("cut_after")
     first_batch_no = F.when(is_after_cut, F.col("after_cut")).otherwise(F.col("before_cut"))
-    placed = rows.withColumn("stretch", stretch_of_offset(width)).join(cuts, _STRETCH)
-    return placed.select(*rows.columns, first_batch_no.alias("first_batch_no"))
+    cut, uncut = (
+        stretched.join(own, _STRETCH).select(*rows.columns, first_batch_no.alias("first_batch_no"))
+        for own in (cuts.where(is_cut), cuts.where(~is_cut))
+    )
+    collapsed = latest_by_key(
+        uncut,
+        [*SEGMENT, "object_id"],
+        ["offset_no"],
+        message_count=F.count("*"),
+        first_offset=F.min("offset_no"),
+    )
+    return _as_single_messages(cut).unionByName(collapsed)
+
+
+def with_even_segments(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
+    """:func:`with_segments` for ids that never repeat, so that a batch is simply ``size`` rows."""
+    batches = max(width // size, 1)
+    numbered = number_rows(rows, SHARD, stretch_of_offset(width), "offset_no", "first_batch_no")
+    first_batch_no = F.expr(f"(first_batch_no - 1) div {size * batches} * {batches} + 1")
+    return _as_single_messages(numbered.withColumn("first_batch_no", first_batch_no))
+
+
+def _as_single_messages(rows: DataFrame) -> DataFrame:
+    one = F.lit(1).cast("long")
+    return rows.withColumns({"message_count": one, "first_offset": F.col("offset_no")})
 
 
 def _summarise(stretch: pa.Table, size: int) -> pa.Table:

@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.batching import find_cuts, with_segments
+from vectorload.operators.batching import SEGMENT, find_cuts, with_even_segments, with_segments
 from vectorload.operators.objects import traced
 from vectorload.options import LoadOptions
 from vectorload.plans.load import plan_objects, screen
 from vectorload.sinks.delivery import deliver, ship_with_tasks
-from vectorload.sinks.sender import REQUEST_GROUP
+from vectorload.sinks.sender import OK, REQUEST_GROUP
 from vectorload.sources.topics import POSITION, SHARD, STRETCH_OFFSETS
 
-_SEGMENT = [*SHARD, "first_batch_no"]
-
 
 def load_by_shard(
     rows: DataFrame,
@@ -33,10 +31,12 @@ def load_by_shard(
 
     Each shard is cut into batches in offset order, a repeated id replacing the row that its batch
     holds. The batches are those of one task per shard, but a long shard is sent by many tasks at
-    once, so an id that recurs in a later batch is not sure to reach the target later.
+    once. An id that several of them delivered is therefore sent once more at the end, with its
+    greatest offset, and the target ends as one task per shard would have left it.
 
-    The receipts include the replaced rows. They gain topic, shard_no and shard_batch_no, which
-    counts a shard's batches from 1.
+    The receipts that are returned are those of the batches, and include the replaced rows. They
+    gain topic, shard_no and shard_batch_no, which counts a shard's batches from 1. A receipt may
+    stand for a run of replaced rows too; its trace has their message_count and first_offset.
     """
     parsed = LoadOptions.of(options, **more)
     roles = replace(parsed.roles, keep=(*POSITION, *parsed.roles.keep))
@@ -46,28 +46,41 @@ def load_by_shard(
     objects, _ = screen(plan_objects(rows, parsed), parsed)
 
     placed = objects.withColumns({name: F.col("trace")[name] for name in POSITION})
-    segmented = _segmented(placed, parsed, stretch_offsets)
-    tasks = [parsed.send_tasks] if parsed.send_tasks else []
-    ordered = (
-        traced(segmented, "first_batch_no", F.col("first_batch_no"))
-        .repartition(*tasks, *_SEGMENT)
-        .sortWithinPartitions(*_SEGMENT, "offset_no")
-        .withColumn(REQUEST_GROUP, F.struct(*_SEGMENT))
-    )
-    receipts = deliver(ordered, parsed, with_replaced=True).receipts
+    if set(POSITION) <= set(roles.id_from):
+        receipts = _send(with_even_segments(placed, parsed.batch_size, stretch_offsets), parsed)
+    else:
+        ship_with_tasks()
+        with storage.Scratch(rows.sparkSession) as scratch:
+            # Once written, the cuts have a known size, and Spark broadcasts them if it is small.
+            cuts = scratch.save(find_cuts(placed, parsed.batch_size, stretch_offsets))
+            receipts = _send(with_segments(placed, cuts, stretch_offsets), parsed)
+            contested = scratch.save(_last_of_contested_ids(receipts))
+            if not contested.isEmpty():
+                last = placed.join(contested, POSITION, "left_semi")
+                _send(with_even_segments(last, parsed.batch_size, stretch_offsets), parsed)
     shard_batch_no = F.col("trace.first_batch_no") + F.col("batch_in_group") - 1
     return receipts.select(
         "trace.topic", "trace.shard_no", shard_batch_no.cast("int").alias("shard_batch_no"), "*"
     )
 
 
-def _segmented(objects: DataFrame, options: LoadOptions, width: int) -> DataFrame:
-    ids = objects
-    if set(POSITION) <= set(options.roles.id_from):
-        # Such ids repeat no more than offsets do, and offsets need no hashing.
-        ids = objects.withColumn("object_id", F.col("offset_no").cast("string"))
-    ship_with_tasks()
-    # Once written, the cuts have a known size, and Spark broadcasts them if that is small enough.
-    cuts = find_cuts(ids, options.batch_size, width)
-    written = storage.write_table(cuts, storage.new_folder(objects.sparkSession))
-    return with_segments(objects, written, width)
+def _send(segmented: DataFrame, options: LoadOptions) -> DataFrame:
+    for name in ("first_batch_no", "message_count", "first_offset"):
+        segmented = traced(segmented, name, F.col(name))
+    tasks = [options.send_tasks] if options.send_tasks else []
+    ordered = (
+        segmented.repartition(*tasks, *SEGMENT)
+        .sortWithinPartitions(*SEGMENT, "offset_no")
+        .withColumn(REQUEST_GROUP, F.struct(*SEGMENT))
+    )
+    return deliver(ordered, options, with_replaced=True).receipts
+
+
+def _last_of_contested_ids(receipts: DataFrame) -> DataFrame:
+    """The position of the last delivered message of each id that several segments delivered."""
+    delivered = receipts.where(F.col("outcome") == OK).select("object_id", "trace.*")
+    per_id = delivered.groupBy(*SHARD, "object_id").agg(
+        F.max("offset_no").alias("offset_no"),
+        (F.min("first_batch_no") < F.max("first_batch_no")).alias("is_contested"),
+    )
+    return per_id.where("is_contested").select(*POSITION)
