@@ -197,6 +197,22 @@ def test_last_values_outlast_restarts_replays_and_snapshots(spark, tmp_path, inb
     assert len(found) > len(expected) and ordered(set(found)) == expected
 
 
+def test_last_values_before_a_snapshot_are_retired(spark, tmp_path, inbox, monkeypatch):
+    monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
+    found = []
+    for offset in range(4):
+        drop_file(inbox, [message(offset, b"same", key=f"k{offset % 3}")], MESSAGES)
+    changes.forward_changes(
+        stream_parquet(spark, str(inbox), MESSAGES, maxFilesPerTrigger="1"),
+        lambda changed: found.extend(rows_of(changed, "msg_key")),
+        str(tmp_path / "c"),
+        CATCH_UP,
+    ).awaitTermination()
+    assert sorted(found) == [("k0",), ("k1",), ("k2",)]
+    kept = (tmp_path / "c" / "last_values").glob("epoch=*")
+    assert sorted(part.name for part in kept) == ["epoch=2", "epoch=3"]
+
+
 def test_waves_keep_each_shard_in_order(spark, inbox):
     rows = [
         message(shard * 2**40 + n * n, b"", shard=shard) for shard in range(2) for n in range(30)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vectorload import storage
 from vectorload.operators import changes
 from vectorload.operators.groups import latest_by_key
 from vectorload.sources.topics import SHARD, STRETCH_OFFSETS
@@ -16,6 +17,8 @@ from vectorload.streaming.queries import held, start_query
 
 # Every so many micro-batches all keys are written out, and in between only those that changed.
 SNAPSHOT_EVERY = 16
+# Keys are kept in this many folders per micro-batch. A checkpoint cannot change it.
+_BUCKETS = 16
 
 
 def forward_changes(
@@ -29,34 +32,46 @@ def forward_changes(
 
     Each shard must arrive in offset order. Keys never expire. Their last values are kept as a
     table inside the checkpoint rather than in Spark's keyed state, which would pass all messages
-    of a hot key through one task.
+    of a hot key through one task. A micro-batch reads only the buckets of that table that its keys
+    fall in, and what this query wrote before the last snapshot is deleted.
     """
-    folder = f"{checkpoint}/last_values"
+    folder, written = f"{checkpoint}/last_values", set()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        history = _history(batch.sparkSession, folder, epoch)
+        spark, snapshot = batch.sparkSession, max(epoch - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        # A replayed micro-batch ignores what it wrote before, and only appends the same rows again.
+        history = _history(spark, folder, range(snapshot, epoch))
         with held(changes.mark_changes(batch, stretch_offsets)) as marked:
-            needed = history.join(marked.select(*changes.KEY).distinct(), changes.KEY, "left_semi")
+            keys = marked.select(*changes.KEY).distinct()
+            touched = [row.bucket for row in keys.select(_bucket()).distinct().collect()]
+            needed = history.where(F.col("bucket").isin(touched))
+            needed = needed.join(keys, changes.KEY, "left_semi")
             with held(changes.link_stretches(marked, _latest(needed))) as links:
                 forward(changes.forwarded(marked, links))
                 memory = changes.updated_memory(links).withColumn("epoch", F.lit(epoch))
+                memory = memory.withColumn("bucket", _bucket())
                 if epoch and epoch % SNAPSHOT_EVERY == 0:
                     memory = _latest(memory.unionByName(history))
-                memory.drop("epoch").write.mode("append").parquet(f"{folder}/epoch={epoch}")
+                if not storage.exists(spark, f"{folder}/epoch={epoch}"):
+                    written.add(epoch)
+                writer = memory.drop("epoch").hint("rebalance", "bucket").write.mode("append")
+                writer.partitionBy("bucket").parquet(f"{folder}/epoch={epoch}")
+        for retired in [earlier for earlier in written if earlier < snapshot]:
+            storage.remove(spark, f"{folder}/epoch={retired}")
+            written.remove(retired)
 
     return start_query(messages, handle, checkpoint, trigger)
 
 
-def _history(spark: SparkSession, folder: str, epoch: int) -> DataFrame:
-    """What was remembered before ``epoch``, from the last snapshot on.
+def _bucket() -> Column:
+    return F.pmod(F.hash(*changes.KEY), F.lit(_BUCKETS)).alias("bucket")
 
-    A replayed micro-batch ignores what it wrote before, and only appends the same rows again.
-    """
-    schema = f"{changes.MEMORY_TYPES}, epoch bigint"
-    if epoch == 0:
+
+def _history(spark: SparkSession, folder: str, epochs: range) -> DataFrame:
+    schema = f"{changes.MEMORY_TYPES}, epoch bigint, bucket int"
+    if not epochs:
         return spark.createDataFrame([], schema).limit(0)
-    snapshot = (epoch - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-    parts = [f"{folder}/epoch={earlier}" for earlier in range(snapshot, epoch)]
+    parts = [f"{folder}/epoch={epoch}" for epoch in epochs]
     return spark.read.schema(schema).option("basePath", folder).parquet(*parts)
 
 
