@@ -15,7 +15,7 @@ from vectorload.operators.messages import Route, routed_objects
 from vectorload.operators.objects import accepted, build_objects, rejected
 from vectorload.options import Roles
 
-JOBS = all_jobs()
+JOBS = {name: job for name, job in all_jobs().items() if not job.__module__.endswith(".remote")}
 
 
 def plan_of(rows) -> str:

@@ -4,11 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ordered, properties_of, rows_of
-from vectorload import DeliveryError, ObjectTable, OptionError, read_quarantine, read_receipts
+from tests.helpers import RecordingClient, properties_of, recorded_requests, rows_of
+from vectorload import ObjectTable, OptionError, read_quarantine
 from vectorload.__main__ import main
 from vectorload.jobs import all_jobs
-from vectorload.jobs.delivery.faulty_targets import GuardedTarget
+from vectorload.jobs.classes import ARTICLE
 from vectorload.jobs.tables import read_export, read_table
 
 JOBS = all_jobs()
@@ -43,20 +43,6 @@ def test_a_failed_strict_load_sends_nothing_and_a_clean_one_reports_nothing(
     assert (report.count(), loaded.count()) == (0, valid.select("id_col").distinct().count())
 
 
-@pytest.mark.parametrize(
-    ("name", "class_name"),
-    [
-        ("retry_failed_requests", "RawMessage"),
-        ("retry_with_shared_budget", "RawMessage"),
-        ("retry_failed_objects", "Marker"),
-    ],
-)
-def test_the_target_holds_exactly_what_the_receipts_acknowledge(spark, done, name, class_name):
-    _, target, work = done(name)
-    acknowledged = read_receipts(spark, str(work / "receipts")).where("outcome = 'ok'")
-    assert rows_of(target.read(class_name), "object_id") == rows_of(acknowledged, "object_id")
-
-
 @pytest.mark.parametrize(
     ("name", "merged"),
     [
@@ -71,12 +57,6 @@ def test_a_merge_leaves_other_classes_and_tenants_untouched(spark, tables, done,
     assert rows_of(kept, *shown) == rows_of(others, *shown)
 
 
-def test_an_outage_fails_the_first_load_after_three_attempts(spark, done):
-    log = read_receipts(spark, str(done("resume_after_outage")[2] / "receipts"))
-    per_run = log.groupBy("run_id").agg(F.max("attempt_no"), F.bool_and(F.col("outcome") == "ok"))
-    assert [run[1:] for run in sorted(rows_of(per_run))] == [(3, False), (1, True)]
-
-
 def test_a_sync_sends_only_what_is_new_or_changed(spark, tables, done):
     result, target, _ = done("sync_changed_articles")
     due = result.where("sync_state IN ('new', 'changed')").count()
@@ -113,37 +93,28 @@ def test_a_backlog_is_taken_in_several_micro_batches(done):
     assert len(list(commits.glob("[0-9]*"))) == 2
 
 
-def test_a_restart_reads_no_committed_message_again(spark, done):
-    result, _, work = done("stream_restart_from_checkpoint")
-    assert sorted(
-        file.name for file in (work / "checkpoint" / "commits").glob("[0-9]*")
-    ) == ["0", "1"]
-    rejects = read_quarantine(spark, str(work / "quarantine")).count()
-    replayed = spark.read.parquet(f"{work}/replay/arrived/*").count()
-    assert rows_of(result.agg(F.sum("message_count") + rejects)) == [(replayed,)]
-
-
 def test_a_replay_writes_every_object_twice(done):
     result, target, _ = done("stream_replay_with_stable_ids")
     assert target.read("Headline").count() == 2 * result.count()
 
 
-def test_remote_loads_pass_their_settings_to_every_request(spark, tables, tmp_path, done):
-    result, target, _ = done("deliver_to_remote_cluster")
-    assert rows_of(result.drop("object_id").distinct()) == [
-        (1, True, "api_key", "columns", "QUORUM")
-    ]
-    assert rows_of(result, "object_id") == rows_of(target.read("Article"), "object_id")
-    anonymous = {"path": target.path, "client": GuardedTarget, "retriesBackoff": 0}
-    with pytest.raises(DeliveryError, match="anonymous access"):
-        JOBS["deliver_to_remote_cluster"](spark, tables, connection=anonymous)
-
-    result, target, _ = done("load_with_target_vectorizer")
-    assert rows_of(target.read("Article"), "object_id", "vector") == ordered(
-        (object_id, None) for (object_id,) in rows_of(result.where("delivered"), "object_id")
-    )
-    with pytest.raises(OptionError, match="header"):
-        JOBS["load_with_target_vectorizer"](spark, tables, connection={"path": target.path})
+@pytest.mark.parametrize("name", ["deliver_to_remote_cluster", "load_with_target_vectorizer"])
+def test_remote_loads_pass_their_settings_to_every_request(spark, tables, tmp_path, name):
+    class Recording(RecordingClient):
+        def get_class(self, name):
+            return ARTICLE.to_dict()
+
+    # The keys are made up for the test.
+    connection = {"client": Recording, "host": str(tmp_path), "apiKey": "k", "header:X-Key": "m"}
+    result, requests = JOBS[name](spark, tables, connection=connection), recorded_requests(tmp_path)
+    is_remote = name == "deliver_to_remote_cluster"
+    for request in requests:
+        assert (request["secrets"], request["headers"]) == ({"apiKey": "k"}, {"x-key": "m"})
+        assert request["consistency_level"] == ("QUORUM" if is_remote else None)
+        assert all(("vector" in sent) == is_remote for sent in request["objects"])
+    assert 0 < result.count() == sum(len(request["objects"]) for request in requests)
+    with pytest.raises(OptionError, match="connection"):
+        JOBS[name](spark, tables)
 
 
 def test_the_command_line_runs_a_job(spark, tables, tmp_path):

@@ -18,7 +18,6 @@ from tests.helpers import (
     uid,
 )
 from vectorload import load
-from vectorload.jobs.delivery.faulty_targets import CollapsingTarget
 from vectorload.operators import receipts
 from vectorload.operators.conform import document_schema
 from vectorload.options import Roles
@@ -168,6 +167,15 @@ def test_a_failed_load_keeps_its_receipts_and_can_be_resumed(spark, tmp_path, to
 
 
 def test_a_task_may_stop_long_before_the_end_of_its_input(spark, tmp_path, target, to_table):
+    class CollapsingTarget(FolderClient):
+        is_down = False
+
+        def send(self, objects, consistency_level):
+            if self.is_down:
+                raise ConnectionError("unreachable")
+            self.is_down = True
+            return super().send(objects, consistency_level)
+
     rows = spark.range(0, 200_000, numPartitions=2).selectExpr("repeat('x', 200) title", "id stars")
     receipts_path = str(tmp_path / "receipts")
     with pytest.raises(vectorload.DeliveryError, match="unreachable"):

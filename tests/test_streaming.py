@@ -213,20 +213,6 @@ def test_last_values_before_a_snapshot_are_retired(spark, tmp_path, inbox, monke
     assert sorted(part.name for part in kept) == ["epoch=2", "epoch=3"]
 
 
-def test_waves_keep_each_shard_in_order(spark, inbox):
-    rows = [
-        message(shard * 2**40 + n * n, b"", shard=shard) for shard in range(2) for n in range(30)
-    ]
-    for stream in topics.replay_in_waves(frame(spark, rows, MESSAGES), str(inbox), 3):
-        arrived = set(rows_of(spark.read.parquet(f"{inbox}/arrived/*")))
-        assert stream.isStreaming
-        for shard in (rows[:30], rows[30:]):
-            assert {row for row in arrived if row[2] == shard[0][2]} == set(
-                shard[: len(arrived) // 2]
-            )
-    assert spark.read.parquet(f"{inbox}/arrived/*").count() == 60
-
-
 def test_progress_counts_a_receipt_once_and_drops_none_for_being_late(spark, tmp_path, inbox):
     def receipt(attempt, outcome, minute):
         return (1, 0, 1, attempt, "Note", None, "x", outcome, None, at(minute))

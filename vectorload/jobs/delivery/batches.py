@@ -1,4 +1,4 @@
-"""What batching and retries do, as the receipts of real sends tell it."""
+"""What batching does, as the receipts of real sends tell it."""
 
 from __future__ import annotations
 
@@ -6,25 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.functions import ids
-from vectorload.jobs.classes import HEADLINE, MARKER, RAW_MESSAGE
-from vectorload.jobs.delivery.faulty_targets import BusyTarget, ErraticTarget, UnreachableTarget
-from vectorload.jobs.inputs import article_ids
+from vectorload.jobs.classes import HEADLINE, RAW_MESSAGE
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
-from vectorload.operators.receipts import (
-    batch_outcomes,
-    final_failures,
-    object_outcomes,
-    summarise_failures,
-)
-from vectorload.options import DEFAULT_BATCH_SIZE, DEFAULT_RETRIES
+from vectorload.operators.receipts import batch_outcomes
+from vectorload.options import DEFAULT_BATCH_SIZE
 from vectorload.plans.load import load
 from vectorload.plans.ordered import load_by_shard
-from vectorload.sinks.client import Client
 from vectorload.sources.topics import POSITION, SHARD
 
-_BATCH = [*SHARD, "shard_batch_no"]
-
 
 def requests_per_task(
     spark: SparkSession,
@@ -83,78 +73,3 @@ def sized_batches(
             F.sum(F.when(is_sent, F.col("trace.value_bytes"))).alias("payload_bytes"),
         )
     )
-
-
-def retry_failed_requests(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Send all messages to a target that fails whole requests. One row per batch.
-
-    A failed request is sent again after a pause, at most twice. A batch that runs out of retries
-    is recorded, and later batches are still sent.
-    """
-    batches = _send_messages(spark, data_dir, work_dir, UnreachableTarget)
-    return batches.withColumn("delivered", F.col("failed_count") == 0).drop(
-        "delivered_count", "failed_count"
-    )
-
-
-def retry_with_shared_budget(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Send all messages to a target that fails both requests and objects. One row per batch.
-
-    Both kinds of failure draw on the same two retries of a batch.
-    """
-    return _send_messages(spark, data_dir, work_dir, ErraticTarget).drop("pauses")
-
-
-def _send_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None, client: type[Client]
-) -> DataFrame:
-    work = Workspace(spark, work_dir, RAW_MESSAGE)
-    receipts = load_by_shard(
-        read_table(spark, data_dir, "topic_messages").select(*POSITION, "msg_value"),
-        work.options(RAW_MESSAGE, receipts=True),
-        client=client,
-        idFrom=POSITION,
-        checkFirst=False,
-        retriesBackoff=0,
-        onFailure="record",
-    )
-    return batch_outcomes(receipts, _BATCH).withColumnRenamed("shard_batch_no", "batch_no")
-
-
-def retry_failed_objects(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Send every article id to a target that refuses single objects. One row per object.
-
-    Only the refused objects of a request are sent again, at once and at most twice.
-    """
-    return object_outcomes(_send_ids(spark, data_dir, work_dir)).drop("class_name", "tenant_name")
-
-
-def refusals_by_error(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, retries: int = 1
-) -> DataFrame:
-    """The article ids that a busy target still refuses after few ``retries``, by error."""
-    failures = final_failures(_send_ids(spark, data_dir, work_dir, retries), retries)
-    return summarise_failures(failures).select("error_text", "object_count", "first_object_id")
-
-
-def _send_ids(
-    spark: SparkSession, data_dir: str, work_dir: str | None, retries: int = DEFAULT_RETRIES
-) -> DataFrame:
-    work = Workspace(spark, work_dir, MARKER)
-    delivery = load(
-        article_ids(spark, data_dir),
-        work.options(MARKER, receipts=True),
-        client=BusyTarget,
-        id="id_col",
-        checkIds=False,
-        checkFirst=False,
-        retries=retries,
-        onFailure="record",
-    )
-    return delivery.receipts

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.errors import DeliveryError
 from vectorload.functions.ids import is_uuid
-from vectorload.jobs.classes import ARTICLE, HEADLINE, MARKER
-from vectorload.jobs.delivery.faulty_targets import CollapsingTarget, StubbornTarget
-from vectorload.jobs.inputs import PER_TENANT, article_ids, article_rows
+from vectorload.jobs.classes import ARTICLE, HEADLINE
+from vectorload.jobs.inputs import PER_TENANT, article_rows
 from vectorload.jobs.tables import REVISION, read_table
 from vectorload.jobs.workspace import Workspace
-from vectorload.operators.receipts import is_ok
 from vectorload.operators.repair import triage_ids
 from vectorload.plans.load import load
-from vectorload.plans.recovery import redeliver, resume
+from vectorload.plans.recovery import resume
 from vectorload.sources.object_table import KEY
 
 
@@ -37,63 +32,6 @@ def resume_failed_load(
     )
 
 
-def resume_after_outage(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Load into a target that goes down midway, and resume from the failed load's own receipts.
-
-    Returns what the target then holds, and how often each object was written to it: once.
-    """
-    work = Workspace(spark, work_dir, HEADLINE)
-    rows = read_table(spark, data_dir, "articles").select("title", "id_col", *REVISION)
-    options = work.options(HEADLINE, quarantine=True, receipts=True)
-    options |= {"id": "id_col", "orderBy": REVISION}
-    try:
-        load(rows, options, client=CollapsingTarget, retriesBackoff=0)
-    except DeliveryError:
-        resume(rows, work.receipts(), options)
-    return (
-        work.loaded(HEADLINE)
-        .groupBy("object_id", F.col("properties.title").alias("title"))
-        .agg(F.count("*").alias("write_count"))
-    )
-
-
-def redeliver_until_drained(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Keep resending article ids to a stubborn target while that gets any through.
-
-    Returns one row per delivery. The ids that are left over stay in the last table under
-    ``pending``.
-    """
-    work = Workspace(spark, work_dir, MARKER)
-    done = redeliver(
-        article_ids(spark, data_dir),
-        work.path("pending"),
-        work.options(MARKER, receipts=True),
-        client=StubbornTarget,
-        id="id_col",
-        checkIds=False,
-        checkFirst=False,
-    )
-    numbered = (
-        delivery.receipts.withColumn("round_no", F.lit(number))
-        for number, delivery in enumerate(done.deliveries, 1)
-    )
-    pending, delivered = F.count_if(F.col("attempt_no") == 1), F.count_if(is_ok())
-    return (
-        functools.reduce(lambda a, b: a.union(b), numbered)
-        .groupBy("round_no")
-        .agg(
-            pending.alias("pending_before"),
-            F.count("*").alias("send_count"),
-            delivered.alias("delivered_count"),
-            (pending - delivered).alias("pending_after"),
-        )
-    )
-
-
 def repair_and_reload_rejects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

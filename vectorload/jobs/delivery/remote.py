@@ -1,28 +1,20 @@
-"""Loads meant for a real database, whose options are given as ``connection``.
-
-Without one they are rehearsed against an object table that insists on the same settings. That
-shows that the settings reach every request, but involves no network, replica or model.
-"""
+"""Loads that need a real database, whose options are given as ``connection``."""
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vectorload.errors import OptionError
 from vectorload.jobs.classes import ARTICLE
-from vectorload.jobs.delivery.faulty_targets import GuardedTarget, VectorizingTarget
 from vectorload.jobs.inputs import OWN_IDS_AND_VECTORS, article_rows
 from vectorload.jobs.tables import REVISION
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import object_outcomes
 from vectorload.options import LoadOptions
 from vectorload.plans.load import load
-from vectorload.sinks.delivery import client_class
 
 
 def deliver_to_remote_cluster(
@@ -34,21 +26,12 @@ def deliver_to_remote_cluster(
     """Load articles into a secured, replicated database; a majority of replicas must confirm.
 
     ``connection`` has the host and the credentials, and may name another consistencyLevel or a
-    ``client`` for another transport. Returns each object's outcome and how it was sent.
+    ``client`` for another transport. Returns each object's outcome.
     """
     work = Workspace(spark, work_dir, ARTICLE)
-    rehearsal = {"path": work.target.path, "client": GuardedTarget, "apiKey": secrets.token_hex()}
-    options = _options(work, connection or rehearsal, consistencyLevel="QUORUM")
+    options = _options(work, connection, consistencyLevel="QUORUM")
     delivery = load(article_rows(spark, data_dir), options, **OWN_IDS_AND_VECTORS)
-    settings = LoadOptions.of(options)
-    return object_outcomes(delivery.receipts).select(
-        "object_id",
-        "attempts",
-        "delivered",
-        F.lit(settings.connection.credentials.method).alias("signed_in_by"),
-        F.lit(client_class(settings).request_format).alias("request_format"),
-        F.lit(settings.consistency_level).alias("consistency_level"),
-    )
+    return object_outcomes(delivery.receipts).drop("class_name", "tenant_name")
 
 
 def load_with_target_vectorizer(
@@ -63,12 +46,7 @@ def load_with_target_vectorizer(
     with every request. Returns each object's outcome.
     """
     work = Workspace(spark, work_dir, ARTICLE)
-    rehearsal = {
-        "path": work.target.path,
-        "client": VectorizingTarget,
-        "header:X-Provider-Api-Key": secrets.token_hex(),
-    }
-    options = _options(work, connection or rehearsal)
+    options = _options(work, connection)
     if not LoadOptions.of(options).connection.headers:
         raise OptionError("Give the model provider's key as a header: option")
     rows = article_rows(spark, data_dir).drop("embedding")
@@ -76,6 +54,10 @@ def load_with_target_vectorizer(
     return object_outcomes(delivery.receipts).drop("class_name", "tenant_name")
 
 
-def _options(work: Workspace, connection: Mapping[str, Any], **defaults: Any) -> dict[str, Any]:
+def _options(
+    work: Workspace, connection: Mapping[str, Any] | None, **defaults: Any
+) -> dict[str, Any]:
+    if not connection:
+        raise OptionError("This job needs the connection options of a database")
     own = work.options(ARTICLE, quarantine=True, receipts=True)
     return {**own, "path": None, **defaults, **connection}

@@ -1,38 +1,34 @@
-"""Streams that are stopped, restarted or replayed, and come out the same."""
+"""Streams that can be stopped, restarted or replayed, and come out the same."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vectorload.jobs.classes import GAME, HEADLINE, PERSON, RAW_MESSAGE
 from vectorload.jobs.inputs import ROUTES
-from vectorload.jobs.tables import read_table, stream_topics, waves_needed
+from vectorload.jobs.tables import stream_topics
 from vectorload.jobs.workspace import Workspace
 from vectorload.operators.receipts import is_ok
 from vectorload.plans.load import load
-from vectorload.sources.topics import POSITION, replay_in_waves
+from vectorload.sources.topics import POSITION
 from vectorload.streaming.changes import forward_changes
 from vectorload.streaming.messages import load_messages, route_messages
 from vectorload.streaming.queries import CATCH_UP
 
+KEYED_ROUTES = {topic: ROUTES[topic] for topic in ("games", "people")}
 
-def stream_restart_from_checkpoint(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Load games and people in waves, stopping after each and restarting from the checkpoint.
 
-    Returns the message that the target holds for each id, and how many that id had in all runs.
-    """
-    work = Workspace(spark, work_dir, GAME, PERSON)
-    routes = {topic: ROUTES[topic] for topic in ("games", "people")}
+def start_keyed_topics(work: Workspace, messages: DataFrame) -> StreamingQuery:
+    """Start or restart loading games and people; the newest message of an id wins."""
+    work.target.create_classes(GAME, PERSON)
     options = work.options(quarantine=True, receipts=True, checkpoint="checkpoint")
-    archive = read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*routes))
-    for messages in _replay(work, data_dir, archive):
-        route_messages(messages, routes, options | {"keep": "topic"}, CATCH_UP).awaitTermination()
+    return route_messages(messages, KEYED_ROUTES, options | {"keep": "topic"})
 
+
+def held_messages(work: Workspace) -> DataFrame:
+    """The message that the target holds for each id, and how many that id had in all runs."""
     games, people = (work.traced(held).select("object_id", "trace") for held in (GAME, PERSON))
     return games.union(people).select(
         "trace.topic",
@@ -44,6 +40,24 @@ def stream_restart_from_checkpoint(
     )
 
 
+def start_changed_messages(work: Workspace, messages: DataFrame) -> StreamingQuery:
+    """Start or restart sending each keyed message that differs from the one before it."""
+    work.target.create_classes(RAW_MESSAGE)
+    shown = [*POSITION, "msg_key", "skipped_before"]
+    options = work.options(RAW_MESSAGE, receipts=True)
+    options |= {"idFrom": POSITION, "keep": shown, "checkFirst": False}
+    return forward_changes(
+        messages,
+        lambda changed: load(changed.select(*shown, "msg_value"), options),
+        work.path("checkpoint"),
+    )
+
+
+def sent_messages(work: Workspace) -> DataFrame:
+    """What :func:`start_changed_messages` has sent, and how many it skipped before each."""
+    return work.receipts().where(is_ok()).select("trace.*").distinct()
+
+
 def stream_replay_with_stable_ids(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -61,30 +75,3 @@ def stream_replay_with_stable_ids(
             keep=["shard_no", "offset_no"],
         ).awaitTermination()
     return work.traced(HEADLINE).select("object_id", "trace.*", "properties.title")
-
-
-def stream_skip_unchanged(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Send a keyed message only if it differs from the one before it, and return those sent.
-
-    The archive is replayed in waves with a restart after each, so every shard comes in order.
-    """
-    work = Workspace(spark, work_dir, RAW_MESSAGE)
-    shown = [*POSITION, "msg_key", "skipped_before"]
-    options = work.options(RAW_MESSAGE, receipts=True)
-    options |= {"idFrom": POSITION, "keep": shown, "checkFirst": False}
-    archive = read_table(spark, data_dir, "topic_messages").where(F.col("msg_key").isNotNull())
-    for messages in _replay(work, data_dir, archive):
-        forward_changes(
-            messages,
-            lambda changed: load(changed.select(*shown, "msg_value"), options),
-            work.path("checkpoint"),
-            CATCH_UP,
-        ).awaitTermination()
-    return work.receipts().where(is_ok()).select("trace.*").distinct()
-
-
-def _replay(work: Workspace, data_dir: str, archive: DataFrame) -> Iterator[DataFrame]:
-    waves = waves_needed(work.spark, data_dir, "topic_messages")
-    return replay_in_waves(archive, work.path("replay"), waves)

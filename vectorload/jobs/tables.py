@@ -15,12 +15,9 @@ Any other table is read with the schema that its files have.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload import storage
 from vectorload.sources.parquet import stream_parquet
 
 SCHEMAS = {
@@ -78,11 +75,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=limit)
 
 
-def waves_needed(spark: SparkSession, data_dir: str, name: str) -> int:
-    """In how many waves to replay a table for each to fit a micro-batch; at least two."""
-    return max(2, math.ceil(storage.size(spark, _path(data_dir, name)) / micro_batch_bytes(spark)))
-
-
 def stream_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*topics))
 

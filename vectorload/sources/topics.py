@@ -6,13 +6,9 @@ The first three identify it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorload import storage
-
 SHARD = ["topic", "shard_no"]
 POSITION = [*SHARD, "offset_no"]
 # Of two messages the newer one is the greater in these columns.
@@ -37,29 +33,3 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
-
-
-def replay_in_waves(messages: DataFrame, folder: str, waves: int) -> Iterator[DataFrame]:
-    """Replay an archived topic through a new ``folder``, yielding its stream after each wave.
-
-    Every wave holds the next share of each shard's offsets. A query that takes all there is
-    before the next wave therefore sees each shard in order, which a table's files do not promise.
-    The archive is copied once, however many waves there are.
-    """
-    spark = messages.sparkSession
-    spans = messages.groupBy(*SHARD).agg(
-        F.min("offset_no").alias("_first"), F.max("offset_no").alias("_last")
-    )
-    # Once written, the spans have a known size, and Spark broadcasts them if that is small enough.
-    placed = messages.join(storage.write_table(spans, f"{folder}/spans"), SHARD)
-    wave = F.expr(f"(offset_no - _first) div ((_last - _first) div {int(waves)} + 1)").alias("wave")
-    placed.select(*messages.columns, wave).write.partitionBy("wave").parquet(f"{folder}/waiting")
-
-    stream = spark.readStream.schema(messages.schema).option("recursiveFileLookup", True)
-    for number in range(waves):
-        waiting, arrived = f"{folder}/waiting/wave={number}", f"{folder}/arrived/{number}"
-        if storage.exists(spark, waiting):
-            storage.rename(spark, waiting, arrived)
-        else:
-            messages.limit(0).write.parquet(arrived)
-        yield stream.parquet(f"{folder}/arrived")
