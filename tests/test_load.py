@@ -289,7 +289,8 @@ def test_the_data_source_appends_and_refuses_everything_else(spark, target, to_t
     write(good, "append")
     for requests, mode, complaint in [
         (good, "overwrite", "Only the append mode"),
-        (rows, "append", "vectorload.prepare"),
+        (rows.where("seq = 2"), "append", "nonsense"),
+        (rows.withColumn("surplus", F.lit(1)), "append", "extra columns: surplus"),
         (vectorload.prepare(rows.where("seq = 2"), options), "append", "nonsense"),
     ]:
         with pytest.raises(Exception, match=complaint):

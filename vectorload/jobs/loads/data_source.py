@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.classes import ClassDefinition
-from vectorload.jobs.classes import PLACE, VENUE_DETAILS
+from vectorload import storage
+from vectorload.functions.ids import key_name, md5_id, uuid5
+from vectorload.jobs.classes import PASSAGE, PLACE, VENUE_DETAILS
+from vectorload.jobs.inputs import NAMED_VECTORS
 from vectorload.jobs.tables import read_table, stream_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.load import prepare
@@ -19,19 +19,25 @@ from vectorload.streaming.queries import CATCH_UP
 def append_with_writer(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append the places with ``write.format``, under ids that are derived from their row_id."""
+    """Append the places as they are with ``write.format``, under ids derived from their row_id."""
     work = Workspace(spark, work_dir, PLACE)
-    requests, options = _prepared(work, read_table(spark, data_dir, "places"), PLACE)
-    requests.write.format(FORMAT).options(**options).mode("append").save()
+    register(spark)
+    object_id = uuid5(key_name(F.col("row_id"))).alias("id")
+    rows = read_table(spark, data_dir, "places").select("geo", "title", object_id)
+    writer = rows.write.format(FORMAT).options(className=PLACE.name, path=work.target.path, id="id")
+    writer.mode("append").save()
     return work.loaded(PLACE).select("object_id", "properties.title", "properties.geo.*")
 
 
 def append_with_stream_writer(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append the places' nested details with ``writeStream.format``."""
+    """Append the places' nested details with ``writeStream.format``, prepared in the JVM."""
     work = Workspace(spark, work_dir, VENUE_DETAILS)
-    requests, options = _prepared(work, stream_table(spark, data_dir, "places"), VENUE_DETAILS)
+    register(spark)
+    options = {"className": VENUE_DETAILS.name, "path": work.target.path}
+    rows = stream_table(spark, data_dir, "places").select("row_id", "details")
+    requests = prepare(rows, options, idFrom="row_id")
     writer = requests.writeStream.format(FORMAT).options(**options).trigger(**CATCH_UP)
     writer.option("checkpointLocation", work.path("checkpoint")).start().awaitTermination()
     details = F.col("properties.details")
@@ -42,10 +48,35 @@ def append_with_stream_writer(
     )
 
 
-def _prepared(
-    work: Workspace, places: DataFrame, definition: ClassDefinition
-) -> tuple[DataFrame, dict[str, Any]]:
-    register(work.spark)
-    options = {"className": definition.name, "path": work.target.path}
-    rows = places.select("row_id", *definition.property_names)
-    return prepare(rows, options, idFrom="row_id"), options
+def stream_format_vectors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Stream raw passages through ``writeStream.format``, with named vectors and a multi-vector.
+
+    Rows that lack a vector go to the quarantine. Returns the objects that the target holds.
+    """
+    work = Workspace(spark, work_dir, PASSAGE)
+    register(spark)
+    object_id = md5_id(F.concat(F.lit("Passage:"), F.col("row_id").cast("string"))).alias("id")
+    rows = stream_table(spark, data_dir, "passages").select(
+        object_id, "title", *NAMED_VECTORS.values(), "token_vectors"
+    )
+    options = {
+        "className": PASSAGE.name,
+        "path": work.target.path,
+        "id": "id",
+        **NAMED_VECTORS,
+        "multiVectors:multi": "token_vectors",
+        "quarantine": storage.qualified(spark, work.path("quarantine")),
+        "checkpointLocation": work.path("checkpoint"),
+    }
+    writer = rows.writeStream.format(FORMAT).options(**options).outputMode("append")
+    writer.trigger(**CATCH_UP).start().awaitTermination()
+    multi = F.col("multi_vectors")["multi"]
+    return work.current(PASSAGE).select(
+        "object_id",
+        "properties.title",
+        *(F.col("vectors")[name].alias(f"{name}_values") for name in ("regular", "regular2")),
+        F.transform(multi, lambda vector: F.size(vector)).alias("multi_lengths"),
+        F.flatten(multi).alias("multi_values"),
+    )

@@ -86,7 +86,7 @@ def conform(
     """
     special = {prop.name: prop.data_type for prop in as_sent(definition, roles).properties}
     wanted = target_schema(definition, roles)
-    given = _match_names(rows.schema, wanted, "", roles.side_columns)
+    given = match_names(rows.schema, wanted, "", roles.side_columns)
     casts = {
         f.name: _cast_property(given[f.name], f.dataType, special.get(f.name)) for f in wanted
     }
@@ -104,7 +104,7 @@ def conform(
     )
 
 
-def _match_names(
+def match_names(
     given: T.StructType, wanted: T.StructType, prefix: str, beside: Iterable[str] = ()
 ) -> dict[str, T.StructField]:
     """Pair every wanted field with the given one of its name, in any order and case."""
@@ -125,6 +125,14 @@ def _match_names(
     return {name: by_name[name.lower()] for name in wanted.names}
 
 
+def require_castable(given: T.DataType, wanted: T.DataType, path: str) -> None:
+    if not isinstance(given, _CAST_FROM.get(wanted, ())):
+        raise UnsupportedTypeError(
+            f"Column {path} is {given.simpleString()}, which cannot be sent; "
+            f"convert it to {wanted.simpleString()}"
+        )
+
+
 def _cast_property(given: T.StructField, wanted: T.DataType, class_type: str | None) -> _Cast:
     value = column(given.name)
     if class_type == classes.BLOB and isinstance(given.dataType, T.BinaryType):
@@ -145,11 +153,7 @@ def _cast(value: Column, given: T.DataType, wanted: T.DataType, path: str) -> _C
         return _cast_struct(value, given, wanted, path)
     if isinstance(given, T.ArrayType) and isinstance(wanted, T.ArrayType):
         return _cast_array(value, given, wanted, path)
-    if not isinstance(given, _CAST_FROM.get(wanted, ())):
-        raise UnsupportedTypeError(
-            f"Column {path} is {given.simpleString()}, which cannot be sent; "
-            f"convert it to {wanted.simpleString()}"
-        )
+    require_castable(given, wanted, path)
     if wanted == T.IntegerType() and not isinstance(given, (T.ByteType, T.ShortType)):
         narrowed = value.try_cast(wanted)
         # Parquet's statistics can answer a comparison, but not whether a cast succeeds.
@@ -160,7 +164,7 @@ def _cast(value: Column, given: T.DataType, wanted: T.DataType, path: str) -> _C
 
 
 def _cast_struct(value: Column, given: T.StructType, wanted: T.StructType, path: str) -> _Cast:
-    fields = _match_names(given, wanted, f"{path}.")
+    fields = match_names(given, wanted, f"{path}.")
     casts = {
         name: _cast(value[f.name], f.dataType, wanted[name].dataType, f"{path}.{f.name}")
         for name, f in fields.items()

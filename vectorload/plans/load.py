@@ -46,13 +46,13 @@ def load(
 
 
 def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more: Any) -> DataFrame:
-    """A table or stream as the data source ``vectorload`` takes it. Nothing is run yet.
+    """A table or stream turned into objects for the data source ``vectorload``, in the JVM.
 
-    A row that cannot be sent fails the task that reads it.
+    Nothing is run yet. A row that cannot be sent fails the task that reads it.
     """
     parsed = LoadOptions.of(options, **more)
     if parsed.quarantine:
-        raise OptionError("The data source has no quarantine; use vectorload.load for that")
+        raise OptionError("Prepared rows have no quarantine; write the raw rows, or use load")
     if rows.isStreaming and (parsed.roles.order_by or parsed.roles.tenant_column):
         raise OptionError("On a stream, orderBy and tenantColumn need vectorload.load_stream")
     return to_requests(one_per_id(all_or_error(plan_objects(rows, parsed)), parsed.roles), parsed)

@@ -1,16 +1,24 @@
-"""The sender as a Spark data source, for ``write.format`` and ``writeStream.format``.
+"""The load as a Spark data source, for ``write.format`` and ``writeStream.format``.
 
-A Python data source cannot add projections to a plan, so it takes what ``prepare`` returns
-rather than raw rows. It keeps no receipts: a batch that runs out of retries fails its task. And
-it cannot ask the session for its default file system, so a ``path`` without a scheme is local.
+It takes raw rows and fits them to the class in its tasks, or rows from ``prepare``, which does the
+same in the JVM and is faster. It keeps no receipts: a batch that runs out of retries fails its
+task. Spark hands it option names in lower case, and so also the names of vectors; timestamps
+become dates in UTC. It cannot ask the session for its file system, so paths need a scheme.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+import contextlib
+import hashlib
+import random
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
@@ -20,10 +28,19 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from vectorload.errors import OptionError, SchemaMismatchError
+from vectorload.errors import InvalidRowsError, OptionError
+from vectorload.operators.objects import CANNOT_SEND
 from vectorload.options import LoadOptions, require_append
-from vectorload.sinks.delivery import make_sender, new_run_id, ship_with_tasks
-from vectorload.sinks.sender import REQUEST_GROUP, Sender
+from vectorload.sinks.delivery import (
+    client_class,
+    describe_class,
+    make_sender,
+    new_run_id,
+    ship_with_tasks,
+)
+from vectorload.sinks.raw_rows import RawRows
+from vectorload.sinks.sender import REQUEST_GROUP
+from vectorload.storage import arrow_location
 
 FORMAT = "vectorload"
 
@@ -34,22 +51,66 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(TargetDataSource)
 
 
+@dataclass
+class _Rejects(WriterCommitMessage):
+    """The hidden file in which a task left its rejected rows, if it had any."""
+
+    file: str | None = None
+
+
 class _Writer:
-    def __init__(self, send: Sender):
-        self._send = send
+    def __init__(self, options: LoadOptions, raw_rows: RawRows | None):
+        self._options, self._raw_rows = options, raw_rows
+        self._send = replace(make_sender(options, new_run_id()), raise_on_failure=True)
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        for _ in self._send(iterator):
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Rejects:
+        rejects = _Rejects()
+        for _ in self._send(self._converted(iterator, rejects) if self._raw_rows else iterator):
             pass
-        return WriterCommitMessage()
+        return rejects
+
+    def _converted(
+        self, batches: Iterator[pa.RecordBatch], rejects: _Rejects
+    ) -> Iterator[pa.RecordBatch]:
+        # A task that is run again draws the same ids again.
+        ids = random.Random(f"{self._send.run_id}-{TaskContext.get().partitionId()}")
+        with contextlib.ExitStack() as cleanup:
+            quarantine = None
+            for rows in batches:
+                objects, faulty = self._raw_rows.convert(rows, ids)
+                if len(faulty):
+                    quarantine = quarantine or cleanup.enter_context(self._open(faulty, rejects))
+                    quarantine.write_batch(faulty)
+                if len(objects):
+                    yield objects
+
+    def _open(self, faulty: pa.RecordBatch, rejects: _Rejects) -> pq.ParquetWriter:
+        if not self._options.quarantine:
+            first = faulty.select(["object_id", "faults"]).slice(0, 1).to_pylist()[0]
+            raise InvalidRowsError(f"{CANNOT_SEND} {first}")
+        files, folder = arrow_location(self._options.quarantine)
+        files.create_dir(folder)
+        rejects.file = f"{folder}/_unfinished-{uuid.uuid4().hex}"
+        return pq.ParquetWriter(rejects.file, faulty.schema, files)
+
+    def _publish(self, messages: Sequence[_Rejects | None], part: str) -> None:
+        """The names depend only on ``part`` and the task, so a replay replaces its own files."""
+        for task, rejects in enumerate(messages):
+            if rejects and rejects.file:
+                files, folder = arrow_location(self._options.quarantine)
+                files.create_dir(f"{folder}/part={part}")
+                files.move(rejects.file, f"{folder}/part={part}/task-{task}.parquet")
 
 
 class _BatchWriter(_Writer, DataSourceArrowWriter):
-    pass
+    def commit(self, messages: Sequence[_Rejects | None]) -> None:
+        self._publish(messages, str(self._send.run_id))
 
 
 class _StreamWriter(_Writer, DataSourceStreamArrowWriter):
-    pass
+    def commit(self, messages: Sequence[_Rejects | None], batchId: int) -> None:
+        query = hashlib.sha256(str(self._options.checkpoint).encode()).hexdigest()[:16]
+        self._publish(messages, f"{query}-{batchId}")
 
 
 class TargetDataSource(DataSource):
@@ -60,17 +121,26 @@ class TargetDataSource(DataSource):
         return FORMAT
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return _BatchWriter(self._sender(schema, overwrite))
+        return _BatchWriter(*self._plan(schema, overwrite))
 
     def streamWriter(self, schema: T.StructType, overwrite: bool) -> DataSourceStreamArrowWriter:
-        return _StreamWriter(self._sender(schema, overwrite))
+        options, raw_rows = self._plan(schema, overwrite)
+        if options.quarantine and not options.checkpoint:
+            raise OptionError("A stream with a quarantine needs the option checkpointLocation")
+        return _StreamWriter(options, raw_rows)
 
-    def _sender(self, schema: T.StructType, overwrite: bool) -> Sender:
+    def _plan(self, schema: T.StructType, overwrite: bool) -> tuple[LoadOptions, RawRows | None]:
         require_append("overwrite or complete" if overwrite else "append")
-        if REQUEST_GROUP not in schema.names:
-            raise SchemaMismatchError("Pass the rows through vectorload.prepare first")
         given = {key: value for key, value in self.options.items() if key.lower() != "queryname"}
         options = LoadOptions.of(given)
         if options.receipts:
             raise OptionError("The data source keeps no receipts; use vectorload.load for that")
-        return replace(make_sender(options, new_run_id()), raise_on_failure=True)
+        for path in filter(None, [options.connection.path, options.quarantine]):
+            if not re.match(r"\w+:", path):
+                raise OptionError(f"{path} would be local to each executor; give it a scheme")
+        if REQUEST_GROUP in schema.names:
+            return options, None
+        if options.send_tasks:
+            raise OptionError("sendTasks needs vectorload.prepare; or repartition the rows")
+        form = client_class(options).request_format
+        return options, RawRows(schema, describe_class(options), options.roles, form)

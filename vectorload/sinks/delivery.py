@@ -93,9 +93,13 @@ def locate_target(spark: SparkSession, options: LoadOptions) -> LoadOptions:
 
 def fetch_class(spark: SparkSession, options: LoadOptions) -> ClassDefinition:
     """Ask the target for the class's definition, once for the whole load."""
-    connection = locate_target(spark, options).connection
+    return describe_class(locate_target(spark, options))
+
+
+def describe_class(options: LoadOptions) -> ClassDefinition:
+    """:func:`fetch_class` where there is no session, and so any ``path`` is spelled out."""
     try:
-        with contextlib.closing(client_class(options)(connection, new_run_id())) as client:
+        with contextlib.closing(client_class(options)(options.connection, new_run_id())) as client:
             described = client.get_class(options.class_name)
     except LoadError:
         raise
