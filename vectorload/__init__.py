@@ -15,6 +15,7 @@ from vectorload.errors import (
     SchemaMismatchError,
     UnsupportedTypeError,
 )
+from vectorload.plans.files import load_csv, load_json
 from vectorload.plans.load import load, prepare, read_quarantine
 from vectorload.plans.ordered import load_by_shard
 from vectorload.plans.recovery import redeliver, resume
@@ -43,6 +44,8 @@ __all__ = [
     "define_class",
     "load",
     "load_by_shard",
+    "load_csv",
+    "load_json",
     "load_messages",
     "load_stream",
     "prepare",

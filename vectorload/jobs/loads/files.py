@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vectorload.jobs.classes import AUTHOR_LIST, BOOK, CLASSES_BY_FOLDER, MOVIE
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
+from vectorload.plans.files import load_csv, load_json, load_json_files
 from vectorload.plans.load import load
 from vectorload.sources import csv_files, json_files
 
@@ -106,11 +107,30 @@ def load_authors_json(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def _load_folder(work: Workspace, data_dir: str, folder: str) -> DataFrame:
     """Load a folder's documents into its class, and return the report of its skipped files."""
-    definition = CLASSES_BY_FOLDER[folder]
-    parsed = _parsed_folder(work.spark, data_dir, folder)
-    skipped = work.save(f"skipped_files/{folder}", json_files.skipped_files(parsed))
-    load(json_files.documents(parsed, definition.json_schema), work.options(definition))
-    return skipped
+    options = work.options(CLASSES_BY_FOLDER[folder])
+    return load_json_files(_files_in(work.spark, data_dir, folder), options).skipped
+
+
+def load_folders(work: Workspace, root: str) -> DataFrame:
+    """Load the folders movies (CSV), books and authors (JSON) under ``root`` into their classes.
+
+    Movie titles are lower-cased. Skipped lines and files are reported with their path under
+    ``skipped``, and the job fails unless each class then holds as many objects as were kept.
+    Returns each object's class_name, file_path, object_id and label: its title or genre.
+    """
+    work.target.create_classes(MOVIE, *CLASSES_BY_FOLDER.values())
+    held = []
+    for folder, definition in {"movies": MOVIE, **CLASSES_BY_FOLDER}.items():
+        source = work.spark, f"{root}/{folder}", work.options(definition, receipts=True)
+        is_csv = definition is MOVIE
+        done = load_csv(*source, {"title": F.lower("title")}) if is_csv else load_json(*source)
+        work.save(f"skipped/{folder}", done.skipped)
+        work.check_count(definition, done.records)
+        label = F.col("properties.genre" if definition is AUTHOR_LIST else "properties.title")
+        file_path = F.col("trace.file_id").alias("file_path")
+        objects = work.traced(definition)
+        held.append(objects.select("class_name", file_path, "object_id", label.alias("label")))
+    return functools.reduce(lambda a, b: a.union(b), held)
 
 
 def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -139,5 +159,8 @@ def _parsed_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    files = read_table(spark, data_dir, "json_files").where(F.col("folder_name") == folder)
-    return json_files.parse_files(files)
+    return json_files.parse_files(_files_in(spark, data_dir, folder))
+
+
+def _files_in(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return read_table(spark, data_dir, "json_files").where(F.col("folder_name") == folder)
