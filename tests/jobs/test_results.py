@@ -18,6 +18,7 @@ JOBS = all_jobs()
 TESTED_WITHOUT_SQL = {
     "requests_per_task",
     "sized_batches",
+    "restore_all_classes",
     "approx_object_counts",
     "approx_message_size_quantiles",
     "approx_hot_ids",

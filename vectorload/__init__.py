@@ -19,6 +19,7 @@ from vectorload.plans.files import load_csv, load_json
 from vectorload.plans.load import load, prepare, read_quarantine
 from vectorload.plans.ordered import load_by_shard
 from vectorload.plans.recovery import redeliver, resume
+from vectorload.plans.restore import restore
 from vectorload.plans.sync import sync
 from vectorload.sinks.client import Client
 from vectorload.sinks.data_source import register
@@ -53,6 +54,7 @@ __all__ = [
     "read_receipts",
     "redeliver",
     "register",
+    "restore",
     "resume",
     "route_messages",
     "sync",

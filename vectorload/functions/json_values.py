@@ -7,6 +7,8 @@ its JSON kind fits the wanted type.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,36 +181,67 @@ def has_bad_coordinates(document: Column) -> Column:
 def key_paths(documents: Column, text: Column) -> Column:
     """The distinct lower-case dotted paths of all keys in an array of ``documents``.
 
-    Lists add nothing to a path. The documents are walked one level per step, and their ``text``
-    bounds the number of steps: it is no deeper than it has opening brackets, nor than Spark parses.
+    Lists add nothing to a path. ``text`` is what the documents were parsed from.
+    """
+    nodes = _walk(documents, text, F.lower, lambda path, _: path)
+    return F.array_compact(F.array_distinct(nodes["path"]))
+
+
+def leaves(document: Column, text: Column) -> Column:
+    """Every text, number and boolean in ``document`` as (path, value), with paths like a[0].b."""
+
+    def at_position(path: Column, position: Column) -> Column:
+        return F.concat(path, F.lit("["), position.cast("string"), F.lit("]"))
+
+    nodes = _walk(F.array(document), text, lambda key: key, at_position)
+    return F.filter(nodes, lambda node: node["value"].isNotNull())
+
+
+def _walk(
+    documents: Column,
+    text: Column,
+    of_key: Callable[[Column], Column],
+    of_position: Callable[[Column, Column], Column],
+) -> Column:
+    """All values inside ``documents`` with their paths; that of a list or an object is null.
+
+    The documents are walked one level per step, and their ``text`` bounds the number of steps: it
+    is no deeper than it has opening brackets, nor than Spark parses.
     """
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
 
     def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+
         def of_member(member: Column) -> Column:
-            return node(F.concat_ws(".", parent["path"], F.lower(member["key"])), member["value"])
+            return node(F.concat_ws(".", path, of_key(member["key"])), member["value"])
 
         return F.coalesce(
-            F.transform(F.map_entries(members(parent["value"])), of_member),
-            F.transform(elements(parent["value"]), lambda e: node(parent["path"], e)),
+            F.transform(F.map_entries(members(value)), of_member),
+            F.transform(elements(value), lambda element, at: node(of_position(path, at), element)),
             F.array(),
         )
 
-    def walk(level: Column, paths: Column) -> Column:
-        return F.struct(level.alias("level"), paths.alias("paths"))
+    def without_contents(parent: Column) -> Column:
+        # Only text casts to binary, and only numbers and flags are sure to cast to boolean.
+        as_text, as_flag = (F.try_variant_get(parent["value"], "$", t) for t in ("binary", "boolean"))
+        is_scalar = as_text.isNotNull() | as_flag.isNotNull()
+        return node(parent["path"], F.when(is_scalar, parent["value"]))
+
+    def walk(level: Column, seen: Column) -> Column:
+        return F.struct(level.alias("level"), seen.alias("seen"))
 
     def descend(state: Column, _: Column) -> Column:
         level = state["level"]
-        deeper = walk(
-            F.flatten(F.transform(level, children)), F.array_union(state["paths"], level["path"])
-        )
+        seen = F.concat(state["seen"], F.transform(level, without_contents))
+        deeper = walk(F.flatten(F.transform(level, children)), seen)
         return F.when(F.size(level) == 0, state).otherwise(deeper)
 
     brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
     steps = F.array_repeat(F.lit(0), F.least(brackets, F.lit(_DEEPEST_NESTING)) + 1)
-    start = walk(F.transform(documents, lambda d: node(F.lit(None), d)), F.array()).cast(
-        "struct<level:array<struct<path:string,value:variant>>,paths:array<string>>"
-    )
-    return F.aggregate(steps, start, descend, lambda state: F.array_compact(state["paths"]))
+    nodes = "array<struct<path:string,value:variant>>"
+    start = walk(F.transform(documents, lambda d: node(F.lit(None), d)), F.array())
+    start = start.cast(f"struct<level:{nodes},seen:{nodes}>")
+    return F.aggregate(steps, start, descend, lambda state: state["seen"])

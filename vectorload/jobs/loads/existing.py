@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vectorload.classes import define_class
+from vectorload.errors import CountMismatchError
+from vectorload.functions import json_values
 from vectorload.jobs.classes import ARTICLE
 from vectorload.jobs.inputs import PER_TENANT, article_rows
-from vectorload.jobs.tables import read_export
+from vectorload.jobs.tables import read_export, read_table
 from vectorload.jobs.workspace import Workspace
+from vectorload.operators.catalog import read_definitions
 from vectorload.operators.reconcile import with_stored_fields
 from vectorload.plans.load import load
+from vectorload.plans.restore import restore
 from vectorload.plans.sync import sync
 from vectorload.sources.object_table import KEY, change_since
 
 SHORT_ARTICLE = define_class("ShortArticle", title="text", word_count="int")
 
+_VALUE_COLUMNS = {
+    "text_value": T.StringType(),
+    "number_value": T.DoubleType(),
+    "bool_value": T.BooleanType(),
+}
+
 
 def upsert_stored_articles(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -100,3 +111,36 @@ def object_table_by_class(
     table.append(held.where(F.col("vector").isNotNull()))
     articles = table.read(ARTICLE.name, with_vectors=False)
     return articles.select(*KEY, "properties_json", "stored_at")
+
+
+def restore_all_classes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the whole target from its export, with classes that are only known at run time.
+
+    The job fails unless, per class and tenant, the restored and the rejected objects add up to
+    the export. Returns every text, number and boolean that the target then holds, with its path.
+    """
+    definitions = read_definitions(read_table(spark, data_dir, "class_properties"))
+    work = Workspace(spark, work_dir, *definitions)
+    export = read_export(spark, data_dir)
+    rejects = restore(export, definitions, work.options(quarantine=True))
+    held, group = work.target.all_current(), ["class_name", "tenant_name"]
+
+    accounted = held.select(*group).union(rejects.select(*group)).withColumn("n", F.lit(-1))
+    balances = export.select(*group, F.lit(1)).toDF(*accounted.columns).union(accounted)
+    if off := balances.groupBy(*group).agg(F.sum("n").alias("n")).where("n != 0").take(1):
+        raise CountMismatchError(f"Restored and rejected objects do not add up: {off[0]}")
+
+    text = F.col("properties_json")
+    parsed = json_values.with_json(held, "document", text, signed_zeros=True)
+    values = parsed.select("class_name", *KEY, F.inline(json_values.leaves(F.col("document"), text)))
+    return values.select(
+        "class_name",
+        *KEY,
+        F.col("path").alias("value_path"),
+        *(
+            json_values.read_value(F.col("value"), data_type).alias(name)
+            for name, data_type in _VALUE_COLUMNS.items()
+        ),
+    )

@@ -6,10 +6,13 @@ the enclosing object property, or null at the top level.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorload.classes import FLAT_TYPES, OBJECT, OBJECT_LIST
+from vectorload.classes import FLAT_TYPES, OBJECT, OBJECT_LIST, ClassDefinition, Property
+from vectorload.errors import OptionError
 
 # The text before and after the fields of a nested type.
 _BRACKETS = {OBJECT: ("struct<", ">"), OBJECT_LIST: ("array<struct<", ">>")}
@@ -77,6 +80,33 @@ def column_types(class_properties: DataFrame) -> DataFrame:
     return assembled.select("property_id", "own.*", column_type.alias("column_type"))
 
 
+def read_definitions(
+    class_properties: DataFrame, max_properties: int = 100_000
+) -> list[ClassDefinition]:
+    """The classes themselves. Of siblings with one name, the smallest property_id counts.
+
+    Definitions are needed to build a plan, so more than ``max_properties`` rows are an error.
+    """
+    rows = class_properties.sort("property_id").limit(max_properties + 1).collect()
+    if len(rows) > max_properties:
+        raise OptionError(f"The classes have more than {max_properties} properties")
+    children = defaultdict(dict)
+    for row in rows:
+        parent = row.class_name if row.parent_id is None else row.parent_id
+        children[parent].setdefault(row.property_name, row)
+
+    def properties(parent: str | int) -> tuple[Property, ...]:
+        found = []
+        for row in sorted(children[parent].values(), key=lambda row: row.ordinal_no):
+            data_type = next(iter(row.data_types), None) or "text"
+            nested = properties(row.property_id) if data_type in _BRACKETS else ()
+            found.append(Property(row.property_name, data_type, nested))
+        return tuple(found)
+
+    names = sorted({row.class_name for row in rows})
+    return [ClassDefinition(name, properties(name)) for name in names]
+
+
 def _look_up(key: Column, values: dict[str, str], default: str) -> Column:
     table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
     return F.coalesce(F.try_element_at(table, key), F.lit(default))

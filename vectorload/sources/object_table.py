@@ -94,6 +94,11 @@ class ObjectTable:
         rows = self.read(class_name, tenants, with_vectors)
         return latest_by_key(rows, KEY, ["run_id", "stored_at"], first_run_id=F.min("run_id"))
 
+    def all_current(self) -> DataFrame:
+        """The latest row of each object of every class."""
+        rows = self.spark.read.schema(SCHEMA).parquet(self.path).drop("tenant_bucket")
+        return latest_by_key(rows, ["class_name", *KEY], ["run_id", "stored_at"])
+
 
 def change_since(run_id: int) -> Column:
     """Whether an object of :meth:`ObjectTable.current` was kept, replaced or inserted."""
