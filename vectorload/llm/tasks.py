@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
 Columns = Sequence[np.ndarray | pa.Array | list]
+Built = TypeVar("Built")
 
 
 def plain_text() -> Column:
@@ -83,6 +85,13 @@ def map_texts(
     return map_partitions(rows, work, ", ".join([*kept, added]))
 
 
+def once_per_worker(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
+    """What ``build`` makes of a broadcast's value. A worker keeps both from one task to the next."""
+    if not hasattr(shared, "built"):
+        shared.built = build(shared.value)
+    return shared.built
+
+
 def _typed(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()

@@ -16,11 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
 from vectorload.llm.chunks import CLOSING_MARKS, Memo, split_chunks
-from vectorload.llm.tasks import Columns, map_texts
+from vectorload.llm.tasks import Columns, map_texts, once_per_worker
 from vectorload.llm.words import sums_between
 
 Ranks = Mapping[tuple[str, str], int]
@@ -36,7 +35,11 @@ def count_tokens(
     tokens; a special token's string in a text is one token. A null or empty text has none.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_read_vocabulary(tokenizer_path))
-    return map_texts(docs, _Counter(vocabulary), "n_bytes long, n_tokens long", keep)
+
+    def count(texts: pa.Array) -> Columns:
+        return once_per_worker(vocabulary, _Counter)(texts)
+
+    return map_texts(docs, count, "n_bytes long, n_tokens long", keep)
 
 
 def count_merged(word: str, ranks: Ranks) -> int:
@@ -86,7 +89,7 @@ def _read_vocabulary(path: str) -> tuple[Ranks, list[str]]:
 
 
 class _Counter:
-    def __init__(self, vocabulary: Broadcast):
+    def __init__(self, vocabulary: tuple[Ranks, list[str]]):
         self._vocabulary = vocabulary
         self._memo = Memo(self._count_chunks)
 
@@ -100,7 +103,7 @@ class _Counter:
         from tokenizers.pre_tokenizers import ByteLevel
 
         words_of = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        ranks, specials = self._vocabulary.value
+        ranks, specials = self._vocabulary
         longest_first = sorted(specials, key=len, reverse=True)
         special = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
         counts = []
