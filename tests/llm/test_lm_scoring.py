@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -66,8 +67,14 @@ def test_scores_equal_a_recursion_over_each_whole_text(spark, model):
     assert [row[1] for row in found] == pytest.approx([row[1] for row in expected])
 
 
-def test_only_training_texts_are_learned_from(spark, model):
+def test_one_round_learns_the_expected_counts_of_the_training_texts_alone(spark, model):
     rows = [(n, "zyx qwv " * 200) for n in range(20)] + [(100, "qwv zyx"), (101, "jkj " * 4000)]
-    scored = score_documents(documents(spark, rows), model, F.col("doc_id") < 100).collect()
-    adapted = {row.doc_id: row.score - plain_score(dict(rows)[row.doc_id], model) for row in scored}
-    assert adapted[100] > 5 and adapted[101] < 0
+    weights = np.log(model.probabilities[:-1])
+    lattice = Lattice(pa.array([b"zyx", b"qwv"]), PieceTrie(model.pieces), weights)
+    counts = np.append(lattice.expected_counts(np.array([4000, 4000])), 20)
+    counts += 10_000 * model.probabilities
+    adapted = replace(model, probabilities=counts / counts.sum())
+    scored = score_documents(documents(spark, rows), model, F.col("doc_id") < 100, rounds=1)
+    scores = {row.doc_id: row.score for row in scored.collect()}
+    assert scores == pytest.approx({n: plain_score(content, adapted) for n, content in rows})
+    assert scores[100] > plain_score("qwv zyx", model) + 5
