@@ -11,8 +11,10 @@ JOBS = all_jobs()
 # The JSON in this file is made up for the tests.
 FILES = [
     (1, "books", '[{"title":"old","title":"new","author":{"age":1,"age":2}},{"x":1,"x":2}]'),
-    (2, "authors", '{"genre":"a","authors":[{"age":7,"firstName":"A","firstName":"B"}],"genre":"b"}'),
-    (3, "books", '{"title":"t","title":"u","author":{"name":{"firstName":"","lastName":""},"age":1}}'),
+    (2, "authors", '{"genre":"a","authors":[{"age":7,"firstName":"A","firstName":"B"}],'
+     '"genre":"b"}'),
+    (3, "books", '{"title":"t","title":"u","author":{"name":{"firstName":"","lastName":""},'
+     '"age":1}}'),
 ]
 GEO_TEXTS = [
     '{"latitude":1,"longitude":2,"other":{"a":1,"a":2}}',
@@ -25,8 +27,10 @@ GEO_TEXTS = [
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("edge_cases")
-    places = [(n, "t", None, text, '{"a":1,"a":2}' if n else "{}") for n, text in enumerate(GEO_TEXTS)]
-    for name, rows in {"json_files": FILES, "places": places, "articles": [], "passages": []}.items():
+    phones = ["{}", *['{"a":1,"a":2}'] * 3]
+    places = [(n, "t", None, *texts) for n, texts in enumerate(zip(GEO_TEXTS, phones))]
+    tables = {"json_files": FILES, "places": places, "articles": [], "passages": []}
+    for name, rows in tables.items():
         drop_file(folder / f"{name}.parquet", rows, SCHEMAS[name])
     return lambda name: JOBS[name](spark, str(folder))
 
@@ -47,5 +51,6 @@ def test_geo_and_phone_values_must_not_repeat_their_own_keys(run):
     assert rows_of(run("encode_phone")) == []
     assert rows_of(run("validate_payloads"), "row_id", "column_name", "reason") == ordered(
         [(n, "phone_json", "bad_json") for n in (1, 2, 3)]
-        + [(1, "geo_json", "bad_json"), (2, "geo_json", "bad_json"), (3, "geo_json", "bad_coordinate")]
+        + [(1, "geo_json", "bad_json"), (2, "geo_json", "bad_json")]
+        + [(3, "geo_json", "bad_coordinate")]
     )

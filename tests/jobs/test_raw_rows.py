@@ -57,7 +57,8 @@ def test_raw_rows_give_the_objects_of_a_load(spark, tables, tmp_path, definition
 def test_a_json_client_gets_the_same_payloads_either_way(spark, tmp_path):
     vectorload.register(spark)
     values = [(uid(1), None, "é", [0.5, None], [[1.0], []]), (uid(2), 3, None, [], [])]
-    rows = frame(spark, values, "k string, stars long, title string, v array<double>, m array<array<float>>")
+    schema = "k string, stars long, title string, v array<double>, m array<array<float>>"
+    rows = frame(spark, values, schema)
     options = {"className": NOTE.name, "id": "k", "vectors:one": "v", "multiVectors:many": "m"}
     sent = []
     for way in ("prepared", "raw"):

@@ -40,8 +40,10 @@ def flatten(value, path):
             yield from flatten(inner, f"{path}[{position}]")
     elif isinstance(value, bool):
         yield path, None, None, value
+    elif isinstance(value, str):
+        yield path, value, None, None
     elif value is not None:
-        yield (path, value, None, None) if isinstance(value, str) else (path, None, float(value), None)
+        yield path, None, float(value), None
 
 
 def plainly_restored(spark, tables):

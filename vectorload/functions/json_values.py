@@ -226,9 +226,9 @@ def _walk(
 
     def without_contents(parent: Column) -> Column:
         # Only text casts to binary, and only numbers and flags are sure to cast to boolean.
-        as_text, as_flag = (F.try_variant_get(parent["value"], "$", t) for t in ("binary", "boolean"))
-        is_scalar = as_text.isNotNull() | as_flag.isNotNull()
-        return node(parent["path"], F.when(is_scalar, parent["value"]))
+        value = parent["value"]
+        as_text, as_flag = (F.try_variant_get(value, "$", kind) for kind in ("binary", "boolean"))
+        return node(parent["path"], F.when(as_text.isNotNull() | as_flag.isNotNull(), value))
 
     def walk(level: Column, seen: Column) -> Column:
         return F.struct(level.alias("level"), seen.alias("seen"))

@@ -134,8 +134,8 @@ def restore_all_classes(
 
     text = F.col("properties_json")
     parsed = json_values.with_json(held, "document", text, signed_zeros=True)
-    values = parsed.select("class_name", *KEY, F.inline(json_values.leaves(F.col("document"), text)))
-    return values.select(
+    leaves = F.inline(json_values.leaves(F.col("document"), text))
+    return parsed.select("class_name", *KEY, leaves).select(
         "class_name",
         *KEY,
         F.col("path").alias("value_path"),

@@ -40,9 +40,9 @@ def load_csv(
     """
     schema = fetch_class(spark, LoadOptions.of(options)).schema
     parsed = csv_files.parse_lines(csv_files.read_lines(spark, path), schema)
-    is_good = F.col("reason").isNull()
+    is_good, text, record = F.col("reason").isNull(), F.col("line_text"), F.col("record")
     slim = parsed.withColumns(
-        {"line_text": F.when(~is_good, F.col("line_text")), "record": F.when(is_good, F.col("record"))}
+        {"line_text": F.when(~is_good, text), "record": F.when(is_good, record)}
     )
     with storage.Scratch(spark) as scratch:
         slim = scratch.save(slim)

@@ -170,7 +170,8 @@ def _lacking_a_vector(multi_vectors: pa.Array) -> list[int]:
     sizes = pc.list_value_length(multi_vectors).fill_null(0).to_numpy()
     owners = np.repeat(np.arange(len(sizes)), sizes)
     is_null = multi_vectors.flatten().is_null().to_numpy(zero_copy_only=False)
-    return sorted({*owners[is_null].tolist(), *pc.indices_nonzero(multi_vectors.is_null()).tolist()})
+    without_any = pc.indices_nonzero(multi_vectors.is_null()).to_pylist()
+    return sorted({*owners[is_null].tolist(), *without_any})
 
 
 def _property_encoder(prop: Property, given: T.DataType) -> Encoder:
