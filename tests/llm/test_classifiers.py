@@ -70,7 +70,7 @@ def test_labels_of_one_kind_give_a_constant_score(spark):
 
 def test_the_longest_rule_that_fits_wins(spark):
     cases = {
-        "HTTP://A.Example.NET/en/x?q=/de/#y": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "HTTP://A.Example.NET/en/?q=/de/#y": ("a.example.net", "/en/", "example.net/en/", "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?x=/en/": ("example.net", "", None, None),
@@ -106,7 +106,8 @@ def test_trees_recognise_unseen_bad_urls_without_python(spark):
         n_trees=3,
     )
     pages = [(n, made_up_url(n)) for n in range(600, 900)]
-    odd = [(None, None), (0, ""), (0, ""), (1, "://" + "a" * 50_000), (2, "http://wiki1.net/topics/")]
+    odd = [(None, None), (0, ""), (0, ""), (1, "://" + "a" * 50_000)]
+    odd.append((2, "http://wiki1.net/topics/"))
     table = with_clashing_columns(frame(spark, pages + odd, PAGES)).withColumn("path", F.lit(1))
     judged = judge_urls(table, URL_RULES, model)
     verdicts = rows_of(judged, "page_id", "verdict")

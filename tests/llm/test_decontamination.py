@@ -47,7 +47,8 @@ def test_leaks_equal_a_comparison_of_every_item_with_every_document(spark):
         for _ in range(draw.randrange(9)):
             at = draw.randrange(len(planted) + 1)
             planted[at : at + draw.randrange(2)] = prose(draw.random(), draw.randrange(2), 7)
-        texts.append(prose(number, draw.randrange(3) * 10, 5) + planted + prose(-number, number % 3))
+        before = prose(number, draw.randrange(3) * 10, vocabulary=5)
+        texts.append(before + planted + prose(-number, number % 3))
     expected = [
         (doc_id, item_id, distance, len(item), end)
         for doc_id, words in enumerate(texts)

@@ -60,7 +60,7 @@ def test_jaccard_components_equal_their_sql(spark, tables):
 def test_url_verdicts_equal_their_sql_where_a_rule_fits(spark, tables):
     result = jobs.url_verdicts(spark, tables)
     assert set(rows_of(result, "verdict")) == {("allow",), ("block",)}
-    ruled = result.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, null) verdict")
+    ruled = result.selectExpr(*result.columns[:4], "nvl2(rule, verdict, null) AS verdict")
     assert_same_rows(ruled.toArrow(), run_sql(expected_sql(jobs.url_verdicts), tables))
 
 

@@ -54,7 +54,8 @@ def test_unseen_sentences_and_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows + ODD_DOCS))
     found = rows_of(identify_languages(docs, profiles))
     predicted = {doc_id: lang for doc_id, lang, _ in found}
-    assert [predicted[n] for n in (1, 2, 3, 4, 9001, 9002, 9003)] == ["en", "de", "ru"] + ["und"] * 4
+    assert [predicted[n] for n in (1, 2, 3)] == ["en", "de", "ru"]
+    assert {predicted[n] for n in (4, 9001, 9002, 9003)} == {"und"}
     assert len(found) == len(rows + ODD_DOCS) and predicted[9007] != "und"
     assert all(0 <= score <= 1 and (lang != "und" or score == 0) for _, lang, score in found)
 

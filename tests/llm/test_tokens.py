@@ -97,8 +97,8 @@ def test_packed_sequences_give_back_every_document(spark, packing_tokenizer):
     unpacked = []
     for one in sequences:
         assert one["input_ids"][one["n_tokens"] :] == [7] * (64 - one["n_tokens"])
-        ends = [*one["offsets"][1:], one["n_tokens"]]
-        for doc_id, start, first, end in zip(one["doc_ids"], one["doc_starts"], one["offsets"], ends):
+        bounds = one["offsets"], [*one["offsets"][1:], one["n_tokens"]]
+        for doc_id, start, first, end in zip(one["doc_ids"], one["doc_starts"], *bounds):
             if start == 0:
                 unpacked.append((doc_id, []))
             assert (unpacked[-1][0], len(unpacked[-1][1])) == (doc_id, start)

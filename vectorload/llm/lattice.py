@@ -38,7 +38,8 @@ class PieceTrie:
             start, node = start[goes_on], self._targets[at[goes_on]]
             piece = self._pieces[node]
             is_piece = piece >= 0
-            found.append((start[is_piece], np.full(is_piece.sum(), len(found) + 1), piece[is_piece]))
+            length = np.full(is_piece.sum(), len(found) + 1)
+            found.append((start[is_piece], length, piece[is_piece]))
         return tuple(map(np.concatenate, zip(*found)))
 
 

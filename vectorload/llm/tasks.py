@@ -86,7 +86,7 @@ def map_texts(
 
 
 def once_per_worker(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
-    """What ``build`` makes of a broadcast's value. A worker keeps both from one task to the next."""
+    """What ``build`` makes of a broadcast's value. A worker keeps both between its tasks."""
     if not hasattr(shared, "built"):
         shared.built = build(shared.value)
     return shared.built
