@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectorload.llm.joins import join_totals
 from vectorload.storage import Scratch
 
 
@@ -26,7 +27,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest of it and its neighbours."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select(
+    return join_totals(edges, lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
@@ -35,8 +36,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
-    return tied.distinct()
+    tied = join_totals(edges, lowest, "node")
+    return tied.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:

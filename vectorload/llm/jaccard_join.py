@@ -7,9 +7,13 @@ which it expects the least cost of joining and verifying, and a pair is verified
 shares as many prefix shingles as the less demanding of the two asks for.
 
 Groups are found without comparing all their pairs. Equal sets are joined as one. Then each set is
-compared with the most central set under each of its prefix shingles, which connects a crowd of
-near copies in linear work. Of the other pairs, only those that would connect something new are
-formed, so the groups are exactly those of the full join.
+verified against at most two hubs, chosen from a few under each of its prefix shingles, which
+connects a crowd of near copies in linear work. Of the other pairs, only those that would connect
+something new are formed, so the groups are exactly those of the full join.
+
+In a crowd, prefixes alone cannot tell near misses from links. There each set also carries a
+signature with the parity of its shingles in 512 classes: two sets differ in at least as many
+shingles as their signatures do in bits (Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from pyspark.sql import functions as F
 from vectorload import storage
 from vectorload.llm.components import component_roots
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, texts_for, wrapped
+from vectorload.llm.joins import join_totals
 from vectorload.llm.tasks import Columns, map_partitions, map_texts, plain_text, slices
 from vectorload.llm.words import Words, run_hashes
 from vectorload.storage import Scratch
@@ -37,6 +42,9 @@ from vectorload.storage import Scratch
 _VERIFY_COST = 0.05
 # The frequency sketch is summed in this many parts.
 _STRIPES = 256
+# A shingle in more prefixes than this is crowded, and gets this many more hubs.
+_CROWD = 16
+_SIGNATURE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -101,7 +109,7 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _PrefixJoin(docs, similarity, scratch)
-        links = join.verify(join.candidates(join.postings, join.postings, F.expr("node < other")))
+        links = join.verify(join.candidates(join.postings, join.postings, "node < other"))
         ids = join.members.select("node", doc_id_of(F.col("id")).alias("doc_id"))
         named = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
         pairs = named.select(
@@ -129,7 +137,7 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
         components = members.groupBy("root").agg(
             F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("component_size")
         )
-        return storage.materialize(members.join(components, "root").drop("root"))
+        return storage.materialize(join_totals(members, components, "root").drop("root"))
 
 
 class _PrefixJoin:
@@ -142,7 +150,7 @@ class _PrefixJoin:
             prefixes = map_texts(
                 docs,
                 functools.partial(_prefixes, sketch, similarity),
-                "fingerprint binary, size long, matches int, prefix array<long>",
+                "fingerprint binary, size long, matches int, prefix array<long>, bits array<long>",
                 key_columns(),
             )
             prefixes = early.save(prefixes.withColumn("node", F.monotonically_increasing_id()))
@@ -156,16 +164,32 @@ class _PrefixJoin:
         postings = prefixes.join(sets, "node", "left_semi").select(
             "node", "size", "matches", F.posexplode("prefix").alias("place", "shingle")
         )
-        shared = postings.groupBy("shingle").count().where("count > 1").select("shingle")
-        return postings.join(shared, "shingle", "left_semi")
+        counts = postings.groupBy("shingle").count().where("count > 1")
+        shared = join_totals(postings, counts, "shingle")
+        signature = F.when(F.col("count") > _CROWD, F.col("bits")).alias("signature")
+        signed = shared.join(prefixes.select("node", "bits"), "node")
+        return signed.select(*postings.columns, signature)
 
     def hub_candidates(self) -> DataFrame:
-        """Pairs of a set and a hub: the set with the fewest rarer shingles before a shared one."""
-        posting = ["node", "size", "matches", "place"]
-        centrality = F.struct((F.col("place") / F.col("size")).alias("lateness"), *posting)
-        hubs = self.postings.groupBy("shingle").agg(F.min(centrality).alias("hub"))
+        """For each set, the first hub that it may link with, and in a crowd also the nearest.
+
+        A shingle's hub is the set with the fewest rarer shingles before it. A crowded shingle has
+        further hubs, drawn by hash.
+        """
+        posting = ["node", "size", "matches", "place", "signature"]
+        slots = f"if(signature IS NULL, array(-1), array(-1, pmod(hash(node, shingle), {_CROWD})))"
+        rank = F.expr("if(slot < 0, place / size, xxhash64(node, shingle))").alias("rank")
+        slotted = self.postings.withColumn("slot", F.explode(F.expr(slots)))
+        hubs = slotted.groupBy("shingle", "slot").agg(F.min(F.struct(rank, *posting)).alias("hub"))
         hubs = hubs.select("shingle", *(f"hub.{name}" for name in posting))
-        return self.candidates(self.postings, hubs, F.expr("node != other"))
+        pairs = self._matches(self.postings, hubs, "node != other").groupBy("node", "other")
+        pairs = pairs.agg(_has_enough().alias("has_enough"), F.min("distance").alias("distance"))
+        chosen = pairs.groupBy("node").agg(
+            F.min(F.when(F.col("has_enough"), F.col("other"))).alias("first"),
+            F.min_by("other", "distance").alias("nearest"),
+        )
+        both = chosen.select("node", F.explode(F.array("first", "nearest")).alias("other")).dropna()
+        return both.select(*_in_order()).distinct()
 
     def bridge_candidates(self, roots: DataFrame) -> DataFrame:
         """The candidates among all pairs of sets that have different ``roots``.
@@ -179,28 +203,37 @@ class _PrefixJoin:
         largest = parts.groupBy("shingle").agg(
             F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n")
         )
-        contested = rooted.join(largest.where("n > 1").drop("n"), "shingle")
+        contested = join_totals(rooted, largest.where("n > 1").drop("n"), "shingle")
         contested = self._scratch.save(contested)
-        is_new = F.expr("root != other_root AND (other_root = largest OR node < other)")
+        is_new = "root != other_root AND (other_root = largest OR node < other)"
         return self.candidates(contested.where("root != largest"), contested, is_new)
 
-    def candidates(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    def candidates(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
         """The ``wanted`` pairs of postings' nodes that share enough shingles, early enough."""
+        pairs = self._matches(left, right, wanted).groupBy(*_in_order())
+        return pairs.agg(_has_enough().alias("has_enough")).where("has_enough").drop("has_enough")
+
+    def _matches(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
+        """A row per shingle that a pair shares, unless sizes, places or signatures rule it out."""
         names = {name: f"other_{name}" for name in right.columns if name != "shingle"}
         right = right.withColumnsRenamed({**names, "node": "other"})
         top, bottom = self._similarity.fraction
-        overlap = F.expr(f"({top} * (size + other_size) + {top + bottom - 1}) div {top + bottom}")
-        needed = F.least("matches", "other_matches")
-        is_possible = (
-            (overlap <= F.least("size", "other_size"))
-            & (F.col("place") < F.col("size") - overlap + needed)
-            & (F.col("other_place") < F.col("other_size") - overlap + needed)
+        overlap = f"({top} * (size + other_size) + {top + bottom - 1}) div {top + bottom}"
+        words = range(_SIGNATURE_WORDS)
+        distance = " + ".join(f"bit_count(signature[{n}] ^ other_signature[{n}])" for n in words)
+        shared = left.join(right, "shingle").selectExpr(
+            "*",
+            f"{overlap} AS overlap",
+            "least(matches, other_matches) AS needed",
+            f"{distance} AS distance",
         )
-        shared = left.join(right, "shingle").where(wanted & is_possible)
-        pairs = shared.groupBy(
-            F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        return shared.where(
+            f"""({wanted})
+            AND overlap <= least(size, other_size)
+            AND place < size - overlap + needed
+            AND other_place < other_size - overlap + needed
+            AND coalesce(distance, 0) <= size + other_size - 2 * overlap"""
         )
-        return pairs.agg((F.count("*") >= F.min(needed)).alias("ok")).where("ok").drop("ok")
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Those pairs that link, with their ``jaccard``. Only their sets are built again."""
@@ -226,11 +259,19 @@ class _PrefixJoin:
             return self._scratch.save(links.select("node", "other", jaccard.alias("jaccard")))
 
 
+def _has_enough() -> Column:
+    return F.count("*") >= F.min("needed")
+
+
+def _in_order() -> list[Column]:
+    return [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
+
+
 def _with_sets(prefixes: DataFrame) -> DataFrame:
     """Per row, the node with the smallest id that has the same set, or its own if that is empty."""
     filled = prefixes.where("size > 0").groupBy("fingerprint")
     sets = filled.agg(F.min_by("node", F.struct(*KEY, "node")).alias("set"))
-    return prefixes.join(sets, "fingerprint", "left").select(
+    return join_totals(prefixes, sets, "fingerprint", "left").select(
         *KEY, "node", "size", F.coalesce("set", "node").alias("set")
     )
 
@@ -311,5 +352,11 @@ def _prefixes(sketch: Broadcast, similarity: Similarity, texts: pa.Array) -> Col
             matches = choose_matches(frequencies, shortest, similarity.max_matches)
             prefix = shingles[order[: shortest + matches - 1]]
         fingerprint = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-        rows.append((fingerprint, size, matches, prefix.view(np.int64)))
+        rows.append((fingerprint, size, matches, prefix.view(np.int64), _signature(shingles)))
     return list(map(list, zip(*rows)))
+
+
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    n_classes = 64 * _SIGNATURE_WORDS
+    classes = (shingles >> np.uint64(24)).view(np.int64) % n_classes
+    return np.packbits(np.bincount(classes, minlength=n_classes) & 1).view(np.int64)
