@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorload import storage
+from vectorload.functions.columns import evaluate_once
 from vectorload.llm.compact_windows import compact_windows
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, texts_for, wrapped
 from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
@@ -116,9 +117,8 @@ def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
     rows = wrapped(docs).join(_find_runs(docs, passages), KEY, "left")
     is_cut, text = F.col("runs").isNotNull(), F.col("row.text")
     cut = cut_texts(F.when(is_cut, F.make_valid_utf8(text)).otherwise(""), "runs")
-    return rows.select(
-        "row", cut.withField("text", F.when(is_cut, cut["text"]).otherwise(text)).alias("cut")
-    )
+    cut = cut.withField("text", F.when(is_cut, cut["text"]).otherwise(text))
+    return evaluate_once(rows, "cut", cut).select("row", "cut")
 
 
 def _find_runs(docs: DataFrame, passages: Passages) -> DataFrame:
