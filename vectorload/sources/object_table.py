@@ -96,7 +96,8 @@ class ObjectTable:
 
     def all_current(self) -> DataFrame:
         """The latest row of each object of every class."""
-        rows = self.spark.read.schema(SCHEMA).parquet(self.path).drop("tenant_bucket")
+        paths = [self.path] if storage.exists(self.spark, self.path) else []
+        rows = self.spark.read.schema(SCHEMA).parquet(*paths).drop("tenant_bucket")
         return latest_by_key(rows, ["class_name", *KEY], ["run_id", "stored_at"])
 
 
