@@ -99,9 +99,11 @@ def test_token_counts_equal_the_librarys(spark, tables):
 
 def test_the_checksums_of_packed_pieces_are_those_of_the_librarys_ids(spark, tables):
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
-    texts = {row["doc_id"]: row["text"] or "" for row in read(tables, "documents")}
+    docs = read(tables, "documents")
+    encoded = tokenizer.encode_batch([row["text"] or "" for row in docs], add_special_tokens=False)
+    ids_of = {row["doc_id"]: [*encoding.ids, 2] for row, encoding in zip(docs, encoded)}
     for piece in jobs.packed_pieces(spark, tables).where("doc_id < 9013").collect():
-        ids = [*tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids, 2]
+        ids = ids_of[piece.doc_id]
         own = np.array(ids[piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own.tobytes()), len(ids))
         assert piece.offset + piece.length <= 4096

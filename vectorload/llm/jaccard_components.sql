@@ -6,9 +6,11 @@ WITH RECURSIVE docs AS MATERIALIZED (
            ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc, array_to_string(words[place:place + 3], ' ') AS shingle
-    FROM docs, unnest(range(1, greatest(len(words) - 2, 2))) AS places(place)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc,
+           concat_ws(' ', word, lead(word) OVER later, lead(word, 2) OVER later, lead(word, 3) OVER later) AS shingle
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+    WINDOW later AS (PARTITION BY doc ORDER BY place)
+    QUALIFY place = 1 OR lead(word, 3) OVER later IS NOT NULL
 ), sizes AS MATERIALIZED (
     SELECT doc, doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc) GROUP BY ALL
 ), links AS MATERIALIZED (

@@ -1,11 +1,13 @@
 -- The statistics and the hard rules. The verdicts on hosts are left out.
-WITH docs AS (
+WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), runs AS (
-    SELECT doc, place, words[place:place + 2] AS run
-    FROM docs, unnest(range(1, len(words) - 1)) AS places(place)
+    SELECT doc, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS run
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+    WINDOW later AS (PARTITION BY doc ORDER BY place)
+    QUALIFY run IS NOT NULL
 ), repeats AS (
     SELECT doc, count(DISTINCT place + step) AS n
     FROM (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY doc, run) > 1),
