@@ -30,6 +30,7 @@ from vectorload import storage
 from vectorload.functions.columns import evaluate_once
 from vectorload.llm.compact_windows import compact_windows
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, texts_for, wrapped
+from vectorload.llm.joins import join_totals
 from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
 from vectorload.llm.words import Words, cut_bytes, flat_bytes, mix, run_hashes
 from vectorload.storage import Scratch
@@ -148,12 +149,12 @@ def _match_with_first(windows: DataFrame, scratch: Scratch) -> DataFrame:
     with Scratch(windows.sparkSession) as early:
         windows = early.save(windows)
         repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
-        shared = early.save(windows.join(repeated, "hash", "left_semi"))
+        shared = early.save(join_totals(windows, repeated, "hash", "left_semi"))
         firsts = shared.groupBy("hash").agg(
             F.min(F.struct(*KEY, "centre")).alias("source"), F.max(F.struct(*KEY)).alias("latest")
         )
         firsts = firsts.where("source.id != latest.id OR source.version != latest.version")
-        matches = shared.join(firsts, "hash").select(
+        matches = join_totals(shared, firsts, "hash").select(
             *KEY,
             "hash",
             "first",
