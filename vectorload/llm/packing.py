@@ -11,6 +11,7 @@ Tokens are held as ``token_bytes``: unsigned 32-bit ids, little-endian.
 from __future__ import annotations
 
 import functools
+import os
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.llm.chunks import Memo, split_chunks
-from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
+from vectorload.llm.tasks import Columns, map_partitions, once_per_worker, plain_text, slices
 from vectorload.llm.words import cut_bytes, flat_bytes, offsets_of, ranks_within, sums_between
 
 _ID = np.dtype("<u4")
@@ -103,6 +104,8 @@ class _Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -138,10 +141,9 @@ def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _tokenize(
     definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder, part, before = None, TaskContext.get().partitionId(), 0
+    part, before = TaskContext.get().partitionId(), 0
     for docs in slices(batches):
-        encoder = encoder or _Encoder(definition.value)
-        ids, counts = encoder(docs["text"])
+        ids, counts = once_per_worker(definition, _Encoder)(docs["text"])
         ended = np.insert(ids, np.cumsum(counts), end_id).astype(_ID)
         offsets = offsets_of(counts + 1)
         token_bytes = cut_bytes(ended.tobytes(), offsets * _ID.itemsize)
