@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 # Working on a slice takes some tens of times its bytes. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
+# The JVM and Python each hold an Arrow batch more than once, and Spark's default is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 Built = TypeVar("Built")
@@ -53,7 +55,13 @@ def slices(
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for ``work`` that yields plain columns, in the order of ``schema``."""
+    """``mapInArrow`` for ``work`` that yields plain columns, in the order of ``schema``.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given a low one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
     struct = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
