@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import ordered
+from tests.helpers import ordered, rows_of
 from tests.llm.corpus import (
     ODD_DOCS,
     assert_columns_intact,
@@ -100,6 +100,14 @@ def test_passages_with_changed_added_or_missing_words_are_found(planted):
     assert all(result[number].text.endswith(f"end{number}") for number in range(100, 200))
 
 
+def test_a_passage_in_a_third_of_all_rows_stays_only_in_its_first_document(spark):
+    quoted = [[], prose(0, 60), []]
+    rows = [(n, text(prose(n, 20), quoted[n % 3], [f"end{n}"])) for n in range(1, 300)]
+    rows += [rows[0]] * 3 + [rows[3]] * 30
+    result = repeated_passages(documents(spark, rows)).select("doc_id", "n_removed_words")
+    assert rows_of(result) == ordered([(n, 60 if n % 3 == 1 and n > 1 else 0) for n, _ in rows])
+
+
 def test_odd_rows_stay_and_rows_cut_to_nothing_go(spark):
     copies = [(9500, text(prose(9012, 70))), (None, text(["own"], prose(9013, 70)))]
     docs = with_clashing_columns(documents(spark, ODD_DOCS + copies))

@@ -144,26 +144,31 @@ def _find_runs(docs: DataFrame, passages: Passages) -> DataFrame:
         return storage.materialize(listed)
 
 
-def _match_with_first(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Windows whose hash two documents have, with the first such window's document and shift."""
+def _with_repeated_hash(windows: DataFrame, scratch: Scratch) -> DataFrame:
     with Scratch(windows.sparkSession) as early:
         windows = early.save(windows)
         repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
-        shared = early.save(join_totals(windows, repeated, "hash", "left_semi"))
+        return scratch.save(join_totals(windows, repeated, "hash", "left_semi"))
+
+
+def _match_with_first(windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Windows whose hash two documents have, with the first such window's document and shift."""
+    with Scratch(windows.sparkSession) as early:
+        shared = _with_repeated_hash(windows, early)
         firsts = shared.groupBy("hash").agg(
             F.min(F.struct(*KEY, "centre")).alias("source"), F.max(F.struct(*KEY)).alias("latest")
         )
         firsts = firsts.where("source.id != latest.id OR source.version != latest.version")
-        matches = join_totals(shared, firsts, "hash").select(
+        # Repeated rows go first: a distinct after the join would keep a hot hash in one task.
+        matches = join_totals(shared.distinct(), firsts, "hash").select(
             *KEY,
-            "hash",
             "first",
             "last",
             F.col("source.id").alias("source_id"),
             F.col("source.version").alias("source_version"),
             (F.col("source.centre") - F.col("centre")).alias("shift"),
         )
-        return scratch.save(matches.distinct().drop("hash"))
+        return scratch.save(matches)
 
 
 def _has_source() -> Column:
