@@ -40,7 +40,8 @@ def split_chunks(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     chunks = pc.dictionary_encode(cut_bytes(content, cuts))
     codes = chunks.indices.to_numpy()
-    return chunks.dictionary.to_pylist(), codes, np.searchsorted(cuts, text_offsets)
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, codes, np.searchsorted(cuts, text_offsets)
 
 
 class Memo(Generic[Value]):
