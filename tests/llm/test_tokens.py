@@ -1,6 +1,7 @@
 """Token counts and packing, against the tokenizers library on whole texts."""
 
 import json
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -110,3 +111,17 @@ def test_packed_sequences_give_back_every_document(spark, packing_tokenizer):
     for doc_id, doc_tokens, length in rows_of(pieces, "doc_id", "doc_tokens", "length"):
         lengths[doc_id, doc_tokens] += length
     assert all(total % doc_tokens == 0 for (_, doc_tokens), total in lengths.items())
+
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
+def test_plain_words_get_the_librarys_ids_beside_any_other_character(spark, name):
+    draw, path = random.Random(3), tokenizer_file(name)
+    alphabet = [*"aeJIst  \n'.,1ÀÉéßÿ×İΣ\u030c\u0307\u00a0", "the"]
+    alphabet += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(40))) for _ in range(2000)]
+    pieces = pack_pieces(documents(spark, list(enumerate(texts))), path, end_id=2)
+    packed = [[] for _ in texts]
+    for piece in pieces.orderBy("start").collect():
+        packed[piece.doc_id] += np.frombuffer(piece.token_bytes, "<u4").tolist()
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert packed == [[*encoding.ids, 2] for encoding in expected]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -34,6 +35,8 @@ _PIECE_COLUMNS = """start long, length long, doc_tokens long, sequence_id long,
 
 # A text on which a tokenizer shows whether it looks across the borders of chunks.
 _PROBE = "A b,  c\n\nd's 1 2,\t(é) \n e.g. it: no?! "
+# The letters of Latin-1, which Unicode normalization leaves alone whatever letter follows them.
+_PLAIN_WORD = re.compile("[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def pack_pieces(
@@ -109,9 +112,14 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = Memo(self._encode)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = pa.array([_PROBE, *(f"a {token.content} b" for token in added)])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        letters = list(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+        self._spelling = str.maketrans({char: self._spell(char) for char in [" ", "\n", *letters]})
+        words = [*letters, "".join(letters), " the", "\n\nThe", "  inThe", *added]
+        self._memo = Memo(
+            self._encode_words if self._encode_words(words) == self._encode(words) else self._encode
+        )
+        probe = pa.array([_PROBE, *(f"a {token} b" for token in added)])
         self._by_chunk = np.array_equal(self._chunked(probe)[0], self._whole(probe)[0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +140,26 @@ class _Encoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encoded]
 
+    def _encode_words(self, chunks: list[str]) -> list[bytes]:
+        """Plain words go straight to the model, as preparing one costs more than its merges."""
+        is_plain = list(map(_PLAIN_WORD.fullmatch, chunks))
+        others = iter(self._encode([chunk for chunk, plain in zip(chunks, is_plain) if not plain]))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            array("I", [token.id for token in tokenize(chunk.translate(self._spelling))]).tobytes()
+            if plain
+            else next(others)
+            for chunk, plain in zip(chunks, is_plain)
+        ]
+
+    def _spell(self, char: str) -> str:
+        """What the tokenizer's model gets to see of a character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        char = char if normalizer is None else normalizer.normalize_str(char)
+        if splitter is None:
+            return char
+        return "".join(part for part, _ in splitter.pre_tokenize_str(char))
+
 
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
