@@ -10,6 +10,7 @@ from vectorload import prepare
 from vectorload.jobs import all_jobs
 from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, GAME
 from vectorload.jobs.inputs import PER_TENANT, article_rows
+from vectorload.jobs.loads.relational import fold_orders
 from vectorload.jobs.tables import read_table
 from vectorload.operators.messages import Route, routed_objects
 from vectorload.operators.objects import accepted, build_objects, rejected
@@ -71,6 +72,15 @@ def test_a_keyed_load_shuffles_once_after_collapsing_each_tasks_rows(spark, tabl
     assert plan.index("partial_max_by") < plan.index(") Exchange")
 
 
+def test_order_lines_are_shuffled_once_and_only_then_listed(spark, tables):
+    sides = (read_table(spark, tables, name) for name in ("orders", "lineitem", "customer"))
+    plan = plan_of(fold_orders(*sides))
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan)
+    (of_lines,) = [shuffle for shuffle in shuffles if "l_quantity" in shuffle]
+    assert plan.index(of_lines) < plan.index("partial_collect_list")
+    assert not [shuffle for shuffle in shuffles if re.search(r"\b(buf|lines)#", shuffle)]
+
+
 def test_routed_messages_are_scanned_and_parsed_once(spark, tables):
     route = Route(GAME, Roles(id="id_column"))
     messages = read_table(spark, tables, "topic_messages")

@@ -56,35 +56,28 @@ def load_embedded_documents(
     )
 
 
-def load_orders_with_lines(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Fold each order with its customer and its sorted lines into one object, and load it.
-
-    An object is sent whole, so all lines of one order have to fit into one task's memory.
-    """
-    work = Workspace(spark, work_dir, ORDER)
+def fold_orders(orders: DataFrame, lineitem: DataFrame, customer: DataFrame) -> DataFrame:
+    """Each order with its customer and its sorted lines, in the columns of ``ORDER``."""
     line = F.struct(
         F.col("l_linenumber").alias("line_number"),
         F.col("l_quantity").alias("quantity"),
         F.to_date("l_shipdate").alias("ship_date"),
     )
-    orders = read_table(spark, data_dir, "orders")
-    # Lines without an order are dropped before they can pile up under one key.
+    # Lines without an order are dropped before they can pile up under one key. Lists are no
+    # smaller than their lines, so they are built after the join's shuffle, and need no other.
     lines = (
-        read_table(spark, data_dir, "lineitem")
-        .withColumnRenamed("l_orderkey", "o_orderkey")
-        .join(orders.select("o_orderkey"), "o_orderkey", "left_semi")
+        lineitem.withColumnRenamed("l_orderkey", "o_orderkey")
+        .join(orders.select("o_orderkey").hint("merge"), "o_orderkey", "left_semi")
         .groupBy("o_orderkey")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
     )
-    customers = read_table(spark, data_dir, "customer").select(
+    customers = customer.select(
         F.col("c_custkey").alias("o_custkey"),
         F.struct(F.col("c_name").alias("name")).alias("customer"),
     )
     # Customers are joined first, while rows are narrow and Spark can still split a hot customer.
     # The lines are the larger side, so they stay where their aggregation has put them.
-    rows = (
+    return (
         orders.join(customers, "o_custkey", "left")
         .join(lines.hint("merge"), "o_orderkey", "left")
         .select(
@@ -95,7 +88,18 @@ def load_orders_with_lines(
             "lines",
         )
     )
-    load(rows, work.options(ORDER), idFrom="order_key", checkFirst=False)
+
+
+def load_orders_with_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Fold each order with its customer and its sorted lines into one object, and load it.
+
+    An object is sent whole, so all lines of one order have to fit into one task's memory.
+    """
+    work = Workspace(spark, work_dir, ORDER)
+    tables = (read_table(spark, data_dir, name) for name in ("orders", "lineitem", "customer"))
+    load(fold_orders(*tables), work.options(ORDER), idFrom="order_key", checkFirst=False)
     order = F.col("properties")
     return work.loaded(ORDER).select(
         order["order_key"].cast("bigint").alias("o_orderkey"),
