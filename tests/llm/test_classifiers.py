@@ -62,6 +62,16 @@ def test_few_rules_tell_junk_from_prose_in_held_out_texts(spark):
     assert all((score >= 0.7) == (n % 4 > 0) for n, score in held_out)
 
 
+def test_a_much_repeated_row_weighs_no_more_than_any_other(spark):
+    rows = [(n, text(prose(n, 60 + n, vocabulary=1000 if n % 2 else 3))) for n in range(60)]
+    labels = frame(spark, [(n, n % 2) for n in range(60)], LABELS)
+    plain, crowded = (
+        fit_rule_ensemble(quality_features(documents(spark, own)), labels, n_trees=3)
+        for own in (rows, rows + rows[:1] * 300)
+    )
+    assert plain.rules and crowded == plain
+
+
 def test_labels_of_one_kind_give_a_constant_score(spark):
     features = quality_features(documents(spark, [(1, "a"), (2, "b c"), (3, None)]))
     model = fit_rule_ensemble(features, frame(spark, [(1, 1), (2, 1)], LABELS))

@@ -73,14 +73,16 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Fit to the rows of ``features`` that have a ``label`` of 0 or 1 under their ``doc_id``.
 
-    At most ``max_training_rows`` are used, drawn by the hash of the id. Null ids and other labels
-    are ignored, a repeated label counts once, and an id with both labels counts for both. Without
-    examples of both, the model has no rules and gives the smoothed share of label 1.
+    At most ``max_training_rows`` are used, drawn by the hash of id and features. Null ids and other
+    labels are ignored, repeated rows and labels count once, and an id with both labels counts for
+    both. Without examples of both, the model has no rules and gives the smoothed share of label 1.
     """
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     examples = features.select("doc_id", *FEATURES).join(usable, "doc_id")
     with storage.Scratch(features.sparkSession) as scratch:
-        drawn = trees.bounded_sample(scratch.save(examples), max_training_rows, F.col("doc_id"))
+        # A draw by the id alone would take all rows of an id or none, and one id could fill it.
+        different = scratch.save(examples).distinct()
+        drawn = trees.bounded_sample(different, max_training_rows, F.struct("doc_id", *FEATURES))
         sample = scratch.save(drawn).coalesce(1)
         good, total = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
         rules = _candidate_rules(sample, n_trees, depth) if 0 < good < total else []
