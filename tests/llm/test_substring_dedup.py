@@ -113,3 +113,36 @@ def test_odd_rows_stay_and_rows_cut_to_nothing_go(spark):
     docs = with_clashing_columns(documents(spark, ODD_DOCS + copies))
     kept = assert_columns_intact(cut_repeated_passages(docs), docs)
     assert kept == ordered([*ODD_DOCS, (None, "own")])
+
+
+def plainly_cut_words(own, source):
+    """The words of all spans with shared ends that are similar to the same span of ``source``."""
+    equal = [at for at in range(len(own) - 4) if own[at : at + 5] == source[at : at + 5]]
+    return {
+        word
+        for low, first in enumerate(equal)
+        for high, last in enumerate(equal)
+        for size, shared in [(last - first + 1, high - low + 1)]
+        if size >= 46 and 5 * shared >= 4 * (2 * size - shared)
+        for word in range(first, last + 5)
+    }
+
+
+def test_near_repeats_in_families_equal_a_comparison_with_every_earlier_document(spark):
+    draw, rows, expected = random.Random(3), [], {}
+    for family in range(20):
+        # All families begin with the same phrase, which is too short to be cut.
+        members = [prose(0, 24) + prose(family + 1, 31)]
+        for number in range(1, 8):
+            edited, at = list(draw.choice(members[-2:])), draw.randrange(24, 48)
+            width = 2 if number % 2 else 1
+            edited[at : at + width] = [f"x{family}-{number}-{step}" for step in range(width)]
+            members.append(edited)
+        for number, own in enumerate(members):
+            doc_id = 100 * family + number
+            rows.append((doc_id, text(prose(5000 + doc_id, 30), [f"start{doc_id}"], own)))
+            cuts = [plainly_cut_words(own, source) for source in members[:number]]
+            expected[doc_id] = len(set().union(*cuts))
+    result = repeated_passages(documents(spark, rows)).collect()
+    assert 60 <= sum(map(bool, expected.values())) < 140
+    assert {row.doc_id: row.n_removed_words for row in result} == expected

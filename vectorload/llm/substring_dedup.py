@@ -1,88 +1,42 @@
 """Finding and cutting passages that an earlier document has too, verbatim or nearly so.
 
-1. Under each of several hash functions, :mod:`compact_windows` groups a text's passages of the
-   minimum length by their min-hash. Windows with the same min-hash meet, and each is matched with
-   the first of them, so a passage in a million documents makes a million matches and no pairs.
-2. An interval join finds the passages for which enough hash functions point to the same place in
-   the same earlier document.
-3. Those candidates are verified on the shingles of both texts.
-4. The first window of a min-hash may be an unrelated one that hides the true source. So passages
-   that share all their min-hashes with other documents, and were not found verbatim, are also
-   compared by fingerprint. No verbatim repeat is missed; near ones are found with high probability.
-
-Texts are verified in blocks, so a long document or a much-quoted one costs no more than others.
+1. A passage can have only few edits, so it has a verbatim run of a known length: its anchor.
+   :mod:`compact_windows` groups a text's runs of that length by their min-hash, and a window whose
+   min-hash an earlier document has is a seed.
+2. A document is aligned with those that are first to have many of its seeds. That settles copies,
+   and a passage in a million documents makes a million matches and no pairs.
+3. Around the seeds that are not settled, the shingles that earlier documents have are counted. A
+   source must share many, so it has one that is not among the most frequent: a probe.
+4. A document is aligned with the first to have each probe, and with every earlier text that has a
+   probe which is still not cut then. So no document can hide the true source.
 """
 
 from __future__ import annotations
 
 import functools
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.functions.columns import evaluate_once
+from vectorload.llm.alignment import Passages, repeated_shingles
 from vectorload.llm.compact_windows import compact_windows
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, texts_for, wrapped
 from vectorload.llm.joins import join_totals
 from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
-from vectorload.llm.words import Words, cut_bytes, flat_bytes, mix, run_hashes
+from vectorload.llm.words import Words, mix, run_hashes
 from vectorload.storage import Scratch
 
-# A block holds the passages that start at this many consecutive words.
-_BLOCK = 256
-# Words added or left out may move a shingle this far from where the source has it.
-_SLACK = 2
-
-_PLACE = [*KEY, "block"]
 _SOURCE = ["source_id", "source_version"]
-_RUN_COLUMNS = "id long, version long, block int, first int, last int, source_id long"
+_PAIR = [*KEY, *_SOURCE]
 _CUT_TYPE = """struct<text string, n_removed_words long,
     removed array<struct<start long, end long, source_id long>>>"""
 
 
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage, and how hard to look for near ones.
-
-    A passage has ``min_words`` words or more, with A-Z lower-cased. Each ``min_words`` of them
-    must have a Jaccard index of ``threshold`` with the source, in shingles of ``shingle_words``
-    words, and begin and end with a shared shingle. A candidate needs ``min_agreeing`` of
-    ``n_hashes`` equal min-hashes.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    n_hashes: int = 4
-    min_agreeing: int = 2
-
-    def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words or not 0 < self.threshold <= 1:
-            raise ValueError("Need 1 <= shingle_words <= min_words, and a threshold in (0, 1]")
-        if not 1 <= self.min_agreeing <= self.n_hashes:
-            raise ValueError("Need 1 <= min_agreeing <= n_hashes")
-
-    @property
-    def length(self) -> int:
-        """The shingles of the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def min_shared(self) -> int:
-        return math.ceil(2 * self.length * self.threshold / (1 + self.threshold) - 1e-9)
-
-    @property
-    def block_width(self) -> int:
-        return _BLOCK + self.length - 1 + 2 * _SLACK
-
-
 def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Per row: ``doc_id``, its ``text`` without repeated passages, and what was cut.
 
@@ -128,20 +82,25 @@ def _find_runs(docs: DataFrame, passages: Passages) -> DataFrame:
         windows = map_partitions(
             docs.select(*key_columns(), plain_text()),
             functools.partial(_windows, passages),
-            "id long, version long, hash long, centre int, first int, last int",
+            "id long, version long, hash long, centre int, width int, size int",
         )
-        matches = _by_block(_match_with_first(windows, scratch))
-        candidates = scratch.save(_candidates(matches, passages.min_agreeing))
-        suspects = scratch.save(_hull(_covered(matches, _PLACE, passages.n_hashes), _PLACE))
-        wanted = candidates.select(*_PLACE).union(candidates.select(*_SOURCE, "source_block"))
-        blocks = scratch.save(_read_blocks(docs, wanted.union(suspects.select(*_PLACE)), passages))
-        verified = scratch.save(_verify(candidates, blocks, passages))
-        fingerprints = _fingerprint(suspects, blocks, verified.where("verbatim"), passages)
-        hidden = _match_with_first(fingerprints, scratch).where(_has_source())
-        run = F.struct("first", "last", doc_id_of(F.col("source_id")).alias("source_id"))
-        runs = verified.where("NOT verbatim").select(*KEY, run).union(hidden.select(*KEY, run))
-        listed = runs.toDF(*KEY, "run").groupBy(*KEY).agg(F.collect_list("run").alias("runs"))
-        return storage.materialize(listed)
+        seeds = _match_with_first(windows, scratch)
+        widths = seeds.where(_has_source()).groupBy(*_PAIR).agg(F.sum("width").alias("width"))
+        likely = scratch.save(widths.where(F.col("width") >= passages.length).select(*_PAIR))
+        runs = _align(docs, likely, passages, scratch)
+
+        unsettled = scratch.save(_unsettled(seeds, runs, passages))
+        met = join_totals(seeds, unsettled.select("hash").distinct(), "hash", "left_semi")
+        shingles = _match_with_first(_surroundings(docs, met, passages), scratch)
+        seen = scratch.save(_seen_before(shingles, unsettled, passages))
+        firsts = _probes(seen, runs, passages).select(*_PAIR).distinct()
+        firsts = scratch.save(firsts.join(likely, _PAIR, "left_anti"))
+        runs = runs.union(_align(docs, firsts, passages, scratch))
+
+        others = _all_sources(_probes(seen, runs, passages), shingles)
+        others = scratch.save(others.join(likely.union(firsts), _PAIR, "left_anti"))
+        runs = runs.union(_align(docs, others, passages, scratch))
+        return storage.materialize(_listed(runs))
 
 
 def _with_repeated_hash(windows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -152,185 +111,172 @@ def _with_repeated_hash(windows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _match_with_first(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Windows whose hash two documents have, with the first such window's document and shift."""
+    """Rows whose hash two documents have, with the first such document and the hash's ``count``."""
     with Scratch(windows.sparkSession) as early:
         shared = _with_repeated_hash(windows, early)
         firsts = shared.groupBy("hash").agg(
-            F.min(F.struct(*KEY, "centre")).alias("source"), F.max(F.struct(*KEY)).alias("latest")
+            F.min(F.struct(*KEY)).alias("source"),
+            F.max(F.struct(*KEY)).alias("latest"),
+            F.count("*").alias("count"),
         )
-        firsts = firsts.where("source.id != latest.id OR source.version != latest.version")
         # Repeated rows go first: a distinct after the join would keep a hot hash in one task.
-        matches = join_totals(shared.distinct(), firsts, "hash").select(
-            *KEY,
-            "first",
-            "last",
-            F.col("source.id").alias("source_id"),
-            F.col("source.version").alias("source_version"),
-            (F.col("source.centre") - F.col("centre")).alias("shift"),
-        )
-        return scratch.save(matches)
+        matches = join_totals(shared.distinct(), firsts.where("source != latest"), "hash")
+        return scratch.save(matches.select(*windows.columns, "count", *_source_columns()))
+
+
+def _source_columns() -> list[Column]:
+    return [F.col("source")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
 
 
 def _has_source() -> Column:
     return F.expr("id != source_id OR version != source_version")
 
 
-def _blocks_between(first: Column, last: Column) -> Column:
-    numbers = (F.floor(F.greatest(word, F.lit(0)) / _BLOCK).cast("int") for word in (first, last))
-    return F.explode(F.sequence(*numbers))
+def _listed(runs: DataFrame) -> DataFrame:
+    run = F.struct("first", "last", doc_id_of(F.col("source_id")).alias("source_id"))
+    return runs.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
 
 
-def _by_block(intervals: DataFrame) -> DataFrame:
-    begin = F.col("block") * _BLOCK
-    cut = intervals.withColumn("block", _blocks_between(F.col("first"), F.col("last")))
-    return cut.withColumns(
-        {"first": F.greatest("first", begin), "last": F.least("last", begin + _BLOCK - 1)}
-    )
+def _align(docs: DataFrame, pairs: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+    """The runs of each pair's document that repeat its source."""
 
-
-def _covered(intervals: DataFrame, keys: Sequence[str], needed: int) -> DataFrame:
-    """The interval join, as a sweep: per key, where ``needed`` or more intervals overlap."""
-    events = intervals.select(*keys, F.expr("stack(2, first, 1, last + 1, -1) AS (first, step)"))
-    in_order = Window.partitionBy(*keys).orderBy("first", "step")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = events.select(
-        *keys,
-        "first",
-        (F.lead("first").over(in_order) - 1).alias("last"),
-        F.sum("step").over(so_far).alias("depth"),
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for whole in slices(batches):
+            for part in slices([whole], "source_text"):
+                texts = zip(*(_shingles(part[name], passages) for name in ("text", "source_text")))
+                spans = [repeated_shingles(own, source, passages) for own, source in texts]
+                row = np.repeat(np.arange(len(spans)), [len(own) for own in spans])
+                first, end = np.concatenate(spans).T
+                keys = [part[name].take(row) for name in (*KEY, "source_id")]
+                yield [*keys, first, end - passages.length]
+
+    named = pairs.select(*KEY).union(pairs.select(*_SOURCE)).distinct()
+    texts = texts_for(docs, named).dropDuplicates(KEY).select(*KEY, plain_text())
+    with Scratch(docs.sparkSession) as early:
+        texts = early.save(texts)
+        both = pairs.join(texts.toDF(*_SOURCE, "source_text"), _SOURCE).join(texts, KEY)
+        schema = "id long, version long, source_id long, first int, last int"
+        return scratch.save(map_partitions(both, compare, schema))
+
+
+def _unsettled(seeds: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
+    """The seeds whose surroundings no run cuts entirely."""
+    is_settled = F.expr(
+        f"""exists(runs, run -> run.first <= greatest(centre - {passages.reach}, 0)
+        AND run.last + {passages.length} >= least(centre + {passages.reach}, size))"""
     )
-    return stretches.where(f"depth >= {needed} AND first <= last")
-
-
-def _hull(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return intervals.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    joined = seeds.where(_has_source()).join(_listed(runs), KEY, "left")
+    return joined.where(F.col("runs").isNull() | ~is_settled).select(*KEY, "hash", "centre")
 
 
-def _candidates(matches: DataFrame, min_agreeing: int) -> DataFrame:
-    """Pairs of a block and an earlier document's block, and by how many words they are shifted."""
-    alignment = [*_PLACE, *_SOURCE, "shift"]
-    agreed = _hull(_covered(matches.where(_has_source()), alignment, min_agreeing), alignment)
-    source_blocks = _blocks_between(F.expr("first + shift"), F.expr("last + shift"))
-    return agreed.select(*alignment, source_blocks.alias("source_block"))
+def _centres(seeds: DataFrame) -> DataFrame:
+    return seeds.groupBy(*KEY).agg(F.collect_set("centre").alias("centres"))
 
 
-def _read_blocks(docs: DataFrame, wanted: DataFrame, passages: Passages) -> DataFrame:
-    """The ``shingles`` of the wanted blocks. Zeros stand for those beyond the text."""
+def _surroundings(docs: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame:
+    """The ``hash`` of each shingle ``at`` a place near a seed, and of its text's ``content``."""
+    # Words added or left out move a shingle away from where the other text has it.
+    reach = passages.reach + passages.max_gap
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches):
-            shingles, offsets, sizes = _shingles(part["text"], passages)
-            text = pc.list_parent_indices(part["blocks"]).to_numpy()
-            text = text - text[0]
-            block = part["blocks"].flatten().to_numpy().astype(np.int64)
-            at = block[:, None] * _BLOCK - _SLACK + np.arange(passages.block_width)
-            inside = (at >= 0) & (at < sizes[text, None])
-            cells = np.where(inside, shingles.take(at + offsets[text, None], mode="clip"), 0)
-            bounds = np.arange(len(cells) + 1) * cells[0].nbytes
-            keys = [part[name].take(text) for name in KEY]
-            yield [*keys, block, cut_bytes(cells.astype(np.uint64).tobytes(), bounds)]
-
-    listed = wanted.groupBy(*KEY).agg(F.collect_set("block").alias("blocks"))
-    texts = texts_for(docs, listed).dropDuplicates(KEY).select(*KEY, "blocks", plain_text())
-    return map_partitions(texts, cut_out, "id long, version long, block int, shingles binary")
+            places, hashes = [], []
+            for own, centres in zip(_shingles(part["text"], passages), part["centres"].to_pylist()):
+                is_near = np.zeros(len(own), bool)
+                for centre in centres:
+                    is_near[max(centre - reach, 0) : centre + reach] = True
+                places.append(np.flatnonzero(is_near))
+                hashes.append(own[is_near].view(np.int64))
+            row = np.repeat(np.arange(len(places)), [len(own) for own in places])
+            keys = [part[name].take(row) for name in (*KEY, "content")]
+            yield [*keys, np.concatenate(places), np.concatenate(hashes)]
+
+    texts = texts_for(docs, _centres(seeds)).dropDuplicates(KEY)
+    texts = texts.select(*KEY, "centres", F.xxhash64("text").alias("content"), plain_text())
+    return map_partitions(texts, cut_out, "id long, version long, content long, at int, hash long")
+
+
+def _seen_before(shingles: DataFrame, unsettled: DataFrame, passages: Passages) -> DataFrame:
+    """Per document that has enough of them, its shingles ``seen`` in earlier ones, by place."""
+    shingle = F.struct("at", "count", "hash", *_SOURCE)
+    seen = shingles.where(_has_source()).groupBy(*KEY)
+    seen = seen.agg(F.sort_array(F.collect_list(shingle)).alias("seen"))
+    return seen.where(F.size("seen") >= passages.min_shared).join(_centres(unsettled), KEY)
+
+
+def _probes(seen: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
+    """Shingles not cut yet, one of which a source of a further cut has, and who has them first."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in batches:
+            shingles, chosen = part["seen"].flatten(), []
+            places, counts = (shingles.field(name).to_numpy() for name in ("at", "count"))
+            bounds = part["seen"].offsets.to_numpy() - part["seen"].offsets[0].as_py()
+            rows = zip(bounds, bounds[1:], part["centres"].to_pylist(), part["runs"].to_pylist())
+            for low, high, centres, own_runs in rows:
+                own = _rare(places[low:high], counts[low:high], centres, own_runs or [], passages)
+                chosen.append(low + own)
+            if chosen:
+                row = np.repeat(np.arange(len(chosen)), [len(own) for own in chosen])
+                probes = shingles.take(np.concatenate(chosen))
+                keys = [part[name].take(row) for name in KEY]
+                yield [*keys, *(probes.field(name) for name in ("hash", *_SOURCE))]
+
+    schema = "id long, version long, hash long, source_id long, source_version long"
+    return map_partitions(seen.join(_listed(runs), KEY, "left"), choose, schema)
+
+
+def _rare(
+    places: np.ndarray, counts: np.ndarray, centres: list[int], runs: list[dict], passages: Passages
+) -> np.ndarray:
+    """Around each centre, the uncut shingles beyond as many as are too few for a passage."""
+    is_cut, is_rare = np.zeros((2, len(places)), bool)
+    for run in runs:
+        is_cut |= (places >= run["first"]) & (places < run["last"] + passages.length)
+    priority = np.where(is_cut, -np.inf, -counts)
+    around = np.searchsorted(places, np.add.outer(centres, [-passages.reach, passages.reach]))
+    for low, high in set(map(tuple, around.tolist())):
+        order = np.argsort(priority[low:high], kind="stable")
+        is_rare[low + order[passages.min_shared - 1 :]] = True
+    return np.flatnonzero(is_rare & ~is_cut)
+
+
+def _all_sources(probes: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each document with all earlier ones that have a probe; the first stands for equal texts."""
+    sources = shingles.groupBy("hash", "content").agg(F.min(F.struct(*KEY)).alias("source"))
+    pairs = join_totals(probes.select(*KEY, "hash"), sources, "hash")
+    earlier = pairs.where(F.col("source") < F.struct(*KEY))
+    return earlier.select(*KEY, *_source_columns()).distinct()
+
+
+def _hashed(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all runs of words, and per text where its own begin and how many they are."""
+    words = Words(texts, lower=True)
+    padded = np.append(words.hashes(), np.zeros(n_words, np.uint64))
+    return run_hashes(padded, n_words), words.offsets[:-1], words.counts - n_words + 1
 
 
-def _verify(candidates: DataFrame, blocks: DataFrame, passages: Passages) -> DataFrame:
-    """The runs of passages that are similar to their source, and again those that are verbatim."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, "shingles"):
-            own, source = _cells(part["shingles"]), _cells(part["source_shingles"])
-            found = _compare_blocks(own, source, part["offset"].to_numpy(), passages)
-            for verbatim, holds in zip((False, True), found):
-                row, first, last = _runs(holds)
-                begin = part["block"].to_numpy()[row] * _BLOCK
-                keys = [part[name].take(row) for name in _PLACE]
-                kind = np.full(len(row), verbatim)
-                yield [*keys, begin + first, begin + last, part["source_id"].take(row), kind]
-
-    sources = blocks.toDF(*_SOURCE, "source_block", "source_shingles")
-    pairs = candidates.join(sources, [*_SOURCE, "source_block"]).join(blocks, _PLACE)
-    offset = F.expr(f"shift + (block - source_block) * {_BLOCK}").alias("offset")
-    pairs = pairs.select(*_PLACE, "source_id", offset, "shingles", "source_shingles")
-    return map_partitions(pairs, compare, f"{_RUN_COLUMNS}, verbatim boolean")
-
-
-def _compare_blocks(
-    own: np.ndarray, source: np.ndarray, offsets: np.ndarray, passages: Passages
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per block and passage: whether it is similar to the source at the offset, and if equal."""
-    width, length = own.shape[1], passages.length
-    at = np.arange(width) + offsets[:, None]
-    aligned = np.take_along_axis(source, at.clip(0, width - 1), axis=1)
-    aligned[(at < 0) | (at >= width)] = 0
-    own = own[:, _SLACK : width - _SLACK]
-    moves = range(2 * _SLACK + 1)
-    equal = [(own == aligned[:, move : move + own.shape[1]]) & (own != 0) for move in moves]
-    near = np.logical_or.reduce(equal)
-    has_ends = near[:, :_BLOCK] & near[:, length - 1 :]
-    similar = has_ends & (_sliding_sums(near, length) >= passages.min_shared)
-    return similar, _sliding_sums(equal[_SLACK], length) == length
-
-
-def _fingerprint(
-    suspects: DataFrame, blocks: DataFrame, verbatim: DataFrame, passages: Passages
-) -> DataFrame:
-    """Each suspect passage that was not found ``verbatim``, as a window with a hash of it all."""
-
-    def hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, "shingles"):
-            start = part["block"].to_numpy()[:, None] * _BLOCK + np.arange(_BLOCK)
-            first, last = (part[name].to_numpy()[:, None] for name in ("first", "last"))
-            is_open = (start >= first) & (start <= last)
-            for row, found in enumerate(part["found"].to_pylist()):
-                for run in found or ():
-                    is_open[row, run["first"] % _BLOCK : run["last"] % _BLOCK + 1] = False
-            hashes = run_hashes(_cells(part["shingles"])[:, _SLACK:-_SLACK], passages.length)
-            keys = [part[name].take(np.nonzero(is_open)[0]) for name in KEY]
-            yield [*keys, hashes[is_open].view(np.int64), start[is_open]]
-
-    found = verbatim.groupBy(*_PLACE).agg(F.collect_set(F.struct("first", "last")).alias("found"))
-    rows = suspects.join(found, _PLACE, "left").join(blocks, _PLACE)
-    hashed = map_partitions(rows, hash_passages, "id long, version long, hash long, first int")
-    return hashed.withColumns({"last": F.col("first"), "centre": F.col("first")})
-
-
-def _shingles(texts: pa.Array, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingle hashes of all texts, and per text where its own begin and how many they are."""
-    words = Words(texts, lower=True)
-    padded = np.append(words.hashes(), np.zeros(passages.shingle_words, np.uint64))
-    sizes = words.counts - passages.shingle_words + 1
-    return run_hashes(padded, passages.shingle_words), words.offsets[:-1], sizes
+def _shingles(texts: pa.Array, passages: Passages) -> list[np.ndarray]:
+    encoded = texts.dictionary_encode()
+    hashes, offsets, sizes = _hashed(encoded.dictionary, passages.shingle_words)
+    each = [hashes[offset : offset + size] for offset, size in zip(offsets, sizes.clip(min=0))]
+    return [each[code] for code in encoded.indices.to_pylist()]
 
 
 def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    # Hashing half an anchor at a time keeps the windows few and common phrases out of them.
+    anchor_words = passages.anchor + passages.shingle_words - 1
+    n_words = anchor_words // 2 + 1
     for part in slices(batches):
-        shingles, offsets, sizes = _shingles(part["text"], passages)
-        found = []
-        for seed in range(passages.n_hashes):
-            hashes = mix(shingles, seed)
-            text, centre, *starts = compact_windows(hashes, offsets, sizes, passages.length)
-            found.append((text, hashes[offsets[text] + centre].view(np.int64), centre, *starts))
-        text, *columns = map(np.concatenate, zip(*found))
+        hashes, offsets, sizes = _hashed(part["text"], n_words)
+        hashes = mix(hashes)
+        found = compact_windows(hashes, offsets, sizes, anchor_words - n_words + 1)
         # Keeping a document's rows together lets its key compress to almost nothing.
-        order = np.argsort(text, kind="stable")
-        yield [*(part[name].take(text[order]) for name in KEY), *(c[order] for c in columns)]
-
-
-def _cells(blocks: pa.Array) -> np.ndarray:
-    return np.frombuffer(flat_bytes(blocks)[0], np.uint64).reshape(len(blocks), -1)
-
-
-def _sliding_sums(flags: np.ndarray, length: int) -> np.ndarray:
-    totals = np.pad(np.cumsum(flags, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
-    return totals[:, length:] - totals[:, :-length]
-
-
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, first and last column of each run of true values."""
-    row, edge = np.nonzero(np.diff(flags, axis=1, prepend=False, append=False))
-    return row[0::2], edge[0::2], edge[1::2] - 1
+        order = np.argsort(found[0], kind="stable")
+        text, centre, first, last = (column[order] for column in found)
+        keys = [part[name].take(text) for name in KEY]
+        size = sizes[text] + n_words - passages.shingle_words
+        yield [*keys, hashes[offsets[text] + centre].view(np.int64), centre, last - first + 1, size]
 
 
 def _cut_texts(texts: pa.Array, runs: pa.Array, min_words: int) -> pa.Array:
