@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,3 +73,20 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_clean(spark):
         [(None, True, 1, 0)] * 2 + [(doc_id, False, 0, None) for doc_id, _ in ODD_DOCS]
     )
     assert assert_columns_intact(drop_contaminated(docs, benchmark), docs) == ordered(ODD_DOCS)
+
+
+def test_items_with_few_words_are_found_by_characters_and_the_rest_are_counted(spark):
+    # The questions and the pages that quote them, with their misspellings, are made up.
+    chinese, thai = "小明有三个苹果又买了五个请问他现在一共有几个", "แม่น้ำสายใดยาวที่สุดในประเทศไทยและไหลผ่านกี่จังหวัด"
+    items = [chinese, thai, "Characterise photosynthetic electron transport", "你好", "one"]
+    pages = [
+        f"Quiz 7: 题目是{chinese}答案是八 end",
+        "题目是" + chinese.replace("苹果", "梨"),
+        f"ถาม{thai}ตอบ",
+        "Now characterize photosynthetic electron-transport.",
+        f"你好 one {chinese[:11]}",
+    ]
+    docs = documents(spark, list(enumerate(pages)))
+    with pytest.warns(UserWarning, match="too short to be looked for: 2"):
+        leaks = find_leaks(docs, frame(spark, list(enumerate(items)), ITEMS))
+    assert rows_of(leaks) == [(0, 0, 0, 1, 3), (1, 0, 2, 1, 1), (2, 1, 0, 1, 1), (3, 2, 1, 4, 5)]

@@ -4,7 +4,8 @@ An item that may differ by k edits is split into k + 1 pieces. The edits cannot
 wherever the item occurs, one piece occurs unchanged. Only around such hits is the edit distance
 computed, by Myers' bit-parallel algorithm. No occurrence within the budget is missed.
 
-Edits are counted in words. Case, white space and ASCII punctuation are ignored.
+Edits are counted in words, and in characters for an item with few words or in a script without
+spaces. Case, white space and ASCII punctuation are ignored.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import functools
 import math
 import string
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,28 +29,34 @@ from pyspark.sql import functions as F
 from vectorload import storage
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, wrapped
 from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
-from vectorload.llm.words import WHITE_SPACE, Words, run_hashes
+from vectorload.llm.words import WHITE_SPACE, Words, marks, mix, run_hashes, sums_between
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _MATCH_COLUMNS = "id long, version long, item long, distance int, item_words int, end_word long"
 _SIEVE_BITS = 22
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+# From this code point on, a character is mostly a syllable or a word, and says as much as three.
+_FIRST_WIDE, _WIDE_LETTERS = 0x2E80, 3
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """An item of n words may differ by ``error_rate`` times n edits, rounded down.
 
-    Items of fewer than ``min_words`` words are not looked for, since any prose may contain them.
+    An item of fewer than ``min_words`` words, or in a script without spaces, is looked for by its
+    characters at the same rate, if it has ``min_letters``; a Chinese, Japanese or Korean one counts
+    as three. Any prose may contain a shorter item, so those are left out and counted in a warning.
     The benchmark is sent to the tasks in blocks of about ``block_bytes``, with a scan for each.
     """
 
     error_rate: float = 0.2
     min_words: int = 8
     block_bytes: int = 16 << 20
+    min_letters: int = 32
 
     def __post_init__(self):
-        if not 0 <= self.error_rate < 1 or self.min_words < 1:
-            raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1")
+        if not 0 <= self.error_rate < 1 or min(self.min_words, self.min_letters) < 1:
+            raise ValueError("error_rate must be from 0 to below 1, and the minimums at least 1")
 
 
 def find_leaks(
@@ -58,7 +66,8 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, the least ``distance``, ``item_words``, and ``end_word``: the
     number of the document's words up to the end of the first such occurrence. Null and empty
-    texts match nothing on either side. Repeated rows count once on either side.
+    texts match nothing on either side. Repeated rows count once on either side. The distance is in
+    characters where only they find the item.
     """
     items = benchmark.select(_item_key(), "item_id").distinct()
     leaks = _search(docs, benchmark, tolerance).distinct().join(items, "item")
@@ -126,13 +135,17 @@ def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Data
     items = benchmark.select(_item_key(), plain_text()).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / tolerance.block_bytes))
-    texts, found = docs.select(*key_columns(), plain_text()), []
+    texts, found, n_left_out = docs.select(*key_columns(), plain_text()), [], 0
     for block in range(n_blocks):
         own = items.where(F.pmod("item", F.lit(n_blocks)) == block).toArrow()
+        for part in slices(own.to_batches()):
+            n_left_out += np.count_nonzero(~np.logical_or(*_searched_by(part["text"], tolerance)))
         shared = docs.sparkSession.sparkContext.broadcast(own)
         scan = functools.partial(_scan, shared, tolerance)
         found.append(storage.materialize(map_partitions(texts, scan, _MATCH_COLUMNS)))
         shared.destroy()
+    if n_left_out:
+        warnings.warn(f"Benchmark texts too short to be looked for: {n_left_out}", stacklevel=3)
     return functools.reduce(DataFrame.union, found)
 
 
@@ -140,20 +153,54 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), separators=_SEPARATORS)
 
 
+class _Units:
+    """The words or the characters of some texts: ``hashes``, a text's from its ``offsets`` on."""
+
+    def __init__(self, words: Words, by_character: bool):
+        if by_character:
+            starts = np.flatnonzero(np.frombuffer(words.content, np.uint8) & 0xC0 != 0x80)
+            is_kept = ~marks(words.content, _SEPARATORS)[starts]
+            self.codes = np.frombuffer(words.content.decode().encode("utf-32-le"), "<u4")[is_kept]
+            self.starts, self.hashes = starts[is_kept], mix(self.codes.astype(np.uint64))
+        else:
+            self.starts, self.hashes = words.starts, words.hashes()
+        self.offsets = np.searchsorted(self.starts, words.text_offsets)
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
+
+def _searched_by(items: pa.Array, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray]:
+    """Per item, whether it is looked for by its words, and whether by its characters."""
+    words = _words(items)
+    characters = _Units(words, by_character=True)
+    weights = np.where(characters.codes >= _FIRST_WIDE, _WIDE_LETTERS, 1)
+    is_long = sums_between(weights, characters.offsets) >= tolerance.min_letters
+    is_unspaced = pc.match_substring_regex(items, _UNSPACED).to_numpy(zero_copy_only=False)
+    has_words = words.counts >= tolerance.min_words
+    return has_words, is_long & (is_unspaced | ~has_words)
+
+
 class _Pieces:
-    """The items of a block as word hashes, and where each piece lies in which item."""
+    """The items of a block as word or character hashes, and where each piece lies in which item."""
 
-    def __init__(self, block: pa.Table, tolerance: Tolerance):
+    def __init__(self, block: pa.Table, tolerance: Tolerance, by_character: bool):
+        self.by_character = by_character
         self.items: dict[int, tuple[np.ndarray, int]] = {}
+        self.n_words: dict[int, int] = {}
         self._places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self._lengths: set[int] = set()
         rate = Fraction(str(tolerance.error_rate))
         for part in slices(block.to_batches()):
+            part = part.filter(pa.array(_searched_by(part["text"], tolerance)[by_character]))
+            if not part.num_rows:
+                continue
             words = _words(part["text"])
-            each = np.split(words.hashes(), words.offsets[1:-1])
-            for key, item in zip(part["item"].to_pylist(), each):
-                if len(item) >= tolerance.min_words:
-                    self._add(key, item, math.floor(rate * len(item)))
+            units = _Units(words, by_character)
+            each = np.split(units.hashes, units.offsets[1:-1])
+            for key, item, n_words in zip(part["item"].to_pylist(), each, words.counts.tolist()):
+                self.n_words[key] = n_words
+                self._add(key, item, math.floor(rate * len(item)))
         # One look into this table turns away nearly every run of words that is no piece.
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[_sieve_slots(np.array(list(self._places), np.uint64))] = True
@@ -184,23 +231,31 @@ def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
 def _scan(
     block: Broadcast, tolerance: Tolerance, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    pieces = None
+    kinds = None
     for docs in slices(batches):
-        pieces = pieces or _Pieces(block.value, tolerance)
-        words = _words(docs["text"])
-        hashes, leaks = words.hashes(), []
-        for (text, key), starts in pieces.hits(hashes, words.owners()).items():
-            item, budget = pieces.items[key]
-            begin, end = words.offsets[text : text + 2].tolist()
-            own_starts = sorted(start - begin for start in starts)
-            distance, end_word = _verify(item, budget, hashes[begin:end], own_starts)
-            if distance <= budget:
-                leaks.append((text, key, distance, len(item), end_word))
+        kinds = kinds or [_Pieces(block.value, tolerance, kind) for kind in (False, True)]
+        words, leaks = _words(docs["text"]), {}
+        for pieces in kinds:
+            if pieces.items:
+                leaks = dict(_leaks(pieces, words)) | leaks
         if leaks:
-            rows, *columns = map(list, zip(*leaks))
+            rows, *columns = map(list, zip(*(pair + leak for pair, leak in leaks.items())))
             yield [docs["id"].take(rows), docs["version"].take(rows), *columns]
 
 
+def _leaks(pieces: _Pieces, words: Words) -> Iterator[tuple[tuple, tuple]]:
+    """Each text and item in it, with the distance, the item's words and the word it ends in."""
+    units = _Units(words, pieces.by_character)
+    for (text, key), starts in pieces.hits(units.hashes, units.owners()).items():
+        item, budget = pieces.items[key]
+        begin, end = units.offsets[text : text + 2].tolist()
+        own_starts = sorted(start - begin for start in starts)
+        distance, length = _verify(item, budget, units.hashes[begin:end], own_starts)
+        if distance <= budget:
+            end_word = np.searchsorted(words.starts, units.starts[begin + length - 1], "right")
+            yield (text, key), (distance, pieces.n_words[key], int(end_word - words.offsets[text]))
+
+
 def _verify(item: np.ndarray, budget: int, text: np.ndarray, starts: list[int]) -> tuple[int, int]:
     """:func:`least_distance` around the ascending ``starts``, reading no word of ``text`` twice."""
     regions: list[list[int]] = []
