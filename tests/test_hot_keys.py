@@ -132,6 +132,16 @@ def test_a_hot_run_is_collapsed_before_it_is_sent_and_the_newest_message_wins(
     assert held == dict(rows_of(rows.groupBy("key").max("stars")))
 
 
+def test_sparse_offsets_are_summarised_a_full_stretch_of_rows_at_a_time(spark):
+    rows = spark.range(1000).selectExpr(
+        "'t' topic", "0L shard_no", "id * id * id * 1000000 offset_no", "string(id) object_id"
+    )
+    cuts = batching.find_cuts(rows, size=4, width=100)
+    segments = batching.with_segments(rows, cuts, width=100).groupBy("first_batch_no").count()
+    expected = [(1, 4), *((2 + 25 * number, 100) for number in range(9)), (227, 96)]
+    assert rows_of(segments) == ordered(expected)
+
+
 def test_ids_that_never_repeat_are_cut_into_batches_without_python(spark):
     rows = spark.range(50).selectExpr("'t' topic", "id % 2 shard_no", "id * id offset_no")
     segmented = batching.with_even_segments(rows, size=4, width=9)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +24,8 @@ SEGMENT = [*SHARD, "first_batch_no"]
 
 _STRETCH = [*SHARD, "stretch"]
 _STRETCH_FIELDS = [("topic", pa.string()), ("shard_no", pa.int64()), ("stretch", pa.int64())]
+# Sizes are added up in groups of 2 ** _GROUP_BITS neighbours; so many levels span all offsets.
+_GROUP_BITS, _GROUP_LEVELS = 16, 2
 
 # A stretch's first ids, each with what follows if a batch closes where it is first seen: how many
 # more batches close in the stretch, and how many ids are left open. Those are its last ids.
@@ -50,15 +52,41 @@ def find_cuts(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataF
     begins can only close on the first sight of one of the stretch's first ``size`` ids. Every
     stretch is summarised in parallel for each of these cases. One pass over a shard's summaries
     then picks the cases that come true.
+
+    Where offsets are sparse, neighbouring stretches are joined by row number and share their cut,
+    so that a shard has one summary per ``width`` rows, and none stands for twice as many.
     """
-    return (
-        rows.select(*POSITION, stretch_of_offset(width).alias("stretch"), "object_id")
+    ranged = rows.select(*POSITION, stretch_of_offset(width).alias("stretch"), "object_id")
+    joined = _with_rows_before(ranged.groupBy(*_STRETCH).count(), _GROUP_LEVELS).select(
+        *_STRETCH, F.expr(f"rows_before div {int(width)}").alias("joined")
+    )
+    cuts = (
+        ranged.join(joined, _STRETCH)
+        .select(*POSITION, F.col("joined").alias("stretch"), "object_id")
         .groupBy(*_STRETCH)
         .applyInArrow(lambda stretch: _summarise(stretch, size), from_arrow_schema(_SUMMARY))
         .repartition(*SHARD)
         .sortWithinPartitions(*_STRETCH)
         .mapInArrow(functools.partial(_place_cuts, size=size), from_arrow_schema(_CUT))
     )
+    cuts = cuts.withColumnRenamed("stretch", "joined")
+    return joined.join(cuts, [*SHARD, "joined"]).drop("joined")
+
+
+def _with_rows_before(sizes: DataFrame, levels: int) -> DataFrame:
+    """Add up each stretch's ``count`` over its shard, with a bounded group in every window."""
+    group = F.shiftright("stretch", _GROUP_BITS) if levels else F.lit(0)
+    in_order = Window.partitionBy(*SHARD, "group").orderBy("stretch")
+    grouped = sizes.withColumn("group", group)
+    inside = grouped.withColumn("rows_before", F.sum("count").over(in_order) - F.col("count"))
+    if not levels:
+        return inside
+    totals = grouped.groupBy(*SHARD, F.col("group").alias("stretch"))
+    above = _with_rows_before(totals.agg(F.sum("count").alias("count")), levels - 1)
+    starts = above.selectExpr(*SHARD, "stretch AS group", "rows_before AS start")
+    return inside.join(starts, [*SHARD, "group"]).selectExpr(
+        *_STRETCH, "start + rows_before AS rows_before"
+    )
 
 
 def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS) -> DataFrame:
@@ -66,7 +94,7 @@ def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS
 
     The stretches in which no batch closes all feed one batch, however many they are. There the
     rows of an id are collapsed into the last, which gets their message_count and first_offset. So
-    a segment has at most two stretches of rows and one more row per id of a batch.
+    a segment has at most two joined stretches of rows and one more row per id of a batch.
     """
     stretched = rows.withColumn("stretch", stretch_of_offset(width))
     is_cut = F.col("cut_after").isNotNull()
