@@ -53,7 +53,9 @@ def slices(
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | T.StructType,
 ) -> DataFrame:
     """``mapInArrow`` for ``work`` that yields plain columns, in the order of ``schema``.
 
@@ -62,7 +64,7 @@ def map_partitions(
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    struct = T.StructType.fromDDL(schema)
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,16 +83,19 @@ def map_texts(
 ) -> DataFrame:
     """Per row, the columns in ``keep`` and those that ``compute`` derives from its text.
 
-    Each task works with its own copy of ``compute``, which may therefore remember things.
+    Each task works with its own copy of ``compute``, which may therefore remember things. An
+    ``added`` column replaces a kept one of its name.
     """
-    rows = docs.select(*keep, plain_text())
-    kept = [f"`{name}` {kind}" for name, kind in rows.dtypes[:-1]]
+    outputs = T.StructType.fromDDL(added)
+    rows = docs.select(F.struct(*keep).alias("kept"), plain_text())
+    kept = [f for f in rows.schema["kept"].dataType if f.name.lower() not in outputs.names]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches):
-            yield [*part.columns[:-1], *compute(part["text"])]
+            yield [*(part["kept"].field(f.name) for f in kept), *compute(part["text"])]
 
-    return map_partitions(rows, work, ", ".join([*kept, added]))
+    fields = [T.StructField(f.name, f.dataType) for f in (*kept, *outputs)]
+    return map_partitions(rows, work, T.StructType(fields))
 
 
 def once_per_worker(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
