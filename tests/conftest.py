@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.helpers import EMPTY, NOTE
-from vectorload import ObjectTable
+from vectorload import ObjectTable, configure
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    return configure(session)
 
 
 @pytest.fixture(scope="session")

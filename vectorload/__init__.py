@@ -21,6 +21,7 @@ from vectorload.plans.ordered import load_by_shard
 from vectorload.plans.recovery import redeliver, resume
 from vectorload.plans.restore import restore
 from vectorload.plans.sync import sync
+from vectorload.session import configure
 from vectorload.sinks.client import Client
 from vectorload.sinks.data_source import register
 from vectorload.sinks.delivery import Delivery, read_receipts
@@ -42,6 +43,7 @@ __all__ = [
     "Property",
     "SchemaMismatchError",
     "UnsupportedTypeError",
+    "configure",
     "define_class",
     "load",
     "load_by_shard",

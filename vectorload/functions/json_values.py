@@ -44,11 +44,9 @@ _DEEPEST_NESTING = 1000
 def with_json(rows: DataFrame, name: str, text: Column, *, signed_zeros: bool = False) -> DataFrame:
     """Add ``text`` as the variant column ``name``.
 
-    It is null unless the text is exactly one standard JSON value. Of a repeated key the last
-    value counts. ``signed_zeros`` keeps the sign of -0.0, at the price of a search of the text.
+    It is null unless the text is exactly one standard JSON value. For repeated keys see
+    ``session``. ``signed_zeros`` keeps the sign of -0.0, at the price of a search of the text.
     """
-    # Spark's parser takes this from the session when the plan runs, and in no other way.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if signed_zeros:
         respelled = F.regexp_replace(text, _UP_TO_NEGATIVE_ZERO, "$0e0")
         text = F.when(text.rlike(_NEGATIVE_ZERO), respelled).otherwise(text)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorload.session import configure
 from vectorload.sources.parquet import stream_parquet
 
 SCHEMAS = {
@@ -61,6 +62,7 @@ _BACKLOG_BYTES_PER_CORE = 256 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    configure(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(_path(data_dir, name))
 
@@ -72,7 +74,7 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream from its first row on, in micro-batches of bounded size."""
     path, limit = _path(data_dir, name), str(micro_batch_bytes(spark))
-    return stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=limit)
+    return stream_parquet(configure(spark), path, SCHEMAS[name], maxBytesPerTrigger=limit)
 
 
 def stream_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
