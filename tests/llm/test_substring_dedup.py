@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from vectorload.llm.compact_windows import compact_windows
+from vectorload.llm.compact_windows import compact_windows, signature_windows
 from vectorload.llm.substring_dedup import Passages, cut_repeated_passages, repeated_passages
 from vectorload.llm.words import mix, offsets_of
 
@@ -38,6 +38,21 @@ def test_windows_give_every_subsequence_its_min_hash_once(texts, length):
     ]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 12), max_size=60), st.integers(1, 8), st.integers(1, 4))
+def test_subsequences_share_a_signature_if_all_their_min_hashes_agree(values, length, n_hashes):
+    shingles = mix(np.array(values, np.uint64))
+    bounds = np.array([0]), np.array([len(values)])
+    _, firsts, signatures, _ = signature_windows(shingles, *bounds, length, n_hashes)
+    starts = range(len(values) - length + 1)
+    found = [signatures[np.searchsorted(firsts, start, "right") - 1] for start in starts]
+    expected = [
+        tuple(mix(shingles[start : start + length], seed).min() for seed in range(n_hashes))
+        for start in starts
+    ]
+    assert len(set(found)) == len(set(expected)) == len(set(zip(found, expected)))
+
+
 def plainly_kept_words(rows, min_words):
     seen = set()
     for doc_id, content in sorted(rows):

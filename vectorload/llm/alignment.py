@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from vectorload.llm.words import offsets_of, run_hashes
+from vectorload.llm.words import offsets_of
 
 
 @dataclass(frozen=True)
@@ -23,15 +23,21 @@ class Passages:
     A passage has ``min_words`` words or more, with A-Z lower-cased. It begins and ends with a
     shingle of ``shingle_words`` words that the source has too, and as a whole it has a Jaccard
     index of ``threshold`` with the source, counting the shingles that both have in the same order.
+
+    Two places are compared if their windows agree under ``n_hashes`` min-hashes. More of them make
+    more windows and fewer chance matches; they do not change what counts as a passage.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
+    n_hashes: int = 3
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.min_words or not 0 < self.threshold <= 1:
             raise ValueError("Need 1 <= shingle_words <= min_words, and a threshold in (0, 1]")
+        if self.n_hashes < 1:
+            raise ValueError("Need at least one hash")
 
     @property
     def length(self) -> int:
@@ -61,42 +67,72 @@ class Passages:
         longest = (max(self.min_shared, n * per_edit) / (n + 1) for n in range(1, self.length + 1))
         return min(math.ceil(min(longest)), self.length)
 
-    @property
+    @functools.cached_property
     def reach(self) -> int:
-        """How many shingles to either side of an anchor are its surroundings."""
-        return self.length + self.max_gap
-
-
-def repeated_shingles(own: np.ndarray, source: np.ndarray, passages: Passages) -> np.ndarray:
-    """The first and end shingle, in a row each, of the spans of ``own`` that repeat ``source``."""
-    if len(own) >= passages.length and np.array_equal(own, source):
-        return np.array([[0, len(own)]])
-    anchors, theirs = run_hashes(own, passages.anchor), run_hashes(source, passages.anchor)
-    order = np.argsort(theirs, kind="stable")
-    low, high = (np.searchsorted(theirs[order], anchors, side) for side in ("left", "right"))
-    # Most anchors occur once, and then one stands for all that follow it in the same run.
-    is_single, place = high - low == 1, np.append(order, 0)[low]
-    is_new = high > low
-    is_new[1:] &= ~(is_single[1:] & is_single[:-1] & (np.diff(place) == 1))
-    spans, is_cut, followed = [], np.zeros(len(own), bool), set()
-    for at in np.flatnonzero(is_new).tolist():
-        if not is_single[at] and is_cut[max(at - passages.reach, 0) : at + passages.reach].all():
+        """How far from a shingle a passage can end, if no shorter one holds that shingle."""
+        return 2 * self.length + self.max_gap
+
+
+def repeated_shingles(
+    own: np.ndarray, source: np.ndarray, seeds: np.ndarray, passages: Passages
+) -> set[tuple[int, int, bool]]:
+    """The passages of ``own`` that repeat ``source``: first and end shingle, and whether verbatim.
+
+    ``seeds`` has a row with the place in both for some equal shingles, in ascending order; a chain
+    is followed from each. The verbatim passages inside a near one are listed too.
+    """
+    found, is_cut, length = set(), bytearray(len(own)), passages.length
+    # For each shift between the two texts, how far in ``own`` it has been followed.
+    followed: dict[int, int] = {}
+
+    def is_done(at: int, start: int) -> bool:
+        if at < followed.get(start - at, 0):
+            return True
+        return is_cut.find(0, max(at - length, 0), at + length) < 0
+
+    for at, near in seeds.tolist():
+        if is_done(at, near):
             continue
-        places = order[low[at] : high[at]]
-        if at:
-            places = places[(places == 0) | (source[places - 1] != own[at - 1])]
-        for start in places.tolist():
-            if (at, start) not in followed:
-                chain = _chain(own, source, at, start, passages.max_gap)
-                followed.update(run[:2] for run in chain)
-                for first, end in _similar_parts(chain, passages):
-                    is_cut[first:end] = True
-                    spans.append((first, end))
-    return np.array(spans, np.int64).reshape(-1, 2)
+        # A shingle that recurs within a window may be its centre at either place.
+        low = max(near - passages.anchor, 0)
+        starts = low + np.flatnonzero(source[low : near + passages.anchor] == own[at])
+        for start in starts.tolist():
+            if is_done(at, start):
+                continue
+            chain = _chain(own, source, at, start, passages.max_gap)
+            followed.update((theirs - first, first + size) for first, theirs, size in chain)
+            verbatim = [(first, first + size) for first, _, size in chain if size >= length]
+            for first, end in verbatim + (_similar_parts(chain, passages) if chain[1:] else []):
+                is_cut[first:end] = b"\1" * (end - first)
+                found.add((first, end, (first, end) in verbatim))
+    return found
+
+
+def possible_passages(places: np.ndarray, passages: Passages) -> list[slice]:
+    """The stretches of ascending ``places`` that could be passages, if a source had those shingles.
+
+    That source is taken to be the kindest one, in which an edit costs the fewest shingles.
+    """
+    if len(places) < passages.min_shared:
+        return []
+    bounds = np.flatnonzero(np.diff(places, prepend=-2, append=-2) != 1)
+    at, size = places[bounds[:-1]], np.diff(bounds)
+    least, gaps = passages.shingle_words - 1, np.diff(at) - size[:-1]
+    missing = np.maximum(gaps, least) + least - gaps
+    # No number of shared shingles makes up for a gap that a chain does not cross.
+    missing[gaps + missing > passages.max_gap] = len(places) * (passages.max_gap + 1)
+    chain = np.column_stack([at, offsets_of(size[:-1] + missing), size])
+    stretches: list[slice] = []
+    for low, high in np.searchsorted(places, _similar_parts(chain, passages)).tolist():
+        overlaps = stretches and low < stretches[-1].stop
+        stretches.append(slice(stretches.pop().start if overlaps else low, high))
+    return stretches
 
 
 def _chain(own: np.ndarray, source: np.ndarray, at: int, start: int, max_gap: int) -> list[tuple]:
-    """The runs around the one that begins here, each as its place in both texts and its size."""
+    """The runs around two equal shingles, each as its place in both texts and its size."""
+    behind = _equal_start(own[:at][::-1], source[:start][::-1])
+    at, start = at - behind, start - behind
     before = _follow(own[:at][::-1], source[:start][::-1], max_gap)
     after = _follow(own[at:], source[start:], max_gap)
     chain = [(at - i - size, start - j - size, size) for i, j, size in reversed(before)]
@@ -105,23 +141,30 @@ def _chain(own: np.ndarray, source: np.ndarray, at: int, start: int, max_gap: in
 
 def _follow(own: np.ndarray, source: np.ndarray, max_gap: int) -> list[tuple]:
     runs, i, j = [], 0, 0
-    while True:
-        skipped, missing = np.nonzero(own[i : i + max_gap + 1, None] == source[j : j + max_gap + 1])
-        gaps = skipped + missing
-        if not len(gaps) or gaps.min() > max_gap:
-            return runs
-        i, j = i + int(skipped[gaps.argmin()]), j + int(missing[gaps.argmin()])
-        size = min(len(own) - i, len(source) - j)
-        differs = own[i : i + size] != source[j : j + size]
-        size = int(differs.argmax()) if differs.any() else size
+    while i < len(own) and j < len(source):
+        if own[i] != source[j]:
+            is_equal = own[i : i + max_gap + 1, None] == source[j : j + max_gap + 1]
+            skipped, missing = is_equal.nonzero()
+            gaps = skipped + missing
+            if not len(gaps) or gaps[nearest := gaps.argmin()] > max_gap:
+                break
+            i, j = i + int(skipped[nearest]), j + int(missing[nearest])
+        size = _equal_start(own[i:], source[j:])
         runs.append((i, j, size))
         i, j = i + size, j + size
+    return runs
+
+
+def _equal_start(one: np.ndarray, other: np.ndarray) -> int:
+    size = min(len(one), len(other))
+    first = (one[:size] != other[:size]).tobytes().find(1)
+    return size if first < 0 else first
 
 
-def _similar_parts(chain: list[tuple], passages: Passages) -> list[tuple[int, int]]:
+def _similar_parts(chain: list[tuple] | np.ndarray, passages: Passages) -> list[tuple[int, int]]:
     """From each run the longest part of ``chain`` that is a passage, unless another holds it."""
     at, start, size = np.array(chain).T
-    shared, allowance = offsets_of(size)[:-1], float(passages.allowance)
+    shared, allowance = size.cumsum() - size, float(passages.allowance)
     # A part is similar enough if the balance at its end is no lower than at its beginning.
     opening = shared * allowance - (at + start - 2 * shared)
     best_ahead = np.maximum.accumulate((opening + size * allowance)[::-1])

@@ -5,13 +5,16 @@ are the trees of what lies to its left and right. Every subsequence that lies wi
 and contains the node has that node's hash as its min-hash. So the nodes whose span reaches a given
 length stand for all subsequences of that length, and there are only about 2 / length of them per
 shingle (Peng, Wang and Deng, 2023).
+
+Each hash function gives its own windows. Where one window of each overlaps, all subsequences have
+the same min-hashes under all of them: the same *signature*.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from vectorload.llm.words import ranks_within
+from vectorload.llm.words import mix, ranks_within, run_hashes
 
 _LOW_HALF = np.uint64(2**32 - 1)
 # Equal hashes are ordered by their scrambled place, so that repetitive text gives a shallow tree.
@@ -44,3 +47,25 @@ def compact_windows(
         is_long = high - low >= length
         text, low, high = np.repeat(text, 2)[is_long], low[is_long], high[is_long]
     return tuple(map(np.concatenate, zip(*nodes)))
+
+
+def signature_windows(
+    shingles: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, length: int, n_hashes: int
+) -> tuple[np.ndarray, ...]:
+    """The interval join of the :func:`compact_windows` under ``n_hashes`` hash functions.
+
+    Returns arrays of text, first, signature and centre, in order. The subsequences that start from
+    first up to the next window have that signature, and their first min-hash at the centre.
+    """
+    firsts, centres = [], []
+    for seed in range(n_hashes):
+        text, centre, first, _ = compact_windows(mix(shingles, seed), offsets, sizes, length)
+        # The windows of one tree tile the text, and their centres ascend with them.
+        firsts.append(np.sort(offsets[text] + first))
+        centres.append(np.sort(offsets[text] + centre))
+    starts = np.flatnonzero(np.bincount(np.concatenate(firsts)))
+    covering = [np.searchsorted(own, starts, "right") - 1 for own in firsts]
+    minima = np.column_stack([own[windows] for own, windows in zip(centres, covering)])
+    text = np.searchsorted(offsets, starts, "right") - 1
+    signatures = run_hashes(shingles[minima], n_hashes)[:, 0]
+    return text, starts - offsets[text], signatures, minima[:, 0] - offsets[text]

@@ -1,14 +1,17 @@
 """Finding and cutting passages that an earlier document has too, verbatim or nearly so.
 
-1. A passage can have only few edits, so it has a verbatim run of a known length: its anchor.
-   :mod:`compact_windows` groups a text's runs of that length by their min-hash, and a window whose
-   min-hash an earlier document has is a seed.
-2. A document is aligned with those that are first to have many of its seeds. That settles copies,
-   and a passage in a million documents makes a million matches and no pairs.
-3. Around the seeds that are not settled, the shingles that earlier documents have are counted. A
-   source must share many, so it has one that is not among the most frequent: a probe.
-4. A document is aligned with the first to have each probe, and with every earlier text that has a
-   probe which is still not cut then. So no document can hide the true source.
+1. :mod:`compact_windows` groups all subsequences of a text by their signature under several
+   min-hashes. They are as long as the stretch that every passage has without an edit, so a passage
+   and its source always have a pair of windows on which all the hashes agree.
+2. Windows are joined on their signature. Those that share one are a class, represented by the
+   first: a passage in a million documents makes a million matches, and no pairs.
+3. :mod:`spans` gathers a document's matches with one source into candidate spans, ships only those,
+   and judges each as a whole.
+4. A window that its representative does not explain may repeat another member of its class.
+   :mod:`crowds` finds these members, and their spans are judged in the same way.
+
+Every cut is verified. Every verbatim repeat is cut, and no two similar passages both stay. What may
+stay is a near repeat of text that is itself cut from the earlier document.
 """
 
 from __future__ import annotations
@@ -18,21 +21,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.functions.columns import evaluate_once
-from vectorload.llm.alignment import Passages, repeated_shingles
-from vectorload.llm.compact_windows import compact_windows
-from vectorload.llm.identity import KEY, doc_id_of, key_columns, texts_for, wrapped
-from vectorload.llm.joins import join_totals
+from vectorload.llm import crowds, spans
+from vectorload.llm.alignment import Passages
+from vectorload.llm.compact_windows import signature_windows
+from vectorload.llm.identity import KEY, doc_id_of, key_columns, wrapped
+from vectorload.llm.joins import join_totals, with_repeated_hash
 from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
-from vectorload.llm.words import Words, mix, run_hashes
+from vectorload.llm.words import Words, run_hashes
 from vectorload.storage import Scratch
 
-_SOURCE = ["source_id", "source_version"]
-_PAIR = [*KEY, *_SOURCE]
 _CUT_TYPE = """struct<text string, n_removed_words long,
     removed array<struct<start long, end long, source_id long>>>"""
 
@@ -46,7 +48,9 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
 
     The document with the smallest id keeps a passage; a null id is last, and different texts under
     one id are ordered by their hash. Repeats within one document stay. Rows equal in id and text
-    are one document and get the same result. Null, empty and short texts are left as they are.
+    are one document and get the same result. Null, empty and short texts are left as they are,
+    and an empty table gives no rows. Time is linear in a text's length, even if it is repetitive.
+    Other columns are not read.
     """
     return _with_cuts(docs.select("doc_id", "text"), passages).select("row.doc_id", "cut.*")
 
@@ -67,7 +71,7 @@ def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
 
     @F.arrow_udf(_CUT_TYPE)
     def cut_texts(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        return _cut_texts(texts, runs, passages.min_words)
+        return _cut_texts(texts, runs, passages.shingle_words)
 
     rows = wrapped(docs).join(_find_runs(docs, passages), KEY, "left")
     is_cut, text = F.col("runs").isNotNull(), F.col("row.text")
@@ -77,211 +81,52 @@ def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _find_runs(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Per document with a repeat, the ``runs`` of words at which a repeated passage starts."""
+    """Per document with a repeat, the ``runs`` of shingles that repeat an earlier document."""
     with Scratch(docs.sparkSession) as scratch:
-        windows = map_partitions(
-            docs.select(*key_columns(), plain_text()),
-            functools.partial(_windows, passages),
-            "id long, version long, hash long, centre int, width int, size int",
-        )
-        seeds = _match_with_first(windows, scratch)
-        widths = seeds.where(_has_source()).groupBy(*_PAIR).agg(F.sum("width").alias("width"))
-        likely = scratch.save(widths.where(F.col("width") >= passages.length).select(*_PAIR))
-        runs = _align(docs, likely, passages, scratch)
-
-        unsettled = scratch.save(_unsettled(seeds, runs, passages))
-        met = join_totals(seeds, unsettled.select("hash").distinct(), "hash", "left_semi")
-        shingles = _match_with_first(_surroundings(docs, met, passages), scratch)
-        seen = scratch.save(_seen_before(shingles, unsettled, passages))
-        firsts = _probes(seen, runs, passages).select(*_PAIR).distinct()
-        firsts = scratch.save(firsts.join(likely, _PAIR, "left_anti"))
-        runs = runs.union(_align(docs, firsts, passages, scratch))
-
-        others = _all_sources(_probes(seen, runs, passages), shingles)
-        others = scratch.save(others.join(likely.union(firsts), _PAIR, "left_anti"))
-        runs = runs.union(_align(docs, others, passages, scratch))
-        return storage.materialize(_listed(runs))
-
-
-def _with_repeated_hash(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    with Scratch(windows.sparkSession) as early:
-        windows = early.save(windows)
-        repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
-        return scratch.save(join_totals(windows, repeated, "hash", "left_semi"))
-
-
-def _match_with_first(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows whose hash two documents have, with the first such document and the hash's ``count``."""
-    with Scratch(windows.sparkSession) as early:
-        shared = _with_repeated_hash(windows, early)
-        firsts = shared.groupBy("hash").agg(
-            F.min(F.struct(*KEY)).alias("source"),
-            F.max(F.struct(*KEY)).alias("latest"),
+        matches = _match_windows(docs, passages, scratch)
+        words = scratch.save(spans.word_codes(docs, matches))
+        verify = functools.partial(spans.verify, words=words, passages=passages, scratch=scratch)
+        runs = verify(matches)
+
+        shingles = crowds.shingles_in_doubt(matches, runs, words, passages, scratch)
+        for find_sources in (crowds.first_and_typical_sources, crowds.kept_sources):
+            runs = runs.union(verify(find_sources(shingles, runs, passages, scratch)))
+        run = F.struct("first", "end", doc_id_of(F.col("source_id")).alias("source_id"))
+        return storage.materialize(runs.groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
+
+
+def _match_windows(docs: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+    """Windows whose signature two documents have, with the first of them and how many they are."""
+    windows = map_partitions(
+        docs.select(*key_columns(), plain_text()),
+        functools.partial(_windows, passages),
+        "id long, version long, at int, hash long",
+    )
+    with Scratch(docs.sparkSession) as early:
+        shared = with_repeated_hash(windows, early)
+        classes = shared.groupBy("hash").agg(
+            F.min(spans.place()).alias("source"),
             F.count("*").alias("count"),
+            (F.min("version") < F.max("version")).alias("is_shared"),
         )
-        # Repeated rows go first: a distinct after the join would keep a hot hash in one task.
-        matches = join_totals(shared.distinct(), firsts.where("source != latest"), "hash")
-        return scratch.save(matches.select(*windows.columns, "count", *_source_columns()))
-
-
-def _source_columns() -> list[Column]:
-    return [F.col("source")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
-
-
-def _has_source() -> Column:
-    return F.expr("id != source_id OR version != source_version")
-
-
-def _listed(runs: DataFrame) -> DataFrame:
-    run = F.struct("first", "last", doc_id_of(F.col("source_id")).alias("source_id"))
-    return runs.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
-
-
-def _align(docs: DataFrame, pairs: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
-    """The runs of each pair's document that repeat its source."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for whole in slices(batches):
-            for part in slices([whole], "source_text"):
-                texts = zip(*(_shingles(part[name], passages) for name in ("text", "source_text")))
-                spans = [repeated_shingles(own, source, passages) for own, source in texts]
-                row = np.repeat(np.arange(len(spans)), [len(own) for own in spans])
-                first, end = np.concatenate(spans).T
-                keys = [part[name].take(row) for name in (*KEY, "source_id")]
-                yield [*keys, first, end - passages.length]
-
-    named = pairs.select(*KEY).union(pairs.select(*_SOURCE)).distinct()
-    texts = texts_for(docs, named).dropDuplicates(KEY).select(*KEY, plain_text())
-    with Scratch(docs.sparkSession) as early:
-        texts = early.save(texts)
-        both = pairs.join(texts.toDF(*_SOURCE, "source_text"), _SOURCE).join(texts, KEY)
-        schema = "id long, version long, source_id long, first int, last int"
-        return scratch.save(map_partitions(both, compare, schema))
-
-
-def _unsettled(seeds: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
-    """The seeds whose surroundings no run cuts entirely."""
-    is_settled = F.expr(
-        f"""exists(runs, run -> run.first <= greatest(centre - {passages.reach}, 0)
-        AND run.last + {passages.length} >= least(centre + {passages.reach}, size))"""
-    )
-    joined = seeds.where(_has_source()).join(_listed(runs), KEY, "left")
-    return joined.where(F.col("runs").isNull() | ~is_settled).select(*KEY, "hash", "centre")
-
-
-def _centres(seeds: DataFrame) -> DataFrame:
-    return seeds.groupBy(*KEY).agg(F.collect_set("centre").alias("centres"))
-
-
-def _surroundings(docs: DataFrame, seeds: DataFrame, passages: Passages) -> DataFrame:
-    """The ``hash`` of each shingle ``at`` a place near a seed, and of its text's ``content``."""
-    # Words added or left out move a shingle away from where the other text has it.
-    reach = passages.reach + passages.max_gap
-
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches):
-            places, hashes = [], []
-            for own, centres in zip(_shingles(part["text"], passages), part["centres"].to_pylist()):
-                is_near = np.zeros(len(own), bool)
-                for centre in centres:
-                    is_near[max(centre - reach, 0) : centre + reach] = True
-                places.append(np.flatnonzero(is_near))
-                hashes.append(own[is_near].view(np.int64))
-            row = np.repeat(np.arange(len(places)), [len(own) for own in places])
-            keys = [part[name].take(row) for name in (*KEY, "content")]
-            yield [*keys, np.concatenate(places), np.concatenate(hashes)]
-
-    texts = texts_for(docs, _centres(seeds)).dropDuplicates(KEY)
-    texts = texts.select(*KEY, "centres", F.xxhash64("text").alias("content"), plain_text())
-    return map_partitions(texts, cut_out, "id long, version long, content long, at int, hash long")
-
-
-def _seen_before(shingles: DataFrame, unsettled: DataFrame, passages: Passages) -> DataFrame:
-    """Per document that has enough of them, its shingles ``seen`` in earlier ones, by place."""
-    shingle = F.struct("at", "count", "hash", *_SOURCE)
-    seen = shingles.where(_has_source()).groupBy(*KEY)
-    seen = seen.agg(F.sort_array(F.collect_list(shingle)).alias("seen"))
-    return seen.where(F.size("seen") >= passages.min_shared).join(_centres(unsettled), KEY)
-
-
-def _probes(seen: DataFrame, runs: DataFrame, passages: Passages) -> DataFrame:
-    """Shingles not cut yet, one of which a source of a further cut has, and who has them first."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in batches:
-            shingles, chosen = part["seen"].flatten(), []
-            places, counts = (shingles.field(name).to_numpy() for name in ("at", "count"))
-            bounds = part["seen"].offsets.to_numpy() - part["seen"].offsets[0].as_py()
-            rows = zip(bounds, bounds[1:], part["centres"].to_pylist(), part["runs"].to_pylist())
-            for low, high, centres, own_runs in rows:
-                own = _rare(places[low:high], counts[low:high], centres, own_runs or [], passages)
-                chosen.append(low + own)
-            if chosen:
-                row = np.repeat(np.arange(len(chosen)), [len(own) for own in chosen])
-                probes = shingles.take(np.concatenate(chosen))
-                keys = [part[name].take(row) for name in KEY]
-                yield [*keys, *(probes.field(name) for name in ("hash", *_SOURCE))]
-
-    schema = "id long, version long, hash long, source_id long, source_version long"
-    return map_partitions(seen.join(_listed(runs), KEY, "left"), choose, schema)
-
-
-def _rare(
-    places: np.ndarray, counts: np.ndarray, centres: list[int], runs: list[dict], passages: Passages
-) -> np.ndarray:
-    """Around each centre, the uncut shingles beyond as many as are too few for a passage."""
-    is_cut, is_rare = np.zeros((2, len(places)), bool)
-    for run in runs:
-        is_cut |= (places >= run["first"]) & (places < run["last"] + passages.length)
-    priority = np.where(is_cut, -np.inf, -counts)
-    around = np.searchsorted(places, np.add.outer(centres, [-passages.reach, passages.reach]))
-    for low, high in set(map(tuple, around.tolist())):
-        order = np.argsort(priority[low:high], kind="stable")
-        is_rare[low + order[passages.min_shared - 1 :]] = True
-    return np.flatnonzero(is_rare & ~is_cut)
-
-
-def _all_sources(probes: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each document with all earlier ones that have a probe; the first stands for equal texts."""
-    sources = shingles.groupBy("hash", "content").agg(F.min(F.struct(*KEY)).alias("source"))
-    pairs = join_totals(probes.select(*KEY, "hash"), sources, "hash")
-    earlier = pairs.where(F.col("source") < F.struct(*KEY))
-    return earlier.select(*KEY, *_source_columns()).distinct()
-
-
-def _hashed(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all runs of words, and per text where its own begin and how many they are."""
-    words = Words(texts, lower=True)
-    padded = np.append(words.hashes(), np.zeros(n_words, np.uint64))
-    return run_hashes(padded, n_words), words.offsets[:-1], words.counts - n_words + 1
-
-
-def _shingles(texts: pa.Array, passages: Passages) -> list[np.ndarray]:
-    encoded = texts.dictionary_encode()
-    hashes, offsets, sizes = _hashed(encoded.dictionary, passages.shingle_words)
-    each = [hashes[offset : offset + size] for offset, size in zip(offsets, sizes.clip(min=0))]
-    return [each[code] for code in encoded.indices.to_pylist()]
+        matches = join_totals(shared, classes.where("is_shared").drop("is_shared"), "hash")
+        return scratch.save(matches)
 
 
 def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    # Hashing half an anchor at a time keeps the windows few and common phrases out of them.
-    anchor_words = passages.anchor + passages.shingle_words - 1
-    n_words = anchor_words // 2 + 1
     for part in slices(batches):
-        hashes, offsets, sizes = _hashed(part["text"], n_words)
-        hashes = mix(hashes)
-        found = compact_windows(hashes, offsets, sizes, anchor_words - n_words + 1)
-        # Keeping a document's rows together lets its key compress to almost nothing.
-        order = np.argsort(found[0], kind="stable")
-        text, centre, first, last = (column[order] for column in found)
-        keys = [part[name].take(text) for name in KEY]
-        size = sizes[text] + n_words - passages.shingle_words
-        yield [*keys, hashes[offsets[text] + centre].view(np.int64), centre, last - first + 1, size]
+        words, width = Words(part["text"], lower=True), passages.shingle_words
+        shingles = run_hashes(np.append(words.hashes(), np.zeros(width, np.uint64)), width)
+        offsets, sizes = words.offsets[:-1], words.counts - width + 1
+        text, _, signatures, centres = signature_windows(
+            shingles, offsets, sizes, passages.anchor, passages.n_hashes
+        )
+        yield [*(part[name].take(text) for name in KEY), centres, signatures.view(np.int64)]
 
 
-def _cut_texts(texts: pa.Array, runs: pa.Array, min_words: int) -> pa.Array:
+def _cut_texts(texts: pa.Array, runs: pa.Array, shingle_words: int) -> pa.Array:
     cuts = [
-        _cut_text(texts.slice(row, 1), own, min_words) if own else (None, 0, [])
+        _cut_text(texts.slice(row, 1), own, shingle_words) if own else (None, 0, [])
         for row, own in enumerate(runs.to_pylist())
     ]
     span = pa.struct([(name, pa.int64()) for name in ("start", "end", "source_id")])
@@ -289,10 +134,10 @@ def _cut_texts(texts: pa.Array, runs: pa.Array, min_words: int) -> pa.Array:
     return pa.array(cuts, pa.struct(fields))
 
 
-def _cut_text(text: pa.Array, runs: list[dict], min_words: int) -> tuple[str, int, list[tuple]]:
+def _cut_text(text: pa.Array, runs: list[dict], shingle_words: int) -> tuple[str, int, list]:
     spans: list[list] = []
     for run in sorted(runs, key=lambda run: (run["first"], run["source_id"] or 0)):
-        first, end = run["first"], run["last"] + min_words
+        first, end = run["first"], run["end"] + shingle_words - 1
         if spans and first <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], end)
         else:
