@@ -39,10 +39,12 @@ def test_the_bit_parallel_distance_equals_the_table(item, words):
     assert least_distance(item, words) == plain_distance(item, words)
 
 
-def test_leaks_equal_a_comparison_of_every_item_with_every_document(spark):
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(error_rate=0.05, sieve_bits=3)])
+def test_leaks_equal_a_comparison_of_every_item_with_every_document(spark, tolerance):
     draw = random.Random(1)
     items = [prose(number, draw.randrange(8, 40), vocabulary=5) for number in range(12)]
-    texts = []
+    items += [prose(100 + length, length, vocabulary=5) for length in range(1, 8)]
+    texts = items[-7:]
     for number in range(120):
         planted = list(draw.choice(items))
         for _ in range(draw.randrange(9)):
@@ -55,17 +57,17 @@ def test_leaks_equal_a_comparison_of_every_item_with_every_document(spark):
         for doc_id, words in enumerate(texts)
         for item_id, item in enumerate(items)
         for distance, end in [plain_distance(item, words)]
-        if distance <= len(item) // 5
+        if distance <= len(item) // round(1 / tolerance.error_rate)
     ]
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
-    assert 40 < len(expected)
-    assert rows_of(find_leaks(docs, benchmark, Tolerance(block_bytes=400))) == ordered(expected)
+    assert 40 < len(expected) and set(range(1, 8)) < {row[3] for row in expected}
+    assert rows_of(find_leaks(docs, benchmark, tolerance)) == ordered(expected)
 
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_clean(spark):
     question = "Which of these élan words is the odd one out, and why?"
-    items = [(1, question), (1, question), (2, None), (3, ""), (None, "one"), (4, "again and")]
+    items = [(1, question), (1, question), (2, None), (3, ""), (None, "?!"), (4, "and and")]
     leaked = (None, 'Quiz: "WHICH of these ÉLAN words\nis the odd-one-out and why"')
     docs = with_clashing_columns(documents(spark, [*ODD_DOCS, leaked, leaked]))
     benchmark = frame(spark, items, ITEMS)
@@ -75,18 +77,31 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_clean(spark):
     assert assert_columns_intact(drop_contaminated(docs, benchmark), docs) == ordered(ODD_DOCS)
 
 
-def test_items_with_few_words_are_found_by_characters_and_the_rest_are_counted(spark):
+def test_short_items_and_scripts_without_spaces_are_found(spark):
     # The questions and the pages that quote them, with their misspellings, are made up.
-    chinese, thai = "小明有三个苹果又买了五个请问他现在一共有几个", "แม่น้ำสายใดยาวที่สุดในประเทศไทยและไหลผ่านกี่จังหวัด"
-    items = [chinese, thai, "Characterise photosynthetic electron transport", "你好", "one"]
+    chinese, thai = "小明有三个苹果又买了五个请问他现在一共有几个", "แม่น้ำสายใดยาวที่สุดในประเทศไทย"
+    items = [chinese, thai, "What is the capital of Burkina Faso?", "你好", "one"]
     pages = [
         f"Quiz 7: 题目是{chinese}答案是八 end",
         "题目是" + chinese.replace("苹果", "梨"),
         f"ถาม{thai}ตอบ",
-        "Now characterize photosynthetic electron-transport.",
+        "So what is the capitol of Burkina-Faso",
         f"你好 one {chinese[:11]}",
+        "someone",
     ]
     docs = documents(spark, list(enumerate(pages)))
-    with pytest.warns(UserWarning, match="too short to be looked for: 2"):
-        leaks = find_leaks(docs, frame(spark, list(enumerate(items)), ITEMS))
-    assert rows_of(leaks) == [(0, 0, 0, 1, 3), (1, 0, 2, 1, 1), (2, 1, 0, 1, 1), (3, 2, 1, 4, 5)]
+    assert rows_of(find_leaks(docs, frame(spark, list(enumerate(items)), ITEMS))) == [
+        (0, 0, 0, 22, 27),
+        (1, 0, 2, 22, 24),
+        (2, 1, 0, len(thai), len(thai) + 3),
+        (3, 2, 1, 7, 8),
+        (4, 3, 0, 2, 2),
+        (4, 4, 0, 1, 3),
+    ]
+
+
+def test_a_long_repetitive_text_and_an_empty_benchmark(spark):
+    docs = documents(spark, [(1, "again and " * 100_000 + "stop")])
+    benchmark = frame(spark, [(1, "again and " * 9 + "stop")], ITEMS)
+    assert rows_of(find_leaks(docs, benchmark)) == [(1, 1, 0, 19, 200_001)]
+    assert rows_of(flag_contaminated(docs, benchmark.limit(0))) == [(1, False, 0, None)]

@@ -4,8 +4,12 @@ An item that may differ by k edits is split into k + 1 pieces. The edits cannot
 wherever the item occurs, one piece occurs unchanged. Only around such hits is the edit distance
 computed, by Myers' bit-parallel algorithm. No occurrence within the budget is missed.
 
-Edits are counted in words, and in characters for an item with few words or in a script without
-spaces. Case, white space and ASCII punctuation are ignored.
+Edits are counted in words. In a script without spaces each character is a word. Case, white space
+and ASCII punctuation are ignored.
+
+The corpus is scanned once, however large the benchmark is. A sieve of fixed size turns away nearly
+all runs of words that are no piece, the rest are joined with the pieces, and only the spans around
+the hits are sent on to meet their items.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from __future__ import annotations
 import functools
 import math
 import string
-import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,40 +26,42 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, wrapped
-from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
-from vectorload.llm.words import WHITE_SPACE, Words, marks, mix, run_hashes, sums_between
+from vectorload.llm.tasks import Columns, map_partitions, once_per_worker, plain_text, slices
+from vectorload.llm.words import WHITE_SPACE, Words, run_hashes
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_MATCH_COLUMNS = "id long, version long, item long, distance int, item_words int, end_word long"
-_SIEVE_BITS = 22
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
-# From this code point on, a character is mostly a syllable or a word, and says as much as three.
-_FIRST_WIDE, _WIDE_LETTERS = 0x2E80, 3
+# A longer piece is found by its first so many words; what follows is verified like all the rest.
+_HASHED_WORDS = 8
+# A piece sets one bit of the sieve for each of these shifts of its hash.
+_SIEVE_SHIFTS = (34, 18, 2)
+
+_ITEM_TYPES = """item long, pattern binary, item_words int, budget int,
+    pieces array<struct<hash long, first int, length int>>"""
+_HIT_TYPES = "id long, version long, words binary, hits array<struct<hash long, at int>>"
+_MATCH_TYPES = "id long, version long, item long, item_words int, distance int, end_word long"
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """An item of n words may differ by ``error_rate`` times n edits, rounded down.
 
-    An item of fewer than ``min_words`` words, or in a script without spaces, is looked for by its
-    characters at the same rate, if it has ``min_letters``; a Chinese, Japanese or Korean one counts
-    as three. Any prose may contain a shorter item, so those are left out and counted in a warning.
-    The benchmark is sent to the tasks in blocks of about ``block_bytes``, with a scan for each.
+    Every item that has a word is looked for, a short one verbatim. So leave out of the benchmark
+    what any prose may contain, such as a bare "yes". The sieve has 2 ** ``sieve_bits`` bits; with
+    fewer than some 50 per piece the search gets slower, but finds the same.
     """
 
     error_rate: float = 0.2
-    min_words: int = 8
-    block_bytes: int = 16 << 20
-    min_letters: int = 32
+    sieve_bits: int = 26
 
     def __post_init__(self):
-        if not 0 <= self.error_rate < 1 or min(self.min_words, self.min_letters) < 1:
-            raise ValueError("error_rate must be from 0 to below 1, and the minimums at least 1")
+        if not 0 <= self.error_rate < 1 or not 3 <= self.sieve_bits <= 28:
+            raise ValueError("error_rate must be from 0 to below 1, and sieve_bits from 3 to 28")
 
 
 def find_leaks(
@@ -65,12 +70,12 @@ def find_leaks(
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     Returns ``doc_id``, ``item_id``, the least ``distance``, ``item_words``, and ``end_word``: the
-    number of the document's words up to the end of the first such occurrence. Null and empty
-    texts match nothing on either side. Repeated rows count once on either side. The distance is in
-    characters where only they find the item.
+    number of the document's words up to the end of the first such occurrence. On either side, a
+    text that is null or has no word matches nothing, repeated rows count once, an empty table gives
+    no rows, and other columns are not read. Time is linear in a document's length.
     """
     items = benchmark.select(_item_key(), "item_id").distinct()
-    leaks = _search(docs, benchmark, tolerance).distinct().join(items, "item")
+    leaks = _search(docs, benchmark, tolerance).join(items, "item")
     doc_id = doc_id_of(F.col("id")).alias("doc_id")
     return leaks.select(doc_id, "item_id", "distance", "item_words", "end_word")
 
@@ -83,7 +88,7 @@ def flag_contaminated(
     ``n_items`` counts the different item texts that :func:`find_leaks` finds in it.
     """
     found = _search(docs, benchmark, tolerance).groupBy(*KEY)
-    leaks = found.agg(F.count_distinct("item").alias("n"), F.min("distance").alias("distance"))
+    leaks = found.agg(F.count("*").alias("n"), F.min("distance").alias("distance"))
     return (
         docs.select("doc_id", *key_columns())
         .join(leaks, KEY, "left")
@@ -126,147 +131,117 @@ def least_distance(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _item_key():
+def _item_key() -> Column:
     return F.xxhash64(plain_text()).alias("item")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """A table of ``_MATCH_COLUMNS``, with a row per item text and row of ``docs`` that has it."""
-    items = benchmark.select(_item_key(), plain_text()).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(1, math.ceil(size / tolerance.block_bytes))
-    texts, found, n_left_out = docs.select(*key_columns(), plain_text()), [], 0
-    for block in range(n_blocks):
-        own = items.where(F.pmod("item", F.lit(n_blocks)) == block).toArrow()
-        for part in slices(own.to_batches()):
-            n_left_out += np.count_nonzero(~np.logical_or(*_searched_by(part["text"], tolerance)))
-        shared = docs.sparkSession.sparkContext.broadcast(own)
-        scan = functools.partial(_scan, shared, tolerance)
-        found.append(storage.materialize(map_partitions(texts, scan, _MATCH_COLUMNS)))
-        shared.destroy()
-    if n_left_out:
-        warnings.warn(f"Benchmark texts too short to be looked for: {n_left_out}", stacklevel=3)
-    return functools.reduce(DataFrame.union, found)
+    """A table of ``_MATCH_TYPES``, with a row per item text and document that has it."""
+    with storage.Scratch(docs.sparkSession) as scratch:
+        split = functools.partial(_split, Fraction(str(tolerance.error_rate)))
+        items = benchmark.select(_item_key(), plain_text()).distinct()
+        items = scratch.save(map_partitions(items, split, _ITEM_TYPES))
+        pieces = items.select("item", "item_words", "budget", F.inline("pieces"))
+
+        sieve = docs.sparkSession.sparkContext.broadcast(_sieve(pieces, tolerance.sieve_bits))
+        scan, texts = functools.partial(_scan, sieve), docs.select(*key_columns(), plain_text())
+        found = scratch.save(map_partitions(texts, scan, _HIT_TYPES).dropDuplicates(KEY))
+        sieve.destroy()
+
+        spans = _spans_around_hits(found, pieces).join(items.select("item", "pattern"), "item")
+        matches = map_partitions(spans, _verify, _MATCH_TYPES).groupBy(*KEY, "item", "item_words")
+        best = matches.agg(F.min(F.struct("distance", "end_word")).alias("best"))
+        return storage.materialize(best.select(*KEY, "item", "item_words", "best.*"))
+
+
+def _spans_around_hits(found: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``words`` from ``low`` on in which an item may lie. Nearby hits share a span."""
+    hits = found.select(*KEY, F.inline("hits")).join(pieces, "hash")
+    start, slack = F.col("at") - F.col("first"), F.col("item_words") + F.col("budget")
+    spans = hits.groupBy(*KEY, "item", "item_words", "budget", F.floor(start / slack)).agg(
+        F.greatest(F.min(start) - F.col("budget"), F.lit(0)).alias("low"),
+        (F.max(start) + slack).alias("high"),
+    )
+    cut_out = F.expr("substring(words, 8 * low + 1, 8 * (high - low)) AS words")
+    joined = spans.join(found.drop("hits"), KEY)
+    return joined.select(*KEY, "item", "item_words", "budget", "low", cut_out)
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), separators=_SEPARATORS)
-
-
-class _Units:
-    """The words or the characters of some texts: ``hashes``, a text's from its ``offsets`` on."""
-
-    def __init__(self, words: Words, by_character: bool):
-        if by_character:
-            starts = np.flatnonzero(np.frombuffer(words.content, np.uint8) & 0xC0 != 0x80)
-            is_kept = ~marks(words.content, _SEPARATORS)[starts]
-            self.codes = np.frombuffer(words.content.decode().encode("utf-32-le"), "<u4")[is_kept]
-            self.starts, self.hashes = starts[is_kept], mix(self.codes.astype(np.uint64))
-        else:
-            self.starts, self.hashes = words.starts, words.hashes()
-        self.offsets = np.searchsorted(self.starts, words.text_offsets)
-
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-
-
-def _searched_by(items: pa.Array, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray]:
-    """Per item, whether it is looked for by its words, and whether by its characters."""
-    words = _words(items)
-    characters = _Units(words, by_character=True)
-    weights = np.where(characters.codes >= _FIRST_WIDE, _WIDE_LETTERS, 1)
-    is_long = sums_between(weights, characters.offsets) >= tolerance.min_letters
-    is_unspaced = pc.match_substring_regex(items, _UNSPACED).to_numpy(zero_copy_only=False)
-    has_words = words.counts >= tolerance.min_words
-    return has_words, is_long & (is_unspaced | ~has_words)
-
-
-class _Pieces:
-    """The items of a block as word or character hashes, and where each piece lies in which item."""
-
-    def __init__(self, block: pa.Table, tolerance: Tolerance, by_character: bool):
-        self.by_character = by_character
-        self.items: dict[int, tuple[np.ndarray, int]] = {}
-        self.n_words: dict[int, int] = {}
-        self._places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self._lengths: set[int] = set()
-        rate = Fraction(str(tolerance.error_rate))
-        for part in slices(block.to_batches()):
-            part = part.filter(pa.array(_searched_by(part["text"], tolerance)[by_character]))
-            if not part.num_rows:
-                continue
-            words = _words(part["text"])
-            units = _Units(words, by_character)
-            each = np.split(units.hashes, units.offsets[1:-1])
-            for key, item, n_words in zip(part["item"].to_pylist(), each, words.counts.tolist()):
-                self.n_words[key] = n_words
-                self._add(key, item, math.floor(rate * len(item)))
-        # One look into this table turns away nearly every run of words that is no piece.
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[_sieve_slots(np.array(list(self._places), np.uint64))] = True
-
-    def _add(self, key: int, item: np.ndarray, budget: int) -> None:
-        self.items[key] = (item, budget)
-        cuts = [number * len(item) // (budget + 1) for number in range(budget + 2)]
-        for first, end in zip(cuts, cuts[1:]):
-            self._places[int(run_hashes(item[first:end], end - first)[0])].append((key, first))
-            self._lengths.add(end - first)
-
-    def hits(self, hashes: np.ndarray, owners: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """Per text and item, the words at which the item would start if it had no edits."""
-        starts = defaultdict(set)
-        for length in self._lengths:
-            runs = run_hashes(hashes, length)
-            at = np.flatnonzero(self._sieve[_sieve_slots(runs)])
-            for word, text, run in zip(at.tolist(), owners[at].tolist(), runs[at].tolist()):
-                for key, first in self._places.get(run, ()):
-                    starts[text, key].add(word - first)
-        return starts
-
-
-def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
-
-
-def _scan(
-    block: Broadcast, tolerance: Tolerance, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    kinds = None
-    for docs in slices(batches):
-        kinds = kinds or [_Pieces(block.value, tolerance, kind) for kind in (False, True)]
-        words, leaks = _words(docs["text"]), {}
-        for pieces in kinds:
-            if pieces.items:
-                leaks = dict(_leaks(pieces, words)) | leaks
-        if leaks:
-            rows, *columns = map(list, zip(*(pair + leak for pair, leak in leaks.items())))
-            yield [docs["id"].take(rows), docs["version"].take(rows), *columns]
-
-
-def _leaks(pieces: _Pieces, words: Words) -> Iterator[tuple[tuple, tuple]]:
-    """Each text and item in it, with the distance, the item's words and the word it ends in."""
-    units = _Units(words, pieces.by_character)
-    for (text, key), starts in pieces.hits(units.hashes, units.owners()).items():
-        item, budget = pieces.items[key]
-        begin, end = units.offsets[text : text + 2].tolist()
-        own_starts = sorted(start - begin for start in starts)
-        distance, length = _verify(item, budget, units.hashes[begin:end], own_starts)
-        if distance <= budget:
-            end_word = np.searchsorted(words.starts, units.starts[begin + length - 1], "right")
-            yield (text, key), (distance, pieces.n_words[key], int(end_word - words.offsets[text]))
-
-
-def _verify(item: np.ndarray, budget: int, text: np.ndarray, starts: list[int]) -> tuple[int, int]:
-    """:func:`least_distance` around the ascending ``starts``, reading no word of ``text`` twice."""
-    regions: list[list[int]] = []
-    for start in starts:
-        first, end = max(start - budget, 0), start + len(item) + budget
-        if regions and first <= regions[-1][1]:
-            regions[-1][1] = end
-        else:
-            regions.append([first, end])
-    pattern, outcomes = item.tolist(), []
-    for first, end in regions:
-        distance, length = least_distance(pattern, text[first:end].tolist())
-        outcomes.append((distance, first + length))
-    return min(outcomes)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 ")
+    return Words(spaced, separators=_SEPARATORS)
+
+
+def _split(rate: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in slices(batches):
+        words, rows = _words(part["text"]), []
+        each = np.split(words.hashes(), words.offsets[1:-1])
+        for key, item in zip(part["item"].to_pylist(), each):
+            if len(item):
+                budget = math.floor(rate * len(item))
+                rows.append((key, item.tobytes(), len(item), budget, list(_pieces(item, budget))))
+        if rows:
+            yield list(map(list, zip(*rows)))
+
+
+def _pieces(item: np.ndarray, budget: int) -> Iterator[tuple[int, int, int]]:
+    cuts = [number * len(item) // (budget + 1) for number in range(budget + 2)]
+    for first, end in zip(cuts, cuts[1:]):
+        hashed = item[first:end][:_HASHED_WORDS]
+        yield run_hashes(hashed, len(hashed)).view(np.int64).item(), first, len(hashed)
+
+
+def _sieve(pieces: DataFrame, bits: int) -> tuple[list[int], int, pa.Table]:
+    """The lengths of the pieces, the bytes in their Bloom filter, and those that are not zero."""
+    lengths = [row.length for row in pieces.select("length").distinct().collect()]
+    slots = F.array(*(F.shiftrightunsigned("hash", shift) % 2**bits for shift in _SIEVE_SHIFTS))
+    places = pieces.select(F.explode(slots).alias("slot"))
+    filled = places.groupBy(F.expr("int(slot div 8) AS at"))
+    filled = filled.agg(F.expr("smallint(bit_or(shiftleft(1, slot % 8))) AS byte"))
+    return lengths, 2**bits // 8, filled.toArrow()
+
+
+def _unpacked(sieve: tuple[list[int], int, pa.Table]) -> tuple[list[int], np.ndarray]:
+    lengths, size, filled = sieve
+    content = np.zeros(size, np.uint8)
+    content[filled["at"].to_numpy()] = filled["byte"].to_numpy()
+    return lengths, content
+
+
+def _sift(runs: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``runs`` that may be pieces, and their places."""
+    places = np.arange(len(runs))
+    for shift in _SIEVE_SHIFTS:
+        slots = (runs >> np.uint64(shift)).view(np.int64) & (8 * len(sieve) - 1)
+        passed = np.flatnonzero(sieve[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+        runs, places = runs[passed], places[passed]
+    return runs.view(np.int64), places
+
+
+def _scan(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    lengths, sieve = once_per_worker(shared, _unpacked)
+    for docs in slices(batches) if lengths else ():
+        words = _words(docs["text"])
+        hashes = words.hashes()
+        sifted = (_sift(run_hashes(hashes, length), sieve) for length in lengths)
+        runs, places = map(np.concatenate, zip(*sifted))
+        order = np.argsort(places)
+        owners = np.searchsorted(words.offsets, places[order], "right") - 1
+        rows, firsts = np.unique(owners, return_index=True)
+        fields = [runs[order], places[order] - words.offsets[owners]]
+        hits = pa.StructArray.from_arrays(fields, ["hash", "at"])
+        own_words = [hashes[words.offsets[row] : words.offsets[row + 1]].tobytes() for row in rows]
+        listed = pa.ListArray.from_arrays(np.append(firsts, len(hits)), hits)
+        yield [*(docs[name].take(rows) for name in KEY), own_words, listed]
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in slices(batches, "words"):
+        patterns, spans = (
+            [np.frombuffer(codes, np.uint64).tolist() for codes in part[name].to_pylist()]
+            for name in ("pattern", "words")
+        )
+        distances, ends = np.array(list(map(least_distance, patterns, spans))).T
+        rows = np.flatnonzero(distances <= part["budget"].to_numpy())
+        named = [part[name].take(rows) for name in (*KEY, "item", "item_words")]
+        yield [*named, distances[rows], (part["low"].to_numpy() + ends)[rows]]
