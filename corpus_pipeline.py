@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever those are called. Every stage
+reads whole texts of any length, and gives no rows for none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +21,30 @@ from vectorload.llm.jobs import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH
 from vectorload.llm.packing import assemble_sequences, pack_pieces
 from vectorload.llm.substring_dedup import cut_repeated_passages
 from vectorload.llm.tasks import tokenizer_file
+from vectorload.session import configure
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules or its source's record reject, null and empty texts included."""
+    configure(spark)
     return filter_by_rules(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, and one of repeated rows."""
+    """Keep the smallest id of each group of copies and near copies, and one of repeated rows.
+
+    Null and empty texts are like nothing, and stay.
+    """
+    configure(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and bring ``n_chars`` up to date."""
+    """Cut passages that an earlier document has, and bring ``n_chars`` up to date.
+
+    A text that is cut to nothing goes. Null and empty texts stay, and so do repeated rows.
+    """
+    configure(spark)
     cut = cut_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -39,12 +52,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item; an empty benchmark drops none."""
+    """Drop the documents that contain a benchmark item; an empty benchmark drops none.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all rows into sequences, of which only the last is padded; no rows give none."""
+    configure(spark)
     path = tokenizer_file(PACKING_TOKENIZER)
     pieces = pack_pieces(docs, path, end_id=END_ID, sequence_length=SEQUENCE_LENGTH)
     return assemble_sequences(pieces, pad_id=END_ID, sequence_length=SEQUENCE_LENGTH)
@@ -60,10 +77,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, writing and rereading each one's result."""
-    *filters, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the documents in ``sf_dir``, writing and rereading each one's result.
+
+    A stage's table is deleted as soon as the next one is written.
+    """
+    return _run(spark, sf_dir, STAGES, storage.materialize)
+
+
+def _run(
+    spark: SparkSession, sf_dir: str, stages: list[tuple], save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with storage.Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.save(stage(spark, docs, sf_dir))
-        return storage.materialize(last(spark, docs, sf_dir))
+        return save(stage(spark, _run(spark, sf_dir, earlier, scratch.save), sf_dir))
