@@ -91,3 +91,21 @@ class RecordingClient(Client):
 
 def recorded_requests(folder: Path) -> list[dict]:
     return [json.loads(file.read_text()) for file in folder.glob("*.json")]
+
+
+def executed_nodes(rows: DataFrame) -> list[tuple[str, str, dict[str, int]]]:
+    """Compute ``rows``, and give the name, output columns and metrics of each node that ran."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+            pairs = map(node.metrics().toList().apply, range(node.metrics().size()))
+            metrics = {pair._1(): pair._2().value() for pair in pairs}
+            found.append((node.nodeName().strip(), node.output().toString(), metrics))
+    return found

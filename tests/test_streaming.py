@@ -154,7 +154,9 @@ def test_a_late_or_rejected_message_never_displaces_a_newer_one(
     ]
     log = vectorload.read_receipts(spark, str(tmp_path / "log"))
     counted = log.groupBy("object_id").agg(F.max("trace.row_count"), F.count("*"))
-    assert rows_of(counted) == [(uid(1), 2, 3), (uid(2), 2, 3), (uid(3), 1, 1)]
+    assert rows_of(counted) == [(uid(1), 1, 1), (uid(2), 2, 3), (uid(3), 1, 1)]
+    unchanged = vectorload.read_unchanged(spark, str(tmp_path / "log"))
+    assert rows_of(unchanged, "object_id", "trace.row_count") == [(uid(1), 2)]
     letters = dead_letters(vectorload.read_quarantine(spark, options["quarantine"]))
     assert rows_of(letters) == [(*note(5, 9, 3, "bad", v=None), "no_vector")]
 
@@ -271,3 +273,19 @@ def test_kafka_records_become_messages_in_utc(spark):
         " TIMESTAMP '2025-03-09 02:00:00Z' AS timestamp"
     )
     assert rows_of(topics.from_kafka(records)) == [("t", 3, 9, at(0), "k", b"\0")]
+
+
+def test_a_micro_batch_of_stale_messages_sends_nothing_and_is_still_counted(
+    spark, tmp_path, inbox, target, options
+):
+    keyed = {"id": "key", "orderBy": topics.RECENCY, "receipts": str(tmp_path / "log")}
+    newest = [message(n, {"key": uid(n), "stars": 1}, minute=9) for n in range(3)]
+    stale = [message(10 + n, {"key": uid(n % 2), "stars": 2}, minute=n) for n in range(5)]
+    for arrived in (newest, [*stale, newest[2]]):
+        drop_file(inbox, arrived, MESSAGES)
+        messages = stream_parquet(spark, str(inbox), MESSAGES)
+        vectorload.load_messages(messages, options | keyed, trigger=CATCH_UP).awaitTermination()
+    assert rows_of(target.read("Note"), "properties_json") == [('{"title":"","stars":1}',)] * 3
+    assert vectorload.read_receipts(spark, keyed["receipts"]).count() == 3
+    counts = rows_of(vectorload.read_unchanged(spark, keyed["receipts"]), "trace.row_count")
+    assert counts == [(2,), (3,), (4,)]

@@ -26,7 +26,7 @@ from vectorload.sinks.client import Client
 from vectorload.sinks.data_source import register
 from vectorload.sinks.delivery import Delivery, read_receipts
 from vectorload.sources.object_table import ObjectTable
-from vectorload.streaming.load import load_stream
+from vectorload.streaming.load import load_stream, read_unchanged
 from vectorload.streaming.messages import load_messages, route_messages
 
 __all__ = [
@@ -54,6 +54,7 @@ __all__ = [
     "prepare",
     "read_quarantine",
     "read_receipts",
+    "read_unchanged",
     "redeliver",
     "register",
     "restore",

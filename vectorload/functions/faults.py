@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 FAULTS = "_faults"
 IS_FAULTY = "_is_faulty"
 FINDINGS = [FAULTS, IS_FAULTY]
+# A faulty row that travels with the good ones carries its row of the quarantine in this column.
+REJECT = "_reject"
 
 
 class Check(NamedTuple):

@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorload import storage
 from vectorload.classes import ClassDefinition, define_class
 from vectorload.functions.ids import id_verdict
 from vectorload.jobs.classes import ARTICLE, FULL_ARTICLE, PASSAGE
@@ -28,13 +29,12 @@ REPORTED_AS = {
 
 
 def validate_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the articles into an accepted and a rejected table by their id. Sends nothing."""
+    """Split the articles into an accepted and a rejected table by their id, in one scan."""
     work = Workspace(spark, work_dir)
     articles = read_table(spark, data_dir, "articles")
     judged = articles.withColumn("verdict", id_verdict(F.col("id_col")))
-    is_ok = F.col("verdict") == "ok"
-    good = work.save("accepted", judged.where(is_ok))
-    bad = work.save("rejected", judged.where(~is_ok))
+    side = F.when(F.col("verdict") == "ok", "accepted").otherwise("rejected")
+    good, bad = storage.write_split(judged, work.root, side, ["accepted", "rejected"])
     return good.union(bad).select("row_id", "id_col", "verdict")
 
 

@@ -14,7 +14,8 @@ from vectorload.operators.groups import line_up
 from vectorload.operators.receipts import is_ok
 from vectorload.plans.load import read_quarantine
 from vectorload.sinks.delivery import read_receipts
-from vectorload.sources.object_table import KEY, ObjectTable, with_properties
+from vectorload.sources.object_table import KEY, WRITE_ORDER, ObjectTable, with_properties
+from vectorload.streaming.load import read_unchanged
 
 
 class Workspace:
@@ -67,11 +68,14 @@ class Workspace:
         return with_properties(self.target.current(definition.name), definition)
 
     def traced(self, definition: ClassDefinition) -> DataFrame:
-        """:meth:`current`, with the ``trace`` from each object's latest receipt."""
-        own = self.receipts().where(is_ok() & (F.col("class_name") == definition.name))
+        """:meth:`current`, with each object's latest ``trace``."""
+        traces = self.receipts().where(is_ok())
+        if (unchanged := read_unchanged(self.spark, self.path("receipts"))) is not None:
+            traces = traces.select(*unchanged.columns).union(unchanged)
+        own = traces.where(F.col("class_name") == definition.name)
         paired = line_up(
             KEY,
-            held=(self.target.read(definition.name), ["run_id", "stored_at"]),
+            held=(self.target.read(definition.name), WRITE_ORDER),
             receipt=(own.select(*KEY, "run_id", "trace"), ["run_id"]),
         )
         objects = paired.where(F.col("held").isNotNull()).select(*KEY, "held.*", "receipt.trace")

@@ -9,11 +9,12 @@ would have cut there.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,14 +25,13 @@ SEGMENT = [*SHARD, "first_batch_no"]
 
 _STRETCH = [*SHARD, "stretch"]
 _STRETCH_FIELDS = [("topic", pa.string()), ("shard_no", pa.int64()), ("stretch", pa.int64())]
-# Sizes are added up in groups of 2 ** _GROUP_BITS neighbours; so many levels span all offsets.
-_GROUP_BITS, _GROUP_LEVELS = 16, 2
 
 # A stretch's first ids, each with what follows if a batch closes where it is first seen: how many
 # more batches close in the stretch, and how many ids are left open. Those are its last ids.
 _SUMMARY = pa.schema(
     [
         *_STRETCH_FIELDS,
+        ("joined", pa.list_(pa.int64())),
         ("first_ids", pa.list_(pa.string())),
         ("seen_at", pa.list_(pa.int64())),
         ("later_batches", pa.list_(pa.int64())),
@@ -39,13 +39,23 @@ _SUMMARY = pa.schema(
         ("last_ids", pa.list_(pa.string())),
     ]
 )
-# The offset after which a stretch starts a new segment, if any, and the segments around it.
+# The offset after which a stretch starts a new segment, if any, and the segments around it. A
+# stretch is idle if no batch closes in it, nor in the one before.
 _CUT = pa.schema(
-    [*_STRETCH_FIELDS, *((name, pa.int64()) for name in ("cut_after", "before_cut", "after_cut"))]
+    [
+        *_STRETCH_FIELDS,
+        *((name, pa.int64()) for name in ("cut_after", "before_cut", "after_cut")),
+        ("is_idle", pa.bool_()),
+    ]
 )
 
 
-def find_cuts(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
+def find_cuts(
+    rows: DataFrame,
+    size: int,
+    width: int = STRETCH_OFFSETS,
+    save: Callable[[DataFrame], DataFrame] = lambda table: table,
+) -> DataFrame:
     """For each stretch of ``width`` offsets, where its first batch of ``size`` ids closes.
 
     ``rows`` has topic, shard_no, offset_no and object_id. A batch that is open when a stretch
@@ -53,65 +63,47 @@ def find_cuts(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataF
     stretch is summarised in parallel for each of these cases. One pass over a shard's summaries
     then picks the cases that come true.
 
-    Where offsets are sparse, neighbouring stretches are joined by row number and share their cut,
-    so that a shard has one summary per ``width`` rows, and none stands for twice as many.
+    Neighbouring stretches are joined until they have ``width`` rows, and share their cut, so sparse
+    offsets make no more summaries than dense ones. Only positions and ids are shuffled. The
+    summaries are read twice, after ``save`` has had the chance to write them.
     """
-    ranged = rows.select(*POSITION, stretch_of_offset(width).alias("stretch"), "object_id")
-    joined = _with_rows_before(ranged.groupBy(*_STRETCH).count(), _GROUP_LEVELS).select(
-        *_STRETCH, F.expr(f"rows_before div {int(width)}").alias("joined")
-    )
+    keys = rows.select(*POSITION, stretch_of_offset(width).alias("stretch"), "object_id")
+    in_order = keys.repartitionByRange(*_STRETCH).sortWithinPartitions(*POSITION)
+    summarise = functools.partial(_summarise_joined, size=size, width=width)
+    summaries = save(in_order.mapInArrow(summarise, from_arrow_schema(_SUMMARY)))
     cuts = (
-        ranged.join(joined, _STRETCH)
-        .select(*POSITION, F.col("joined").alias("stretch"), "object_id")
-        .groupBy(*_STRETCH)
-        .applyInArrow(lambda stretch: _summarise(stretch, size), from_arrow_schema(_SUMMARY))
+        summaries.drop("joined")
         .repartition(*SHARD)
         .sortWithinPartitions(*_STRETCH)
         .mapInArrow(functools.partial(_place_cuts, size=size), from_arrow_schema(_CUT))
     )
-    cuts = cuts.withColumnRenamed("stretch", "joined")
-    return joined.join(cuts, [*SHARD, "joined"]).drop("joined")
-
-
-def _with_rows_before(sizes: DataFrame, levels: int) -> DataFrame:
-    """Add up each stretch's ``count`` over its shard, with a bounded group in every window."""
-    group = F.shiftright("stretch", _GROUP_BITS) if levels else F.lit(0)
-    in_order = Window.partitionBy(*SHARD, "group").orderBy("stretch")
-    grouped = sizes.withColumn("group", group)
-    inside = grouped.withColumn("rows_before", F.sum("count").over(in_order) - F.col("count"))
-    if not levels:
-        return inside
-    totals = grouped.groupBy(*SHARD, F.col("group").alias("stretch"))
-    above = _with_rows_before(totals.agg(F.sum("count").alias("count")), levels - 1)
-    starts = above.selectExpr(*SHARD, "stretch AS group", "rows_before AS start")
-    return inside.join(starts, [*SHARD, "group"]).selectExpr(
-        *_STRETCH, "start + rows_before AS rows_before"
-    )
+    shared = cuts.join(summaries.select(*_STRETCH, "joined"), _STRETCH)
+    return shared.withColumn("stretch", F.explode("joined")).drop("joined")
 
 
 def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS) -> DataFrame:
     """Add first_batch_no, which names the segment that ``cuts`` put each row in.
 
-    The stretches in which no batch closes all feed one batch, however many they are. There the
-    rows of an id are collapsed into the last, which gets their message_count and first_offset. So
-    a segment has at most two joined stretches of rows and one more row per id of a batch.
+    A run of idle stretches feeds one batch, however long it is. There the rows of an id are
+    collapsed into the last, which gets their message_count and first_offset. So a segment has at
+    most three joined stretches of rows and one more row per id of a batch. If no stretch is idle,
+    Spark leaves that part of the plan out.
     """
     stretched = rows.withColumn("stretch", stretch_of_offset(width))
-    is_cut = F.col("cut_after").isNotNull()
     is_after_cut = F.col("offset_no") > F.col("cut_after")
     first_batch_no = F.when(is_after_cut, F.col("after_cut")).otherwise(F.col("before_cut"))
-    cut, uncut = (
+    busy, idle = (
         stretched.join(own, _STRETCH).select(*rows.columns, first_batch_no.alias("first_batch_no"))
-        for own in (cuts.where(is_cut), cuts.where(~is_cut))
+        for own in (cuts.where("NOT is_idle"), cuts.where("is_idle"))
     )
     collapsed = latest_by_key(
-        uncut,
+        idle,
         [*SEGMENT, "object_id"],
         ["offset_no"],
         message_count=F.count("*"),
         first_offset=F.min("offset_no"),
     )
-    return _as_single_messages(cut).unionByName(collapsed)
+    return _as_single_messages(busy).unionByName(collapsed)
 
 
 def with_even_segments(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
@@ -122,13 +114,36 @@ def with_even_segments(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS)
     return _as_single_messages(numbered.withColumn("first_batch_no", first_batch_no))
 
 
+def with_whole_shards(rows: DataFrame) -> DataFrame:
+    """:func:`with_segments` for a target that needs each shard in order: one segment per shard."""
+    return _as_single_messages(rows.withColumn("first_batch_no", F.lit(1).cast("long")))
+
+
 def _as_single_messages(rows: DataFrame) -> DataFrame:
     one = F.lit(1).cast("long")
     return rows.withColumns({"message_count": one, "first_offset": F.col("offset_no")})
 
 
-def _summarise(stretch: pa.Table, size: int) -> pa.Table:
-    ordered = stretch.sort_by("offset_no")
+def _summarise_joined(
+    chunks: Iterable[pa.RecordBatch], size: int, width: int
+) -> Iterator[pa.RecordBatch]:
+    parts, n_rows, previous = [], 0, None
+    for chunk in chunks:
+        first = row = 0
+        keys = zip(*(chunk[name].to_numpy(zero_copy_only=False).tolist() for name in _STRETCH))
+        for stretch, run in itertools.groupby(keys):
+            is_full = n_rows >= width and stretch != previous
+            if is_full or n_rows and stretch[:-1] != previous[:-1]:
+                yield _summarise(pa.Table.from_batches([*parts, chunk[first:row]]), size)
+                parts, n_rows, first = [], 0, row
+            length = len(list(run))
+            row, n_rows, previous = row + length, n_rows + length, stretch
+        parts.append(chunk[first:])
+    if n_rows:
+        yield _summarise(pa.Table.from_batches(parts), size)
+
+
+def _summarise(ordered: pa.Table, size: int) -> pa.RecordBatch:
     # Codes count up in the order in which the ids first appear.
     encoded = ordered["object_id"].combine_chunks().dictionary_encode()
     codes = encoded.indices.to_numpy()
@@ -145,13 +160,14 @@ def _summarise(stretch: pa.Table, size: int) -> pa.Table:
         left_open.append(held[start])
 
     summary = {name: ordered[name][0].as_py() for name in _STRETCH} | {
+        "joined": ordered["stretch"].unique().to_numpy(),
         "first_ids": encoded.dictionary[:size].to_pylist(),
         "seen_at": ordered["offset_no"].take(first_rows).to_pylist(),
         "later_batches": later_batches,
         "left_open": left_open,
         "last_ids": encoded.dictionary.take(newest_first).to_pylist(),
     }
-    return pa.Table.from_pylist([summary], _SUMMARY)
+    return pa.RecordBatch.from_pylist([summary], _SUMMARY)
 
 
 def _batch_ends(codes: list[int], size: int) -> tuple[list[int], list[int]]:
@@ -178,7 +194,7 @@ def _place_cuts(summaries: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
             (summary,) = chunk.slice(row, 1).to_pylist()
             if shard != (summary["topic"], summary["shard_no"]):
                 shard = (summary["topic"], summary["shard_no"])
-                open_ids, batch_no, segment = set(), 1, 1
+                open_ids, batch_no, segment, was_cut = set(), 1, 1, True
             cut = {name: summary[name] for name in _STRETCH} | {"before_cut": segment}
             for case, object_id in enumerate(summary["first_ids"]):
                 open_ids.add(object_id)
@@ -188,5 +204,6 @@ def _place_cuts(summaries: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
                     open_ids = set(summary["last_ids"][: summary["left_open"][case]])
                     cut |= {"cut_after": summary["seen_at"][case], "after_cut": segment}
                     break
-            cuts.append(cut)
+            cuts.append(cut | {"is_idle": not was_cut and "cut_after" not in cut})
+            was_cut = "cut_after" in cut
         yield pa.RecordBatch.from_pylist(cuts, _CUT)

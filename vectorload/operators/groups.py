@@ -21,9 +21,10 @@ def latest_by_key(
     """Per key the whole row that is greatest in ``order_by``, plus any further ``aggregates``.
 
     Null is a key of its own and sorts lowest. Every task reduces its rows to one per key before
-    the shuffle, so a hot key costs no more than any other. Works on streams too.
+    the shuffle, so a hot key costs no more than any other. An aggregate replaces a column of its
+    name. Works on streams too.
     """
-    others = [column(name) for name in rows.columns if name not in keys]
+    others = [column(name) for name in rows.columns if name not in (*keys, *aggregates)]
     winner = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_winner")
     named = [value.alias(name) for name, value in aggregates.items()]
     return _grouped(rows, keys).agg(winner, *named).select(*keys, "_winner.*", *aggregates)

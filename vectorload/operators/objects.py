@@ -11,11 +11,12 @@ and these if the roles call for them:
 
     vector, vectors, multi_vectors        its default vector, named vectors and multi-vectors
     trace                                 the ``keep`` and ``orderBy`` columns
+    version                               by which the target orders the rows of an id
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from pyspark.sql import types as T
 
 from vectorload import classes
 from vectorload.classes import ClassDefinition, Property
+from vectorload.errors import OptionError, UnsupportedTypeError
 from vectorload.functions import ids, json_values
 from vectorload.functions.columns import column
 from vectorload.functions.encoding import encode_property
-from vectorload.functions.faults import FAULTS, FINDINGS, IS_FAULTY, Check, findings
+from vectorload.functions.faults import FAULTS, FINDINGS, IS_FAULTY, REJECT, Check, findings
 from vectorload.functions.vectors import lacks_a_vector
 from vectorload.operators.conform import as_sent, conform
 from vectorload.operators.groups import latest_by_key
@@ -39,6 +41,9 @@ WITHOUT_NULLS = {"ignoreNullFields": "true"}
 # How the error begins that a faulty row raises in its task.
 CANNOT_SEND = "Cannot send the row"
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampFormat": f"{_MICROSECONDS}XXX", "timestampNTZFormat": _MICROSECONDS}
+
 
 def build_objects(
     rows: DataFrame, definition: ClassDefinition, roles: Roles = Roles()
@@ -46,6 +51,8 @@ def build_objects(
     """One object per row of a table or stream, as an object frame. Needs no shuffle."""
     source = F.struct("*").alias("_source")
     conformed = conform(rows, definition, roles, add=[source])
+    if roles.version:
+        _check_version(rows, roles.version)
     parsed = _parse_json_text(conformed, as_sent(definition, roles).properties)
     columns = object_columns(definition, roles, column)
     columns |= findings(role_checks(roles, column), add_to_earlier=True)
@@ -53,6 +60,13 @@ def build_objects(
     return parsed.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def _check_version(rows: DataFrame, name: str) -> None:
+    if rows.isStreaming:
+        raise OptionError("A version only orders the rows of one write; a stream needs orderBy")
+    if not isinstance(rows.select(column(name)).schema[0].dataType, T.IntegralType):
+        raise UnsupportedTypeError(f"The version {name} must be an integer")
+
+
 def encode_properties(
     rows: DataFrame, definition: ClassDefinition, roles: Roles = Roles()
 ) -> DataFrame:
@@ -121,6 +135,8 @@ def object_columns(
         columns["vectors"] = by_name(roles.vectors)
     if roles.multi_vectors:
         columns["multi_vectors"] = by_name(roles.multi_vectors)
+    if roles.version:
+        columns["version"] = value_of(roles.version).cast("long")
     if roles.traced:
         columns["trace"] = F.struct(*(value_of(name).alias(name) for name in roles.traced))
     return columns
@@ -160,8 +176,30 @@ def accepted(objects: DataFrame) -> DataFrame:
 
 def rejected(objects: DataFrame) -> DataFrame:
     """The rows that cannot be sent, whole, as (class_name, object_id, faults, source)."""
-    faulty = objects.where(F.col(IS_FAULTY))
-    return faulty.select("class_name", "object_id", F.col(FAULTS).alias("faults"), "source")
+    return objects.where(F.col(IS_FAULTY)).select(*_quarantine_columns())
+
+
+def with_rejects_inline(objects: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`accepted` and :func:`rejected` as one table, so that one pass can serve both.
+
+    A row that ``IS_FAULTY`` has its ``REJECT``. With ``order_by``, the other rows are reduced to
+    :func:`latest_objects`, which a faulty row neither wins nor loses.
+    """
+    is_faulty = F.col(IS_FAULTY)
+    inline = objects.withColumn(REJECT, F.when(is_faulty, F.struct(*_quarantine_columns())))
+    inline = inline.drop(FAULTS, "source")
+    if not order_by:
+        return inline
+    # A reject is grouped with its exact copies in the same partition only, and repeated afterwards.
+    content = F.sha2(F.to_json(REJECT, _EXACT_TIMES), 256)
+    apart = inline.withColumn("_copies", F.concat(content, F.spark_partition_id().cast("string")))
+    latest = latest_objects(apart, order_by, keys=["_copies", *OBJECT_KEY])
+    times = F.when(is_faulty, F.col("trace.row_count")).otherwise(1)
+    return latest.withColumn("_copies", F.explode(F.sequence(F.lit(1), times))).drop("_copies")
+
+
+def _quarantine_columns() -> list[Column | str]:
+    return ["class_name", "object_id", F.col(FAULTS).alias("faults"), "source"]
 
 
 def all_or_error(objects: DataFrame) -> DataFrame:
@@ -173,9 +211,15 @@ def all_or_error(objects: DataFrame) -> DataFrame:
     return objects.withColumn("object_id", checked_id).drop(*FINDINGS, "source")
 
 
-def latest_objects(objects: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
+def latest_objects(
+    objects: DataFrame,
+    order_by: tuple[str, ...],
+    *tie_breaks: Column,
+    keys: Sequence[str] = OBJECT_KEY,
+) -> DataFrame:
     """Per object the row that is greatest in the traced ``order_by``, tracing its row_count."""
-    winners = latest_by_key(objects, OBJECT_KEY, traced_values(order_by), row_count=F.count("*"))
+    rank = [*traced_values(order_by), *tie_breaks]
+    winners = latest_by_key(objects, keys, rank, row_count=F.count("*"))
     return traced(winners, "row_count", F.col("row_count")).drop("row_count")
 
 

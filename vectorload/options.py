@@ -73,6 +73,13 @@ class _Given:
         keys = [key for key in self._unread if key.startswith(prefix.lower())]
         return {name[len(prefix) :]: value for name, value in map(self._unread.pop, keys)}
 
+    def named(self, name: str) -> dict[str, str]:
+        """The options ``name:<key>``, and the pairs ``key=value`` in the option ``name``."""
+        pairs = [pair.split("=", 1) for pair in self.columns(name)]
+        if any(len(pair) != 2 for pair in pairs):
+            raise OptionError(f"{name} must list pairs of the form name=column")
+        return self.family(f"{name}:") | {key.strip(): value.strip() for key, value in pairs}
+
     def refuse_unread(self) -> None:
         if self._unread:
             names = ", ".join(name for name, _ in self._unread.values())
@@ -146,6 +153,7 @@ class Roles:
     vectors: Mapping[str, str] = field(default_factory=dict)
     multi_vectors: Mapping[str, str] = field(default_factory=dict)
     order_by: tuple[str, ...] = ()
+    version: str | None = None
     keep: tuple[str, ...] = ()
     ignore: tuple[str, ...] = ()
 
@@ -161,16 +169,16 @@ class Roles:
     @property
     def side_columns(self) -> list[str]:
         """Columns that an input has beside those of its class, its id and its vectors."""
-        tenant = [self.tenant_column] if self.tenant_column else []
-        return list(dict.fromkeys([*self.traced, *self.id_from, *tenant, *self.ignore]))
+        single = filter(None, [self.tenant_column, self.version])
+        return list(dict.fromkeys([*self.traced, *self.id_from, *single, *self.ignore]))
 
     @classmethod
     def _read(cls, given: _Given) -> Roles:
         # A column that several options name takes the first of these roles only:
         # default vector, named vector, multi-vector, id.
         vector = given.value("vector")
-        vectors = _unclaimed(given.family("vectors:"), [vector])
-        multi_vectors = _unclaimed(given.family("multiVectors:"), [vector, *vectors.values()])
+        vectors = _unclaimed(given.named("vectors"), [vector])
+        multi_vectors = _unclaimed(given.named("multiVectors"), [vector, *vectors.values()])
         claimed = [vector, *vectors.values(), *multi_vectors.values()]
         id_column = _unclaimed({"id": given.value("id")}, claimed).get("id")
         try:
@@ -189,6 +197,7 @@ class Roles:
             vectors=vectors,
             multi_vectors=multi_vectors,
             order_by=given.columns("orderBy"),
+            version=given.value("version"),
             keep=given.columns("keep"),
             ignore=given.columns("ignore"),
         )
@@ -202,6 +211,8 @@ class Roles:
             raise OptionError("Give tenant or tenantColumn, not both")
         if self.order_by and self.generates_ids:
             raise OptionError("orderBy picks one row per id, so it needs id or idFrom")
+        if self.version and (self.generates_ids or self.order_by):
+            raise OptionError("version needs id or idFrom, and takes the place of orderBy")
         if shared := self.vectors.keys() & self.multi_vectors.keys():
             raise OptionError(f"Named both as a vector and as a multi-vector: {sorted(shared)}")
 

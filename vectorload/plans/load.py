@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -17,6 +16,7 @@ from vectorload.operators.objects import (
     build_objects,
     latest_objects,
     rejected,
+    with_rejects_inline,
 )
 from vectorload.options import LoadOptions, Roles, require_append
 from vectorload.sinks.delivery import (
@@ -35,14 +35,17 @@ def load(
     """Append ``rows`` to a class of the target, and return what that achieved.
 
     The class decides which columns and types the rows must have. Rows that cannot be sent go to
-    the ``quarantine`` table; without one, any such row fails the load before anything is sent,
-    or when it is reached if ``checkFirst`` is false, which saves a pass over the input. There is
-    no shuffle unless ``orderBy`` asks for one row per id.
+    the ``quarantine`` table, in the one pass that sends the others. Without a quarantine, any such
+    row fails the load before anything is sent, which takes a pass of its own, or when it is reached
+    if ``checkFirst`` is false. There is no shuffle unless ``orderBy`` asks for one row per id.
     """
     require_append(mode)
     parsed = LoadOptions.of(options, **more)
-    objects, rejected_count = screen(plan_objects(rows, parsed), parsed)
-    return replace(deliver(one_per_id(objects, parsed.roles), parsed), rejected=rejected_count)
+    objects = plan_objects(rows, parsed)
+    if parsed.quarantine:
+        return deliver(with_rejects_inline(objects, parsed.roles.order_by), parsed)
+    sendable, _ = screen(objects, parsed)
+    return deliver(one_per_id(sendable, parsed.roles), parsed)
 
 
 def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more: Any) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.batching import SEGMENT, find_cuts, with_even_segments, with_segments
+from vectorload.operators import batching
+from vectorload.operators.batching import SEGMENT
 from vectorload.operators.objects import traced
 from vectorload.options import LoadOptions
 from vectorload.plans.load import plan_objects, screen
-from vectorload.sinks.delivery import deliver, ship_with_tasks
-from vectorload.sinks.sender import OK, REQUEST_GROUP
-from vectorload.sources.topics import POSITION, SHARD, STRETCH_OFFSETS
+from vectorload.sinks.delivery import client_class, deliver, ship_with_tasks
+from vectorload.sinks.sender import REQUEST_GROUP
+from vectorload.sources.topics import POSITION, STRETCH_OFFSETS
 
 
 def load_by_shard(
@@ -31,8 +32,9 @@ def load_by_shard(
 
     Each shard is cut into batches in offset order, a repeated id replacing the row that its batch
     holds. The batches are those of one task per shard, but a long shard is sent by many tasks at
-    once. An id that several of them delivered is therefore sent once more at the end, with its
-    greatest offset, and the target ends as one task per shard would have left it.
+    once. Every batch is sent once. Its objects have their offset as their version, so the greatest
+    offset of an id wins whichever task comes last. A target that keeps no versions can be sure of
+    that only if a shard arrives in order, and gets each from a single task unless ids never repeat.
 
     The receipts that are returned are those of the batches, and include the replaced rows. They
     gain topic, shard_no and shard_batch_no, which counts a shard's batches from 1. A receipt may
@@ -42,22 +44,26 @@ def load_by_shard(
     roles = replace(parsed.roles, keep=(*POSITION, *parsed.roles.keep))
     if parsed.receipts is None or roles.generates_ids or roles.order_by or roles.tenant_column:
         raise OptionError("A load by shard needs receipts and ids, and no orderBy or tenantColumn")
+    if roles.version:
+        raise OptionError("A load by shard takes its versions from offset_no")
+    ids_repeat = not set(POSITION) <= set(roles.id_from)
+    if ids_repeat and client_class(parsed).keeps_versions:
+        roles = replace(roles, version="offset_no")
     parsed = replace(parsed, roles=roles)
     objects, _ = screen(plan_objects(rows, parsed), parsed)
 
     placed = objects.withColumns({name: F.col("trace")[name] for name in POSITION})
-    if set(POSITION) <= set(roles.id_from):
-        receipts = _send(with_even_segments(placed, parsed.batch_size, stretch_offsets), parsed)
+    sizes = (parsed.batch_size, stretch_offsets)
+    if not ids_repeat:
+        receipts = _send(batching.with_even_segments(placed, *sizes), parsed)
+    elif not roles.version:
+        receipts = _send(batching.with_whole_shards(placed), parsed)
     else:
         ship_with_tasks()
         with storage.Scratch(rows.sparkSession) as scratch:
             # Once written, the cuts have a known size, and Spark broadcasts them if it is small.
-            cuts = scratch.save(find_cuts(placed, parsed.batch_size, stretch_offsets))
-            receipts = _send(with_segments(placed, cuts, stretch_offsets), parsed)
-            contested = scratch.save(_last_of_contested_ids(receipts))
-            if not contested.isEmpty():
-                last = placed.join(contested, POSITION, "left_semi")
-                _send(with_even_segments(last, parsed.batch_size, stretch_offsets), parsed)
+            cuts = scratch.save(batching.find_cuts(placed, *sizes, save=scratch.save))
+            receipts = _send(batching.with_segments(placed, cuts, stretch_offsets), parsed)
     shard_batch_no = F.col("trace.first_batch_no") + F.col("batch_in_group") - 1
     return receipts.select(
         "trace.topic", "trace.shard_no", shard_batch_no.cast("int").alias("shard_batch_no"), "*"
@@ -74,13 +80,3 @@ def _send(segmented: DataFrame, options: LoadOptions) -> DataFrame:
         .withColumn(REQUEST_GROUP, F.struct(*SEGMENT))
     )
     return deliver(ordered, options, with_replaced=True).receipts
-
-
-def _last_of_contested_ids(receipts: DataFrame) -> DataFrame:
-    """The position of the last delivered message of each id that several segments delivered."""
-    delivered = receipts.where(F.col("outcome") == OK).select("object_id", "trace.*")
-    per_id = delivered.groupBy(*SHARD, "object_id").agg(
-        F.max("offset_no").alias("offset_no"),
-        (F.min("first_batch_no") < F.max("first_batch_no")).alias("is_contested"),
-    )
-    return per_id.where("is_contested").select(*POSITION)

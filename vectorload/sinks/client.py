@@ -25,9 +25,14 @@ class Client(abc.ABC):
     class_name, tenant_name and object_id. ``JSON`` adds each object's whole JSON text as
     payload. ``COLUMNS`` adds properties_json and whichever of vector, vectors and multi_vectors
     the load has, which suits binary transports because vectors are never turned into text.
+
+    ``keeps_versions`` says that of the objects which one run sends under one id, the target keeps
+    the one with the greatest version, in whatever order they arrive. Only such a client can take
+    the option ``version``, and then gets that column.
     """
 
     request_format: ClassVar[str] = JSON
+    keeps_versions: ClassVar[bool] = False
 
     def __init__(self, connection: Connection, run_id: int):
         self.connection = connection
@@ -50,3 +55,15 @@ class Client(abc.ABC):
 
     def close(self) -> None:
         """Called at the end, whatever happened."""
+
+    def stage(self, attempt: str, part: str) -> None:
+        """Called by the data source before a task's first request, for targets that can hold back.
+
+        ``attempt`` names this try at the whole write, and ``part`` the task in every try.
+        """
+
+    def commit(self, attempt: str) -> None:
+        """Called on a new client when all tasks have finished: show what they staged."""
+
+    def abort(self, attempt: str) -> None:
+        """Called on a new client when the write has failed: drop what its tasks staged."""

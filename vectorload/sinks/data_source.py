@@ -1,22 +1,27 @@
 """The load as a Spark data source, for ``write.format`` and ``writeStream.format``.
 
 It takes raw rows and fits them to the class in its tasks, or rows from ``prepare``, which does the
-same in the JVM and is faster. It keeps no receipts: a batch that runs out of retries fails its
-task. Spark hands it option names in lower case, and so also the names of vectors; timestamps
-become dates in UTC. It cannot ask the session for its file system, so paths need a scheme.
+same in the JVM. It keeps no receipts: a batch that runs out of retries fails its task. It cannot
+ask the session for its file system, so paths need a scheme.
+
+Tasks stage what they write to an object table and to the quarantine. It appears when Spark commits
+the write or the micro-batch, and is deleted if Spark aborts it. Files and generated ids are named
+after the query, the micro-batch and the partition, so a replay repeats them and adds nothing.
 """
 
 from __future__ import annotations
 
 import contextlib
+import functools
 import hashlib
-import random
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -31,6 +36,8 @@ from pyspark.sql.datasource import (
 from vectorload.errors import InvalidRowsError, OptionError
 from vectorload.operators.objects import CANNOT_SEND
 from vectorload.options import LoadOptions, require_append
+from vectorload.sinks.arrow_text import concat
+from vectorload.sinks.client import Client
 from vectorload.sinks.delivery import (
     client_class,
     describe_class,
@@ -40,10 +47,13 @@ from vectorload.sinks.delivery import (
 )
 from vectorload.sinks.raw_rows import RawRows
 from vectorload.sinks.sender import REQUEST_GROUP
-from vectorload.storage import arrow_location
+from vectorload.sinks.staging import Staging
 
 FORMAT = "vectorload"
 
+# The properties in which Spark tells a task its streaming query and micro-batch.
+_MICRO_BATCH = ("sql.streaming.queryId", "streaming.sql.batchId")
+
 
 def register(spark: SparkSession) -> None:
     """Make the format ``vectorload`` known to a session."""
@@ -52,65 +62,106 @@ def register(spark: SparkSession) -> None:
 
 
 @dataclass
-class _Rejects(WriterCommitMessage):
-    """The hidden file in which a task left its rejected rows, if it had any."""
-
-    file: str | None = None
+class _Staged(WriterCommitMessage):
+    attempt: str
 
 
 class _Writer:
     def __init__(self, options: LoadOptions, raw_rows: RawRows | None):
         self._options, self._raw_rows = options, raw_rows
-        self._send = replace(make_sender(options, new_run_id()), raise_on_failure=True)
+        self._sender = replace(make_sender(options, new_run_id()), raise_on_failure=True)
+        self._attempt = uuid.uuid4().hex
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Rejects:
-        rejects = _Rejects()
-        for _ in self._send(self._converted(iterator, rejects) if self._raw_rows else iterator):
-            pass
-        return rejects
+    def _name(self) -> str:
+        """What a write is called, in every attempt at it."""
+        return str(self._sender.run_id)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Staged:
+        part = f"{self._name()}-{TaskContext.get().partitionId()}"
+        send = replace(self._sender, connect=functools.partial(self._connect, part))
+        draw = np.random.default_rng(list(hashlib.sha256(part.encode()).digest()))
+        with contextlib.ExitStack() as cleanup:
+            objects = self._converted(iterator, part, cleanup) if self._raw_rows else iterator
+            for _ in send(_with_ids(chunk, draw) for chunk in objects if len(chunk)):
+                pass
+        return _Staged(self._attempt)
+
+    def _connect(self, part: str) -> Client:
+        client = self._sender.connect()
+        client.stage(self._attempt, part)
+        return client
 
     def _converted(
-        self, batches: Iterator[pa.RecordBatch], rejects: _Rejects
+        self, batches: Iterator[pa.RecordBatch], part: str, cleanup: contextlib.ExitStack
     ) -> Iterator[pa.RecordBatch]:
-        # A task that is run again draws the same ids again.
-        ids = random.Random(f"{self._send.run_id}-{TaskContext.get().partitionId()}")
-        with contextlib.ExitStack() as cleanup:
-            quarantine = None
-            for rows in batches:
-                objects, faulty = self._raw_rows.convert(rows, ids)
-                if len(faulty):
-                    quarantine = quarantine or cleanup.enter_context(self._open(faulty, rejects))
-                    quarantine.write_batch(faulty)
-                if len(objects):
-                    yield objects
-
-    def _open(self, faulty: pa.RecordBatch, rejects: _Rejects) -> pq.ParquetWriter:
+        quarantine = None
+        for objects, faulty in map(self._raw_rows.convert, batches):
+            if len(faulty):
+                quarantine = quarantine or cleanup.enter_context(self._quarantine(faulty, part))
+                quarantine.write_batch(faulty)
+            yield objects
+
+    @contextlib.contextmanager
+    def _quarantine(self, faulty: pa.RecordBatch, part: str) -> Iterator[pq.ParquetWriter]:
         if not self._options.quarantine:
             first = faulty.select(["object_id", "faults"]).slice(0, 1).to_pylist()[0]
             raise InvalidRowsError(f"{CANNOT_SEND} {first}")
-        files, folder = arrow_location(self._options.quarantine)
-        files.create_dir(folder)
-        rejects.file = f"{folder}/_unfinished-{uuid.uuid4().hex}"
-        return pq.ParquetWriter(rejects.file, faulty.schema, files)
-
-    def _publish(self, messages: Sequence[_Rejects | None], part: str) -> None:
-        """The names depend only on ``part`` and the task, so a replay replaces its own files."""
-        for task, rejects in enumerate(messages):
-            if rejects and rejects.file:
-                files, folder = arrow_location(self._options.quarantine)
-                files.create_dir(f"{folder}/part={part}")
-                files.move(rejects.file, f"{folder}/part={part}/task-{task}.parquet")
+        staging = Staging(self._options.quarantine, self._attempt)
+        folder = f"{staging.folder}/part={self._name()}"
+        unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
+        staging.files.create_dir(folder)
+        try:
+            with pq.ParquetWriter(unfinished, faulty.schema, staging.files) as writer:
+                yield writer
+            staging.files.move(unfinished, f"{folder}/{part}.parquet")
+        finally:
+            with contextlib.suppress(FileNotFoundError):
+                staging.files.delete_file(unfinished)
+
+    def _end(self, messages: Sequence[_Staged | None], is_committed: bool) -> None:
+        # A micro-batch is ended by another writer than the one that its tasks had.
+        for attempt in {self._attempt, *(staged.attempt for staged in messages if staged)}:
+            if self._options.quarantine:
+                rejects = Staging(self._options.quarantine, attempt)
+                (rejects.publish if is_committed else rejects.discard)()
+            with contextlib.closing(self._sender.connect()) as client:
+                (client.commit if is_committed else client.abort)(attempt)
 
 
 class _BatchWriter(_Writer, DataSourceArrowWriter):
-    def commit(self, messages: Sequence[_Rejects | None]) -> None:
-        self._publish(messages, str(self._send.run_id))
+    def commit(self, messages: Sequence[_Staged | None]) -> None:
+        self._end(messages, is_committed=True)
+
+    def abort(self, messages: Sequence[_Staged | None]) -> None:
+        self._end(messages, is_committed=False)
 
 
 class _StreamWriter(_Writer, DataSourceStreamArrowWriter):
-    def commit(self, messages: Sequence[_Rejects | None], batchId: int) -> None:
-        query = hashlib.sha256(str(self._options.checkpoint).encode()).hexdigest()[:16]
-        self._publish(messages, f"{query}-{batchId}")
+    def _name(self) -> str:
+        return "-".join(map(TaskContext.get().getLocalProperty, _MICRO_BATCH))
+
+    def commit(self, messages: Sequence[_Staged | None], batchId: int) -> None:
+        self._end(messages, is_committed=True)
+
+    def abort(self, messages: Sequence[_Staged | None], batchId: int) -> None:
+        self._end(messages, is_committed=False)
+
+
+def _with_ids(objects: pa.RecordBatch, draw: np.random.Generator) -> pa.RecordBatch:
+    """Give random UUIDs to objects that have no ids, which is true of all of them or of none."""
+    if not objects["object_id"].null_count:
+        return objects
+    octets = np.frombuffer(bytearray(draw.bytes(16 * len(objects))), np.uint8).reshape(-1, 16)
+    octets[:, 6] = octets[:, 6] & 0x0F | 0x40
+    octets[:, 8] = octets[:, 8] & 0x3F | 0x80
+    digits = np.frombuffer(octets.tobytes().hex().encode(), np.uint8).reshape(-1, 32)
+    spelled = np.insert(digits, [8, 12, 16, 20], ord("-"), axis=1).tobytes()
+    columns = dict(zip(objects.schema.names, objects.columns))
+    columns["object_id"] = pa.array(np.frombuffer(spelled, "S36")).cast(pa.string())
+    if "payload" in columns:
+        rest = pc.binary_replace_slice(columns["payload"], 0, 1, '",')
+        columns["payload"] = concat('{"id":"', columns["object_id"], rest)
+    return pa.record_batch(columns)
 
 
 class TargetDataSource(DataSource):
@@ -124,10 +175,7 @@ class TargetDataSource(DataSource):
         return _BatchWriter(*self._plan(schema, overwrite))
 
     def streamWriter(self, schema: T.StructType, overwrite: bool) -> DataSourceStreamArrowWriter:
-        options, raw_rows = self._plan(schema, overwrite)
-        if options.quarantine and not options.checkpoint:
-            raise OptionError("A stream with a quarantine needs the option checkpointLocation")
-        return _StreamWriter(options, raw_rows)
+        return _StreamWriter(*self._plan(schema, overwrite))
 
     def _plan(self, schema: T.StructType, overwrite: bool) -> tuple[LoadOptions, RawRows | None]:
         require_append("overwrite or complete" if overwrite else "append")

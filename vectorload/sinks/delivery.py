@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,6 +29,7 @@ from vectorload.errors import (
     LoadError,
     OptionError,
 )
+from vectorload.functions.faults import IS_FAULTY, REJECT
 from vectorload.operators.objects import (
     CANNOT_SEND,
     OBJECT_KEY,
@@ -130,8 +131,11 @@ def to_requests(
 
     A request holds one class and tenant, so objects are sorted by both if they have a tenant
     column or are said to be mixed. Those with a ``request_group`` column must be partitioned and
-    sorted as they are to be sent.
+    sorted as they are to be sent. A stream's generated ids are left to the data source, since Spark
+    would draw others in a replay.
     """
+    if options.roles.version and not client_class(options).keeps_versions:
+        raise OptionError("This target keeps what arrives last; use orderBy in place of version")
     group = ["class_name", "tenant_name"]
     if REQUEST_GROUP in objects.columns:
         group.append(REQUEST_GROUP)
@@ -140,17 +144,32 @@ def to_requests(
     if options.roles.tenant_column or is_mixed:
         objects = objects.sortWithinPartitions(*group)
     # Ids are drawn after the last shuffle, where no recomputation can move one to another task.
-    objects = with_generated_ids(objects, id_seed)
+    if not objects.isStreaming:
+        objects = with_generated_ids(objects, id_seed)
     if client_class(options).request_format == JSON:
         body = [payload(options.roles).alias("payload")]
     else:
         # Unused vector columns must stay out: Spark takes quadratic time to pass a run of null
         # lists to Arrow.
         body = ["properties_json", *vector_columns(options.roles)]
-    trace = ["trace"] if options.receipts and "trace" in objects.columns else []
+    if options.roles.version:
+        body.append("version")
+    if options.receipts and "trace" in objects.columns:
+        body.append("trace")
+    if REJECT in objects.columns:
+        blank = _without_null_lists(objects.schema[REJECT].dataType)
+        body += [IS_FAULTY, F.coalesce(REJECT, blank).alias(REJECT)]
     # The sender compares only neighbouring rows, for which a 64-bit hash is as good as the values.
     request_group = F.xxhash64(*group, F.isnull("tenant_name")).alias(REQUEST_GROUP)
-    return objects.select(*OBJECT_KEY, *body, *trace, request_group)
+    return objects.select(*OBJECT_KEY, *body, request_group)
+
+
+def _without_null_lists(data_type: T.DataType) -> Column:
+    """A value that says nothing, and that Spark passes to Arrow quickly."""
+    if isinstance(data_type, T.StructType):
+        return F.struct(*(_without_null_lists(f.dataType).alias(f.name) for f in data_type))
+    empty = {T.ArrayType: "array()", T.MapType: "map()"}.get(type(data_type), "null")
+    return F.expr(empty).cast(data_type)
 
 
 def deliver(
@@ -165,29 +184,33 @@ def deliver(
 
     Receipts go to a new part of the ``receipts`` table, and are complete even if the delivery
     then raises :class:`DeliveryError`. ``with_replaced`` also keeps a receipt for each row that
-    was replaced within its batch.
+    was replaced within its batch. The rejects of ``objects.with_rejects_inline`` go to a new part
+    of the ``quarantine``, in the same pass.
     """
     spark, run_id = objects.sparkSession, new_run_id()
-    options = locate_target(spark, options)
+    options, part = locate_target(spark, options), f"part={run_id}"
     requests = to_requests(objects, options, id_seed, is_mixed)
-    schema = _receipt_schema(requests.schema)
-    ship_with_tasks()
-    receipts = requests.mapInArrow(make_sender(options, run_id), schema)
+    has_rejects = REJECT in requests.columns
+    outcomes = _outcomes(requests, make_sender(options, run_id))
     if not with_replaced:
-        receipts = receipts.where(F.col("outcome") != sender.REPLACED)
+        outcomes = outcomes.where(~F.col("outcome").eqNullSafe(sender.REPLACED))
 
-    is_ok = F.col("outcome") == sender.OK
+    is_ok, is_reject = F.col("outcome") == sender.OK, F.col("outcome").isNull()
     gave_up = ~is_ok & (F.col("attempt_no") > options.retries)
-    counts = Observation()
-    receipts = receipts.observe(
-        counts, F.count_if(is_ok).alias("delivered"), F.count_if(gave_up).alias("failed")
-    )
-    with _task_errors_unwrapped():
-        if options.receipts is None:
-            written = None
-            receipts.write.format("noop").mode("append").save()
-        else:
-            written = storage.write_table(receipts, f"{options.receipts}/part={run_id}")
+    counted, counts = {"delivered": is_ok, "failed": gave_up, "rejected": is_reject}, Observation()
+    outcomes = outcomes.observe(counts, *(F.count_if(c).alias(n) for n, c in counted.items()))
+    written = None
+    with _task_errors_unwrapped(), contextlib.ExitStack() as cleanup:
+        if has_rejects and options.receipts:
+            outcomes = cleanup.enter_context(storage.Scratch(spark)).save(outcomes)
+        if options.receipts:
+            receipts = outcomes.where(~is_reject).drop(REJECT)
+            written = storage.write_table(receipts, f"{options.receipts}/{part}")
+        if has_rejects:
+            rejects = outcomes.where(is_reject).select(f"{REJECT}.*")
+            storage.write_once(rejects, options.quarantine, part)
+        if not has_rejects and not options.receipts:
+            outcomes.write.format("noop").mode("append").save()
     result = Delivery(run_id, **counts.get, receipts=written)
     log.info("Run %s delivered %s objects and failed %s", run_id, result.delivered, result.failed)
     if result.failed and options.stop_on_failure:
@@ -201,6 +224,16 @@ def read_receipts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("part")
 
 
+def _outcomes(requests: DataFrame, send: Sender) -> DataFrame:
+    """The receipts of sending ``requests``, and a row of nothing else for each ``REJECT``."""
+    ship_with_tasks()
+    receipt = _receipt_schema(requests.schema)
+    if REJECT not in requests.columns:
+        return requests.mapInArrow(send, receipt)
+    either = T.StructType().add("receipt", receipt).add(REJECT, requests.schema[REJECT].dataType)
+    return requests.mapInArrow(send.beside_rejects, either).select("receipt.*", REJECT)
+
+
 def _receipt_schema(requests: T.StructType) -> T.StructType:
     answer = from_arrow_schema(sender.ANSWER_SCHEMA, prefer_timestamp_ntz=True)
     echoed = [requests[name] for name in sender.ECHOED_COLUMNS if name in requests.names]

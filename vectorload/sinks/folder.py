@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import json
 import time
 import uuid
@@ -17,14 +18,16 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 
 from vectorload.errors import SchemaMismatchError
+from vectorload.operators.objects import VECTOR_COLUMNS
 from vectorload.options import Connection
 from vectorload.sinks.client import COLUMNS, Client
+from vectorload.sinks.staging import Staging
 from vectorload.storage import arrow_location
 
 # Tenants share this many folders per class, however many tenants there are.
 TENANT_BUCKETS = 8
 
-_STORED = ["tenant_name", "object_id", "properties_json", "vector", "vectors", "multi_vectors"]
+_STORED = ["tenant_name", "object_id", "properties_json", *VECTOR_COLUMNS, "version"]
 
 
 def tenant_bucket(tenant: str | None) -> int:
@@ -40,11 +43,13 @@ class FolderClient(Client):
     """
 
     request_format = COLUMNS
+    keeps_versions = True
     buffer_bytes = 64 << 20
 
     def __init__(self, connection: Connection, run_id: int):
         super().__init__(connection, run_id)
         self._files, self._root = arrow_location(connection.path)
+        self._folder, self._part = self._root, None
         self._unfinished_name = f"_unfinished-{uuid.uuid4().hex}"
         self._writers: dict[str, pq.ParquetWriter] = {}
         self._buffered: dict[str, list[tuple[pa.RecordBatch, int]]] = defaultdict(list)
@@ -74,7 +79,7 @@ class FolderClient(Client):
             self._write_buffered()
         class_name = quote(objects["class_name"][0].as_py(), safe="")
         bucket = tenant_bucket(objects["tenant_name"][0].as_py())
-        folder = f"{self._root}/class_name={class_name}/tenant_bucket={bucket}"
+        folder = f"{self._folder}/class_name={class_name}/tenant_bucket={bucket}"
         self._clock = max(self._clock + 1, time.time_ns() // 1000)
         self._buffered[folder].append((objects, self._clock))
         self._buffered_bytes += objects.nbytes
@@ -83,14 +88,26 @@ class FolderClient(Client):
     def finish(self) -> None:
         self._write_buffered()
         task = TaskContext.get()
-        name = f"run-{self.run_id}-{task.stageId()}-{task.partitionId()}.parquet"
-        for folder, writer in self._writers.items():
-            writer.close()
-            self._files.move(f"{folder}/{self._unfinished_name}", f"{folder}/{name}")
+        part = self._part or f"{self.run_id}-{task.stageId()}-{task.partitionId()}"
+        for folder in list(self._writers):
+            self._writers[folder].close()
+            self._files.move(f"{folder}/{self._unfinished_name}", f"{folder}/run-{part}.parquet")
+            del self._writers[folder]
 
     def close(self) -> None:
-        for writer in self._writers.values():
-            writer.close()
+        for folder, writer in self._writers.items():
+            with contextlib.suppress(OSError):
+                writer.close()
+                self._files.delete_file(f"{folder}/{self._unfinished_name}")
+
+    def stage(self, attempt: str, part: str) -> None:
+        self._folder, self._part = Staging(self.connection.path, attempt).folder, part
+
+    def commit(self, attempt: str) -> None:
+        Staging(self.connection.path, attempt).publish()
+
+    def abort(self, attempt: str) -> None:
+        Staging(self.connection.path, attempt).discard()
 
     def _class_file(self, name: str) -> str:
         return f"{self._root}/_classes/{quote(name, safe='')}.json"

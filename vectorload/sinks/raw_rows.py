@@ -1,160 +1,172 @@
 """Turning unprepared rows into objects inside the data source's own tasks.
 
 A Python data source cannot add projections to a plan, so what ``operators.objects`` does with
-Spark expressions is done here on each Arrow batch. Vectors are cast and checked in Arrow; only
-properties pass through Python. The tests hold both ways to the same objects and faults.
+Spark expressions is done here with Arrow's, a column at a time. The tests hold both ways to the
+same objects and faults.
 """
 
 from __future__ import annotations
 
 import base64
-import datetime
 import json
-import math
-import random
-import re
-import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Iterator
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from vectorload import classes
 from vectorload.classes import ClassDefinition, Property
-from vectorload.errors import OptionError, UnsupportedTypeError
+from vectorload.errors import OptionError
 from vectorload.functions.encoding import MIDNIGHT_UTC
 from vectorload.functions.ids import UUID_SHAPE
 from vectorload.operators.conform import as_sent, match_names, require_castable, target_schema
 from vectorload.options import Roles
+from vectorload.sinks.arrow_text import (
+    as_text,
+    concat,
+    each,
+    json_list,
+    json_number,
+    json_object,
+    json_string,
+    lengths_of,
+    wall_clock,
+)
 from vectorload.sinks.client import JSON
 from vectorload.sinks.sender import REQUEST_GROUP
 
-Encoder = Callable[[Any], Any]
-
-_VECTOR = pa.list_(pa.float32())
-_MULTI_VECTOR = pa.list_(_VECTOR)
-_FAULTS = pa.list_(pa.struct([("column_name", pa.string()), ("reason", pa.string())]))
-
-# What a null of each scalar type is sent as, and how numbers that JSON lacks are spelled.
+# What a null of each scalar type is sent as, in JSON.
 _DEFAULTS = {
-    T.StringType(): "",
-    T.BooleanType(): False,
-    T.IntegerType(): 0,
-    T.DoubleType(): 0.0,
-    T.DateType(): f"1970-01-01{MIDNIGHT_UTC}",
+    T.StringType(): '""',
+    T.BooleanType(): "false",
+    T.IntegerType(): "0",
+    T.DoubleType(): "0.0",
+    T.FloatType(): "null",
+    T.DateType(): f'"1970-01-01{MIDNIGHT_UTC}"',
 }
-_NOT_FINITE = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
+_NAMED_TYPES = {"vectors": classes.VECTOR_TYPE, "multi_vectors": classes.MULTI_VECTOR_TYPE}
 
 
-class _Fault(Exception):
-    """A value that cannot be sent; the argument is the reason."""
+class _Encoded(NamedTuple):
+    """A column as JSON, and for each reason why a value cannot be sent, the rows that have it."""
+
+    json: pa.Array
+    faults: dict[str, np.ndarray] = {}
 
 
 class RawRows:
     """Checks a table's columns against a class, and then converts its batches."""
 
     def __init__(self, schema: T.StructType, definition: ClassDefinition, roles: Roles, form: str):
-        if roles.traced or roles.id_from or roles.tenant_column or roles.require_tenant:
+        if replace(roles, ignore=()).side_columns or roles.require_tenant:
             raise OptionError(
-                "orderBy, keep, idFrom, tenantColumn and requireTenant need vectorload.prepare"
+                "orderBy, version, keep, idFrom, tenantColumn and requireTenant "
+                "need vectorload.prepare"
             )
         wanted = target_schema(definition, roles)
         given = match_names(schema, wanted, "", roles.ignore)
-        self._class_name, self._roles, self._form = definition.name, roles, form
-        self._columns = {name.lower(): field.name for name, field in given.items()}
-        self._encoders = {
-            prop.name: _property_encoder(prop, given[prop.name].dataType)
-            for prop in as_sent(definition, roles).properties
+        self._definition, self._roles, self._form = as_sent(definition, roles), roles, form
+        self._given = {name.lower(): field for name, field in given.items()}
+        # Encoding no rows meets every type that does not fit, before any task starts.
+        nothing = pa.RecordBatch.from_pylist([], to_arrow_schema(schema))
+        self._properties(nothing)
+        for field in wanted.fields[len(self._definition.properties) :]:
+            self._encoded(nothing, field.name, field.dataType)
+
+    def convert(self, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The objects as the sender takes them, less generated ids, and the quarantine's rows."""
+        roles, n_rows = self._roles, len(rows)
+        properties = self._properties(rows)
+        ids = as_text(self._column(rows, roles.id) if roles.id else pa.nulls(n_rows))
+        checks = [(name, *one) for name, own in properties.items() for one in own.faults.items()]
+        faults = _listed_faults([*checks, *self._role_checks(rows, ids)], n_rows)
+        head = {
+            "class_name": pa.repeat(self._definition.name, n_rows),
+            "tenant_name": pa.repeat(pa.scalar(roles.tenant, pa.string()), n_rows),
+            "object_id": ids,
         }
-        for field in wanted.fields[len(self._encoders) :]:
-            _encoder(given[field.name].dataType, field.dataType, field.name)
-
-    def convert(
-        self, rows: pa.RecordBatch, ids: random.Random
-    ) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        """The objects as the sender takes them, and the rejects as the quarantine holds them."""
-        roles, faults = self._roles, [[] for _ in range(len(rows))]
-        properties = [{} for _ in faults]
-        for name, encode in self._encoders.items():
-            for row, value in enumerate(self._column(rows, name).to_pylist()):
-                try:
-                    if (encoded := encode(value)) is not None:
-                        properties[row][name] = encoded
-                except _Fault as fault:
-                    faults[row].append((name, str(fault)))
-        object_ids = self._ids(rows, ids, faults)
+        sent = json_object({n: own.json for n, own in properties.items()}, pa.repeat(True, n_rows))
+        if self._form == JSON:
+            body = {"payload": self._payloads(rows, head, sent)}
+        else:
+            body = {"properties_json": sent, **self._vectors(rows)}
+        objects = pa.record_batch({**head, **body, REQUEST_GROUP: np.zeros(n_rows, np.int64)})
+        rejects = pa.record_batch({**head, "faults": faults, "source": rows.to_struct_array()})
+        is_faulty = lengths_of(faults) > 0
+        return objects.filter(~is_faulty), rejects.drop_columns("tenant_name").filter(is_faulty)
+
+    def _column(self, rows: pa.RecordBatch, name: str) -> pa.Array:
+        return rows[self._given[name.lower()].name]
+
+    def _cast(self, rows: pa.RecordBatch, name: str, wanted: T.DataType) -> pa.Array:
+        return self._column(rows, name).cast(to_arrow_type(wanted), safe=False)
+
+    def _encoded(self, rows: pa.RecordBatch, name: str, wanted: T.DataType) -> _Encoded:
+        return _encode(self._column(rows, name), self._given[name.lower()].dataType, wanted, name)
+
+    def _properties(self, rows: pa.RecordBatch) -> dict[str, _Encoded]:
+        given = [(prop, self._given[prop.name.lower()]) for prop in self._definition.properties]
+        return {prop.name: _encode_property(rows[f.name], f.dataType, prop) for prop, f in given}
+
+    def _role_checks(self, rows: pa.RecordBatch, ids: pa.Array) -> Iterator[tuple]:
+        roles = self._roles
+        if roles.id:
+            yield roles.id, "null_id", _flags(ids.is_null())
+        if roles.id and roles.check_ids:
+            is_uuid = pc.match_substring_regex(ids, rf"\A{UUID_SHAPE}\z")
+            yield roles.id, "invalid_id", _flags(pc.invert(is_uuid))
         for name in dict.fromkeys(filter(None, [roles.vector, *roles.vectors.values()])):
-            for row in pc.indices_nonzero(self._column(rows, name).is_null()).to_pylist():
-                faults[row].append((name, "null_vector"))
+            yield name, "null_vector", _flags(self._column(rows, name).is_null())
         for name in dict.fromkeys(roles.multi_vectors.values()):
-            for row in _lacking_a_vector(self._column(rows, name).cast(_MULTI_VECTOR)):
-                faults[row].append((name, "null_multi_vector"))
-
-        is_good = pa.array([not found for found in faults], pa.bool_())
-        is_bad = pc.invert(is_good)
-        rejects = {
-            "class_name": pa.repeat(self._class_name, len(rows)),
-            "object_id": object_ids if roles.id else pa.nulls(len(rows), pa.string()),
-            "faults": pa.array(faults, _FAULTS),
-            "source": rows.to_struct_array(),
-        }
-        sent = [values for values, found in zip(properties, faults) if not found]
-        objects = self._objects(rows.filter(is_good), object_ids.filter(is_good), sent)
-        return objects, pa.record_batch(rejects).filter(is_bad)
+            lists = self._cast(rows, name, classes.MULTI_VECTOR_TYPE)
+            holds_null = _any_element(lists, _flags(lists.flatten().is_null()))
+            yield name, "null_multi_vector", _flags(lists.is_null()) | holds_null
 
-    def _column(self, rows: pa.RecordBatch, name: str) -> pa.Array:
-        return rows[self._columns[name.lower()]]
-
-    def _ids(self, rows: pa.RecordBatch, ids: random.Random, faults: list[list]) -> pa.Array:
-        if not self._roles.id:
-            drawn = (uuid.UUID(int=ids.getrandbits(128), version=4) for _ in faults)
-            return pa.array(map(str, drawn), pa.string())
-        given = self._column(rows, self._roles.id).cast(pa.string())
-        is_uuid = re.compile(UUID_SHAPE).fullmatch
-        for found, object_id in zip(faults, given.to_pylist()):
-            if object_id is None or (self._roles.check_ids and not is_uuid(object_id)):
-                found.append((self._roles.id, "null_id" if object_id is None else "invalid_id"))
-        return given
-
-    def _objects(self, rows: pa.RecordBatch, ids: pa.Array, properties: list) -> pa.RecordBatch:
+    def _vectors(self, rows: pa.RecordBatch) -> dict[str, pa.Array]:
         roles, vectors = self._roles, {}
         if roles.vector:
-            vectors["vector"] = self._column(rows, roles.vector).cast(_VECTOR, safe=False)
-        for role, kind in (("vectors", _VECTOR), ("multi_vectors", _MULTI_VECTOR)):
+            vectors["vector"] = self._cast(rows, roles.vector, classes.VECTOR_TYPE)
+        for role, wanted in _NAMED_TYPES.items():
             if named := getattr(roles, role):
-                cast = [self._column(rows, name).cast(kind, safe=False) for name in named.values()]
-                vectors[role] = _by_name(list(named), cast)
-        head = {
-            "class_name": pa.repeat(self._class_name, len(rows)),
-            "tenant_name": pa.repeat(pa.scalar(roles.tenant, pa.string()), len(rows)),
-            "object_id": ids,
-        }
-        if self._form == JSON:
-            body = {"payload": self._payloads(ids.to_pylist(), properties, vectors)}
-        else:
-            body = {"properties_json": pa.array(map(_to_json, properties), pa.string()), **vectors}
-        return pa.record_batch({**head, **body, REQUEST_GROUP: np.zeros(len(rows), np.int64)})
-
-    def _payloads(self, ids: list[str], properties: list, vectors: dict) -> pa.Array:
-        payloads = [{"class": self._class_name, "id": object_id} for object_id in ids]
-        for payload, values in zip(payloads, properties):
-            payload["properties"] = values
-            if self._roles.tenant is not None:
-                payload["tenant"] = self._roles.tenant
-        for role, column in vectors.items():
-            for payload, value in zip(payloads, column.to_pylist()):
-                if role == "vector":
-                    payload["vector"] = _numbers(value)
-                else:
-                    payload.setdefault("vectors", {}).update((n, _numbers(v)) for n, v in value)
-        return pa.array(map(_to_json, payloads), pa.string())
+                columns = [self._cast(rows, name, wanted) for name in named.values()]
+                vectors[role] = _by_name(list(named), columns)
+        return vectors
+
+    def _payloads(self, rows: pa.RecordBatch, head: dict, properties: pa.Array) -> pa.Array:
+        roles, everywhere = self._roles, pa.repeat(True, len(rows))
+        members = dict(zip(("class", "tenant", "id"), map(json_string, head.values())))
+        members["properties"] = properties
+        if roles.vector:
+            members["vector"] = self._encoded(rows, roles.vector, classes.VECTOR_TYPE).json
+        if named := {
+            name: self._encoded(rows, column, wanted).json
+            for role, wanted in _NAMED_TYPES.items()
+            for name, column in getattr(roles, role).items()
+        }:
+            members["vectors"] = json_object(named, everywhere)
+        return json_object(members, everywhere)
 
 
-def _to_json(value: Any) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
+def _flags(values: pa.Array) -> np.ndarray:
+    return values.fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _any_element(lists: pa.Array, of_elements: np.ndarray) -> np.ndarray:
+    owners = np.repeat(np.arange(len(lists)), lengths_of(lists))
+    return np.bincount(owners[of_elements], minlength=len(lists)) > 0
+
+
+def _listed_faults(checks: list[tuple[str, str, np.ndarray]], n_rows: int) -> pa.Array:
+    """Per row the column_name and reason of each check that it fails."""
+    failed = np.array([fails for *_, fails in checks], bool).reshape(len(checks), n_rows).T
+    fault = pa.struct([("column_name", pa.string()), ("reason", pa.string())])
+    faults = pa.array([check[:2] for check in checks], fault).take(failed.nonzero()[1])
+    return pa.ListArray.from_arrays(np.append(0, failed.sum(1).cumsum()), faults)
 
 
 def _by_name(names: list[str], columns: list[pa.Array]) -> pa.Array:
@@ -166,114 +178,92 @@ def _by_name(names: list[str], columns: list[pa.Array]) -> pa.Array:
     return pa.MapArray.from_arrays(offsets, keys, pa.concat_arrays(columns).take(by_row))
 
 
-def _lacking_a_vector(multi_vectors: pa.Array) -> list[int]:
-    sizes = pc.list_value_length(multi_vectors).fill_null(0).to_numpy()
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    is_null = multi_vectors.flatten().is_null().to_numpy(zero_copy_only=False)
-    without_any = pc.indices_nonzero(multi_vectors.is_null()).to_pylist()
-    return sorted({*owners[is_null].tolist(), *without_any})
-
-
-def _property_encoder(prop: Property, given: T.DataType) -> Encoder:
+def _encode_property(values: pa.Array, given: T.DataType, prop: Property) -> _Encoded:
     if prop.data_type == classes.BLOB and isinstance(given, T.BinaryType):
-        return lambda content: base64.b64encode(content or b"").decode()
+        values, given = each(values, lambda raw: base64.b64encode(raw).decode()), T.StringType()
     if prop.data_type == classes.GEO and isinstance(given, T.StructType):
-        return _encoder(given, classes.GEO_TYPE, prop.name)
+        return _encode(values, given, classes.GEO_TYPE, prop.name)
     if prop.data_type == classes.PHONE and isinstance(given, T.StructType):
-        return lambda phone: phone and {k: v for k, v in phone.items() if v is not None}
-    encode = _encoder(given, prop.spark_type, prop.name)
-    if prop.data_type in (classes.GEO, classes.PHONE):
-        parse = _coordinates if prop.data_type == classes.GEO else _json_object
-        return lambda text: parse(encode(text))
-    return _with_default(encode, prop.spark_type)
-
-
-def _with_default(encode: Encoder, wanted: T.DataType) -> Encoder:
-    default = [] if isinstance(wanted, T.ArrayType) else _DEFAULTS.get(wanted)
-    return lambda value: default if value is None else encode(value)
-
-
-def _encoder(given: T.DataType, wanted: T.DataType, path: str) -> Encoder:
-    """Casts and encodes a value, and leaves a null as it is. Raises if the types do not fit."""
+        return _Encoded(each(values, lambda phone: _to_json(_without_nulls(phone))))
+    encoded = _encode(values, given, prop.spark_type, prop.name)
+    if prop.data_type not in (classes.GEO, classes.PHONE):
+        return _Encoded(_or_default(encoded.json, prop.spark_type), encoded.faults)
+
+    texts = as_text(values)
+    objects = each(texts, _json_object)
+    is_filled = _flags(pc.match_substring_regex(texts, r"[^ \t\r\n]"))
+    faults = {"bad_json": is_filled & _flags(objects.is_null())}
+    if prop.data_type == classes.PHONE:
+        return _Encoded(objects, faults)
+    coordinates = each(objects, _coordinates)
+    mistyped = _flags(objects.is_valid()) & _flags(coordinates.is_null())
+    return _Encoded(coordinates, faults | {"bad_coordinates": mistyped})
+
+
+def _or_default(encoded: pa.Array, wanted: T.DataType) -> pa.Array:
+    if isinstance(wanted, T.StructType):
+        return encoded
+    return encoded.fill_null("[]" if isinstance(wanted, T.ArrayType) else _DEFAULTS[wanted])
+
+
+def _encode(values: pa.Array, given: T.DataType, wanted: T.DataType, path: str) -> _Encoded:
+    """Casts and encodes a column, and leaves its nulls. Raises if the types do not fit."""
     if isinstance(given, T.NullType):
-        return lambda _: None
+        return _Encoded(pa.nulls(len(values), pa.string()))
     if isinstance(given, T.StructType) and isinstance(wanted, T.StructType):
-        fields = {
-            name: (f.name, _encoder(f.dataType, wanted[name].dataType, f"{path}.{f.name}"))
-            for name, f in match_names(given, wanted, f"{path}.").items()
-        }
-
-        def encode(value: dict) -> dict:
-            return {n: own(value[f]) for n, (f, own) in fields.items() if value[f] is not None}
-
-    elif isinstance(given, T.ArrayType) and isinstance(wanted, T.ArrayType):
-        inner = _encoder(given.elementType, wanted.elementType, f"{path}[]")
-        of_element = _with_default(inner, wanted.elementType)
-
-        def encode(value: list) -> list:
-            return [element for element in map(of_element, value) if element is not None]
-
-    else:
-        require_castable(given, wanted, path)
-        if wanted == T.StringType() and isinstance(given, (T.FloatType, T.DoubleType)):
-            raise UnsupportedTypeError(f"Cast column {path} to string, or use vectorload.prepare")
-        encode = _SCALARS[wanted]
-    return lambda value: None if value is None else encode(value)
+        columns, members, faults = dict(zip(given.names, values.flatten())), {}, {}
+        for name, f in match_names(given, wanted, f"{path}.").items():
+            inner = _encode(columns[f.name], f.dataType, wanted[name].dataType, f"{path}.{f.name}")
+            members[name] = inner.json
+            faults |= {why: rows | faults.get(why, False) for why, rows in inner.faults.items()}
+        return _Encoded(json_object(members, values.is_valid()), faults)
+    if isinstance(given, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        inner = _encode(values.flatten(), given.elementType, wanted.elementType, f"{path}[]")
+        faults = {why: _any_element(values, elements) for why, elements in inner.faults.items()}
+        return _Encoded(json_list(values, _or_default(inner.json, wanted.elementType)), faults)
+
+    require_castable(given, wanted, path)
+    if wanted == T.StringType():
+        return _Encoded(json_string(as_text(values)))
+    if wanted == T.BooleanType():
+        return _Encoded(as_text(values))
+    if wanted == T.DateType():
+        days = wall_clock(values).cast(pa.date32())
+        return _Encoded(concat('"', as_text(days), f'{MIDNIGHT_UTC}"'))
+    if isinstance(given, T.DecimalType):
+        values = as_text(pc.trunc(values) if wanted == T.IntegerType() else values)
+    if wanted != T.IntegerType():
+        return _Encoded(json_number(values.cast(to_arrow_type(wanted), safe=False)))
+    whole, (low, high) = pc.trunc(values.cast(pa.float64(), safe=False)), classes.INT_RANGE
+    fits = pc.and_(pc.greater_equal(whole, low), pc.less_equal(whole, high))
+    narrowed = pc.if_else(fits, whole, None).cast(pa.int32())
+    return _Encoded(as_text(narrowed), {"out_of_range": _flags(pc.invert(fits))})
 
 
-def _text(value: Any) -> str:
-    return str(value).lower() if isinstance(value, bool) else str(value)
-
-
-def _integer(value: Any) -> int:
-    low, high = classes.INT_RANGE
-    if not low - 1 < value < high + 1:
-        raise _Fault("out_of_range")
-    return int(value)
-
-
-def _number(value: Any) -> float | str:
-    return float(value) if math.isfinite(value) else _NOT_FINITE[str(value)]
-
-
-def _numbers(value: Any) -> Any:
-    if isinstance(value, list):
-        return [_numbers(element) for element in value]
-    return None if value is None else _number(value)
-
-
-def _date(value: datetime.date) -> str:
-    day = value.date() if isinstance(value, datetime.datetime) else value
-    return day.isoformat() + MIDNIGHT_UTC
+def _to_json(value: Any) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=str)
 
 
-_SCALARS = {
-    T.StringType(): _text,
-    T.BooleanType(): bool,
-    T.IntegerType(): _integer,
-    T.DoubleType(): _number,
-    T.FloatType(): _number,
-    T.DateType(): _date,
-}
+def _without_nulls(members: dict) -> dict:
+    return {name: value for name, value in members.items() if value is not None}
 
 
-def _json_object(text: str | None) -> dict | None:
-    if text is None or not text.strip(" \t\r\n"):
-        return None
+def _json_object(text: str) -> str | None:
+    """``text`` without its padding, if it is one JSON object that repeats none of its own keys."""
     try:
         value = json.loads(text, parse_constant=int)
         # As a list of pairs, an object shows its repeated keys.
         if isinstance(value, dict) and len(json.loads(text, object_pairs_hook=list)) == len(value):
-            return value
+            return text.strip()
     except (ValueError, RecursionError):
         pass
-    raise _Fault("bad_json")
+    return None
 
 
-def _coordinates(text: str | None) -> dict | None:
-    if (value := _json_object(text)) is None:
+def _coordinates(text: str) -> str | None:
+    """Just the coordinates of a JSON object, unless one is neither a number nor null."""
+    members = json.loads(text, parse_int=lambda digits: float(digits) + 0.0)
+    given = _without_nulls({name: members.get(name) for name in classes.GEO_TYPE.names})
+    if not all(isinstance(number, float) for number in given.values()):
         return None
-    given = {name: value[name] for name in classes.GEO_TYPE.names if value.get(name) is not None}
-    if any(type(number) not in (int, float) for number in given.values()):
-        raise _Fault("bad_coordinates")
-    return {name: _number(float(str(number))) for name, number in given.items()}
+    return _to_json({name: n if np.isfinite(n) else _to_json(n) for name, n in given.items()})

@@ -7,6 +7,7 @@ to the client.
 from __future__ import annotations
 
 import contextlib
+import itertools
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -15,9 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
 from vectorload.errors import DeliveryError
+from vectorload.functions.faults import IS_FAULTY, REJECT
 from vectorload.sinks.client import Client, object_ids
 
 # The outcomes in a receipt. REPLACED marks a row that a later one with its id overtook unsent.
@@ -74,6 +77,7 @@ def cut_batches(
 ) -> Iterator[tuple[pa.RecordBatch, list[Batch]]]:
     """Cut a task's rows into batches of ``size`` distinct ids; the last row of an id counts.
 
+    Where rows have a version, that is the last of those with the greatest one, null being lowest.
     A batch that is still open at the end of a chunk is carried into the next one. It is listed
     there and then without rows, so that the rows it has replaced so far can be accounted for.
     """
@@ -83,12 +87,18 @@ def cut_batches(
             chunk = pa.concat_batches([carried, chunk])
         batches, held, replaced, held_group = [], {}, [], None
         groups = chunk[REQUEST_GROUP].to_numpy().tolist()
+        versions = None
+        if "version" in chunk.schema.names:
+            versions = chunk["version"].fill_null(-(2**63)).to_numpy().tolist()
         for row, (group, object_id) in enumerate(zip(groups, object_ids(chunk))):
             if held and (len(held) == size or group != held_group):
                 batches.append(Batch(number, in_group, list(held.values()), replaced))
                 number, in_group = number + 1, in_group + 1 if group == held_group else 1
                 held, replaced = {}, []
             if object_id in held:
+                if versions and versions[row] < versions[held[object_id]]:
+                    replaced.append(row)
+                    continue
                 replaced.append(held.pop(object_id))
             held[object_id], held_group = row, group
         yield chunk, [*batches, Batch(number, in_group, [], replaced)]
@@ -117,6 +127,36 @@ class Sender:
     raise_on_failure: bool
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (receipts for receipts in self._by_chunk(chunks) if receipts)
+
+    def beside_rejects(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send the rows that are not faulty, and pass the ``REJECT`` of the others on.
+
+        Each row that this yields has either a struct ``receipt`` or a ``REJECT``. All rejects are
+        passed on, even if the sender stops early.
+        """
+        rejects, types = [], {}
+
+        def sendable() -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                echoed = [(n, chunk[n].type) for n in ECHOED_COLUMNS if n in chunk.schema.names]
+                types["receipt"] = pa.struct([*ANSWER_SCHEMA, *echoed])
+                types[REJECT] = chunk[REJECT].type
+                rejects.append(chunk[REJECT].filter(chunk[IS_FAULTY]))
+                yield chunk.drop_columns([IS_FAULTY, REJECT]).filter(pc.invert(chunk[IS_FAULTY]))
+
+        def alone(name: str, values: pa.Array) -> pa.RecordBatch:
+            nulls = {other: pa.nulls(len(values), kind) for other, kind in types.items()}
+            return pa.record_batch(nulls | {name: values})
+
+        objects = sendable()
+        for receipts in itertools.chain(self._by_chunk(objects), (None for _ in objects)):
+            if receipts:
+                yield alone("receipt", receipts.to_struct_array())
+            while rejects:
+                yield alone(REJECT, rejects.pop())
+
+    def _by_chunk(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
         client, failures = None, []
         with contextlib.ExitStack() as cleanup:
             for chunk, batches in cut_batches(chunks, self.batch_size):
@@ -133,8 +173,7 @@ class Sender:
                             failures.append(answer)
                     if failures:
                         break
-                if log:
-                    yield self._receipts(chunk, log)
+                yield self._receipts(chunk, log) if log else None
                 if failures:
                     break
             if client:

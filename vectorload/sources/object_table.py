@@ -3,11 +3,17 @@
 It keeps an export of a database readable, and it can take a database's place as the target of a
 load: give its folder as the ``path`` option. It is only ever appended to. An object that is
 written again gets a second row, and :meth:`ObjectTable.current` shows the later one.
+
+:meth:`ObjectTable.compact` writes the current objects to a snapshot, sorted by id. Reads then take
+the snapshot in place of the files that it has absorbed, and merge only what was appended since.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +22,13 @@ from pyspark.sql import types as T
 from vectorload import classes, storage
 from vectorload.classes import ClassDefinition
 from vectorload.functions.encoding import encoded_type
-from vectorload.operators.groups import latest_by_key
-from vectorload.operators.objects import VECTOR_COLUMNS
+from vectorload.operators.groups import join_on, latest_by_key
+from vectorload.operators.objects import OBJECT_KEY, VECTOR_COLUMNS
+from vectorload.operators.sieve import Sieve
 from vectorload.options import Connection
 from vectorload.sinks.delivery import new_run_id
 from vectorload.sinks.folder import TENANT_BUCKETS, FolderClient, tenant_bucket
+from vectorload.sources.snapshots import SNAPSHOTS, Manifest, SnapshotFile
 
 KEY = ["tenant_name", "object_id"]
 SCHEMA = (
@@ -35,8 +43,18 @@ SCHEMA = (
     .add("multi_vectors", T.MapType(T.StringType(), classes.MULTI_VECTOR_TYPE))
     .add("stored_at", T.TimestampNTZType())
     .add("run_id", T.LongType())
+    .add("version", T.LongType())
 )
+# Of an object's rows the current one is the greatest in these columns.
+WRITE_ORDER = ["run_id", "version", "stored_at"]
+
 _FOLDERS = ["class_name", "tenant_bucket"]
+# What a current row knows of those that it has replaced.
+_HISTORY = ["first_run_id", "version_count"]
+_SNAPSHOT_SCHEMA = T.StructType([*SCHEMA, *(T.StructField(n, T.LongType()) for n in _HISTORY)])
+# A read by id decodes at most so much of a file, and less where its page index helps.
+_ROW_GROUP_BYTES = 8 << 20
+_SHORT_LIST, _MOST_SINGLE_IDS = 10, 1000
 
 
 class ObjectTable:
@@ -55,7 +73,8 @@ class ObjectTable:
     def append(self, objects: DataFrame) -> int:
         """Add objects as they are, without a shuffle, and return the run id that they got.
 
-        Columns of ``SCHEMA`` that ``objects`` lacks are null.
+        Columns of ``SCHEMA`` that ``objects`` lacks are null. They replace those of earlier
+        writes, and of several rows of one object the one with the greatest version counts.
         """
         run_id = new_run_id()
         bucket = F.crc32(F.coalesce("tenant_name", F.lit("")).cast("binary")) % TENANT_BUCKETS
@@ -69,36 +88,175 @@ class ObjectTable:
         class_name: str,
         tenants: Sequence[str | None] | None = None,
         with_vectors: bool = True,
+        ids: Collection[str] | None = None,
     ) -> DataFrame:
-        """Every row of a class, or of some of its tenants, reading no other class's files.
+        """Every row of a class, or of some tenants or ``ids``, reading no other class's files.
 
-        These are the class's objects if none was written twice.
+        These are the class's objects if none was written twice since the last compaction. Of a
+        snapshot, only the files and row groups whose range holds one of the ``ids`` are read.
         """
-        rows = self.spark.read.schema(SCHEMA).parquet(self.path)
-        rows = rows.where(F.col("class_name") == class_name)
-        if tenants is not None:
-            wanted = F.col("tenant_name").isin([tenant for tenant in tenants if tenant is not None])
-            if None in tenants:
-                wanted |= F.col("tenant_name").isNull()
-            buckets = [tenant_bucket(tenant) for tenant in tenants]
-            rows = rows.where(F.col("tenant_bucket").isin(buckets) & wanted)
-        return rows.drop("tenant_bucket", *([] if with_vectors else VECTOR_COLUMNS))
+        parts = _View(self).parts([class_name], ids)
+        rows = _union([part for part in parts if part is not None])
+        return _chosen(rows, tenants, with_vectors, ids).drop("tenant_bucket", *_HISTORY)
 
     def current(
         self,
         class_name: str,
         tenants: Sequence[str | None] | None = None,
         with_vectors: bool = True,
+        ids: Collection[str] | None = None,
     ) -> DataFrame:
-        """The latest row of each object, with the first_run_id that wrote the object."""
-        rows = self.read(class_name, tenants, with_vectors)
-        return latest_by_key(rows, KEY, ["run_id", "stored_at"], first_run_id=F.min("run_id"))
+        """The latest row of each object of :meth:`read`, with its first_run_id and version_count.
+
+        Only the objects that were written since the last compaction are shuffled.
+        """
+        choose = functools.partial(_chosen, tenants=tenants, with_vectors=with_vectors, ids=ids)
+        return _merged(*_View(self).parts([class_name], ids), choose).drop("tenant_bucket")
 
     def all_current(self) -> DataFrame:
-        """The latest row of each object of every class."""
-        paths = [self.path] if storage.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(SCHEMA).parquet(*paths).drop("tenant_bucket")
-        return latest_by_key(rows, ["class_name", *KEY], ["run_id", "stored_at"])
+        """:meth:`current` for every class."""
+        return _merged(*_View(self).parts()).drop("tenant_bucket")
+
+    def fetch(self, class_name: str, requests: DataFrame) -> DataFrame:
+        """:meth:`current` for a table of tenant_name and object_id, however long that is.
+
+        An object comes once however often it is asked for, and few others are shuffled.
+        """
+        wanted = requests.select(*KEY).distinct()
+        likely = _merged(*_View(self).parts([class_name]), Sieve(wanted).passed)
+        return join_on(likely, wanted, KEY, "left_semi").drop("tenant_bucket")
+
+    def compact(self, row_group_bytes: int = _ROW_GROUP_BYTES) -> list[str]:
+        """Write a new snapshot of each class that was appended to, and return their names.
+
+        No read changes by that, and loads may go on meanwhile. If it is cut short, the table stays
+        as it was. It deletes nothing, since readers may be under way; see :meth:`obsolete_paths`.
+        """
+        view = _View(self)
+        changed = [row[0] for row in view.appended().select("class_name").distinct().collect()]
+        if not changed:
+            return []
+        snapshot, order = uuid.uuid4().hex, [*_FOLDERS, "object_id", "tenant_name"]
+        rows = _merged(*view.parts(changed)).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = rows.write.option("parquet.block.size", row_group_bytes).partitionBy(*_FOLDERS)
+        writer.parquet(f"{self.path}/{SNAPSHOTS}/{snapshot}")
+
+        object_id = F.coalesce("object_id", F.lit(""))
+        by_file = view.snapshot(snapshot).withColumn("file", _file_name())
+        ranges = by_file.groupBy("file", "class_name").agg(F.min(object_id), F.max(object_id))
+        files = [file for file in view.manifest.files if file.class_name not in changed]
+        files += [SnapshotFile(snapshot, *row) for row in ranges.collect()]
+        Manifest(view.manifest.number + 1, tuple(files), view.appended_files).publish(self.path)
+        return changed
+
+    def obsolete_paths(self) -> list[str]:
+        """The appended files and the snapshots that no new read opens.
+
+        Their owner may delete them once no compaction and no older read is under way.
+        """
+        view = _View(self)
+        absorbed = map(unquote, view.appended_files & view.manifest.absorbed)
+        unused = [f"{SNAPSHOTS}/{name}" for name in view.manifest.unused_snapshots(self.path)]
+        return sorted(f"{self.path}/{name}" for name in (*absorbed, *unused))
+
+
+class _View:
+    """A table's files at one moment."""
+
+    def __init__(self, table: ObjectTable):
+        self._spark, self._path = table.spark, table.path
+        self.manifest = Manifest.latest(table.path)
+        paths = [table.path] if storage.exists(table.spark, table.path) else []
+        self._log = table.spark.read.schema(SCHEMA).parquet(*paths)
+
+    @functools.cached_property
+    def appended_files(self) -> frozenset[str]:
+        return frozenset("/".join(uri.split("/")[-3:]) for uri in self._log.inputFiles())
+
+    def appended(self) -> DataFrame:
+        """The rows that no snapshot has absorbed."""
+        rows = self._log
+        if self.manifest.absorbed:
+            rows = rows.where(_file_name().isin([*self.appended_files - self.manifest.absorbed]))
+        return rows.withColumns({"first_run_id": F.col("run_id"), "version_count": F.expr("1L")})
+
+    def snapshot(self, name: str) -> DataFrame:
+        return self._spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{self._path}/{SNAPSHOTS}/{name}")
+
+    def parts(
+        self, class_names: Sequence[str] | None = None, ids: Collection[str] | None = None
+    ) -> tuple[DataFrame | None, DataFrame | None]:
+        """The compacted and the appended rows of some classes. One of the two may be None."""
+        appended, files = self.appended(), self.manifest.files
+        if class_names is not None:
+            appended = appended.where(_is_one_of("class_name", class_names))
+            files = [file for file in files if file.class_name in class_names]
+        if not files:
+            return None, appended
+
+        in_order = sorted(ids or ())
+        wanted = _file_name().isin([f.name for f in files if ids is None or f.may_hold(in_order)])
+        compacted = _union([self.snapshot(s).where(wanted) for s in {f.snapshot for f in files}])
+        fresh = set(map(_class_of, self.appended_files - self.manifest.absorbed))
+        has_more = fresh if class_names is None or None in class_names else fresh & {*class_names}
+        return compacted, appended if has_more else None
+
+
+def _file_name() -> Column:
+    """A row's file with its two folders. Spark opens no file that a filter on this rules out."""
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
+def _class_of(file_name: str) -> str:
+    # The class is escaped once in its folder's name, and once more in a URI.
+    return unquote(unquote(file_name.partition("/")[0])).removeprefix("class_name=")
+
+
+def _is_one_of(name: str, values: Sequence[str | None]) -> Column:
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.col(name).isNull() if None in values else listed
+
+
+def _chosen(
+    rows: DataFrame,
+    tenants: Sequence[str | None] | None,
+    with_vectors: bool,
+    ids: Collection[str] | None,
+) -> DataFrame:
+    if tenants is not None:
+        buckets = [tenant_bucket(tenant) for tenant in tenants]
+        rows = rows.where(F.col("tenant_bucket").isin(buckets) & _is_one_of("tenant_name", tenants))
+    if ids is not None:
+        rows = rows.where(_has_id(sorted(ids)))
+    return rows.drop(*([] if with_vectors else VECTOR_COLUMNS))
+
+
+def _has_id(ids: Sequence[str]) -> Column:
+    """Parquet skips row groups by each id of a short list, but only by the range of a long one."""
+    if len(ids) <= _SHORT_LIST or len(ids) > _MOST_SINGLE_IDS:
+        return F.col("object_id").isin(ids)
+    return _has_id(ids[: len(ids) // 2]) | _has_id(ids[len(ids) // 2 :])
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda one, other: one.unionByName(other), parts)
+
+
+def _merged(
+    compacted: DataFrame | None,
+    appended: DataFrame | None,
+    choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The current objects among those that ``choose`` keeps, with all of their rows or none."""
+    settled, contested = ([] if rows is None else [choose(rows)] for rows in (compacted, appended))
+    if settled and contested:
+        sieve = Sieve(contested[0].select(*OBJECT_KEY))
+        settled, contested = [sieve.held_back(*settled)], [sieve.passed(*settled), *contested]
+    if contested:
+        history = {"first_run_id": F.min("first_run_id"), "version_count": F.sum("version_count")}
+        settled.append(latest_by_key(_union(contested), OBJECT_KEY, WRITE_ORDER, **history))
+    rows = _union(settled)
+    return rows.select(*(name for name in _SNAPSHOT_SCHEMA.names if name in rows.columns))
 
 
 def change_since(run_id: int) -> Column:

@@ -11,12 +11,13 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vectorload.errors import OptionError
 
 _COMMITTED = "_COMMITTED"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,27 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_split(
+    rows: DataFrame, folder: str, side: Column, names: Sequence[str]
+) -> list[DataFrame]:
+    """Write each row to the new table in ``folder`` that its ``side`` names, in a single pass.
+
+    ``side`` must be one of ``names``. Returns their tables, which exist even if they got no row.
+    """
+    spark, unfinished = rows.sparkSession, f"{folder}/_unfinished-{uuid.uuid4().hex}"
+    try:
+        # With a file open for every side, a task need not sort its rows.
+        with _setting(spark, _OPEN_FILES, str(len(names) + 1)):
+            rows.withColumn("_side", side).write.partitionBy("_side").parquet(unfinished)
+        for name in names:
+            if not exists(spark, f"{unfinished}/_side={name}"):
+                rows.limit(0).write.parquet(f"{unfinished}/_side={name}")
+            rename(spark, f"{unfinished}/_side={name}", f"{folder}/{name}")
+    finally:
+        remove(spark, unfinished)
+    return [spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name in names]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``rows`` as a new table in the shared folder, where it survives the loss of any executor."""
     return _write_step(rows, new_folder(rows.sparkSession))
@@ -132,6 +154,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, as Spark names the files under it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system spelled out and mounts resolved, for code outside Spark."""
     file_system, located = _locate(spark, path)

@@ -12,17 +12,29 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vectorload import storage
+from vectorload.errors import OptionError
 from vectorload.functions.faults import IS_FAULTY, findings
-from vectorload.operators.objects import accepted, latest_objects, rejected, vector_columns
+from vectorload.operators.objects import (
+    OBJECT_KEY,
+    accepted,
+    latest_objects,
+    rejected,
+    vector_columns,
+)
 from vectorload.options import LoadOptions, require_append
 from vectorload.plans.load import plan_objects, set_aside
-from vectorload.sinks.delivery import deliver
+from vectorload.sinks.delivery import deliver, new_run_id
 from vectorload.streaming.queries import held, query_id, start_query
 
+_IS_UNCHANGED = "_is_unchanged"
+# A folder inside the receipts that their own readers pass over.
+_UNCHANGED = "_unsent/unchanged"
+
 
 def load_stream(
     rows: DataFrame,
@@ -35,7 +47,9 @@ def load_stream(
     """Start appending a stream of typed rows to a class, with the options of ``load``.
 
     ``checkpointLocation`` is required. ``trigger`` takes the arguments of Spark's ``trigger``.
-    With ``orderBy``, a row never displaces a greater one of its id, however late it comes.
+    With ``orderBy``, a row never displaces a greater one of its id, however late it comes, nor an
+    equal one of an earlier micro-batch. An object is sent only when its winner changes; see
+    :func:`read_unchanged`.
     """
     require_append(output_mode)
     parsed = LoadOptions.of(options, **more)
@@ -49,6 +63,8 @@ def deliver_stream(
 
     They share the first one's target, quarantine, receipts and checkpoint.
     """
+    if any(load.roles.version for load in loads):
+        raise OptionError("A version only orders the rows of one write; a stream needs orderBy")
     objects = _winners_remembered(objects, loads)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -62,7 +78,8 @@ def _winners_remembered(objects: DataFrame, loads: Sequence[LoadOptions]) -> Dat
     """Turn each row of a class with an ``orderBy`` into the winner of its id so far.
 
     The target keeps whatever it gets last, so the winners are held in state. Rejected rows and
-    other classes pass by it, and only rejected rows keep their ``source``.
+    other classes pass by it, and only rejected rows keep their ``source``. A winner is unchanged if
+    an earlier micro-batch brought it. Its time tells, which the checkpoint keeps for a replay.
     """
     is_rejected = F.col(IS_FAULTY)
     slim = objects.withColumn("source", F.when(is_rejected, F.col("source")))
@@ -70,15 +87,23 @@ def _winners_remembered(objects: DataFrame, loads: Sequence[LoadOptions]) -> Dat
     if not keyed:
         return slim
     is_keyed = F.col("class_name").isin([load.class_name for load in keyed])
-    winners = latest_objects(accepted(objects.where(is_keyed)), keyed[0].roles.order_by)
-    return winners.withColumns(findings([])).unionByName(
-        slim.where(is_rejected | ~is_keyed), allowMissingColumns=True
-    )
+    now, arrived = F.unix_micros(F.current_timestamp()), F.col("_arrived")
+    stamped = accepted(objects.where(is_keyed)).withColumn("_arrived", now)
+    winners = latest_objects(stamped, keyed[0].roles.order_by, -arrived)
+    winners = winners.withColumns({_IS_UNCHANGED: arrived != now, **findings([])}).drop("_arrived")
+    return winners.unionByName(slim.where(is_rejected | ~is_keyed), allowMissingColumns=True)
 
 
 def deliver_micro_batch(objects: DataFrame, loads: Sequence[LoadOptions], name: str) -> None:
     """Quarantine and send a micro-batch's object frame; the same ``name`` gives the same ids."""
     set_aside(rejected(objects), loads[0], part=name)
+    if _IS_UNCHANGED in objects.columns:
+        is_unchanged = F.col(_IS_UNCHANGED).eqNullSafe(True)
+        if loads[0].receipts:
+            run_id = F.lit(new_run_id()).alias("run_id")
+            unchanged = objects.where(is_unchanged).select(run_id, *OBJECT_KEY, "trace")
+            storage.write_once(unchanged, f"{loads[0].receipts}/{_UNCHANGED}", f"part={name}")
+        objects = objects.where(~is_unchanged)
     # Classes whose objects have the same columns are sent by the same job.
     alike = defaultdict(list)
     for load in loads:
@@ -88,3 +113,13 @@ def deliver_micro_batch(objects: DataFrame, loads: Sequence[LoadOptions], name:
         seed = int.from_bytes(hashlib.sha256(f"{name} {class_names}".encode()).digest()[:7], "big")
         own = objects.where(F.col("class_name").isin(class_names))
         deliver(accepted(own), together[0], id_seed=seed, is_mixed=len(together) > 1)
+
+
+def read_unchanged(spark: SparkSession, receipts: str) -> DataFrame | None:
+    """A row for each time that an object got only stale rows, and so neither request nor receipt.
+
+    Like a receipt it has a run_id, the object's key and a ``trace``, whose row_count includes the
+    stale rows. It is None if no stream with an ``orderBy`` kept its receipts in that folder.
+    """
+    path = f"{receipts}/{_UNCHANGED}"
+    return spark.read.parquet(path).drop("part") if storage.exists(spark, path) else None
