@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vectorload.operators.groups import join_on, latest_by_key
 from vectorload.operators.objects import OBJECT_KEY
+from vectorload.operators.sieve import Sieve
 from vectorload.options import DEFAULT_RETRIES
 from vectorload.sinks.sender import OK, REQUEST_ERROR
 
@@ -24,8 +25,22 @@ def is_ok() -> Column:
     return F.col("outcome") == OK
 
 
-def unacknowledged(objects: DataFrame, order_by: Sequence[Column], log: DataFrame) -> DataFrame:
-    """Per id the latest of ``objects``, unless ``log`` acknowledges it, with its earlier_sends."""
+def pending_keys(objects: DataFrame, log: DataFrame) -> DataFrame:
+    """The distinct keys of ``objects`` that ``log`` does not acknowledge. Shuffles only keys."""
+    due = objects.select(*OBJECT_KEY, F.lit(False).alias("ok"))
+    both = due.union(log.where(is_ok()).select(*OBJECT_KEY, F.lit(True)))
+    return both.groupBy(*OBJECT_KEY).agg(F.bool_or("ok").alias("ok")).where("NOT ok").drop("ok")
+
+
+def unacknowledged(
+    objects: DataFrame, order_by: Sequence[Column], log: DataFrame, pending: DataFrame
+) -> DataFrame:
+    """Per id the latest of ``objects``, unless ``log`` acknowledges it, with its earlier_sends.
+
+    ``pending`` is a table of their :func:`pending_keys`. Rows of other keys are nearly all dropped
+    where they are read, before they are encoded, so the shuffle follows what is pending.
+    """
+    objects, log = map(Sieve(pending).passed, (objects, log))
     sends = log.select(*OBJECT_KEY, *REQUEST, is_ok().alias("ok")).distinct().drop(*REQUEST)
     due = objects.withColumn("is_due", F.lit(True))
     latest = latest_by_key(

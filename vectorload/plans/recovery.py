@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import itertools
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from vectorload import storage
 from vectorload.errors import OptionError
 from vectorload.operators.objects import traced, traced_values
-from vectorload.operators.receipts import unacknowledged
+from vectorload.operators.receipts import pending_keys, unacknowledged
 from vectorload.options import LoadOptions
 from vectorload.plans.load import one_per_id, plan_objects, screen
 from vectorload.sinks.delivery import Delivery, deliver
@@ -24,13 +25,14 @@ def resume(
 ) -> Delivery:
     """Load ``rows`` as ``load`` would, but send no object that the receipts ``log`` acknowledge.
 
+    What is pending is worked out from keys alone, and only then are its rows fetched and encoded.
     Each id is sent once. The new receipts trace each object's number of earlier_sends.
     """
     parsed = _with_stable_ids(LoadOptions.of(options, **more))
     objects, rejected_count = screen(plan_objects(rows, parsed), parsed)
     own_log = log.where(F.col("class_name") == parsed.class_name)
-    left = _still_to_send(objects, parsed, own_log)
-    return replace(deliver(left, parsed), rejected=rejected_count)
+    with _still_to_send(objects, parsed, own_log) as left:
+        return replace(deliver(left, parsed), rejected=rejected_count)
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,8 @@ def redeliver(
     for number in itertools.count(1):
         delivery = deliver(left, parsed)
         deliveries.append(delivery)
-        left = _still_to_send(left, parsed, delivery.receipts, F.col("trace.earlier_sends"))
-        left = storage.write_table(left, f"{folder}/after={number}")
+        with _still_to_send(left, parsed, delivery.receipts, F.col("trace.earlier_sends")) as rest:
+            left = storage.write_table(rest, f"{folder}/after={number}")
         if delivery.failed == 0 or delivery.delivered == 0:
             return Redelivery(deliveries, left)
 
@@ -68,9 +70,13 @@ def _with_stable_ids(options: LoadOptions) -> LoadOptions:
     return options
 
 
+@contextlib.contextmanager
 def _still_to_send(
     objects: DataFrame, options: LoadOptions, log: DataFrame, sent_before: Column | int = 0
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The unacknowledged objects, tracing as earlier_sends those in ``log`` and before it."""
-    left = unacknowledged(objects, traced_values(options.roles.order_by), log)
-    return traced(left, "earlier_sends", F.col("earlier_sends") + sent_before).drop("earlier_sends")
+    with storage.Scratch(objects.sparkSession) as scratch:
+        pending = scratch.save(pending_keys(objects, log))
+        left = unacknowledged(objects, traced_values(options.roles.order_by), log, pending)
+        sends = F.col("earlier_sends") + sent_before
+        yield traced(left, "earlier_sends", sends).drop("earlier_sends")
