@@ -5,8 +5,8 @@ import re
 
 import pyarrow.parquet as pq
 
-from tests.helpers import drop_file, ordered, rows_of, uid
-from vectorload import ObjectTable, read_quarantine
+from tests.helpers import NOTE, drop_file, frame, ordered, rows_of, uid
+from vectorload import ObjectTable, read_quarantine, restore
 from vectorload.functions.ids import UUID_SHAPE
 from vectorload.jobs.loads.existing import restore_all_classes
 from vectorload.jobs.tables import SCHEMAS, read_table
@@ -90,3 +90,13 @@ def test_every_type_is_fitted_and_a_second_run_changes_nothing(spark, tmp_path):
     assert ("A", "t", uid(1), "p4[0].n", None, 2.0, None) in result
     held = ObjectTable(spark, str(work / "target")).current("A")
     assert rows_of(held, "object_id", "vector") == [(uid(1), [0.5]), (uid(2), None)]
+
+
+def test_two_exports_restored_into_one_quarantine_keep_their_own_rejects(spark, tmp_path, target):
+    schema = "object_id string, class_name string, tenant_name string, properties_json string"
+    options = {"path": target.path, "quarantine": str(tmp_path / "quarantine")}
+    for bad_id in ("first", "second", "first"):
+        export = frame(spark, [(bad_id, "Note", None, "{}")], f"{schema}, vector array<float>")
+        assert rows_of(restore(export, [NOTE], options), "object_id") == [(bad_id,)]
+    kept = read_quarantine(spark, options["quarantine"])
+    assert rows_of(kept, "object_id") == [("first",), ("second",)]

@@ -28,7 +28,7 @@ def restore(
     ``quarantine``. Properties are fitted to the class: unknown ones are dropped, and one that is
     missing or of the wrong kind is treated as a null is in a load. Vectors are sent as they are.
     Rejects are kept whole, with the ``reason`` unknown_class, invalid_id or bad_json. Restoring
-    again changes neither the objects nor the quarantine.
+    again changes neither the objects nor the quarantine, to which other rejects are added.
     """
     spark = export.sparkSession
     parsed = LoadOptions.of(options, className="any")
@@ -55,12 +55,20 @@ def restore(
     with storage.Scratch(spark) as scratch:
         judged = read.withColumns({"reason": reason, "properties_json": fitted})
         judged = scratch.save(judged.drop("_document"))
-        storage.write_once(judged.where("reason IS NOT NULL"), parsed.quarantine, "part=restore")
+        rejects = judged.where("reason IS NOT NULL")
+        part = f"part=restore-{_digest(rejects)}"
+        storage.write_once(rejects, parsed.quarantine, part)
         objects = judged.where("reason IS NULL").select(*OBJECT_KEY, "properties_json", "vector")
         with_vectors = replace(parsed, roles=Roles(vector="vector"))
         deliver(objects.where("vector IS NOT NULL"), with_vectors, is_mixed=True)
         deliver(objects.where("vector IS NULL"), replace(parsed, roles=Roles()), is_mixed=True)
-    return spark.read.parquet(f"{parsed.quarantine}/part=restore")
+    return spark.read.parquet(f"{parsed.quarantine}/{part}")
+
+
+def _digest(rows: DataFrame) -> str:
+    """A name for these rows, in whatever order they come."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    return f"{int(rows.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"
 
 
 def _properties_json(document: Column, definition: ClassDefinition) -> Column:
