@@ -1,10 +1,14 @@
 """Loads of real CSV and JSON files, whose broken parts are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import vectorload
 from tests.helpers import properties_of, rows_of
 from vectorload import define_class
+from vectorload.sources.file_manifest import list_files
+from vectorload.sources.json_files import read_files
+from vectorload.storage import Scratch
 
 
 def write_files(folder, **texts):
@@ -40,3 +44,28 @@ def test_json_files_are_parsed_by_a_single_write(spark, tmp_path, target, monkey
     assert sum(plan.count("parseJson") for plan in plans) == 1
     assert rows_of(done.skipped, "file_text", "reason") == [('{"title":', "bad_json")]
     assert [file[-2:] for (file,) in rows_of(done.delivery.receipts, "trace.file_id")] == ["/a"] * 2
+
+
+def test_every_visible_file_is_loaded_or_reported(spark, tmp_path, target):
+    root, note = tmp_path / "é +%20", '{"title":"a"}'
+    write_files(root, good=note, empty="", _SUCCESS="", large=note + " " * 100)
+    write_files(root / "day=1", **{"good": note, "empty too": "", ".crc": ""})
+    write_files(root / "_temporary", good=note, empty="")
+    options = {"className": "Note", "path": target.path}
+    done = vectorload.load_json(spark, f"{root}/", options, max_file_bytes=50)
+    assert done.delivery.delivered == 2
+    assert rows_of(done.skipped, "file_id", "reason") == [
+        (f"file:{root}/day=1/empty too", "blank"),
+        (f"file:{root}/empty", "blank"),
+        (f"file:{root}/large", "too_large"),
+    ]
+
+
+@pytest.mark.parametrize("pattern", ["one/a.json", "*/{a,c}.js?n", "t[u-x]o"])
+def test_the_manifest_has_the_files_that_spark_reads(spark, tmp_path, pattern):
+    texts = dict.fromkeys(["a.json", "b.json", "c.json", "aXjson"], "1")
+    for folder in ("one", "two"):
+        write_files(tmp_path / folder, **texts)
+    with Scratch(spark) as scratch:
+        listed = rows_of(list_files(spark, f"{tmp_path}/{pattern}", scratch), "file_id")
+    assert listed and listed == rows_of(read_files(spark, f"{tmp_path}/{pattern}"), "file_id")

@@ -1,4 +1,4 @@
-"""Loading a folder of CSV or JSON files, each of which is read and parsed once."""
+"""Loading a folder of CSV or JSON files, each of which is parsed once and accounted for."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vectorload import storage
 from vectorload.functions.json_values import holds_fractions
-from vectorload.operators.conform import document_schema
+from vectorload.operators.conform import document_schema, target_schema
 from vectorload.options import LoadOptions
 from vectorload.plans.load import load
 from vectorload.sinks.delivery import Delivery, fetch_class
-from vectorload.sources import csv_files, json_files
+from vectorload.sources import csv_files, csv_splits, json_files
+from vectorload.sources.file_manifest import list_files, unread_files
 
 
 @dataclass(frozen=True)
@@ -32,27 +34,64 @@ def load_csv(
     path: str,
     options: Mapping[str, Any],
     adjust: Mapping[str, Any] | None = None,
+    *,
+    header_names: Mapping[str, str] | None = None,
+    multi_line: bool = False,
+    split_bytes: int = csv_splits.SPLIT_BYTES,
 ) -> FileLoad:
-    """Load the CSV files under ``path``, whose fields are the class's properties in their order.
+    """Load the CSV files under ``path``, each of which begins with a header.
+
+    By default the fields are the class's properties in their order, and numbers are plain decimals.
+    With ``header_names``, each file's own header decides: a property, id or other column that the
+    options name is read from the field that it maps to, or else from that of its own name, and
+    other fields are unused. With ``multi_line``, a quoted field may hold line breaks.
 
     ``adjust`` replaces columns by expressions. The receipts trace each object to its file_id, the
-    file's path. Skipped lines have that, their line_no, line_text and the reason.
+    file's path. Skipped records have that, their line_no, line_text and the reason; an empty file
+    has a row without a line.
     """
-    schema = fetch_class(spark, LoadOptions.of(options)).schema
-    parsed = csv_files.parse_lines(csv_files.read_lines(spark, path), schema)
-    is_good, text, record = F.col("reason").isNull(), F.col("line_text"), F.col("record")
-    slim = parsed.withColumns(
-        {"line_text": F.when(~is_good, text), "record": F.when(is_good, record)}
-    )
+    parsed_options, by_header = LoadOptions.of(options), header_names is not None
+    definition, roles = fetch_class(spark, parsed_options), parsed_options.roles
+    schema = target_schema(definition, roles) if by_header else definition.schema
     with storage.Scratch(spark) as scratch:
-        slim = scratch.save(slim)
+        files = list_files(spark, path, scratch)
+        if by_header:
+            for name in (name for name in roles.side_columns if name not in schema.names):
+                schema.add(name, T.StringType())
+            splits = csv_splits.plan_splits(files, scratch, multi_line, split_bytes)
+            names = [header_names.get(name, name) for name in schema.names]
+            lines = csv_splits.read_records(csv_files.with_layouts(splits, names), "layout")
+        elif multi_line:
+            splits = csv_splits.plan_splits(files, scratch, multi_line, split_bytes)
+            lines = csv_splits.read_records(splits)
+        else:
+            lines = csv_files.read_lines(spark, path, scratch)
+        parsed = csv_files.parse_lines(lines, schema, plain_decimals=not by_header)
+        is_good, text, record = F.col("reason").isNull(), F.col("line_text"), F.col("record")
+        either = {"line_text": F.when(~is_good, text), "record": F.when(is_good, record)}
+        slim = scratch.save(parsed.withColumns(either))
         records = csv_files.good_records(slim, ["file_id"]).withColumns(dict(adjust or {}))
-        return _load(records, csv_files.bad_lines(slim), options)
+        skipped = csv_files.bad_lines(slim).unionByName(unread_files(files, slim), True)
+        return _load(records, skipped, options)
+
 
+def load_json(
+    spark: SparkSession,
+    path: str,
+    options: Mapping[str, Any],
+    max_file_bytes: int = json_files.MAX_FILE_BYTES,
+) -> FileLoad:
+    """Load the JSON files under ``path``; see :func:`load_json_files`.
 
-def load_json(spark: SparkSession, path: str, options: Mapping[str, Any]) -> FileLoad:
-    """Load the JSON files under ``path``; see :func:`load_json_files`. Spark skips empty files."""
-    return load_json_files(json_files.read_files(spark, path), options)
+    Every visible file is either loaded or skipped. That includes the empty ones, which are
+    ``blank``, and those beyond ``max_file_bytes``, which are ``too_large`` and not opened.
+    """
+    with storage.Scratch(spark) as scratch:
+        files = list_files(spark, path, scratch)
+        texts = json_files.read_files(spark, path, max_file_bytes)
+        records, parsed = _parse_json(texts, options, scratch)
+        unread = unread_files(files, parsed, max_file_bytes)
+        return _load(records, json_files.skipped_files(parsed).unionByName(unread, True), options)
 
 
 def load_json_files(files: DataFrame, options: Mapping[str, Any]) -> FileLoad:
@@ -60,15 +99,22 @@ def load_json_files(files: DataFrame, options: Mapping[str, Any]) -> FileLoad:
 
     Any receipts trace each object to its file_id. Skipped files are kept whole, with the reason.
     """
+    with storage.Scratch(files.sparkSession) as scratch:
+        records, parsed = _parse_json(files, options, scratch)
+        return _load(records, json_files.skipped_files(parsed), options)
+
+
+def _parse_json(
+    files: DataFrame, options: Mapping[str, Any], scratch: storage.Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The documents as rows, and the parsed files that they are read from."""
     parsed_options = LoadOptions.of(options)
     definition = fetch_class(files.sparkSession, parsed_options)
     schema = document_schema(definition, parsed_options.roles)
     parsed = json_files.parse_files(files, signed_zeros=holds_fractions(schema))
     slim = parsed.withColumn("file_text", F.when(F.col("reason").isNotNull(), F.col("file_text")))
-    with storage.Scratch(files.sparkSession) as scratch:
-        slim = scratch.save(slim)
-        records = json_files.documents(slim, schema, ["file_id"])
-        return _load(records, json_files.skipped_files(slim), options)
+    slim = scratch.save(slim)
+    return json_files.documents(slim, schema, ["file_id"]), slim
 
 
 def _load(records: DataFrame, skipped: DataFrame, options: Mapping[str, Any]) -> FileLoad:

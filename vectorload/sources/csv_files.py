@@ -1,65 +1,111 @@
-"""CSV with one record per line, read strictly and with a reason for every bad line.
+"""CSV read strictly, with a reason for every bad record.
 
-Spark's CSV reader lets broken quoting through, and which lines it drops depends on the columns
-that a query happens to need. Here a line is good or bad regardless of its use.
+Spark's CSV reader lets broken quoting through, which records it drops depends on the columns that
+a query happens to need, and one file's header decides the columns of all. Here a record is good or
+bad regardless of its use, and each file has its own header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorload.errors import UnsupportedTypeError
+from vectorload import storage
+from vectorload.errors import SchemaMismatchError, UnsupportedTypeError
 from vectorload.functions.columns import evaluate_once
-from vectorload.operators.groups import number_rows
+from vectorload.sources.file_manifest import file_path
 
-# A field of RFC 4180 with the comma after it, and a number written as a plain decimal.
+# A field of RFC 4180 with the comma after it, a plain decimal, and any other number.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
-_DECIMAL_OR_EMPTY = r"\A(-?[0-9]++(\.[0-9]++)?)?\z"
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under ``path`` as (file_id, line_no, line_text)."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
+_PLAIN_DECIMAL = r"-?[0-9]++(\.[0-9]++)?"
+_ANY_NUMBER = r"[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|(?i:inf|infinity))|(?i:nan)"
+# For each type but text: how a field of it is written, and why a record is bad if it is not.
+_SPELLINGS = {
+    T.DoubleType(): (_ANY_NUMBER, "bad_number"),
+    T.IntegerType(): (r"[+-]?\d++", "bad_number"),
+    T.BooleanType(): ("(?i:true|false)", "bad_boolean"),
+    T.DateType(): (r"[+-]?\d{4,}+-\d\d-\d\d", "bad_date"),
+}
+# The line offsets of so many splits, two numbers each, are broadcast.
+_BROADCAST_SPLITS = 2_000_000
+
+
+def read_lines(spark: SparkSession, path: str, scratch: storage.Scratch | None = None) -> DataFrame:
+    """The lines of the text files under ``path`` as (file_id, line_no, line_text).
+
+    A first pass counts the lines of each split, and only those counts are shuffled. They are kept
+    in ``scratch``, if given. Beyond two million splits, the lines are shuffled to meet them.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        "_metadata",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_rows(lines, ["file_id"], F.col("block"), "position", "line_no")
-    return numbered.select("file_id", "line_no", "line_text")
+    counts = lines.groupBy("split", "_metadata.file_path", "_metadata.file_block_start").agg(
+        F.count("*").alias("count"), F.max("position").alias("last")
+    )
+    last_no = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    save = scratch.save if scratch else storage.materialize
+    offsets = save(counts.select("split", (last_no - F.col("last")).alias("offset")))
+    if offsets.count() <= _BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    line_no = (F.col("position") + F.col("offset")).alias("line_no")
+    return lines.join(offsets, "split").select(file_path(), line_no, "line_text")
+
 
+def with_layouts(splits: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the ``layout`` that says where each split's header has the ``names``, in any case.
 
-def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    Raises if a header lacks one of them or has it twice, naming the file.
+    """
+    header = F.transform(_fields(F.col("header")), lambda field: F.lower(_unquoted(field)))
+    splits = evaluate_once(splits, "_names", header)
+    wanted = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: F.lower(name))
+    unclear = F.filter(wanted, lambda name: F.size(F.filter("_names", lambda n: n == name)) != 1)
+    if misfit := splits.where(F.size(unclear) > 0).select("file_id", unclear).first():
+        raise SchemaMismatchError(f"The header of {misfit[0]} lacks or repeats {misfit[1]}")
+    places = F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1)
+    layout = F.struct(F.size("_names").alias("width"), places.alias("places"))
+    return splits.withColumn("layout", layout).drop("_names")
+
+
+def parse_lines(lines: DataFrame, schema: T.StructType, plain_decimals: bool = True) -> DataFrame:
     """Drop each file's header, and add the struct ``record`` and a ``reason`` to its other lines.
 
-    Fields are taken by position, as text or as doubles; an empty number is null. The reason is
-    null for a good line, and otherwise the first of ``blank``, ``bad_shape`` (broken quoting or
-    the wrong number of fields) and ``bad_number``. Nothing is trimmed.
+    Fields are taken by their ``layout``, if there is one, or else by position. An empty one is null
+    unless it is text. The reason is null for a good line, and otherwise ``blank``, ``bad_shape``
+    (broken quoting or the wrong number of fields), or the first field's ``bad_number``,
+    ``out_of_range``, ``bad_boolean`` or ``bad_date``. Nothing is trimmed. Numbers with an exponent,
+    NaN and infinities are bad if only ``plain_decimals`` are expected.
     """
-    for field in schema:
-        if field.dataType not in (T.StringType(), T.DoubleType()):
-            raise UnsupportedTypeError(f"Read CSV field {field.name} as string or double")
-    text = F.col("line_text")
-    split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    lines = evaluate_once(lines.where(F.col("line_no") != 1), "_fields", split)
-
-    values = {f.name: _field(i) for i, f in enumerate(schema)}
-    has_shape = (F.size("_fields") == len(schema)) & (F.array_join("_fields", ",") == text)
-    has_numbers = F.lit(True)
-    for field in schema:
-        if field.dataType == T.DoubleType():
-            has_numbers &= values[field.name].rlike(_DECIMAL_OR_EMPTY)
-    reason = (
-        F.when(text.isNull() | (text == ""), "blank")
-        .when(~has_shape, "bad_shape")
-        .when(~has_numbers, "bad_number")
-    )
-    record = F.struct(*(values[f.name].try_cast(f.dataType).alias(f.name) for f in schema))
-    return lines.withColumns({"record": record, "reason": reason}).drop("_fields")
+    text, has_layout = F.col("line_text"), "layout" in lines.columns
+    lines = evaluate_once(lines.where(F.col("line_no") != 1), "_fields", _fields(text))
+    width = F.col("layout.width") if has_layout else len(schema)
+    has_shape = (F.size("_fields") == width) & (F.array_join("_fields", ",") == text)
+    reason = F.when(text.isNull() | (text == ""), "blank").when(~has_shape, "bad_shape")
+    values = []
+    for number, field in enumerate(schema):
+        place = F.col("layout.places")[number] if has_layout else number
+        written = _unquoted(F.get("_fields", place))
+        value = written.try_cast(field.dataType)
+        values.append(value.alias(field.name))
+        if field.dataType == T.StringType():
+            continue
+        if field.dataType not in _SPELLINGS:
+            raise UnsupportedTypeError(f"CSV field {field.name} must be of a scalar type")
+        spelling, why = _SPELLINGS[field.dataType]
+        if plain_decimals and field.dataType == T.DoubleType():
+            spelling = _PLAIN_DECIMAL
+        reason = reason.when(~written.rlike(rf"\A({spelling})?\z"), why)
+        if field.dataType in (T.IntegerType(), T.DateType()):
+            why = "out_of_range" if field.dataType == T.IntegerType() else why
+            reason = reason.when((written != "") & value.isNull(), why)
+    parsed = lines.withColumns({"record": F.struct(*values), "reason": reason})
+    return parsed.drop("_fields", "layout")
 
 
 def good_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,8 +116,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("record")
 
 
-def _field(position: int) -> Column:
-    """The text of one of ``_fields``, without its quoting."""
-    field = f"get(_fields, {position})"
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""if(startswith({field}, '"'), {unquoted}, {field})""")
+def _fields(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -14,11 +14,19 @@ from pyspark.sql import types as T
 
 from vectorload.functions import json_values
 from vectorload.functions.columns import evaluate_once
+from vectorload.sources.file_manifest import file_path
 
+# Spark holds no parsed JSON value that is larger.
+MAX_FILE_BYTES = 128 << 20
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as (file_id, file_text). Spark does not list empty files."""
-    return _as_files(spark.read.text(path, wholetext=True))
+
+def read_files(spark: SparkSession, path: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """The files under ``path`` as (file_id, file_text), if they have 1 to ``max_bytes`` bytes.
+
+    ``file_manifest.unread_files`` names the others.
+    """
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return _as_files(texts.where(F.col("_metadata.file_size") <= max_bytes))
 
 
 def watch_files(spark: SparkSession, path: str, **reader_options: str) -> DataFrame:
@@ -27,9 +35,7 @@ def watch_files(spark: SparkSession, path: str, **reader_options: str) -> DataFr
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text")
-    )
+    return texts.select(file_path(), F.col("value").alias("file_text"))
 
 
 def parse_files(files: DataFrame, *, signed_zeros: bool = False) -> DataFrame:
