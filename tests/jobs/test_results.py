@@ -19,6 +19,7 @@ TESTED_WITHOUT_SQL = {
     "requests_per_task",
     "sized_batches",
     "restore_all_classes",
+    "infer_class_definitions",
     "approx_object_counts",
     "approx_message_size_quantiles",
     "approx_hot_ids",

@@ -195,6 +195,16 @@ def leaves(document: Column, text: Column) -> Column:
     return F.filter(nodes, lambda node: node["value"].isNotNull())
 
 
+def level_steps(text: Column) -> Column:
+    """An array with an element for every level that the JSON ``text`` can have.
+
+    It is no deeper than it has opening brackets, nor than Spark parses.
+    """
+    without = F.replace(F.replace(text, F.lit("[")), F.lit("{"))
+    brackets = F.octet_length(text) - F.octet_length(without)
+    return F.array_repeat(F.lit(0), F.least(brackets, F.lit(_DEEPEST_NESTING)) + 1)
+
+
 def _walk(
     documents: Column,
     text: Column,
@@ -203,8 +213,7 @@ def _walk(
 ) -> Column:
     """All values inside ``documents`` with their paths; that of a list or an object is null.
 
-    The documents are walked one level per step, and their ``text`` bounds the number of steps: it
-    is no deeper than it has opening brackets, nor than Spark parses.
+    The documents are walked one level per step.
     """
 
     def node(path: Column, value: Column) -> Column:
@@ -237,9 +246,7 @@ def _walk(
         deeper = walk(F.flatten(F.transform(level, children)), seen)
         return F.when(F.size(level) == 0, state).otherwise(deeper)
 
-    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
-    steps = F.array_repeat(F.lit(0), F.least(brackets, F.lit(_DEEPEST_NESTING)) + 1)
     nodes = "array<struct<path:string,value:variant>>"
     start = walk(F.transform(documents, lambda d: node(F.lit(None), d)), F.array())
     start = start.cast(f"struct<level:{nodes},seen:{nodes}>")
-    return F.aggregate(steps, start, descend, lambda state: state["seen"])
+    return F.aggregate(level_steps(text), start, descend, lambda state: state["seen"])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload.jobs.classes import CLASSES_BY_TOPIC
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
-from vectorload.operators import topic_profile
+from vectorload.operators import inference, topic_profile
 from vectorload.operators.groups import latest_by_key
 from vectorload.sources.topics import RECENCY
 
@@ -28,6 +30,24 @@ def latest_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None
     )
 
 
+def infer_class_definitions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Propose each topic's class from its messages, and count the values that would not fit.
+
+    Each class is written as JSON under ``definitions``, in the form that the target describes it
+    in. Nothing is created in the target.
+    """
+    work = Workspace(spark, work_dir)
+    messages = read_table(spark, data_dir, "topic_messages")
+    types = work.save("property_types", inference.property_types(messages))
+    proposed = inference.propose_classes(types)
+    described = [(topic, json.dumps(own.to_dict())) for topic, own in proposed.items()]
+    definitions = spark.createDataFrame(described, "topic string, definition string")
+    definitions.coalesce(1).write.partitionBy("topic").text(work.path("definitions"))
+    return types.drop("keys")
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields in which messages have drifted from their class, and when that was first seen."""
     return topic_profile.schema_drift(

@@ -13,6 +13,16 @@ FULL_ARTICLE = define_class(
     price="number",
     published_on="date",
 )
+EXPORTED_ARTICLE = define_class(
+    "ExportedArticle",
+    row_id="text",
+    title="text",
+    content="text",
+    word_count="int",
+    price="number",
+    is_public="boolean",
+    published_on="date",
+)
 # Takes any article that has a usable id.
 HEADLINE = define_class("Headline", title="text")
 PASSAGE = define_class("Passage", title="text")

@@ -151,3 +151,19 @@ def attach_late_vectors(
         "object_id", F.coalesce("title", F.lit("")), F.lit(False), "embedding"
     )
     return loaded.union(held_back).toDF("object_id", "title", "is_loaded", "vector_values")
+
+
+def load_versioned_articles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Send every article revision without a shuffle, and let the target keep the last extracted.
+
+    Each carries its row_id as its version. Returns the objects that the target then holds.
+    """
+    work = Workspace(spark, work_dir, HEADLINE)
+    articles = read_table(spark, data_dir, "articles")
+    rows = articles.select("title", "id_col", "tenant_name", "row_id")
+    options = work.options(HEADLINE, quarantine=True)
+    load(rows, options, id="id_col", tenantColumn="tenant_name", version="row_id")
+    row_id = F.col("version").alias("row_id")
+    return work.current(HEADLINE).select("tenant_name", "object_id", row_id, "properties.title")

@@ -2,19 +2,41 @@
 
 from __future__ import annotations
 
+import functools
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload import storage
+from vectorload.classes import define_class
+from vectorload.errors import CountMismatchError
 from vectorload.functions.ids import key_name, md5_id, uuid5
 from vectorload.jobs.classes import PASSAGE, PLACE, VENUE_DETAILS
 from vectorload.jobs.inputs import NAMED_VECTORS
 from vectorload.jobs.tables import read_table, stream_table
 from vectorload.jobs.workspace import Workspace
-from vectorload.plans.load import prepare
+from vectorload.plans.load import load, prepare
 from vectorload.sinks.data_source import FORMAT, register
+from vectorload.streaming.load import load_stream
 from vectorload.streaming.queries import CATCH_UP
 
+# No property has the type of its column in the articles.
+RECAST_ARTICLE = define_class(
+    "RecastArticle",
+    row_id="text",
+    is_public="text",
+    price="text",
+    published_on="text",
+    updated_at="text",
+    updated_on="date",
+    stars="int",
+    rating="int",
+    word_count="number",
+    daily_views="number[]",
+)
+WRITE_PATHS = ("load", "stream", "format", "stream_format")
+
 
 def append_with_writer(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -80,3 +102,44 @@ def stream_format_vectors(
         F.transform(multi, lambda vector: F.size(vector)).alias("multi_lengths"),
         F.flatten(multi).alias("multi_values"),
     )
+
+
+def load_with_casts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the articles into classes of other types through all four write paths, alike.
+
+    Rows whose rating is no 32-bit int are quarantined, and the job fails unless every path sets
+    aside the same ones. Returns the objects of each path's class.
+    """
+    definitions = {way: replace(RECAST_ARTICLE, name=f"Recast_{way}") for way in WRITE_PATHS}
+    work = Workspace(spark, work_dir, *definitions.values())
+    register(spark)
+    table, stream = (
+        read(spark, data_dir, "articles")
+        .withColumn("updated_on", F.col("updated_at"))
+        .select(*RECAST_ARTICLE.property_names)
+        for read in (read_table, stream_table)
+    )
+
+    def options(way: str) -> dict[str, str]:
+        return {
+            "className": definitions[way].name,
+            "path": work.target.path,
+            "quarantine": storage.qualified(spark, work.path("quarantine")),
+            "checkpointLocation": work.path(f"checkpoints/{way}"),
+        }
+
+    load(table, options("load"))
+    load_stream(stream, options("stream"), trigger=CATCH_UP).awaitTermination()
+    table.write.format(FORMAT).options(**options("format")).mode("append").save()
+    writer = stream.writeStream.format(FORMAT).options(**options("stream_format"))
+    writer.trigger(**CATCH_UP).start().awaitTermination()
+
+    rejects = work.quarantine().groupBy("source.row_id", "faults")
+    rejects = rejects.agg(F.count_distinct("class_name").alias("paths"))
+    if uneven := rejects.where(F.col("paths") != len(WRITE_PATHS)).first():
+        raise CountMismatchError(f"Only some write paths rejected {uneven}")
+    held = [
+        work.loaded(definition).select(F.lit(way).alias("write_path"), "properties.*")
+        for way, definition in definitions.items()
+    ]
+    return functools.reduce(lambda one, other: one.union(other), held)

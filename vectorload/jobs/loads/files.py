@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vectorload.jobs.classes import AUTHOR_LIST, BOOK, CLASSES_BY_FOLDER, MOVIE
+from vectorload.jobs.classes import AUTHOR_LIST, BOOK, CLASSES_BY_FOLDER, EXPORTED_ARTICLE, MOVIE
 from vectorload.jobs.tables import read_table
 from vectorload.jobs.workspace import Workspace
 from vectorload.plans.files import load_csv, load_json, load_json_files
@@ -133,6 +133,20 @@ def load_folders(work: Workspace, root: str) -> DataFrame:
     return functools.reduce(lambda a, b: a.union(b), held)
 
 
+def load_article_exports(work: Workspace, folder: str) -> DataFrame:
+    """Load the CSV exports of articles in ``folder``, whose headers call the title ``Name``.
+
+    Bad records are reported with their path under ``skipped``, and the job fails unless the class
+    then holds as many objects as were kept. Returns those objects.
+    """
+    work.target.create_classes(EXPORTED_ARTICLE)
+    options = work.options(EXPORTED_ARTICLE)
+    done = load_csv(work.spark, folder, options, header_names={"title": "Name"}, multi_line=True)
+    work.save("skipped", done.skipped)
+    work.check_count(EXPORTED_ARTICLE, done.records)
+    return work.loaded(EXPORTED_ARTICLE).select("object_id", "properties.*")
+
+
 def conform_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load only the JSON files whose keys are exactly their class's, in any order and case.
 
