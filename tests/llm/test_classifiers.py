@@ -5,6 +5,7 @@ import io
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -16,12 +17,27 @@ from tests.llm.corpus import ODD_DOCS, documents, prose, text, with_clashing_col
 from vectorload.llm import trees
 from vectorload.llm.jobs import URL_RULES
 from vectorload.llm.rule_ensemble import fit_rule_ensemble, quality_features
-from vectorload.llm.url_filter import entropy, fit_url_model, judge_urls, match_rules
+from vectorload.llm.url_filter import (
+    FEATURES,
+    entropy,
+    fit_url_model,
+    judge_urls,
+    match_rules,
+    out_of_fold_features,
+)
 
 LABELS = "doc_id long, label int"
 PAGES = "page_id long, url string"
 
 
+def plain_score(intercept, rules, features):
+    def holds(one):
+        return (features[one.feature] <= one.threshold) == (one.comparison == "<=")
+
+    odds = intercept + sum(weight for rule, weight in rules if all(map(holds, rule)))
+    return 1 / (1 + math.exp(-odds))
+
+
 def test_compiled_trees_give_the_probabilities_of_the_fitted_ones(spark):
     draw = random.Random(1)
     points = [(draw.random() * 1e-5, draw.gauss(0, 1e8)) for _ in range(300)]
@@ -58,6 +74,8 @@ def test_few_rules_tell_junk_from_prose_in_held_out_texts(spark):
     scores = rows_of(features, "doc_id", model.score())
     assert 0 < len(model.rules) < 25 and " if `" in model.describe()
     assert len(scores) == len(rows + ODD_DOCS) and all(0 <= score <= 1 for _, score in scores)
+    for row in features.withColumn("score", model.score()).collect():
+        assert row.score == pytest.approx(plain_score(model.intercept, model.rules, row))
     held_out = [(n, score) for n, score in scores if n in range(600, 800)]
     assert all((score >= 0.7) == (n % 4 > 0) for n, score in held_out)
 
@@ -126,3 +144,43 @@ def test_trees_recognise_unseen_bad_urls_without_python(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         judged.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan.getvalue())
+
+
+def plain_url_features(url, examples, share):
+    def parts_of(one):
+        host, path, query = re.fullmatch(r".*://([^/]*)([^?]*)\??(.*)", one).groups()
+        names = host.split(".")
+        return host, path, query, (names[-1], names[-2:], path.partition(".")[2])
+
+    host, path, query, endings = parts_of(url)
+    shares = [n / len(url) for n in Counter(url).values()]
+    values = [len(url), len(host), len(path), host.count(".") + 1, len(re.findall("/[^/]", path))]
+    values += [host.count("-"), sum(map(str.isdigit, url)) / len(url), query.count("=")]
+    values.append(-sum(own * math.log2(own) for own in shares))
+    for kind, ending in enumerate(endings):
+        labels = [label for other, label in examples if parts_of(other)[3][kind] == ending]
+        values.append((sum(labels) + 20 * share) / (len(labels) + 20))
+    return dict(zip(FEATURES, values))
+
+
+def test_url_features_and_scores_equal_a_plain_version_and_no_host_rates_itself(spark):
+    def host_of(n):
+        return f"s{n % 7}.site-{n % 4}.{['test', 'invalid'][n % 2]}"
+
+    paths = [f"{'/ab' * (n % 3)}/{n}.htm{'?a=1&b=2' * (n % 5 == 0)}" for n in range(90)]
+    urls = [f"http://{host_of(n)}{path}" for n, path in enumerate(paths)]
+    examples = [(url, int(n % 4 == 1 or n % 5 == 0)) for n, url in enumerate(urls[:70])]
+    labelled = frame(spark, examples, "url string, label int")
+    verdicts = labelled.selectExpr("url", "if(label = 1, 'block', 'allow') AS verdict")
+    model = fit_url_model(verdicts, n_trees=3)
+
+    folds = [zlib.crc32(host_of(n).encode()) % 5 for n in range(70)]
+    for row in out_of_fold_features(match_rules(labelled, [], "label"), 0.3).collect():
+        others = [example for example, fold in zip(examples, folds) if fold != row.fold]
+        expected = plain_url_features(row.url, others, 0.3)
+        assert {name: row[name] for name in FEATURES} == pytest.approx(expected)
+    for row in judge_urls(frame(spark, list(enumerate(urls))[70:], PAGES), [], model).collect():
+        features = plain_url_features(urls[row.page_id], examples, model.blocked_share)
+        score = plain_score(model.intercept, model.leaves, features)
+        assert row.block_score == pytest.approx(score)
+        assert (row.verdict == "block") == (row.block_score > 0.5)

@@ -22,15 +22,16 @@ from vectorload.llm.trees import Condition
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
-# Parts of a URL for which the model keeps the share of blocked training URLs.
+# Endings of a URL's host and path for which the model keeps the share of blocked training URLs.
 _AFFIXES = {
     "top_domain": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
     "extension": r"regexp_extract(path, r'\.(\w+)\z')",
-    "section": "regexp_extract(path, '^/([^/]*)/')",
 }
 # An affix's share is drawn towards the overall one as if by this many more URLs.
 _SMOOTHING = 20
+# In training, a URL's shares come from the hosts outside its own one of so many folds.
+_FOLDS = 5
 
 _LEXICAL = {
     "url_length": "length(url)",
@@ -96,6 +97,9 @@ def fit_url_model(
 
     At most ``max_training_rows`` distinct pairs are used, drawn by the hash of the URL. Without
     examples of both verdicts, the model has no trees and gives the smoothed share of blocks.
+
+    The trees never see a share that a URL's own host has gone into. So they trust an ending only as
+    far as it tells of new hosts, and cannot use it to look their labels up.
     """
     label = F.when(F.col("verdict") == "block", 1).when(F.col("verdict") == "allow", 0)
     examples = labelled.select("url", label.alias("label")).dropna().distinct()
@@ -103,14 +107,10 @@ def fit_url_model(
     parts = _with_parts(sample, F.col("label"))
     blocked, total = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     share = (blocked + 1) / (total + 2)
-    rate = (F.sum("label") + _SMOOTHING * share) / (F.count("*") + _SMOOTHING)
-    rates = {
-        affix: parts.groupBy(_affix_key(affix).alias("affix")).agg(rate.alias(f"{affix}_rate"))
-        for affix in _AFFIXES
-    }
+    rates = _affix_rates(parts, share)
     if not 0 < blocked < total:
         return UrlModel(math.log(share / (1 - share)), (), share, rates)
-    vectors = trees.as_vectors(url_features(parts, share, rates), FEATURES).coalesce(1)
+    vectors = trees.as_vectors(out_of_fold_features(parts, share), FEATURES).coalesce(1)
     boosted = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=1).fit(vectors)
     # Spark's margin is half the log-odds.
     leaves = [
@@ -133,7 +133,8 @@ def judge_urls(
     """Per row its id, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score``.
 
     A rule's verdict holds; see :func:`match_rules`. Any other URL is blocked if its score is
-    above ``block_above``. A null URL is scored as an empty one, and repeated rows stay.
+    above ``block_above``. A null URL is scored as an empty one, repeated rows stay, and an empty
+    table gives no rows. Time is linear in a URL's length, and other columns are not read.
     """
     matched = match_rules(pages.select(column(id_col).alias("id"), "url"), rules, "id")
     score = trees.logistic(model.intercept, model.leaves)
@@ -145,10 +146,20 @@ def judge_urls(
     return scored.select(F.col("id").alias(id_col), "host", "path", "rule", verdict, "block_score")
 
 
-def url_features(parts: DataFrame, share: float, affix_rates: dict[str, DataFrame]) -> DataFrame:
+def out_of_fold_features(labelled: DataFrame, share: float) -> DataFrame:
+    """:func:`url_features` for rows with a ``label``, with shares from the other folds of hosts."""
+    own_fold = F.pmod(F.crc32("host"), F.lit(_FOLDS)).cast("int")
+    other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS - 1)), own_fold))
+    rates = _affix_rates(labelled.withColumn("fold", other_folds), share, "fold")
+    return url_features(labelled.withColumn("fold", own_fold), share, rates, "fold")
+
+
+def url_features(
+    parts: DataFrame, share: float, affix_rates: dict[str, DataFrame], *within: str
+) -> DataFrame:
     """Add the ``FEATURES`` to rows with ``url``, ``host`` and ``path``."""
     for affix, rates in affix_rates.items():
-        parts = parts.join(F.broadcast(rates), _affix_key(affix) == F.col("affix"), "left")
+        parts = parts.join(F.broadcast(rates), _affix_key(affix, within) == F.col("affix"), "left")
         parts = parts.drop("affix").fillna({f"{affix}_rate": share})
     lexical = {name: F.expr(sql).cast("double") for name, sql in _LEXICAL.items()}
     return parts.withColumns({**lexical, "entropy": entropy(F.col("url"))})
@@ -176,6 +187,12 @@ def _with_parts(rows: DataFrame, kept: Column) -> DataFrame:
     )
 
 
-def _affix_key(affix: str) -> Column:
+def _affix_rates(labelled: DataFrame, share: float, *within: str) -> dict[str, DataFrame]:
+    rate = (F.sum("label") + _SMOOTHING * share) / (F.count("*") + _SMOOTHING)
+    groups = {name: labelled.groupBy(_affix_key(name, within).alias("affix")) for name in _AFFIXES}
+    return {name: grouped.agg(rate.alias(f"{name}_rate")) for name, grouped in groups.items()}
+
+
+def _affix_key(affix: str, within: Sequence[str]) -> Column:
     """A hash stands for the affix, so that a table's size does not depend on URL lengths."""
-    return F.xxhash64(F.expr(_AFFIXES[affix]))
+    return F.xxhash64(F.expr(_AFFIXES[affix]), *within)
