@@ -1,4 +1,5 @@
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -78,3 +79,26 @@ def test_odd_rows_are_filtered_with_all_their_columns(spark):
     long_enough = [row for row in ODD_DOCS if len(set(words_of(row[1]))) >= 50]
     kept = assert_columns_intact(filter_by_rules(docs), docs)
     assert kept == ordered((*row, None) for row in long_enough)
+
+
+def test_shrunk_rates_and_verdicts_equal_a_plain_version(spark):
+    draw, rows = random.Random(5), []
+    texts = {"good": text(prose(1, 60)), "soft": text(prose(1, 60)).replace("w", "#"), "hard": "x"}
+    for host in range(30):
+        weights = [draw.choice([0.1, 3, 500]), 1, 1]
+        rows += [(f"h{host}", kind) for kind in draw.choices([*texts], weights, k=1 + 3 * host)]
+    sizes, failed = Counter(h for h, _ in rows), Counter(h for h, kind in rows if kind != "good")
+    rates = [failed[host] / size for host, size in sizes.items()]
+    mean, sampling = statistics.mean(rates), statistics.mean(1 / size for size in sizes.values())
+    spread = statistics.variance(rates) / mean / (1 - mean)
+    weight = max(2, (1 - sampling) / (spread - sampling) - 1)
+
+    listed = [(number, texts[kind], host) for number, (host, kind) in enumerate(rows)]
+    docs = frame(spark, listed, "doc_id long, text string, source string")
+    judged = judge_documents(docs).collect()
+    assert {row.host_verdict for row in judged} == {"trusted", "watched", "blocked"}
+    for row in judged:
+        host, kind = rows[row.doc_id]
+        rate = (failed[host] + mean * weight) / (sizes[host] + weight)
+        assert row.host_failure_rate == pytest.approx(rate)
+        assert row.kept == (rate <= {"good": 0.7, "soft": 0.05, "hard": -1}[kind])

@@ -149,7 +149,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tables, monkeypatch):
 @pytest.mark.parametrize(
     "job",
     [
+        jobs.quality_verdicts,
+        jobs.packed_pieces,
         jobs.quality_scores,
+        jobs.jaccard_components,
+        jobs.benchmark_leaks,
         jobs.deduplicated_passages,
         jobs.token_counts,
         jobs.url_verdicts,

@@ -66,3 +66,25 @@ def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
     assert rows_of(found, "lang_pred") == [("a",)]
     with pytest.raises(Exception, match="more than 1 languages"):
         fit_language_profiles(twins, max_languages=1)
+
+
+def test_prototypes_and_predictions_equal_plain_cosines(spark):
+    def profile(content):
+        spelled = re.sub(r"[\W\d_]+", " ", f" {content.lower()} ")
+        counts = Counter(spelled[at : at + 3] for at in range(len(spelled) - 2))
+        return sum(n.bit_length() * vector(gram).astype(float) for gram, n in counts.items())
+
+    labelled = [*SENTENCES[:3], ("and then the rain", "en")]
+    prototypes = {
+        lang: sum(profile(content) for content, own in labelled if own == lang)
+        for lang in ("de", "en", "ru")
+    }
+    profiles = fit_language_profiles(frame(spark, labelled, LABELLED))
+    assert profiles.prototypes.tolist() == [own.tolist() for own in prototypes.values()]
+
+    texts = ["die Kinder and the garden", "дети", "Regen, Regen, Regen", "xq"]
+    docs = documents(spark, list(enumerate(texts))).selectExpr("text", "'old' AS score")
+    for row in identify_languages(docs, profiles, keep=["text", "score"]).collect():
+        own = profile(row.text) / np.linalg.norm(profile(row.text))
+        cosine, lang = max((own @ p / np.linalg.norm(p), lang) for lang, p in prototypes.items())
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(max(cosine, 0)))

@@ -60,7 +60,8 @@ def judge_documents(
     Returns ``doc_id``, ``host``, the text statistics, ``failed_rules``, ``hard_failed``,
     ``host_failure_rate``, ``host_verdict`` and ``kept``. A null or empty text has no words and so
     is too short. Documents without a host have nothing in common: they get the prior's mean and
-    are watched. Every row counts towards its host, repeated ones too.
+    are watched. Every row counts towards its host, repeated ones too. An empty table gives no
+    rows. A text of any length is read whole, in about linear time. Other columns are not read.
     """
     return _judge(docs, host, policy).drop(*KEY)
 

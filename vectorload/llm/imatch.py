@@ -77,7 +77,7 @@ def fingerprint_texts(
     """The columns in ``keep``, and each text's ``n_terms``, ``signature`` and ``fingerprint``.
 
     ``n_terms`` counts its distinct lexicon terms. Texts with the same such terms have the same
-    signature, so grouping by that finds near copies. The fingerprint lists the signature and one for
+    signature, so grouping by it finds near copies. The fingerprint lists the signature and one for
     every subset in which the text has a term; :func:`likeness` compares two. A text without lexicon
     terms is hashed whole, and so is like its exact copies only. Null is the empty text.
 

@@ -79,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` in rows.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and null only
-    if all those are null. Rows are linked by their texts alone, never by a repeated id.
+    if all those are null. Rows are linked by their texts alone, never by a repeated id. An empty
+    table gives no rows, and other columns are not read. A long text costs a sort of its shingles.
     """
     return _group(docs, similarity).select(
         doc_id_of(F.col("id")).alias("doc_id"),

@@ -73,6 +73,8 @@ def identify_languages(
 
     The whole text is read, and nothing else. A text that is null or has no letter is ``und`` with
     score 0, as is any text if no language was learned. A tie goes to the first in the alphabet.
+    An empty table gives no rows, and time is about linear in a text's length. An output replaces a
+    kept column of its name.
     """
     shared = docs.sparkSession.sparkContext.broadcast((profiles.languages, profiles.prototypes))
     nearest = functools.partial(_nearest, shared)

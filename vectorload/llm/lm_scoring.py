@@ -93,7 +93,9 @@ def score_documents(
     (the words and the end mark), and a baseline to compare with: ``base_score`` under add-one
     smoothed counts of whole tokens, ``n_known`` tokens seen in training, and ``train_tokens``.
     A null or empty text is the end mark alone. Repeated rows are counted and scored again, and a
-    row for which ``is_training`` is null is not learned from.
+    row for which ``is_training`` is null is not learned from. An empty table gives no rows, and
+    other columns are not read. Time is linear in a text's length, but an unbroken word is slow:
+    some ten seconds a pass, and 500 MB of memory, for each megabyte of it.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")

@@ -83,7 +83,7 @@ class Manifest:
         return proved.withColumn("root", F.lit(self.root).cast("string"))
 
     def _descend(self, wanted: DataFrame, tiers: list[DataFrame], above: DataFrame) -> DataFrame:
-        """``wanted`` leaves of the lowest tier with their proofs, which end in the one ``above``."""
+        """``wanted`` leaves of the lowest tier with their proofs, which end in that ``above``."""
         blocks, *upper = tiers
         is_top = F.col("width") <= 2**self.block_height
         of_blocks = blocks.where(is_top).select(*_BLOCK).join(above, "tree")
@@ -226,4 +226,4 @@ def _proofs(nodes: np.ndarray, height: int, leaves: np.ndarray, above: pa.Struct
         joined = pa.concat_arrays([in_block.cast(above.field(side).type), above.field(side)])
         sides[side] = joined.take(steps.ravel())
     offsets = np.arange(len(leaves) + 1, dtype=np.int32) * steps.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(sides.values(), list(sides)))
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(sides).to_struct_array())

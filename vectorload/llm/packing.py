@@ -48,7 +48,8 @@ def pack_pieces(
     A piece has its ``doc_id``, ``start`` in the document, ``length``, the document's
     ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and its ``token_bytes``. All
     sequences but the last are full. A null or empty text is ``end_id`` alone, and every row is
-    packed, whether its id is null or repeated. Documents follow the order of the input.
+    packed, whether its id is null or repeated. Documents follow the order of the input. A text
+    longer than a sequence has several pieces, an empty table none. Other columns are not read.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

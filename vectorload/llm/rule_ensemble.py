@@ -55,7 +55,8 @@ class RuleEnsemble:
 def quality_features(docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
     """Per row, the columns in ``keep`` and the ``FEATURES``, which depend on the text alone.
 
-    They are all zero for a null or empty text, which is therefore scored like any other.
+    They are all zero for a null or empty text, which is therefore scored like any other. An empty
+    table gives no rows. A text of any length is read whole, in about linear time.
     """
     kept = docs.select(*keep).columns
     ratios = [ratio(*statistics).alias(name) for name, statistics in _RATIOS.items()]

@@ -33,6 +33,8 @@ def count_tokens(
     ``tokenizer_path`` is the JSON file of a byte-level BPE tokenizer, and only the session's own
     machine needs it. The count is that of the ``tokenizers`` library without added begin or end
     tokens; a special token's string in a text is one token. A null or empty text has none.
+    Repeated rows are counted again, an empty table gives no rows, and other columns are not read. A
+    word of n bytes takes n log n steps, however long it is.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_read_vocabulary(tokenizer_path))
 

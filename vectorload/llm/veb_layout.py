@@ -1,6 +1,6 @@
 """A block of a Merkle tree in the van Emde Boas layout (Prokop, 1999).
 
-A tree is cut at half its height. Its top is stored first and then each bottom tree, all of them laid
+A tree is cut at half its height. Its top is stored first and then each bottom tree, all laid
 out in the same way. A path from a leaf to the root then touches few pages or cache lines, whatever
 their size. No pointers are stored: the address of a node follows from its depth and index.
 
