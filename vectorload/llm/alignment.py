@@ -96,7 +96,9 @@ def repeated_shingles(
         # A shingle that recurs within a window may be its centre at either place.
         low = max(near - passages.anchor, 0)
         starts = low + np.flatnonzero(source[low : near + passages.anchor] == own[at])
-        for start in starts.tolist():
+        # Periodic text has many windows of one class, and gets a seed for each passage as a crowd.
+        is_crowd = len(starts) > 1 and np.count_nonzero(own[seeds[:, 0]] == own[at]) > 1
+        for start in [near] if is_crowd else starts.tolist():
             if is_done(at, start):
                 continue
             chain = _chain(own, source, at, start, passages.max_gap)
