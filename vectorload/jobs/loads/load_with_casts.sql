@@ -2,7 +2,7 @@
 WITH spelled AS (
     SELECT *, trim(replace(regexp_extract(price::VARCHAR, '[0-9.]+'), '.', ''), '0') AS digits
     FROM articles
-    WHERE rating IS NULL OR trunc(rating::DOUBLE) BETWEEN -2147483648 AND 2147483647
+    WHERE rating IS NULL OR try_cast(trunc(rating::DOUBLE) AS INTEGER) IS NOT NULL
 )
 SELECT
     unnest(['load', 'stream', 'format', 'stream_format']) AS write_path,
