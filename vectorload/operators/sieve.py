@@ -8,7 +8,6 @@ a key is ever lost. A few others get through too, so an exact join or grouping h
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
