@@ -29,6 +29,19 @@ def test_the_greatest_version_wins_within_a_write_and_a_later_write_over_it(
     assert {key: values["stars"] for key, values in held.items()} == {uid(1): 9, uid(2): 3}
 
 
+def test_resume_and_sync_send_the_greatest_version(spark, tmp_path, target):
+    def notes(number):
+        return frame(spark, [(uid(number), "", v, v) for v in (5, 9, 7)], NOTES).coalesce(1)
+
+    options = {"className": "Note", "path": target.path, "id": "key", "version": "v"}
+    log = vectorload.load(notes(1), options, batchSize=1, receipts=str(tmp_path / "log")).receipts
+    vectorload.resume(notes(2), log, options)
+    rows = notes(1).union(notes(3))
+    states = vectorload.sync(rows, target.read("Note"), str(tmp_path / "plan"), options)
+    assert rows_of(states.where("sync_state IN ('new', 'changed')"), "object_id") == [(uid(3),)]
+    assert rows_of(target.current("Note"), "version") == [(9,)] * 3
+
+
 def test_versions_are_refused_where_they_would_not_hold(spark, tmp_path, target):
     rows = frame(spark, [(uid(1), "", 1, 1)], NOTES)
     options = {"className": "Note", "id": "key", "version": "v"}

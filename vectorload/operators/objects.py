@@ -223,6 +223,11 @@ def latest_objects(
     return traced(winners, "row_count", F.col("row_count")).drop("row_count")
 
 
+def rank_columns(roles: Roles) -> list[Column]:
+    """What decides between the objects of one id: their version, or else their ``orderBy``."""
+    return [F.col("version")] if roles.version else traced_values(roles.order_by)
+
+
 def traced_values(names: Iterable[str]) -> list[Column]:
     return [F.col("trace")[name] for name in names]
 

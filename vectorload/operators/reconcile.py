@@ -118,7 +118,7 @@ def compare_objects(
     schema = encoded_type(definition.json_schema)
     respelled = F.to_json("stored", WITHOUT_NULLS)
     spellings = F.array(_digest(F.col("properties_json")), _digest(respelled))
-    recency = [name for name in ("run_id", "stored_at") if name in held.columns]
+    recency = [name for name in ("run_id", "version", "stored_at") if name in held.columns]
     supplied = [name for name in VECTOR_COLUMNS if name in objects.columns]
     digested = with_stored_fields(held, schema).select(
         *OBJECT_KEY, spellings.alias("spellings"), *supplied, *recency

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.objects import traced, traced_values
+from vectorload.operators.objects import rank_columns, traced
 from vectorload.operators.receipts import pending_keys, unacknowledged
 from vectorload.options import LoadOptions
 from vectorload.plans.load import one_per_id, plan_objects, screen
@@ -77,6 +77,6 @@ def _still_to_send(
     """The unacknowledged objects, tracing as earlier_sends those in ``log`` and before it."""
     with storage.Scratch(objects.sparkSession) as scratch:
         pending = scratch.save(pending_keys(objects, log))
-        left = unacknowledged(objects, traced_values(options.roles.order_by), log, pending)
+        left = unacknowledged(objects, rank_columns(options.roles), log, pending)
         sends = F.col("earlier_sends") + sent_before
         yield traced(left, "earlier_sends", sends).drop("earlier_sends")

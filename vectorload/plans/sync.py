@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vectorload import storage
 from vectorload.errors import OptionError
 from vectorload.operators.conform import as_sent
-from vectorload.operators.objects import OBJECT_KEY, build_objects, traced_values
+from vectorload.operators.objects import OBJECT_KEY, build_objects, rank_columns
 from vectorload.operators.reconcile import compare_objects
 from vectorload.options import LoadOptions
 from vectorload.plans.load import screen
@@ -41,7 +41,7 @@ def sync(
 
     compared = compare_objects(
         objects,
-        traced_values(roles.order_by),
+        rank_columns(roles),
         held.where(F.col("class_name") == parsed.class_name),
         as_sent(definition, roles),
     )
