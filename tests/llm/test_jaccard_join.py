@@ -103,6 +103,32 @@ def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
     assert sum(verified) < 5 * len(rows)
 
 
+def filled_templates(count, lengths):
+    """One text with a gap, which each document fills with words of its own."""
+    base = prose(1, 200)
+    fillings = ([f"own{n}x{at}" for at in range(lengths[n % len(lengths)])] for n in range(count))
+    return [(n, text(base[:100], own, base[100:])) for n, own in enumerate(fillings)]
+
+
+# Two fillings link if they have at most 40 words between them.
+@pytest.mark.parametrize("lengths", [[21], [19, 20, 22, 23]])
+def test_near_misses_of_a_template_cost_linear_comparisons(spark, monkeypatch, lengths):
+    compared, matches = [], jaccard_join._PrefixJoin._matches
+
+    def counting(join, met, wanted):
+        compared[-1] += met.count()
+        return matches(join, met, wanted)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_matches", counting)
+    similarity = Similarity(sketch_bits=16)
+    for count in (150, 600):
+        compared.append(0)
+        rows = filled_templates(count, lengths)
+        groups = near_duplicate_groups(documents(spark, rows), similarity)
+        assert rows_of(groups) == ordered(plain_groups(rows, similarity))
+    assert compared[1] < 4.5 * compared[0]
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose(1, 100)
     copies = [(7, text(base)), (3, text(base, ["more"])), (None, text(base)), (3, text(base[1:]))]

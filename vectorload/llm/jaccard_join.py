@@ -11,9 +11,11 @@ verified against at most two hubs, chosen from a few under each of its prefix sh
 connects a crowd of near copies in linear work. Of the other pairs, only those that would connect
 something new are formed, so the groups are exactly those of the full join.
 
-In a crowd, prefixes alone cannot tell near misses from links. There each set also carries a
-signature with the parity of its shingles in 512 classes: two sets differ in at least as many
-shingles as their signatures do in bits (Sandes, Teodoro and Melo, 2020).
+A set's shingles that no possible partner has limit how large a partner can be. That limit is part
+of the join key, so the fillings of a template that just fail to link never meet, however many they
+are. Near misses that each lack other parts of a common text do meet. For them a set in a crowd
+carries a signature with the parity of its shingles in 512 classes: two sets differ in at least as
+many shingles as their signatures do in bits (Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorload import storage
@@ -110,7 +112,8 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _PrefixJoin(docs, similarity, scratch)
-        links = join.verify(join.candidates(join.postings, join.postings, "node < other"))
+        postings = join.within_reach(join.postings)
+        links = join.verify(join.candidates(postings, postings, "node < other"))
         ids = join.members.select("node", doc_id_of(F.col("id")).alias("doc_id"))
         named = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
         pairs = named.select(
@@ -183,7 +186,8 @@ class _PrefixJoin:
         slotted = self.postings.withColumn("slot", F.explode(F.expr(slots)))
         hubs = slotted.groupBy("shingle", "slot").agg(F.min(F.struct(rank, *posting)).alias("hub"))
         hubs = hubs.select("shingle", *(f"hub.{name}" for name in posting))
-        pairs = self._matches(self.postings, hubs, "node != other").groupBy("node", "other")
+        met = self.postings.join(_as_other(hubs), "shingle")
+        pairs = self._matches(met, "node != other").groupBy("node", "other")
         pairs = pairs.agg(_has_enough().alias("has_enough"), F.min("distance").alias("distance"))
         chosen = pairs.groupBy("node").agg(
             F.min(F.when(F.col("has_enough"), F.col("other"))).alias("first"),
@@ -205,24 +209,45 @@ class _PrefixJoin:
             F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n")
         )
         contested = join_totals(rooted, largest.where("n > 1").drop("n"), "shingle")
-        contested = self._scratch.save(contested)
+        contested = self.within_reach(contested)
         is_new = "root != other_root AND (other_root = largest OR node < other)"
         return self.candidates(contested.where("root != largest"), contested, is_new)
 
+    def within_reach(self, postings: DataFrame) -> DataFrame:
+        """The ``postings`` that may lead to a link, with the size of their ``widest`` partner.
+
+        ``postings`` must hold every prefix shingle that a wanted pair shares. The gaps before a
+        posting are then shingles that its partners lack. So are all but ``matches - 1`` of the
+        places before it, if it is to be one of a pair's first matches.
+        """
+        top, bottom = self._similarity.fraction
+        earlier = F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1
+        unmatched = F.col("place") - F.least(earlier, F.col("matches") - 1)
+        widest = F.expr(f"(size - unmatched) * {top + bottom} div {top} - size")
+        limited = postings.withColumn("unmatched", unmatched).withColumn("widest", widest)
+        with Scratch(postings.sparkSession) as early:
+            limited = limited.where(f"{bottom} * widest >= {top} * size").drop("unmatched")
+            limited = early.save(limited)
+            extremes = limited.groupBy("shingle").agg(
+                F.min("size").alias("least"), F.max("widest").alias("most"), F.count("*").alias("n")
+            )
+            judged = join_totals(limited, extremes.where("n > 1"), "shingle")
+            hopeful = judged.where("least <= widest AND size <= most")
+            return self._scratch.save(hopeful.select(*limited.columns))
+
     def candidates(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
-        """The ``wanted`` pairs of postings' nodes that share enough shingles, early enough."""
-        pairs = self._matches(left, right, wanted).groupBy(*_in_order())
+        """The ``wanted`` pairs of nodes that share enough postings :meth:`within_reach`."""
+        fits = f"({wanted}) AND other_size <= widest AND size <= other_widest"
+        pairs = self._matches(_meetings(left, right), fits).groupBy(*_in_order())
         return pairs.agg(_has_enough().alias("has_enough")).where("has_enough").drop("has_enough")
 
-    def _matches(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
-        """A row per shingle that a pair shares, unless sizes, places or signatures rule it out."""
-        names = {name: f"other_{name}" for name in right.columns if name != "shingle"}
-        right = right.withColumnsRenamed({**names, "node": "other"})
+    def _matches(self, met: DataFrame, wanted: str) -> DataFrame:
+        """The pairs of postings that have ``met``, unless sizes, places or signatures differ."""
         top, bottom = self._similarity.fraction
         overlap = f"({top} * (size + other_size) + {top + bottom - 1}) div {top + bottom}"
         words = range(_SIGNATURE_WORDS)
         distance = " + ".join(f"bit_count(signature[{n}] ^ other_signature[{n}])" for n in words)
-        shared = left.join(right, "shingle").selectExpr(
+        shared = met.selectExpr(
             "*",
             f"{overlap} AS overlap",
             "least(matches, other_matches) AS needed",
@@ -260,6 +285,22 @@ class _PrefixJoin:
             return self._scratch.save(links.select("node", "other", jaccard.alias("jaccard")))
 
 
+def _as_other(postings: DataFrame) -> DataFrame:
+    names = {name: f"other_{name}" for name in postings.columns if name != "shingle"}
+    return postings.withColumnsRenamed({**names, "node": "other"})
+
+
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of a shingle's postings of which one is open to a partner of its own size.
+
+    In a link the smaller set is, so two postings that both need a smaller partner share no key.
+    """
+    sought = F.expr("if(size <= widest, array(true, false), array(true))")
+    right = _as_other(right.withColumn("is_open", F.col("size") <= F.col("widest")))
+    left = left.withColumn("other_is_open", F.explode(sought))
+    return left.join(right, ["shingle", "other_is_open"])
+
+
 def _has_enough() -> Column:
     return F.count("*") >= F.min("needed")
 
