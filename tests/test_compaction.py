@@ -54,6 +54,32 @@ def test_later_writes_replace_compacted_objects_and_only_their_class_is_rewritte
     assert len(obsolete) >= 5 and rows_of(history.all_current(), *SHOWN) == merged
 
 
+def test_only_files_with_a_replaced_object_are_rewritten_until_a_class_is_scattered(spark, history):
+    def compact_after(*row):
+        history.append(frame(spark, [row], OBJECTS))
+        before, files = rows_of(history.all_current()), set(Manifest.latest(history.path).files)
+        assert history.compact(max_snapshots=3) == ["Note"]
+        assert rows_of(history.all_current()) == before
+        return files - set(Manifest.latest(history.path).files)
+
+    history.compact()
+    (rewritten,) = compact_after("Note", "t", "b", "3")
+    assert rewritten.may_hold(["b"])
+    assert [path for path in history.obsolete_paths() if "_snapshots" in path] == [
+        f"{history.path}/_snapshots/{rewritten.snapshot}/{rewritten.name}"
+    ]
+    assert compact_after("Note", "t", "new", "4") == set()
+    (rewritten,) = compact_after("Note", "t", "new", "5")
+    assert rewritten.first_id == "new" and compact_after("Note", "t", "newer", "6") == set()
+    assert not [node for node, *_ in executed_nodes(history.current("Note")) if "Exchange" in node]
+    assert rows_of(history.current("Note", ids=["b", "new"]), "version_count") == [(2,), (2,)]
+    assert history.current("Note", ids=["unknown"]).count() == 0
+
+    assert len(compact_after("Note", None, "a", "7")) == 3
+    files = Manifest.latest(history.path).files
+    assert len({file.snapshot for file in files if file.class_name == "Note"}) == 1
+
+
 def test_an_interrupted_compaction_and_a_write_during_one_lose_nothing(spark, history, monkeypatch):
     before, publish = rows_of(history.all_current(), *SHOWN), Manifest.publish
 

@@ -5,13 +5,15 @@ load: give its folder as the ``path`` option. It is only ever appended to. An ob
 written again gets a second row, and :meth:`ObjectTable.current` shows the later one.
 
 :meth:`ObjectTable.compact` writes the current objects to a snapshot, sorted by id. Reads then take
-the snapshot in place of the files that it has absorbed, and merge only what was appended since.
+the snapshot in place of the files that it has absorbed, and merge only what was appended since. A
+later compaction rewrites just the files that hold a replaced object, and keeps the others.
 """
 
 from __future__ import annotations
 
 import functools
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -54,6 +56,7 @@ _HISTORY = ["first_run_id", "version_count"]
 _SNAPSHOT_SCHEMA = T.StructType([*SCHEMA, *(T.StructField(n, T.LongType()) for n in _HISTORY)])
 # A read by id decodes at most so much of a file, and less where its page index helps.
 _ROW_GROUP_BYTES = 8 << 20
+_MAX_SNAPSHOTS = 8
 _SHORT_LIST, _MOST_SINGLE_IDS = 10, 1000
 
 
@@ -126,8 +129,14 @@ class ObjectTable:
         likely = _merged(*_View(self).parts([class_name]), Sieve(wanted).passed)
         return join_on(likely, wanted, KEY, "left_semi").drop("tenant_bucket")
 
-    def compact(self, row_group_bytes: int = _ROW_GROUP_BYTES) -> list[str]:
-        """Write a new snapshot of each class that was appended to, and return their names.
+    def compact(
+        self, row_group_bytes: int = _ROW_GROUP_BYTES, max_snapshots: int = _MAX_SNAPSHOTS
+    ) -> list[str]:
+        """Merge what was appended into a new snapshot, and return the names of its classes.
+
+        Of earlier snapshots it reads the keys, and rewrites only the files with an object that was
+        written again. A read by id may open a file in each snapshot of its class, so a class that
+        would get more than ``max_snapshots`` is rewritten whole.
 
         No read changes by that, and loads may go on meanwhile. If it is cut short, the table stays
         as it was. It deletes nothing, since readers may be under way; see :meth:`obsolete_paths`.
@@ -137,27 +146,36 @@ class ObjectTable:
         if not changed:
             return []
         snapshot, order = uuid.uuid4().hex, [*_FOLDERS, "object_id", "tenant_name"]
-        rows = _merged(*view.parts(changed)).repartitionByRange(*order).sortWithinPartitions(*order)
+        stale = view.stale_files(changed, max_snapshots)
+        rows = _merged(view.compacted(stale) if stale else None, view.appended())
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.option("parquet.block.size", row_group_bytes).partitionBy(*_FOLDERS)
         writer.parquet(f"{self.path}/{SNAPSHOTS}/{snapshot}")
 
         object_id = F.coalesce("object_id", F.lit(""))
         by_file = view.snapshot(snapshot).withColumn("file", _file_name())
         ranges = by_file.groupBy("file", "class_name").agg(F.min(object_id), F.max(object_id))
-        files = [file for file in view.manifest.files if file.class_name not in changed]
+        files = [file for file in view.manifest.files if file not in stale]
         files += [SnapshotFile(snapshot, *row) for row in ranges.collect()]
         Manifest(view.manifest.number + 1, tuple(files), view.appended_files).publish(self.path)
         return changed
 
     def obsolete_paths(self) -> list[str]:
-        """The appended files and the snapshots that no new read opens.
+        """The appended files, snapshots and single files of snapshots that no new read opens.
 
         Their owner may delete them once no compaction and no older read is under way.
         """
         view = _View(self)
         absorbed = map(unquote, view.appended_files & view.manifest.absorbed)
         unused = [f"{SNAPSHOTS}/{name}" for name in view.manifest.unused_snapshots(self.path)]
-        return sorted(f"{self.path}/{name}" for name in (*absorbed, *unused))
+        live = {(file.snapshot, file.name) for file in view.manifest.files}
+        rewritten = [
+            f"{SNAPSHOTS}/{snapshot}/{unquote(name)}"
+            for snapshot in {snapshot for snapshot, _ in live}
+            for name in _files_of(view.snapshot(snapshot))
+            if (snapshot, name) not in live
+        ]
+        return sorted(f"{self.path}/{name}" for name in (*absorbed, *unused, *rewritten))
 
 
 class _View:
@@ -171,7 +189,7 @@ class _View:
 
     @functools.cached_property
     def appended_files(self) -> frozenset[str]:
-        return frozenset("/".join(uri.split("/")[-3:]) for uri in self._log.inputFiles())
+        return _files_of(self._log)
 
     def appended(self) -> DataFrame:
         """The rows that no snapshot has absorbed."""
@@ -183,6 +201,25 @@ class _View:
     def snapshot(self, name: str) -> DataFrame:
         return self._spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{self._path}/{SNAPSHOTS}/{name}")
 
+    def compacted(self, files: Collection[SnapshotFile], *more: Column) -> DataFrame:
+        """The rows of one or more ``files``, with any ``more`` columns."""
+        wanted = _file_name().isin([file.name for file in files])
+        snapshots = map(self.snapshot, sorted({file.snapshot for file in files}))
+        return _union([rows.where(wanted).select("*", *more) for rows in snapshots])
+
+    def stale_files(self, class_names: Sequence[str], max_snapshots: int) -> set[SnapshotFile]:
+        """The files with an object that was appended again, and all of a too scattered class."""
+        files = {file for file in self.manifest.files if file.class_name in class_names}
+        snapshots = Counter(name for name, _ in {(f.class_name, f.snapshot) for f in files})
+        stale = {file for file in files if snapshots[file.class_name] >= max_snapshots}
+        if stale == files:
+            return stale
+        keys = self.appended().select(*OBJECT_KEY).distinct()
+        held = self.compacted(files - stale, _file_name().alias("file")).select(*OBJECT_KEY, "file")
+        replaced = join_on(Sieve(keys).passed(held), keys, OBJECT_KEY, "left_semi")
+        names = {row.file for row in replaced.select("file").distinct().collect()}
+        return stale | {file for file in files if file.name in names}
+
     def parts(
         self, class_names: Sequence[str] | None = None, ids: Collection[str] | None = None
     ) -> tuple[DataFrame | None, DataFrame | None]:
@@ -195,13 +232,17 @@ class _View:
             return None, appended
 
         in_order = sorted(ids or ())
-        wanted = _file_name().isin([f.name for f in files if ids is None or f.may_hold(in_order)])
-        compacted = _union([self.snapshot(s).where(wanted) for s in {f.snapshot for f in files}])
+        wanted = [file for file in files if ids is None or file.may_hold(in_order)]
+        compacted = self.compacted(wanted) if wanted else self.compacted(files[:1]).limit(0)
         fresh = set(map(_class_of, self.appended_files - self.manifest.absorbed))
         has_more = fresh if class_names is None or None in class_names else fresh & {*class_names}
         return compacted, appended if has_more else None
 
 
+def _files_of(table: DataFrame) -> frozenset[str]:
+    return frozenset("/".join(uri.split("/")[-3:]) for uri in table.inputFiles())
+
+
 def _file_name() -> Column:
     """A row's file with its two folders. Spark opens no file that a filter on this rules out."""
     return F.substring_index("_metadata.file_path", "/", -3)
