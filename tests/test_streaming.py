@@ -215,6 +215,31 @@ def test_last_values_before_a_snapshot_are_retired(spark, tmp_path, inbox, monke
     assert sorted(part.name for part in kept) == ["epoch=2", "epoch=3"]
 
 
+def test_a_checkpoint_keeps_its_buckets_and_lists_what_earlier_runs_left(
+    spark, tmp_path, inbox, monkeypatch
+):
+    monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 1)
+    found, checkpoint = [], str(tmp_path / "c")
+
+    def run(**more):
+        changes.forward_changes(
+            stream_parquet(spark, str(inbox), MESSAGES),
+            lambda changed: found.extend(rows_of(changed, "msg_key")),
+            checkpoint,
+            CATCH_UP,
+            **more,
+        ).awaitTermination()
+
+    for wave, more in enumerate([{"buckets": 3}, {}, {"buckets": 3}]):
+        arrived = [message(10 * wave + n, b"same", key=f"k{n}") for n in range(6 + wave)]
+        drop_file(inbox, arrived, MESSAGES)
+        run(**more)
+    assert sorted(found) == [(f"k{n}",) for n in range(8)]
+    assert changes.obsolete_paths(spark, checkpoint) == [f"{checkpoint}/last_values/epoch=0"]
+    with pytest.raises(vectorload.OptionError, match="3 buckets, not 4"):
+        run(buckets=4)
+
+
 def test_progress_counts_a_receipt_once_and_drops_none_for_being_late(spark, tmp_path, inbox):
     def receipt(attempt, outcome, minute):
         return (1, 0, 1, attempt, "Note", None, "x", outcome, None, at(minute))

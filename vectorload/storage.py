@@ -124,11 +124,23 @@ def write_once(rows: DataFrame, folder: str, part: str) -> bool:
     if exists(spark, path):
         rename(spark, path, f"{folder}/_incomplete-{uuid.uuid4().hex}")
     rename(spark, unfinished, path)
-    file_system, marker = _locate(spark, f"{path}/{_COMMITTED}")
-    file_system.create(marker).close()
+    mark(spark, f"{path}/{_COMMITTED}")
     return True
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, whose name is all that it says."""
+    file_system, marker = _locate(spark, path)
+    file_system.create(marker).close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders; none if it does not exist."""
+    file_system, located = _locate(spark, folder)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has made."""
     file_system, located = _locate(spark, path)

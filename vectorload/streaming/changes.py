@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorload import storage
+from vectorload.errors import OptionError
 from vectorload.operators import changes
 from vectorload.operators.groups import latest_by_key
 from vectorload.sources.topics import SHARD, STRETCH_OFFSETS
@@ -17,8 +18,8 @@ from vectorload.streaming.queries import held, start_query
 
 # Every so many micro-batches all keys are written out, and in between only those that changed.
 SNAPSHOT_EVERY = 16
-# Keys are kept in this many folders per micro-batch. A checkpoint cannot change it.
-_BUCKETS = 16
+DEFAULT_BUCKETS = 16
+_EPOCH, _BUCKET_COUNT = "epoch=", "_buckets="
 
 
 def forward_changes(
@@ -27,51 +28,92 @@ def forward_changes(
     checkpoint: str,
     trigger: Mapping[str, Any] | None = None,
     stretch_offsets: int = STRETCH_OFFSETS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Start passing ``forward`` each keyed message whose value differs from its key's last one.
 
     Each shard must arrive in offset order. Keys never expire. Their last values are kept as a
     table inside the checkpoint rather than in Spark's keyed state, which would pass all messages
     of a hot key through one task. A micro-batch reads only the buckets of that table that its keys
-    fall in, and what this query wrote before the last snapshot is deleted.
+    fall in, so small micro-batches over many keys want many ``buckets``. The checkpoint records
+    their number at its first start, and refuses another. What this query wrote before the last
+    snapshot is deleted; :func:`obsolete_paths` lists what earlier runs have left.
     """
-    folder, written = f"{checkpoint}/last_values", set()
+    if not checkpoint:
+        raise OptionError("A streaming load needs a checkpointLocation")
+    folder, written = _folder(checkpoint), set()
+    count = _bucket_count(messages.sparkSession, folder, buckets)
+    bucket = F.pmod(F.hash(*changes.KEY), F.lit(count)).alias("bucket")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark, snapshot = batch.sparkSession, max(epoch - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        spark, snapshot = batch.sparkSession, _snapshot_before(epoch)
         # A replayed micro-batch ignores what it wrote before, and only appends the same rows again.
         history = _history(spark, folder, range(snapshot, epoch))
         with held(changes.mark_changes(batch, stretch_offsets)) as marked:
             keys = marked.select(*changes.KEY).distinct()
-            touched = [row.bucket for row in keys.select(_bucket()).distinct().collect()]
+            touched = [row.bucket for row in keys.select(bucket).distinct().collect()]
             needed = history.where(F.col("bucket").isin(touched))
             needed = needed.join(keys, changes.KEY, "left_semi")
             with held(changes.link_stretches(marked, _latest(needed))) as links:
                 forward(changes.forwarded(marked, links))
                 memory = changes.updated_memory(links).withColumn("epoch", F.lit(epoch))
-                memory = memory.withColumn("bucket", _bucket())
+                memory = memory.withColumn("bucket", bucket)
                 if epoch and epoch % SNAPSHOT_EVERY == 0:
                     memory = _latest(memory.unionByName(history))
-                if not storage.exists(spark, f"{folder}/epoch={epoch}"):
+                if not storage.exists(spark, f"{folder}/{_EPOCH}{epoch}"):
                     written.add(epoch)
                 writer = memory.drop("epoch").hint("rebalance", "bucket").write.mode("append")
-                writer.partitionBy("bucket").parquet(f"{folder}/epoch={epoch}")
+                writer.partitionBy("bucket").parquet(f"{folder}/{_EPOCH}{epoch}")
         for retired in [earlier for earlier in written if earlier < snapshot]:
-            storage.remove(spark, f"{folder}/epoch={retired}")
+            storage.remove(spark, f"{folder}/{_EPOCH}{retired}")
             written.remove(retired)
 
     return start_query(messages, handle, checkpoint, trigger)
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash(*changes.KEY), F.lit(_BUCKETS)).alias("bucket")
+def obsolete_paths(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The folders of last values that no micro-batch will read again, not even in a replay.
+
+    Their owner may delete them at any time.
+    """
+    folder = _folder(checkpoint)
+    epochs = _numbers(spark, folder, _EPOCH)
+    snapshot = _snapshot_before(max(epochs, default=0))
+    return [f"{folder}/{_EPOCH}{epoch}" for epoch in epochs if epoch < snapshot]
+
+
+def _folder(checkpoint: str) -> str:
+    return f"{checkpoint}/last_values"
+
+
+def _snapshot_before(epoch: int) -> int:
+    return max(epoch - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+
+
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    names = storage.names_in(spark, folder)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def _bucket_count(spark: SparkSession, folder: str, wanted: int | None) -> int:
+    """The number that ``folder`` records. Last values without a record have the default."""
+    if wanted is not None and wanted < 1:
+        raise OptionError("buckets must be positive")
+    recorded = _numbers(spark, folder, _BUCKET_COUNT)
+    if not recorded:
+        is_new = not _numbers(spark, folder, _EPOCH)
+        recorded = [wanted if wanted and is_new else DEFAULT_BUCKETS]
+        storage.mark(spark, f"{folder}/{_BUCKET_COUNT}{recorded[0]}")
+    if wanted not in (None, recorded[0]):
+        raise OptionError(f"This checkpoint keeps its keys in {recorded[0]} buckets, not {wanted}")
+    return recorded[0]
 
 
 def _history(spark: SparkSession, folder: str, epochs: range) -> DataFrame:
     schema = f"{changes.MEMORY_TYPES}, epoch bigint, bucket int"
     if not epochs:
         return spark.createDataFrame([], schema).limit(0)
-    parts = [f"{folder}/epoch={epoch}" for epoch in epochs]
+    parts = [f"{folder}/{_EPOCH}{epoch}" for epoch in epochs]
     return spark.read.schema(schema).option("basePath", folder).parquet(*parts)
 
 
