@@ -79,6 +79,7 @@ def test_order_lines_are_shuffled_once_and_only_then_listed(spark, tables):
     (of_lines,) = [shuffle for shuffle in shuffles if "l_quantity" in shuffle]
     assert plan.index(of_lines) < plan.index("partial_collect_list")
     assert not [shuffle for shuffle in shuffles if re.search(r"\b(buf|lines)#", shuffle)]
+    assert len(re.findall(r"ReadSchema: struct<o_orderkey", plan)) == 1
 
 
 def test_routed_messages_are_scanned_and_parsed_once(spark, tables):

@@ -57,35 +57,31 @@ def load_embedded_documents(
 
 
 def fold_orders(orders: DataFrame, lineitem: DataFrame, customer: DataFrame) -> DataFrame:
-    """Each order with its customer and its sorted lines, in the columns of ``ORDER``."""
+    """Each order with its customer and its sorted lines, in the columns of ``ORDER``.
+
+    Every table is read once. Lines without an order are dropped before any list is built.
+    """
     line = F.struct(
         F.col("l_linenumber").alias("line_number"),
         F.col("l_quantity").alias("quantity"),
         F.to_date("l_shipdate").alias("ship_date"),
     )
-    # Lines without an order are dropped before they can pile up under one key. Lists are no
-    # smaller than their lines, so they are built after the join's shuffle, and need no other.
-    lines = (
-        lineitem.withColumnRenamed("l_orderkey", "o_orderkey")
-        .join(orders.select("o_orderkey").hint("merge"), "o_orderkey", "left_semi")
-        .groupBy("o_orderkey")
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    )
     customers = customer.select(
         F.col("c_custkey").alias("o_custkey"),
         F.struct(F.col("c_name").alias("name")).alias("customer"),
     )
     # Customers are joined first, while rows are narrow and Spark can still split a hot customer.
-    # The lines are the larger side, so they stay where their aggregation has put them.
+    # Lists are no smaller than their lines, so they are built after the join's shuffle, and need no
+    # other.
     return (
         orders.join(customers, "o_custkey", "left")
-        .join(lines.hint("merge"), "o_orderkey", "left")
-        .select(
-            F.col("o_orderkey").alias("order_key"),
-            F.col("o_orderdate").alias("order_date"),
-            F.col("o_totalprice").alias("total_price"),
-            "customer",
-            "lines",
+        .join(lineitem.hint("merge"), F.col("o_orderkey") == F.col("l_orderkey"), "left")
+        .groupBy(F.col("o_orderkey").alias("order_key"))
+        .agg(
+            F.first("o_orderdate").alias("order_date"),
+            F.first("o_totalprice").alias("total_price"),
+            F.first("customer").alias("customer"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("l_orderkey"), line))).alias("lines"),
         )
     )
 
