@@ -7,10 +7,14 @@ import vectorload
 from tests.helpers import NOTE, RecordingClient, executed_nodes, frame, properties_of, rows_of, uid
 from vectorload import DeliveryError, storage
 from vectorload.functions.ids import md5_id
+from vectorload.jobs.tables import SCHEMAS
 from vectorload.operators.objects import OBJECT_KEY, accepted, build_objects
 from vectorload.operators.receipts import REQUEST, pending_keys, unacknowledged
 from vectorload.operators.sieve import Sieve
 from vectorload.options import Roles
+from vectorload.plans import sync as syncing
+from vectorload.plans.ordered import load_by_shard
+from vectorload.plans.recovery import redeliver, resume
 
 NOTES = "key string, title string, stars long, t int, tags map<string, array<int>>"
 
@@ -43,6 +47,61 @@ def test_one_scan_feeds_the_target_and_the_quarantine(spark, tmp_path, target, k
     assert not keyed or rows_of(delivery.receipts, "outcome", "trace.row_count") == [("ok", 2)]
 
 
+@pytest.mark.parametrize("plan", ["resume", "redeliver", "sync", "by_shard", "by_position"])
+def test_a_planned_load_needs_no_pass_for_its_rejects(spark, tmp_path, target, plan):
+    notes = [(uid(n % 5), "a", 2**40 if n == 7 else n, "notes", 0, n) for n in range(8)]
+    position = ["topic", "shard_no", "offset_no"]
+    schema = "key string, title string, stars long, topic string, shard_no long, offset_no long"
+    rows, reads = counting_reads(frame(spark, notes, schema).coalesce(1))
+    options = {name: str(tmp_path / name) for name in ("quarantine", "receipts")}
+    options |= {"className": "Note", "path": target.path}
+    keyed, folder = {**options, "id": "key", "keep": position}, str(tmp_path / "plan")
+    plans = {
+        "resume": lambda: resume(rows, frame(spark, [], SCHEMAS["send_log"]), keyed),
+        "redeliver": lambda: redeliver(rows, folder, keyed),
+        "sync": lambda: syncing.sync(rows, target.read("Note"), folder, keyed),
+        "by_shard": lambda: load_by_shard(rows, options, id="key"),
+        "by_position": lambda: load_by_shard(rows.drop("key"), options, idFrom=position),
+    }
+    plans[plan]()
+    assert reads.value <= 2 * len(notes)
+    assert target.current("Note").count() == (7 if plan == "by_position" else 5)
+    rejects = vectorload.read_quarantine(spark, options["quarantine"])
+    assert rows_of(rejects, "source.offset_no") == [(7,)]
+
+
+def test_a_strict_resume_sends_nothing_and_names_its_rejects(spark, target):
+    rows = frame(spark, [(uid(1), "a", 1), ("odd", "b", 2)], "key string, title string, stars int")
+    log = frame(spark, [], SCHEMAS["send_log"])
+    with pytest.raises(vectorload.InvalidRowsError, match="'odd'"):
+        resume(rows, log, className="Note", path=target.path, id="key")
+    assert target.read("Note").count() == 0
+
+
+def test_a_sync_shuffles_only_the_payloads_that_differ(spark, tmp_path, target, monkeypatch):
+    def notes(first_entry):
+        return spark.range(0, 5000, 1, 4).select(
+            md5_id(F.col("id").cast("string")).alias("key"),
+            F.lit("same").alias("title"),
+            F.col("id").alias("stars"),
+            F.array(first_entry, F.col("id") / 3).alias("embedding"),
+        )
+
+    def measured(objects, options):
+        shuffles = [rest for node, *rest in executed_nodes(objects) if node == "Exchange"]
+        shuffled.extend(own["shuffleRecordsWritten"] for _, own in shuffles)
+        return deliver(objects, options)
+
+    shuffled, deliver = [], syncing.deliver
+    monkeypatch.setattr(syncing, "deliver", measured)
+    options = {"className": "Note", "path": target.path, "id": "key", "vector": "embedding"}
+    vectorload.load(notes(F.lit(0.0)), options)
+    edited = notes(F.when(F.col("id") % 100 == 0, 1.0).otherwise(-0.0))
+    states = syncing.sync(edited, target.read("Note"), str(tmp_path / "plan"), options)
+    assert rows_of(states.groupBy("sync_state").count()) == [("changed", 50), ("unchanged", 4950)]
+    assert target.read("Note").count() == 5050 and max(shuffled) < 150
+
+
 def test_a_load_that_gives_up_still_sets_all_its_rejects_aside(spark, tmp_path):
     rows = spark.range(0, 25_000, 1, 1).select(
         F.when(F.col("id") % 5 > 0, md5_id(F.col("id").cast("string"))).alias("key"),

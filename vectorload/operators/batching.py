@@ -86,8 +86,8 @@ def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS
 
     A run of idle stretches feeds one batch, however long it is. There the rows of an id are
     collapsed into the last, which gets their message_count and first_offset. So a segment has at
-    most three joined stretches of rows and one more row per id of a batch. If no stretch is idle,
-    Spark leaves that part of the plan out.
+    most three joined stretches of rows and one more row per id of a batch. ``cuts`` is looked at
+    right away, and if no stretch is idle, ``rows`` is read only once.
     """
     stretched = rows.withColumn("stretch", stretch_of_offset(width))
     is_after_cut = F.col("offset_no") > F.col("cut_after")
@@ -96,6 +96,8 @@ def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS
         stretched.join(own, _STRETCH).select(*rows.columns, first_batch_no.alias("first_batch_no"))
         for own in (cuts.where("NOT is_idle"), cuts.where("is_idle"))
     )
+    if cuts.where("is_idle").isEmpty():
+        return _as_single_messages(busy)
     collapsed = latest_by_key(
         idle,
         [*SEGMENT, "object_id"],
@@ -106,10 +108,15 @@ def with_segments(rows: DataFrame, cuts: DataFrame, width: int = STRETCH_OFFSETS
     return _as_single_messages(busy).unionByName(collapsed)
 
 
-def with_even_segments(rows: DataFrame, size: int, width: int = STRETCH_OFFSETS) -> DataFrame:
-    """:func:`with_segments` for ids that never repeat, so that a batch is simply ``size`` rows."""
-    batches = max(width // size, 1)
-    numbered = number_rows(rows, SHARD, stretch_of_offset(width), "offset_no", "first_batch_no")
+def with_even_segments(
+    rows: DataFrame, size: int, width: int = STRETCH_OFFSETS, positions: DataFrame | None = None
+) -> DataFrame:
+    """:func:`with_segments` for ids that never repeat, so that a batch is simply ``size`` rows.
+
+    A table of the rows' ``positions`` spares a pass over them.
+    """
+    batches, stretch = max(width // size, 1), stretch_of_offset(width)
+    numbered = number_rows(rows, SHARD, stretch, "offset_no", "first_batch_no", positions)
     first_batch_no = F.expr(f"(first_batch_no - 1) div {size * batches} * {batches} + 1")
     return _as_single_messages(numbered.withColumn("first_batch_no", first_batch_no))
 

@@ -87,17 +87,24 @@ def with_group_best(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], stretch: Column, order_by: Column | str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    stretch: Column,
+    order_by: Column | str,
+    name: str,
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each non-null key from 1, without bringing a key into one task.
 
     ``stretch`` cuts a key's rows into runs of bounded length and never falls as ``order_by``
     rises. Rows are numbered inside their stretch, and only the stretches' sizes are added up.
+    Those are counted in ``narrow`` if it is given: the same rows, with just the columns needed.
     """
     cut = rows.withColumn("_stretch", stretch)
     in_order = Window.partitionBy(*keys).orderBy("_stretch")
     start = F.sum("count").over(in_order) - F.col("count")
-    starts = cut.groupBy(*keys, "_stretch").count().select(*keys, "_stretch", start.alias("_start"))
+    sizes = (rows if narrow is None else narrow).groupBy(*keys, stretch.alias("_stretch")).count()
+    starts = sizes.select(*keys, "_stretch", start.alias("_start"))
     inside = Window.partitionBy(*keys, "_stretch").orderBy(order_by)
     numbered = cut.join(starts, [*keys, "_stretch"])
     return numbered.withColumn(name, F.col("_start") + F.row_number().over(inside)).select(

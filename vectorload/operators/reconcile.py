@@ -6,7 +6,7 @@ and a null tenant matches only null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from vectorload.functions import json_values, vectors
 from vectorload.functions.encoding import encoded_type
 from vectorload.functions.ids import is_uuid
 from vectorload.operators.groups import join_on, line_up, with_group_best
-from vectorload.operators.objects import OBJECT_KEY, VECTOR_COLUMNS, WITHOUT_NULLS
+from vectorload.operators.objects import OBJECT_KEY, WITHOUT_NULLS
 from vectorload.operators.receipts import is_ok
 
 _IN_CLASS = ["tenant_name", "object_id"]
@@ -106,37 +106,52 @@ def compare_vectors(source: DataFrame, order_by: Sequence[str], held: DataFrame)
     return judged.select(*_IN_CLASS, "verdict", difference.alias("max_difference"))
 
 
-def compare_objects(
-    objects: DataFrame, order_by: Sequence[Column], held: DataFrame, definition: ClassDefinition
+def content_digest(vectors: Sequence[str], properties: Column | str = "properties_json") -> Column:
+    """A digest of an object's ``properties`` as JSON text and of its columns ``vectors``.
+
+    The order of named vectors and the sign of a zero do not change it.
+    """
+
+    def plain(vector: Column) -> Column:
+        return F.transform(vector, lambda entry: (entry + 0.0).cast("float"))
+
+    def by_name(name: str, spell: Callable[[Column], Column]) -> Column:
+        return F.sort_array(F.map_entries(F.transform_values(name, lambda _, value: spell(value))))
+
+    spelled = {
+        "vector": plain(F.col("vector")),
+        "vectors": by_name("vectors", plain),
+        "multi_vectors": by_name("multi_vectors", lambda several: F.transform(several, plain)),
+    }
+    texts = (F.to_json(F.struct(spelled[name].alias(name))) for name in vectors)
+    return _digest(F.concat(properties, *texts))
+
+
+def compare_digests(
+    digests: DataFrame, held: DataFrame, definition: ClassDefinition, vectors: Sequence[str]
 ) -> DataFrame:
-    """Pair the latest of ``objects`` per id with the latest held object, in one shuffle.
+    """Pair the source's latest digest per id with the latest held object, in one narrow shuffle.
 
-    Gives each key's sync_state (``new``, ``changed``, ``unchanged`` or ``orphan``) and its object
-    as the struct ``source``. Key order and spacing of the held properties do not matter, and
-    only their digests are shuffled. Vectors count if ``objects`` has them; ``held`` then must too.
+    ``digests`` has each source row's key, its ``rank`` and its :func:`content_digest` over
+    ``vectors`` as ``digest``, which also breaks ties. Gives each key's sync_state: ``new``,
+    ``changed``, ``unchanged`` or ``orphan``. Key order and spacing of the held properties do not
+    matter.
     """
     schema = encoded_type(definition.json_schema)
     respelled = F.to_json("stored", WITHOUT_NULLS)
-    spellings = F.array(_digest(F.col("properties_json")), _digest(respelled))
+    spellings = F.array(content_digest(vectors), content_digest(vectors, respelled))
     recency = [name for name in ("run_id", "version", "stored_at") if name in held.columns]
-    supplied = [name for name in VECTOR_COLUMNS if name in objects.columns]
     digested = with_stored_fields(held, schema).select(
-        *OBJECT_KEY, spellings.alias("spellings"), *supplied, *recency
+        *OBJECT_KEY, spellings.alias("spellings"), *recency
     )
-    pairs = line_up(OBJECT_KEY, source=(objects, order_by), held=(digested, recency))
-    same = F.array_contains("held.spellings", _digest(F.col("source.properties_json")))
-    for name in supplied:
-        given, stored = F.col("source")[name], F.col("held")[name]
-        if name != "vector":
-            given, stored = (F.sort_array(F.map_entries(named)) for named in (given, stored))
-        same &= given.eqNullSafe(stored)
+    pairs = line_up(OBJECT_KEY, source=(digests, ["rank", "digest"]), held=(digested, recency))
     state = (
         F.when(F.col("held").isNull(), "new")
         .when(F.col("source").isNull(), "orphan")
-        .when(same, "unchanged")
+        .when(F.array_contains("held.spellings", F.col("source.digest")), "unchanged")
         .otherwise("changed")
     )
-    return pairs.select(*OBJECT_KEY, state.alias("sync_state"), "source")
+    return pairs.select(*OBJECT_KEY, state.alias("sync_state"))
 
 
 def fingerprint_contents(held: DataFrame, definition: ClassDefinition) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import InvalidRowsError, OptionError
+from vectorload.functions.faults import IS_FAULTY, REJECT
 from vectorload.operators.objects import (
     accepted,
     all_or_error,
@@ -41,11 +42,7 @@ def load(
     """
     require_append(mode)
     parsed = LoadOptions.of(options, **more)
-    objects = plan_objects(rows, parsed)
-    if parsed.quarantine:
-        return deliver(with_rejects_inline(objects, parsed.roles.order_by), parsed)
-    sendable, _ = screen(objects, parsed)
-    return deliver(one_per_id(sendable, parsed.roles), parsed)
+    return deliver(ready_to_deliver(plan_objects(rows, parsed), parsed), parsed)
 
 
 def prepare(rows: DataFrame, options: Mapping[str, Any] | None = None, /, **more: Any) -> DataFrame:
@@ -66,6 +63,14 @@ def plan_objects(rows: DataFrame, options: LoadOptions) -> DataFrame:
     return build_objects(rows, fetch_class(rows.sparkSession, options), options.roles)
 
 
+def ready_to_deliver(objects: DataFrame, options: LoadOptions) -> DataFrame:
+    """An object frame as ``deliver`` takes it: with its rejects if there is a quarantine."""
+    if options.quarantine:
+        return with_rejects_inline(objects, options.roles.order_by)
+    sendable, _ = screen(objects, options)
+    return one_per_id(sendable, options.roles)
+
+
 def screen(objects: DataFrame, options: LoadOptions) -> tuple[DataFrame, int]:
     """Deal with an object frame's faulty rows. Returns what to send and how many were set aside."""
     if options.quarantine is None and not options.check_first:
@@ -73,6 +78,35 @@ def screen(objects: DataFrame, options: LoadOptions) -> tuple[DataFrame, int]:
     return accepted(objects), set_aside(rejected(objects), options)
 
 
+class Outline(NamedTuple):
+    """The ``sendable`` objects, a saved table of their ``keys``, and the count of the others."""
+
+    sendable: DataFrame
+    keys: DataFrame
+    rejected: int
+
+
+def outline(
+    objects: DataFrame, options: LoadOptions, keys: Sequence[Column | str], scratch: storage.Scratch
+) -> Outline:
+    """:func:`screen` for a load that plans on a few ``keys`` before it reads any payload.
+
+    One pass finds the rejects and writes the keys of the other rows to ``scratch``, where planning
+    can read them as often as it likes.
+    """
+    if options.quarantine is None and not options.check_first:
+        sendable = all_or_error(objects)
+        return Outline(sendable, scratch.save(sendable.select(*keys)), 0)
+    if options.quarantine is None:
+        saved = scratch.save(objects.select(*keys, IS_FAULTY))
+        # The error's rows must outlive the scratch folder, so they come from the source.
+        count = 0 if saved.where(IS_FAULTY).isEmpty() else set_aside(rejected(objects), options)
+    else:
+        saved = scratch.save(with_rejects_inline(objects).select(*keys, IS_FAULTY, REJECT))
+        count = set_aside(saved.where(IS_FAULTY).select(f"{REJECT}.*"), options)
+    return Outline(accepted(objects), saved.where(~F.col(IS_FAULTY)).drop(IS_FAULTY, REJECT), count)
+
+
 def one_per_id(objects: DataFrame, roles: Roles) -> DataFrame:
     """The latest of the accepted ``objects`` per id if there is an ``orderBy``, or else all."""
     return latest_objects(objects, roles.order_by) if roles.order_by else objects

@@ -15,7 +15,7 @@ from vectorload.operators import batching
 from vectorload.operators.batching import SEGMENT
 from vectorload.operators.objects import traced
 from vectorload.options import LoadOptions
-from vectorload.plans.load import plan_objects, screen
+from vectorload.plans.load import outline, plan_objects, screen
 from vectorload.sinks.delivery import client_class, deliver, ship_with_tasks
 from vectorload.sinks.sender import REQUEST_GROUP
 from vectorload.sources.topics import POSITION, STRETCH_OFFSETS
@@ -50,20 +50,23 @@ def load_by_shard(
     if ids_repeat and client_class(parsed).keeps_versions:
         roles = replace(roles, version="offset_no")
     parsed = replace(parsed, roles=roles)
-    objects, _ = screen(plan_objects(rows, parsed), parsed)
+    position = {name: F.col("trace")[name] for name in POSITION}
+    placed = plan_objects(rows, parsed).withColumns(position)
 
-    placed = objects.withColumns({name: F.col("trace")[name] for name in POSITION})
     sizes = (parsed.batch_size, stretch_offsets)
-    if not ids_repeat:
-        receipts = _send(batching.with_even_segments(placed, *sizes), parsed)
-    elif not roles.version:
-        receipts = _send(batching.with_whole_shards(placed), parsed)
-    else:
-        ship_with_tasks()
-        with storage.Scratch(rows.sparkSession) as scratch:
+    with storage.Scratch(rows.sparkSession) as scratch:
+        if not ids_repeat:
+            sendable, keys, _ = outline(placed, parsed, POSITION, scratch)
+            segmented = batching.with_even_segments(sendable, *sizes, positions=keys)
+        elif not roles.version:
+            segmented = batching.with_whole_shards(screen(placed, parsed)[0])
+        else:
+            ship_with_tasks()
+            sendable, keys, _ = outline(placed, parsed, [*POSITION, "object_id"], scratch)
             # Once written, the cuts have a known size, and Spark broadcasts them if it is small.
-            cuts = scratch.save(batching.find_cuts(placed, *sizes, save=scratch.save))
-            receipts = _send(batching.with_segments(placed, cuts, stretch_offsets), parsed)
+            cuts = scratch.save(batching.find_cuts(keys, *sizes, save=scratch.save))
+            segmented = batching.with_segments(sendable, cuts, stretch_offsets)
+        receipts = _send(segmented, parsed)
     shard_batch_no = F.col("trace.first_batch_no") + F.col("batch_in_group") - 1
     return receipts.select(
         "trace.topic", "trace.shard_no", shard_batch_no.cast("int").alias("shard_batch_no"), "*"

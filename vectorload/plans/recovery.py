@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import contextlib
 import itertools
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 
 from vectorload import storage
 from vectorload.errors import OptionError
-from vectorload.operators.objects import rank_columns, traced
+from vectorload.operators.objects import OBJECT_KEY, accepted, rank_columns, traced
 from vectorload.operators.receipts import pending_keys, unacknowledged
 from vectorload.options import LoadOptions
-from vectorload.plans.load import one_per_id, plan_objects, screen
+from vectorload.plans.load import one_per_id, outline, plan_objects, ready_to_deliver
 from vectorload.sinks.delivery import Delivery, deliver
 
 
@@ -25,14 +24,17 @@ def resume(
 ) -> Delivery:
     """Load ``rows`` as ``load`` would, but send no object that the receipts ``log`` acknowledge.
 
-    What is pending is worked out from keys alone, and only then are its rows fetched and encoded.
-    Each id is sent once. The new receipts trace each object's number of earlier_sends.
+    What is pending is worked out from keys alone, which are read in the pass that sets the rejects
+    aside. Only then are its rows fetched and encoded. Each id is sent once. The new receipts trace
+    each object's number of earlier_sends.
     """
     parsed = _with_stable_ids(LoadOptions.of(options, **more))
-    objects, rejected_count = screen(plan_objects(rows, parsed), parsed)
     own_log = log.where(F.col("class_name") == parsed.class_name)
-    with _still_to_send(objects, parsed, own_log) as left:
-        return replace(deliver(left, parsed), rejected=rejected_count)
+    with storage.Scratch(rows.sparkSession) as scratch:
+        source = outline(plan_objects(rows, parsed), parsed, OBJECT_KEY, scratch)
+        pending = scratch.save(pending_keys(source.keys, own_log))
+        left = _still_to_send(source.sendable, parsed, own_log, pending)
+        return replace(deliver(left, parsed), rejected=source.rejected)
 
 
 @dataclass(frozen=True)
@@ -49,17 +51,23 @@ def redeliver(
     """Load ``rows``, then resend what failed until nothing is left or a delivery gets none through.
 
     What is left after each delivery is worked out from its receipts and written under ``folder``,
-    so every delivery reads only what it sends and no plan grows from one to the next.
+    so every delivery reads only what it sends and no plan grows from one to the next. The first
+    also sets the rejects aside.
     """
     parsed = _with_stable_ids(LoadOptions.of(options, **more, onFailure="record"))
-    objects, _ = screen(plan_objects(rows, parsed), parsed)
-    left = traced(one_per_id(objects, parsed.roles), "earlier_sends", F.lit(0).cast("bigint"))
+    objects, never = plan_objects(rows, parsed), F.lit(0).cast("bigint")
+    due = traced(ready_to_deliver(objects, parsed), "earlier_sends", never)
+    left = traced(one_per_id(accepted(objects), parsed.roles), "earlier_sends", never)
     deliveries = []
     for number in itertools.count(1):
-        delivery = deliver(left, parsed)
+        delivery = deliver(due, parsed)
         deliveries.append(delivery)
-        with _still_to_send(left, parsed, delivery.receipts, F.col("trace.earlier_sends")) as rest:
-            left = storage.write_table(rest, f"{folder}/after={number}")
+        log = delivery.receipts
+        with storage.Scratch(rows.sparkSession) as scratch:
+            # A delivery that records its failures leaves a receipt for every key.
+            pending = scratch.save(pending_keys(log, log))
+            rest = _still_to_send(left, parsed, log, pending, F.col("trace.earlier_sends"))
+            due = left = storage.write_table(rest, f"{folder}/after={number}")
         if delivery.failed == 0 or delivery.delivered == 0:
             return Redelivery(deliveries, left)
 
@@ -70,13 +78,14 @@ def _with_stable_ids(options: LoadOptions) -> LoadOptions:
     return options
 
 
-@contextlib.contextmanager
 def _still_to_send(
-    objects: DataFrame, options: LoadOptions, log: DataFrame, sent_before: Column | int = 0
-) -> Iterator[DataFrame]:
-    """The unacknowledged objects, tracing as earlier_sends those in ``log`` and before it."""
-    with storage.Scratch(objects.sparkSession) as scratch:
-        pending = scratch.save(pending_keys(objects, log))
-        left = unacknowledged(objects, rank_columns(options.roles), log, pending)
-        sends = F.col("earlier_sends") + sent_before
-        yield traced(left, "earlier_sends", sends).drop("earlier_sends")
+    objects: DataFrame,
+    options: LoadOptions,
+    log: DataFrame,
+    pending: DataFrame,
+    sent_before: Column | int = 0,
+) -> DataFrame:
+    """The ``pending`` objects, tracing as earlier_sends those in ``log`` and before it."""
+    left = unacknowledged(objects, rank_columns(options.roles), log, pending)
+    sends = F.col("earlier_sends") + sent_before
+    return traced(left, "earlier_sends", sends).drop("earlier_sends")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from vectorload import storage
 from vectorload.errors import OptionError
 from vectorload.operators.conform import as_sent
-from vectorload.operators.objects import OBJECT_KEY, build_objects, rank_columns
-from vectorload.operators.reconcile import compare_objects
+from vectorload.operators.groups import join_on, latest_by_key
+from vectorload.operators.objects import OBJECT_KEY, build_objects, rank_columns, vector_columns
+from vectorload.operators.reconcile import compare_digests, content_digest
+from vectorload.operators.sieve import Sieve
 from vectorload.options import LoadOptions
-from vectorload.plans.load import screen
+from vectorload.plans.load import outline
 from vectorload.sinks.delivery import deliver, fetch_class
 
 
@@ -31,22 +33,27 @@ def sync(
     ``held`` is what the target holds, in the shape of the object table. Returns the sync_state
     of every object on either side. The comparison is written to ``folder`` before anything is
     sent, so the result does not change when the target does.
+
+    Only digests are compared, and those of ``rows`` are taken in the pass that sets the rejects
+    aside. Vectors count if the options name any. A second pass fetches what is due, so the shuffle
+    of properties and vectors follows what has changed.
     """
     parsed = LoadOptions.of(options, **more)
     roles = parsed.roles
     if roles.generates_ids:
         raise OptionError("Generated ids match no stored object; give id or idFrom")
     definition = fetch_class(rows.sparkSession, parsed)
-    objects, _ = screen(build_objects(rows, definition, roles), parsed)
-
-    compared = compare_objects(
-        objects,
-        rank_columns(roles),
-        held.where(F.col("class_name") == parsed.class_name),
-        as_sent(definition, roles),
-    )
-    is_due = F.col("sync_state").isin("new", "changed")
-    only_due = compared.withColumn("source", F.when(is_due, F.col("source")))
-    plan = storage.write_table(only_due, folder)
-    deliver(plan.where(is_due).select(*OBJECT_KEY, "source.*"), parsed)
-    return plan.drop("source")
+    vectors = vector_columns(roles)
+    ranks = (value.alias(f"rank_{n}") for n, value in enumerate([F.lit(0), *rank_columns(roles)]))
+    order = [F.struct(*ranks).alias("rank"), content_digest(vectors).alias("digest")]
+    own = held.where(F.col("class_name") == parsed.class_name)
+    with storage.Scratch(rows.sparkSession) as scratch:
+        objects = build_objects(rows, definition, roles)
+        sendable, digests, _ = outline(objects, parsed, [*OBJECT_KEY, *order], scratch)
+        compared = compare_digests(digests, own, as_sent(definition, roles), vectors)
+        plan = storage.write_table(compared, folder)
+
+    due = plan.where(F.col("sync_state").isin("new", "changed")).select(*OBJECT_KEY)
+    likely = latest_by_key(Sieve(due).passed(sendable), OBJECT_KEY, order)
+    deliver(join_on(likely, due, OBJECT_KEY, "left_semi"), parsed)
+    return plan
