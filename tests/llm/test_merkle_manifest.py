@@ -64,6 +64,21 @@ def test_a_stored_manifest_tells_changed_rows_from_intact_ones(spark, tmp_path):
     assert dict(rows_of(proved, "doc_id", is_intact)) == {4: True, 5: False, 7: False, 39: True}
 
 
+def test_two_manifests_give_the_rows_that_were_added_removed_or_edited(spark, tmp_path):
+    before = [(n, "site", "en" if n % 3 else None, 0, "") for n in range(24)]
+    edited = (4, "site", "en", 0, None)
+    after = [*before[:4], edited, *before[5:21], *before[22:], before[22], before[22]]
+    old, new = (
+        write_manifest(frame(spark, rows, DOCUMENT_TYPES), str(tmp_path / name), block_height=3)
+        for name, rows in (("old", before), ("new", after))
+    )
+    expected = [(before[4], -1), (edited, 1), (before[21], -1), (before[22], 2)]
+    assert rows_of(old.changes_to(new), "row.doc_id", "leaf", "change") == ordered(
+        (row[0], plain_leaf(row), change) for row, change in expected
+    )
+    assert old.changes_to(old).isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
 def test_no_rows_have_no_root_and_one_row_is_its_own(spark, tmp_path, rows):
     manifest = write_manifest(frame(spark, rows, DOCUMENT_TYPES), str(tmp_path / "m"))

@@ -82,6 +82,27 @@ class Manifest:
         proved = self._descend(wanted, self.group_tiers, at_subroots)
         return proved.withColumn("root", F.lit(self.root).cast("string"))
 
+    def changes_to(self, later: Manifest) -> DataFrame:
+        """Each ``leaf`` that ``later`` has more or less often, with its ``row`` and ``change``.
+
+        Both must hash and keep the same columns. An edited row shows twice, with -1 and 1. Blocks
+        that both have cancel by their roots, so only the leaves of the others are counted: one
+        block for an edit, and the rest of its group for an insertion. Equal tables give no rows.
+        """
+        sides = [(self, F.lit(-1).alias("change")), (later, F.lit(1).alias("change"))]
+        net = F.sum("change").alias("change")
+        old, new = (side.group_tiers[0].select("node", sign) for side, sign in sides)
+        unmatched = old.union(new).groupBy("node").agg(net).where("change != 0")
+
+        def leaves(side: Manifest, sign: Column) -> DataFrame:
+            blocks = side.group_tiers[0].join(unmatched, "node", "left_semi").select(*_BLOCK)
+            placed = side.entries.select("tree", _block_no(side.block_height), "leaf", "row", sign)
+            return placed.join(blocks, _BLOCK, "left_semi")
+
+        old, new = (leaves(side, sign) for side, sign in sides)
+        counted = old.union(new).groupBy("leaf").agg(F.first("row").alias("row"), net)
+        return counted.where("change != 0")
+
     def _descend(self, wanted: DataFrame, tiers: list[DataFrame], above: DataFrame) -> DataFrame:
         """``wanted`` leaves of the lowest tier with their proofs, which end in that ``above``."""
         blocks, *upper = tiers
