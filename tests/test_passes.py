@@ -10,6 +10,7 @@ from vectorload.functions.ids import md5_id
 from vectorload.jobs.tables import SCHEMAS
 from vectorload.operators.objects import OBJECT_KEY, accepted, build_objects
 from vectorload.operators.receipts import REQUEST, pending_keys, unacknowledged
+from vectorload.operators.reconcile import content_digest
 from vectorload.operators.sieve import Sieve
 from vectorload.options import Roles
 from vectorload.plans import sync as syncing
@@ -102,6 +103,20 @@ def test_a_sync_shuffles_only_the_payloads_that_differ(spark, tmp_path, target,
     assert target.read("Note").count() == 5050 and max(shuffled) < 150
 
 
+def test_a_digest_ignores_the_order_of_names_but_not_the_shape_of_vectors(spark):
+    rows = [
+        (0, "{}", [("a", [0.0]), ("b", [1.0])], [("m", [[1.0, 2.0], [3.0]])]),
+        (1, "{}", [("b", [1.0]), ("a", [-0.0])], [("m", [[1.0, 2.0], [3.0]])]),
+        (2, "{}", [("a", [0.0]), ("b", [1.0])], [("m", [[1.0], [2.0, 3.0]])]),
+        (3, "{}", [("a", [0.0, None]), ("b", [1.0])], [("m", [[1.0, 2.0], [3.0]])]),
+        (4, "{}", None, None),
+    ]
+    types = "vectors map<string, array<float>>, multi_vectors map<string, array<array<float>>>"
+    objects = frame(spark, rows, f"n int, properties_json string, {types}")
+    digests = dict(rows_of(objects, "n", content_digest(["vectors", "multi_vectors"])))
+    assert digests[0] == digests[1] and len(set(digests.values()) - {None}) == 4
+
+
 def test_a_load_that_gives_up_still_sets_all_its_rejects_aside(spark, tmp_path):
     rows = spark.range(0, 25_000, 1, 1).select(
         F.when(F.col("id") % 5 > 0, md5_id(F.col("id").cast("string"))).alias("key"),
