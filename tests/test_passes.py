@@ -117,13 +117,14 @@ def test_a_digest_ignores_the_order_of_names_but_not_the_shape_of_vectors(spark)
     assert digests[0] == digests[1] and len(set(digests.values()) - {None}) == 4
 
 
-def test_a_load_that_gives_up_still_sets_all_its_rejects_aside(spark, tmp_path):
+@pytest.mark.parametrize("tables", [("quarantine", "receipts"), ("quarantine",)])
+def test_a_load_that_gives_up_still_sets_all_its_rejects_aside(spark, tmp_path, tables):
     rows = spark.range(0, 25_000, 1, 1).select(
         F.when(F.col("id") % 5 > 0, md5_id(F.col("id").cast("string"))).alias("key"),
         F.lit("refuse").alias("title"),
         F.col("id").alias("stars"),
     )
-    folders = {name: str(tmp_path / name) for name in ("quarantine", "receipts")}
+    folders = {name: str(tmp_path / name) for name in tables}
     options = {"className": "Note", "client": RecordingClient, "host": str(tmp_path), **folders}
     with pytest.raises(DeliveryError, match="not wanted"):
         vectorload.load(rows, options, id="key", retries=0)

@@ -185,20 +185,24 @@ def deliver(
     Receipts go to a new part of the ``receipts`` table, and are complete even if the delivery
     then raises :class:`DeliveryError`. ``with_replaced`` also keeps a receipt for each row that
     was replaced within its batch. The rejects of ``objects.with_rejects_inline`` go to a new part
-    of the ``quarantine``, in the same pass.
+    of the ``quarantine`` in the same pass, and are complete in that case too.
     """
     spark, run_id = objects.sparkSession, new_run_id()
     options, part = locate_target(spark, options), f"part={run_id}"
     requests = to_requests(objects, options, id_seed, is_mixed)
     has_rejects = REJECT in requests.columns
-    outcomes = _outcomes(requests, make_sender(options, run_id))
+    send = make_sender(options, run_id)
+    # A task that fails takes its rejects with it, so the error waits until they are written.
+    outcomes = _outcomes(requests, replace(send, raise_on_failure=False) if has_rejects else send)
     if not with_replaced:
         outcomes = outcomes.where(~F.col("outcome").eqNullSafe(sender.REPLACED))
 
     is_ok, is_reject = F.col("outcome") == sender.OK, F.col("outcome").isNull()
     gave_up = ~is_ok & (F.col("attempt_no") > options.retries)
-    counted, counts = {"delivered": is_ok, "failed": gave_up, "rejected": is_reject}, Observation()
-    outcomes = outcomes.observe(counts, *(F.count_if(c).alias(n) for n, c in counted.items()))
+    counted, seen = {"delivered": is_ok, "failed": gave_up, "rejected": is_reject}, Observation()
+    failure = F.min(F.when(gave_up, F.struct("object_id", "error_text"))).alias("failure")
+    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+    outcomes = outcomes.observe(seen, failure, *counts)
     written = None
     with _task_errors_unwrapped(), contextlib.ExitStack() as cleanup:
         if has_rejects and options.receipts:
@@ -211,9 +215,13 @@ def deliver(
             storage.write_once(rejects, options.quarantine, part)
         if not has_rejects and not options.receipts:
             outcomes.write.format("noop").mode("append").save()
-    result = Delivery(run_id, **counts.get, receipts=written)
+    observed = seen.get
+    result = Delivery(run_id, **{name: observed[name] for name in counted}, receipts=written)
     log.info("Run %s delivered %s objects and failed %s", run_id, result.delivered, result.failed)
     if result.failed and options.stop_on_failure:
+        if written is None:
+            first = sender.describe_failures([observed["failure"]])
+            raise DeliveryError(f"{first}. {result.failed} failed in all; receipts would name them")
         named = written.where(gave_up).select("object_id", "error_text").take(NAMED_IN_ERRORS)
         raise DeliveryError(f"{sender.describe_failures(named)}. All are in {options.receipts}")
     return result
