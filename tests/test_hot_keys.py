@@ -10,6 +10,7 @@ import vectorload
 from tests.helpers import MESSAGES, frame, message, ordered, properties_of, rows_of, uid
 from vectorload.operators import batching, changes, groups
 from vectorload.operators.repair import triage_ids
+from vectorload.streaming.queries import filled_in
 
 
 def test_latest_by_key_takes_whole_rows_and_treats_null_as_a_lowest_value_and_a_key(spark):
@@ -41,6 +42,43 @@ def test_every_row_of_a_split_group_meets_the_groups_result(spark):
     )
 
 
+@pytest.mark.parametrize(("span", "fan_out"), [(0, 2), (50, 4), (2**64, groups.FAN_OUT)])
+def test_totals_before_a_row_equal_a_plain_loop_for_any_blocks(spark, span, fan_out):
+    chance, rows, expected = random.Random(1), [], []
+    for key in ("a", None):
+        places = {-(2**63), 2**63 - 1, *range(-9, 9), *(n**9 for n in range(-60, 60))}
+        earlier = []
+        for place in (None, *sorted(places)):
+            value = chance.choice([None, *range(-5, len(rows))])
+            rows.append((key, place, value, value))
+            before = (sum(earlier), max(earlier)) if earlier else (None, None)
+            expected.append((key, place, *before))
+            earlier += [] if value is None else [value]
+    chance.shuffle(rows)
+    table = frame(spark, rows, "k string, place long, total long, most long")
+    totals = {"total": F.sum, "most": F.max}
+    found = groups.totals_before(table, ["k"], "place", totals, span, fan_out)
+    assert rows_of(found) == ordered(expected)
+
+
+def test_one_key_with_sparse_places_is_totalled_by_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("'hot' AS k", "id * 1000003 AS place", "1L AS n")
+    span = groups.widest_span(rows, ["k"], F.col("place"))
+    found = groups.totals_before(rows, ["k"], "place", {"n": F.sum}, span)
+    is_right = F.expr("coalesce(n, 0) * 1000003 = place")
+    per_task = found.withColumn("task", F.spark_partition_id()).groupBy("task")
+    with filled_in(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counts = dict(rows_of(per_task.agg(F.count_if(is_right)))).values()
+    assert sum(counts) == 20_000 and max(counts) < 4000
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_rows_are_numbered_through_dense_and_sparse_stretches(spark, count):
+    rows = spark.range(count).selectExpr("id % 2 AS k", "id", "bigint(pow(id - 100, 3)) AS at")
+    numbered = groups.number_rows(rows, ["k"], F.expr("at div 5000"), "at", "n", fan_out=12)
+    assert rows_of(numbered, "id", "n") == ordered((n, n // 2 + 1) for n in range(count))
+
+
 def test_repairs_overwrite_nothing(spark):
     one, two = uid(1), uid(2)
     rejects = [
@@ -171,13 +209,15 @@ def forwarded_by_a_plain_loop(messages):
             yield shard, offset, skipped.pop((shard, key), 0)
 
 
-@pytest.mark.parametrize("width", [1, 25, 10**6])
-def test_changes_are_found_across_stretches_and_across_calls(spark, width):
+@pytest.mark.parametrize(
+    ("width", "fan_out"), [(1, 10**6), (25, 10**6), (10**6, 10**6), (1, 20), (25, 20)]
+)
+def test_changes_are_found_across_stretches_and_across_calls(spark, width, fan_out):
     messages = list(changing_messages(width))
     memory, found = [], []
     for part in (messages[:240], messages[240:260], messages[260:]):
         marked = changes.mark_changes(frame(spark, part, MESSAGES), width)
-        links = changes.link_stretches(marked, frame(spark, memory, changes.MEMORY_TYPES))
+        links = changes.link_stretches(marked, frame(spark, memory, changes.MEMORY_TYPES), fan_out)
         found += rows_of(
             changes.forwarded(marked, links), "shard_no", "offset_no", "skipped_before"
         )

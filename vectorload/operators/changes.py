@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vectorload.operators.groups import FAN_OUT, totals_before, widest_span
 from vectorload.sources.topics import SHARD, STRETCH_OFFSETS, stretch_of_offset
 
 KEY = ["msg_key", *SHARD]
@@ -34,11 +35,12 @@ def mark_changes(messages: DataFrame, width: int = STRETCH_OFFSETS) -> DataFrame
     return marked.withColumn("earlier_change", F.max("change").over(earlier))
 
 
-def link_stretches(marked: DataFrame, memory: DataFrame) -> DataFrame:
+def link_stretches(marked: DataFrame, memory: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
     """One row per stretch of a key, saying how it follows on from those before it.
 
     Ranks count a key's messages from the last forwarded one in ``memory``, which takes part as a
-    stretch before all others.
+    stretch before all others. No task sees much more than ``fan_out`` stretches of a key, even if
+    offsets are so sparse that each message has its own. ``marked`` is looked at right away.
     """
     stretches = marked.groupBy(*_STRETCH).agg(
         F.count("*").alias("size"),
@@ -52,19 +54,21 @@ def link_stretches(marked: DataFrame, memory: DataFrame) -> DataFrame:
         F.col("digest").alias("first"),
         F.col("digest").alias("last"),
     )
-    in_order = Window.partitionBy(*KEY).orderBy(F.col("stretch").asc_nulls_first())
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    span = widest_span(marked, SHARD, F.col("stretch"))
     linked = stretches.unionByName(remembered, allowMissingColumns=True).withColumns(
+        {"start": F.col("size"), "before": F.struct("stretch", "last")}
+    )
+    linked = totals_before(linked, KEY, "stretch", {"start": F.sum, "before": F.max}, span, fan_out)
+    linked = linked.withColumns(
         {
-            "start": F.coalesce(F.sum("size").over(earlier), F.lit(0)),
-            "opens_changed": ~F.col("first").eqNullSafe(F.lag("last").over(in_order)),
+            "start": F.coalesce("start", F.lit(0)),
+            "opens_changed": ~F.col("first").eqNullSafe(F.col("before.last")),
         }
-    )
+    ).drop("before")
     own_forward = F.col("start") + F.coalesce("last_change", F.when(F.col("opens_changed"), 1))
-    linked = linked.withColumn("own_forward", own_forward)
-    return linked.withColumn("earlier_forward", F.max("own_forward").over(earlier)).where(
-        F.col("stretch").isNotNull()
-    )
+    linked = linked.withColumns({"own_forward": own_forward, "earlier_forward": own_forward})
+    linked = totals_before(linked, KEY, "stretch", {"earlier_forward": F.max}, span, fan_out)
+    return linked.where(F.col("stretch").isNotNull())
 
 
 def forwarded(marked: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from vectorload.functions.columns import column
 
 # Into how many parts a group is split when all its rows have to meet their group's result.
 SALTS = 1024
+# About how many rows of a key one task adds up in a running total.
+FAN_OUT = 1 << 17
 
 
 def latest_by_key(
@@ -86,6 +88,48 @@ def with_group_best(
     return join_on(salted, totals, [key, "_salt"], "inner").drop("_salt")
 
 
+def widest_span(rows: DataFrame, keys: Sequence[str], place: Column) -> int:
+    """About how far apart the values of the integer ``place`` lie within a key. Runs at once."""
+    spans = rows.groupBy(*keys).agg((F.max(place).cast("double") - F.min(place)).alias("_span"))
+    return int(spans.agg(F.max("_span")).first()[0] or 0)
+
+
+def totals_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    place: str,
+    totals: Mapping[str, Callable[[Column], Column]],
+    span: int,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Replace each column in ``totals`` by its sum, min or max over the earlier rows of the key.
+
+    ``place`` is an integer column that is unique within a key; null comes first. The first row gets
+    null. A window would put a whole key into one task. Here places form blocks of ``fan_out``, and
+    those form blocks again, until the ``span`` of :func:`widest_span` fits into one. Each block is
+    then handed the totals before it as one more row. A wrong ``span`` changes the cost only.
+    """
+
+    def running(table: DataFrame, parts: Sequence[str], *order: Column) -> DataFrame:
+        in_order = Window.partitionBy(*parts).orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return table.withColumns({name: total.over(earlier) for name, total in summed.items()})
+
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+    summed = {name: total(column(name)) for name, total in totals.items()}
+    if span < fan_out:
+        return running(rows, keys, column(place))
+    block = F.call_function("div", column(place), F.lit(fan_out))
+    blocks = rows.groupBy(*keys, block.alias(place))
+    blocks = blocks.agg(*(total.alias(name) for name, total in summed.items()))
+    carried = totals_before(blocks, keys, place, totals, span // fan_out, fan_out)
+    own = rows.withColumns({"_block": block, "_is_own": F.lit(True)})
+    stacked = own.unionByName(carried.withColumnRenamed(place, "_block"), allowMissingColumns=True)
+    totalled = running(stacked, [*keys, "_block"], F.col("_is_own"), column(place))
+    return totalled.where("_is_own").drop("_block", "_is_own")
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -93,20 +137,20 @@ def number_rows(
     order_by: Column | str,
     name: str,
     narrow: DataFrame | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Number the rows of each non-null key from 1, without bringing a key into one task.
 
-    ``stretch`` cuts a key's rows into runs of bounded length and never falls as ``order_by``
-    rises. Rows are numbered inside their stretch, and only the stretches' sizes are added up.
-    Those are counted in ``narrow`` if it is given: the same rows, with just the columns needed.
+    The integer ``stretch`` cuts a key's rows into runs of bounded length and never falls as
+    ``order_by`` rises. Rows are numbered inside their stretch, and :func:`totals_before` adds up
+    the stretches' sizes, so these may be as short as one row. They are counted, and their span is
+    measured right away, in ``narrow`` if it is given: the same rows, with just the columns needed.
     """
-    cut = rows.withColumn("_stretch", stretch)
-    in_order = Window.partitionBy(*keys).orderBy("_stretch")
-    start = F.sum("count").over(in_order) - F.col("count")
-    sizes = (rows if narrow is None else narrow).groupBy(*keys, stretch.alias("_stretch")).count()
-    starts = sizes.select(*keys, "_stretch", start.alias("_start"))
+    counted = rows if narrow is None else narrow
+    sizes = counted.groupBy(*keys, stretch.alias("_stretch")).agg(F.count("*").alias("_start"))
+    span = widest_span(counted, keys, stretch)
+    starts = totals_before(sizes, keys, "_stretch", {"_start": F.sum}, span, fan_out)
     inside = Window.partitionBy(*keys, "_stretch").orderBy(order_by)
-    numbered = cut.join(starts, [*keys, "_stretch"])
-    return numbered.withColumn(name, F.col("_start") + F.row_number().over(inside)).select(
-        *map(column, rows.columns), name
-    )
+    number = F.coalesce("_start", F.lit(0)) + F.row_number().over(inside)
+    numbered = rows.withColumn("_stretch", stretch).join(starts, [*keys, "_stretch"])
+    return numbered.withColumn(name, number).select(*map(column, rows.columns), name)
