@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCS, documents, with_clashing_columns, words_of
 from vectorload.llm.jobs import SCORING_VOCABULARY
-from vectorload.llm.lattice import Lattice, PieceTrie
+from vectorload.llm.lattice import Lattice, LongLattice, PieceTrie
 from vectorload.llm.lm_scoring import read_piece_model, score_documents
 from vectorload.llm.tasks import tokenizer_file
 
@@ -40,6 +41,17 @@ def test_the_recursions_equal_a_list_of_all_segmentations(words):
     assert lattice.expected_counts(np.arange(1, len(words) + 1)) == pytest.approx(uses)
 
 
+@settings(deadline=None)
+@given(st.text("ab", min_size=1, max_size=11).map(str.encode), st.integers(1, 12))
+def test_the_recursions_in_blocks_equal_a_list_of_all_segmentations(word, block):
+    lattice = LongLattice(word, PieceTrie(PIECES), np.log(WEIGHTS), block)
+    ways = [(way, WEIGHTS[way].prod()) for way in segmentations(b" " + word)]
+    total = sum(weight for _, weight in ways)
+    uses = sum(np.bincount(way, minlength=len(PIECES)) * weight / total for way, weight in ways)
+    assert lattice.log_likelihoods() == pytest.approx([math.log(total)])
+    assert lattice.expected_counts(np.array([3])) == pytest.approx(3 * uses)
+
+
 @pytest.fixture(scope="module")
 def model():
     return read_piece_model(tokenizer_file(SCORING_VOCABULARY))
@@ -78,3 +90,28 @@ def test_one_round_learns_the_expected_counts_of_the_training_texts_alone(spark,
     scores = {row.doc_id: row.score for row in scored.collect()}
     assert scores == pytest.approx({n: plain_score(content, adapted) for n, content in rows})
     assert scores[100] > plain_score("qwv zyx", model) + 5
+
+
+def test_long_and_short_words_are_learned_from_and_scored_alike(spark, model):
+    long_words = ["thereafter" * 2000, "漢字かな" * 1000]
+    rows = [(1, f"a {long_words[0]} b"), (2, long_words[1]), (3, f"b {long_words[0]}")]
+    words = pa.array([word.encode() for word in ("a", "b", *long_words)])
+    lattice = Lattice(words, PieceTrie(model.pieces), np.log(model.probabilities[:-1]))
+    counts = np.append(lattice.expected_counts(np.array([1, 2, 2, 1])), len(rows))
+    counts += 10_000 * model.probabilities
+    adapted = replace(model, probabilities=counts / counts.sum())
+    scored = score_documents(documents(spark, rows), model, F.lit(True), rounds=1)
+    scores = {row.doc_id: row.score for row in scored.collect()}
+    assert scores == pytest.approx({n: plain_score(content, adapted) for n, content in rows})
+
+
+def test_a_word_of_a_megabyte_is_covered_once_by_its_pieces_in_little_memory(model):
+    word, trie = b"0123456789thereafter" * 50_000, PieceTrie(model.pieces)
+    tracemalloc.start()
+    try:
+        lattice = LongLattice(word, trie, np.log(model.probabilities[:-1]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    covered = lattice.expected_counts(np.array([1])) @ list(map(len, model.pieces))
+    assert covered == pytest.approx(len(word) + 1, rel=1e-3) and peak < 20 * len(word)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import exp, inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ class PieceTrie:
         self._targets = np.array([edges[edge] for edge in self._edges.tolist()], np.int64)
         self._pieces = np.full(len(edges) + 1, -1)
         self._pieces[list(ending)] = list(ending.values())
+        self.longest = max(map(len, pieces))
 
     def occurrences(self, content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and number of each piece in ``content``, walking from all bytes."""
@@ -88,3 +90,54 @@ class Lattice:
         for edges in steps:
             np.logaddexp.at(totals, targets[edges], totals[sources[edges]] + self._weight[edges])
         return totals
+
+
+class LongLattice:
+    """:class:`Lattice` for a single long word, which has no others to advance with.
+
+    The recursions go edge by edge. Edges are found a ``block`` of bytes at a time and then
+    forgotten, so the word costs two numbers per byte, however many pieces overlap in it.
+    """
+
+    def __init__(self, word: bytes, trie: PieceTrie, log_weights: np.ndarray, block: int = 1 << 13):
+        self._content, self._trie, self._weights = b" " + word, trie, log_weights
+        self._firsts = range(0, len(self._content), block)
+        self._forward = self._totals(origin=0)
+        for nodes, tail, head, piece in map(self._edges, self._firsts):
+            _follow(self._forward[nodes], tail, head, log_weights[piece])
+
+    def log_likelihoods(self) -> np.ndarray:
+        return self._forward[-1:].copy()
+
+    def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
+        backward, counts = self._totals(origin=-1), np.zeros(len(self._weights))
+        for nodes, tail, head, piece in map(self._edges, reversed(self._firsts)):
+            weight = self._weights[piece]
+            _follow(backward[nodes], head[::-1], tail[::-1], weight[::-1])
+            through = self._forward[nodes][tail] + weight + backward[nodes][head]
+            counts += np.bincount(piece, np.exp(through - self._forward[-1]), len(counts))
+        return counts * word_counts[0]
+
+    def _totals(self, origin: int) -> np.ndarray:
+        totals = np.full(len(self._content) + 1, -np.inf)
+        totals[origin] = 0
+        return totals
+
+    def _edges(self, first: int) -> tuple[slice, np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes that a block reaches, and the edges that leave it, by their places in those."""
+        nodes = slice(first, first + self._firsts.step + self._trie.longest)
+        start, length, piece = self._trie.occurrences(self._content[nodes])
+        own = np.argsort(start, kind="stable")[: np.count_nonzero(start < self._firsts.step)]
+        return nodes, start[own], start[own] + length[own], piece[own]
+
+
+def _follow(totals: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray):
+    """Add what each edge brings from its source to its target's total, in order and in place."""
+    values = totals.tolist()
+    for source, target, weight in zip(sources.tolist(), targets.tolist(), weights.tolist()):
+        brought, so_far = values[source] + weight, values[target]
+        if brought > so_far:
+            values[target] = brought + log1p(exp(so_far - brought))
+        elif brought > -inf:
+            values[target] = so_far + log1p(exp(brought - so_far))
+    totals[:] = values

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorload import storage
-from vectorload.llm.lattice import Lattice, PieceTrie
+from vectorload.llm.lattice import Lattice, LongLattice, PieceTrie
 from vectorload.llm.tasks import Columns, map_partitions, map_texts, plain_text, slices
 from vectorload.llm.words import Words, offsets_of, sums_between
 from vectorload.storage import Scratch
@@ -38,6 +38,8 @@ _LONGEST_BROADCAST_WORD = 64
 # A task adds up its counts whenever it has gathered so many.
 _COUNTS_IN_MEMORY = 500_000
 _LATTICE_BYTES = 1 << 17
+# Too few words of more bytes than this fit into one lattice for sharing it to pay.
+_LONG_WORD = 1 << 13
 
 _SUMS = ["n_known", "log_counts", "log_likelihood"]
 
@@ -94,8 +96,8 @@ def score_documents(
     smoothed counts of whole tokens, ``n_known`` tokens seen in training, and ``train_tokens``.
     A null or empty text is the end mark alone. Repeated rows are counted and scored again, and a
     row for which ``is_training`` is null is not learned from. An empty table gives no rows, and
-    other columns are not read. Time is linear in a text's length, but an unbroken word is slow:
-    some ten seconds a pass, and 500 MB of memory, for each megabyte of it.
+    other columns are not read. Time and memory are linear in a text's length, even if it is one
+    unbroken word.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")
@@ -168,12 +170,16 @@ def _count_words(rows: DataFrame) -> DataFrame:
 
 def _lattices(
     shared: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, Lattice]]:
+) -> Iterator[tuple[pa.RecordBatch, Lattice | LongLattice]]:
     trie = None
     for part in slices(batches, "word", max_bytes=_LATTICE_BYTES, max_rows=_LATTICE_BYTES):
         pieces, probabilities = shared.value
-        trie = trie or PieceTrie(pieces)
-        yield part, Lattice(part["word"], trie, np.log(probabilities[:-1]))
+        trie, weights = trie or PieceTrie(pieces), np.log(probabilities[:-1])
+        is_long = pc.binary_length(part["word"]).to_numpy() > _LONG_WORD
+        if short := part.filter(~is_long):
+            yield short, Lattice(short["word"], trie, weights)
+        for row in np.flatnonzero(is_long).tolist():
+            yield part.slice(row, 1), LongLattice(part["word"][row].as_py(), trie, weights)
 
 
 def _share(words: DataFrame, model: PieceModel) -> Broadcast:
