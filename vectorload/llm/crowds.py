@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from vectorload.llm.alignment import Passages, possible_passages
 from vectorload.llm.identity import KEY
-from vectorload.llm.joins import join_totals, with_repeated_hash
+from vectorload.llm.joins import join_totals
+from vectorload.llm.repeats import repeated_rows
 from vectorload.llm.spans import has_earlier_source, not_within, place, shingles_of
 from vectorload.llm.tasks import Columns, map_partitions, slices
 from vectorload.llm.words import mix, run_hashes
@@ -35,7 +36,12 @@ _Choice = Callable[[Passages, dict[str, np.ndarray]], tuple[np.ndarray, np.ndarr
 
 
 def shingles_in_doubt(
-    matches: DataFrame, runs: DataFrame, words: DataFrame, passages: Passages, scratch: Scratch
+    matches: DataFrame,
+    runs: DataFrame,
+    words: DataFrame,
+    passages: Passages,
+    scratch: Scratch,
+    n_buckets: int,
 ) -> DataFrame:
     """The repeated shingles around the members of each class in which ``runs`` leave one uncut.
 
@@ -49,12 +55,13 @@ def shingles_in_doubt(
         later = members.where(has_earlier_source())
         in_doubt = not_within(later, runs, passages.anchor - 1).select("hash").distinct()
         members = join_totals(members, in_doubt, "hash", "left_semi")
-        shingles = map_partitions(
+        shingles = repeated_rows(
             members.groupBy(*KEY).agg(F.collect_set("at").alias("centres")).join(words, KEY),
             functools.partial(_surroundings, passages),
             "id long, version long, at int, hash long, passage long",
+            n_buckets,
         )
-        return with_repeated_hash(shingles, scratch)
+        return scratch.save(shingles)
 
 
 def first_and_typical_sources(

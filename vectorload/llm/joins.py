@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vectorload.storage import Scratch
-
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``totals``, a result of grouping by ``key``, so that a hot key is split.
@@ -14,11 +12,3 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     itself it finishes the aggregation in the join's own tasks, and then cannot.
     """
     return rows.join(totals.hint("rebalance"), key, how)
-
-
-def with_repeated_hash(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``rows`` whose ``hash`` another has too, as a table in ``scratch``."""
-    with Scratch(rows.sparkSession) as early:
-        rows = early.save(rows)
-        repeated = early.save(rows.groupBy("hash").count().where("count > 1").select("hash"))
-        return scratch.save(rows.join(repeated.hint("shuffle_hash"), "hash", "left_semi"))

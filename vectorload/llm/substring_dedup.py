@@ -30,8 +30,9 @@ from vectorload.llm import crowds, spans
 from vectorload.llm.alignment import Passages
 from vectorload.llm.compact_windows import signature_windows
 from vectorload.llm.identity import KEY, doc_id_of, key_columns, wrapped
-from vectorload.llm.joins import join_totals, with_repeated_hash
-from vectorload.llm.tasks import Columns, map_partitions, plain_text, slices
+from vectorload.llm.joins import join_totals
+from vectorload.llm.repeats import buckets_for, repeated_rows
+from vectorload.llm.tasks import Columns, plain_text, slices
 from vectorload.llm.words import Words, run_hashes
 from vectorload.storage import Scratch
 
@@ -82,28 +83,32 @@ def _with_cuts(docs: DataFrame, passages: Passages) -> DataFrame:
 
 def _find_runs(docs: DataFrame, passages: Passages) -> DataFrame:
     """Per document with a repeat, the ``runs`` of shingles that repeat an earlier document."""
+    n_buckets = buckets_for(docs)
     with Scratch(docs.sparkSession) as scratch:
-        matches = _match_windows(docs, passages, scratch)
+        matches = _match_windows(docs, passages, scratch, n_buckets)
         words = scratch.save(spans.word_codes(docs, matches))
         verify = functools.partial(spans.verify, words=words, passages=passages, scratch=scratch)
         runs = verify(matches)
 
-        shingles = crowds.shingles_in_doubt(matches, runs, words, passages, scratch)
+        shingles = crowds.shingles_in_doubt(matches, runs, words, passages, scratch, n_buckets)
         for find_sources in (crowds.first_and_typical_sources, crowds.kept_sources):
             runs = runs.union(verify(find_sources(shingles, runs, passages, scratch)))
         run = F.struct("first", "end", doc_id_of(F.col("source_id")).alias("source_id"))
         return storage.materialize(runs.groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
 
 
-def _match_windows(docs: DataFrame, passages: Passages, scratch: Scratch) -> DataFrame:
+def _match_windows(
+    docs: DataFrame, passages: Passages, scratch: Scratch, n_buckets: int
+) -> DataFrame:
     """Windows whose signature two documents have, with the first of them and how many they are."""
-    windows = map_partitions(
+    windows = repeated_rows(
         docs.select(*key_columns(), plain_text()),
         functools.partial(_windows, passages),
         "id long, version long, at int, hash long",
+        n_buckets,
     )
     with Scratch(docs.sparkSession) as early:
-        shared = with_repeated_hash(windows, early)
+        shared = early.save(windows)
         classes = shared.groupBy("hash").agg(
             F.min(spans.place()).alias("source"),
             F.count("*").alias("count"),
