@@ -90,7 +90,7 @@ def repeated_shingles(
             return True
         return is_cut.find(0, max(at - length, 0), at + length) < 0
 
-    for at, near in seeds.tolist():
+    for at, near in hopeful_seeds(own, source, seeds, passages).tolist():
         if is_done(at, near):
             continue
         # A shingle that recurs within a window may be its centre at either place.
@@ -110,6 +110,30 @@ def repeated_shingles(
     return found
 
 
+def hopeful_seeds(
+    own: np.ndarray, source: np.ndarray, seeds: np.ndarray, passages: Passages
+) -> np.ndarray:
+    """The ``seeds``, less those around which too few shingles are shared for any passage.
+
+    In neither text does a chain leave a cluster of shared shingles whose gaps it can cross.
+    Shingles are compared by 16 bits here, which can only make a cluster larger.
+    """
+    step = max(passages.max_gap + 1, passages.anchor)
+    short = [shingles.astype(np.uint16) for shingles in (own, source)]
+    for side in (1, 0):
+        in_other = np.zeros(1 << 16, bool)
+        in_other[short[1 - side]] = True
+        (places,) = in_other.take(short[side]).nonzero()
+        if len(places) < passages.min_shared:
+            return seeds[:0]
+        (lasts,) = (places[1:] - places[:-1] > step).nonzero()
+        if len(lasts):
+            bounds = np.concatenate([[-1], lasts, [len(places) - 1]])
+            is_large = bounds[1:] - bounds[:-1] >= passages.min_shared
+            seeds = seeds[is_large[places[lasts].searchsorted(seeds[:, side])]]
+    return seeds
+
+
 def possible_passages(places: np.ndarray, passages: Passages) -> list[slice]:
     """The stretches of ascending ``places`` that could be passages, if a source had those shingles.
 
