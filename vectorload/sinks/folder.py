@@ -28,6 +28,8 @@ from vectorload.storage import arrow_location
 TENANT_BUCKETS = 8
 
 _STORED = ["tenant_name", "object_id", "properties_json", *VECTOR_COLUMNS, "version"]
+# About what it takes to hold a request, apart from its values.
+_REQUEST_BYTES = 2 << 10
 
 
 def tenant_bucket(tenant: str | None) -> int:
@@ -40,11 +42,14 @@ class FolderClient(Client):
     A task's files become visible when it finishes, under names that depend only on the run and
     the partition. A task that is lost leaves nothing visible, and one that is run twice replaces
     its own files.
+
+    Requests are gathered until they take ``buffer_bytes`` of memory, and are then written as one
+    row group per file. So a task's memory does not grow with the objects that it sends.
     """
 
     request_format = COLUMNS
     keeps_versions = True
-    buffer_bytes = 64 << 20
+    buffer_bytes = 16 << 20
 
     def __init__(self, connection: Connection, run_id: int):
         super().__init__(connection, run_id)
@@ -81,8 +86,11 @@ class FolderClient(Client):
         bucket = tenant_bucket(objects["tenant_name"][0].as_py())
         folder = f"{self._folder}/class_name={class_name}/tenant_bucket={bucket}"
         self._clock = max(self._clock + 1, time.time_ns() // 1000)
-        self._buffered[folder].append((objects, self._clock))
-        self._buffered_bytes += objects.nbytes
+        stored = objects.select([name for name in _STORED if name in objects.schema.names])
+        # A request may be a slice, and only a copy lets go of the rows that it was cut from.
+        copy = pa.concat_batches([stored])
+        self._buffered[folder].append((copy, self._clock))
+        self._buffered_bytes += copy.get_total_buffer_size() + _REQUEST_BYTES
         return {}
 
     def finish(self) -> None:
@@ -118,7 +126,6 @@ class FolderClient(Client):
             stored_at = np.repeat(clocks, [len(request) for request in requests])
             objects = (
                 pa.Table.from_batches(requests)
-                .select([name for name in _STORED if name in requests[0].schema.names])
                 .combine_chunks()
                 .append_column("stored_at", pa.array(stored_at, pa.timestamp("us")))
                 .append_column("run_id", pa.array(np.full(len(stored_at), self.run_id)))
