@@ -1,5 +1,7 @@
 """Streams over several micro-batches, with late rows, restarts and replays."""
 
+import contextlib
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tests.helpers import (
     uid,
 )
 from tests.test_hot_keys import changing_messages, forwarded_by_a_plain_loop
+from tests.test_passes import counting_reads
 from vectorload.jobs.classes import CLASSES_BY_FOLDER
 from vectorload.jobs.streams.files import account_for_files, load_arrived_files
 from vectorload.jobs.tables import SCHEMAS
@@ -26,7 +29,7 @@ from vectorload.sources import topics
 from vectorload.sources.parquet import stream_parquet
 from vectorload.streaming import changes, progress
 from vectorload.streaming import load as streaming_load
-from vectorload.streaming.queries import CATCH_UP
+from vectorload.streaming.queries import CATCH_UP, held
 
 NOTES = "stars bigint, title string"
 
@@ -199,6 +202,45 @@ def test_last_values_outlast_restarts_replays_and_snapshots(spark, tmp_path, inb
     assert len(found) > len(expected) and ordered(set(found)) == expected
 
 
+def test_one_pass_over_a_micro_batch_plans_its_forwarding(spark, tmp_path, inbox, monkeypatch):
+    counters, read_before_forwarding = [], []
+
+    @contextlib.contextmanager
+    def held_and_counted(rows):
+        with held(rows):
+            counted, reads = counting_reads(rows)
+            counters.append(reads)
+            yield counted
+
+    monkeypatch.setattr(changes, "held", held_and_counted)
+    drop_file(inbox, [message(n, b"same", key=f"k{n % 3}") for n in range(10)], MESSAGES)
+    changes.forward_changes(
+        stream_parquet(spark, str(inbox), MESSAGES),
+        lambda _: read_before_forwarding.append(sum(reads.value for reads in counters)),
+        str(tmp_path / "c"),
+        CATCH_UP,
+    ).awaitTermination()
+    assert read_before_forwarding == [10]
+
+
+def test_last_values_outlast_empty_keyless_and_repeated_messages(spark, tmp_path, inbox):
+    found = []
+    for arrived in (
+        [],
+        [message(0, None, key="a"), message(1, b"", key=""), message(1, b"", key="")],
+        [message(2, b"no key")],
+        [message(3, None, key="a"), message(4, b"", key="a"), message(2**62, None, key="")],
+    ):
+        drop_file(inbox, arrived, MESSAGES)
+        changes.forward_changes(
+            stream_parquet(spark, str(inbox), MESSAGES),
+            lambda changed: found.append(rows_of(changed, "offset_no", "skipped_before")),
+            str(tmp_path / "c"),
+            CATCH_UP,
+        ).awaitTermination()
+    assert found == [[], [(0, 0), (1, 0)], [], [(4, 1), (2**62, 1)]]
+
+
 def test_last_values_before_a_snapshot_are_retired(spark, tmp_path, inbox, monkeypatch):
     monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
     found = []

@@ -35,12 +35,15 @@ def mark_changes(messages: DataFrame, width: int = STRETCH_OFFSETS) -> DataFrame
     return marked.withColumn("earlier_change", F.max("change").over(earlier))
 
 
-def link_stretches(marked: DataFrame, memory: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
+def link_stretches(
+    marked: DataFrame, memory: DataFrame, fan_out: int = FAN_OUT, span: int | None = None
+) -> DataFrame:
     """One row per stretch of a key, saying how it follows on from those before it.
 
     Ranks count a key's messages from the last forwarded one in ``memory``, which takes part as a
     stretch before all others. No task sees much more than ``fan_out`` stretches of a key, even if
-    offsets are so sparse that each message has its own. ``marked`` is looked at right away.
+    offsets are so sparse that each message has its own. ``marked`` is looked at right away, unless
+    the widest ``span`` of a shard's stretches is given.
     """
     stretches = marked.groupBy(*_STRETCH).agg(
         F.count("*").alias("size"),
@@ -54,7 +57,8 @@ def link_stretches(marked: DataFrame, memory: DataFrame, fan_out: int = FAN_OUT)
         F.col("digest").alias("first"),
         F.col("digest").alias("last"),
     )
-    span = widest_span(marked, SHARD, F.col("stretch"))
+    if span is None:
+        span = widest_span(marked, SHARD, F.col("stretch"))
     linked = stretches.unionByName(remembered, allowMissingColumns=True).withColumns(
         {"start": F.col("size"), "before": F.struct("stretch", "last")}
     )

@@ -88,10 +88,16 @@ def with_group_best(
     return join_on(salted, totals, [key, "_salt"], "inner").drop("_salt")
 
 
-def widest_span(rows: DataFrame, keys: Sequence[str], place: Column) -> int:
-    """About how far apart the values of the integer ``place`` lie within a key. Runs at once."""
+def widest_span(
+    rows: DataFrame, keys: Sequence[str], place: Column, default: int | None = 0
+) -> int | None:
+    """About how far apart the values of the integer ``place`` lie within a key. Runs at once.
+
+    It is ``default`` if there are no such values.
+    """
     spans = rows.groupBy(*keys).agg((F.max(place).cast("double") - F.min(place)).alias("_span"))
-    return int(spans.agg(F.max("_span")).first()[0] or 0)
+    widest = spans.agg(F.max("_span")).first()[0]
+    return default if widest is None else int(widest)
 
 
 def totals_before(

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorload import storage
 from vectorload.errors import OptionError
 from vectorload.operators import changes
-from vectorload.operators.groups import latest_by_key
+from vectorload.operators.groups import latest_by_key, widest_span
 from vectorload.sources.topics import SHARD, STRETCH_OFFSETS
 from vectorload.streaming.queries import held, start_query
 
@@ -51,10 +51,10 @@ def forward_changes(
         history = _history(spark, folder, range(snapshot, epoch))
         with held(changes.mark_changes(batch, stretch_offsets)) as marked:
             keys = marked.select(*changes.KEY).distinct()
-            touched = [row.bucket for row in keys.select(bucket).distinct().collect()]
+            span, touched = _span_and_buckets(marked, bucket)
             needed = history.where(F.col("bucket").isin(touched))
             needed = needed.join(keys, changes.KEY, "left_semi")
-            with held(changes.link_stretches(marked, _latest(needed))) as links:
+            with held(changes.link_stretches(marked, _latest(needed), span=span)) as links:
                 forward(changes.forwarded(marked, links))
                 memory = changes.updated_memory(links).withColumn("epoch", F.lit(epoch))
                 memory = memory.withColumn("bucket", bucket)
@@ -109,6 +109,17 @@ def _bucket_count(spark: SparkSession, folder: str, wanted: int | None) -> int:
     return recorded[0]
 
 
+def _span_and_buckets(marked: DataFrame, bucket: Column) -> tuple[int, list[int]]:
+    """A micro-batch's span of stretches and the buckets that its keys fall in, from one pass."""
+    seen = Observation()
+    # Spark prunes no columns below an observation.
+    narrow = marked.select(*SHARD, "stretch", bucket)
+    observed = narrow.observe(seen, F.collect_set("bucket").alias("buckets"))
+    span = widest_span(observed, SHARD, F.col("stretch"), default=None)
+    # Spark drops an empty table from the plan, and its observation with it.
+    return (0, []) if span is None else (span, seen.get["buckets"])
+
+
 def _history(spark: SparkSession, folder: str, epochs: range) -> DataFrame:
     schema = f"{changes.MEMORY_TYPES}, epoch bigint, bucket int"
     if not epochs:
