@@ -6,7 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of
+from tests.helpers import executed_nodes, frame, rows_of
 from tests.llm.corpus import ODD_DOCS, documents, prose, text, with_clashing_columns
 from vectorload.llm.imatch import Subsets, fingerprint_texts, fit_lexicon, likeness
 
@@ -100,6 +100,18 @@ def test_odd_rows_have_fingerprints_without_python(spark):
     assert sorted(row.doc_id for row in rows if row.n_terms) == [9004, 9005, 9010]
 
 
+@pytest.mark.parametrize("broadcast_terms", [0, 1000])
+def test_a_key_changes_no_row_and_spares_a_join_its_shuffle(spark, broadcast_terms):
+    docs = documents(spark, ODD_DOCS * 2).withColumn("row", F.md5("text"))
+    lexicon, key = lexicon_of(spark, ["one", "çödé"]), ["doc_id", "row"]
+    options = {"keep": ["text", *key], "broadcast_terms": broadcast_terms}
+    keyed = fingerprint_texts(docs, lexicon, key=key, **options)
+    assert rows_of(keyed) == rows_of(fingerprint_texts(docs, lexicon, **options))
+    nodes = executed_nodes(docs.select(*key).join(keyed.hint("merge"), key))
+    shuffled = [columns for name, columns, _ in nodes if name == "Exchange"]
+    assert shuffled and not [columns for columns in shuffled if "fingerprint" in columns]
+
+
 def test_an_empty_table_has_no_lexicon_and_no_fingerprints(spark):
     docs = documents(spark, [])
     lexicon = fit_lexicon(docs)

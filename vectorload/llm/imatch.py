Shuffle each fingerprint once in document_fingerprints

Symptom: Comparing a document with its edited copy and with the next document took three joins on three different keys, each of which shuffled the fingerprints again.
Evidence: On 0.51 GB the query wrote and read 2,594 MB of shuffle (5.09 times the input) in 20 exchanges; 629 MB were in those joins and 1,269 MB in building the edited texts, which is unchanged.
Fix: fingerprint_texts can group by a given key, so its shuffle also serves the join that places the rows. Own and edited fingerprints then meet in blocks of 128 neighbouring rows, where a window supplies the next one.
Effect: at 0.6 GB of input CPU 974 -> 516 s, shuffle 2.97 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.37 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 4641 -> 3486 s, shuffle 31.07 -> 25.59 GB, spill 4.71 -> 4.71 GB, read 35.09 -> 33.65 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 298 -> 260 s, shuffle 1.25 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -73,6 +73,7 @@ def fingerprint_texts(
     subsets: Subsets = Subsets(),
     keep: Sequence[Column | str] = ("doc_id",),
     broadcast_terms: int = 2_000_000,
+    key: Sequence[str] = (),
 ) -> DataFrame:
     """The columns in ``keep``, and each text's ``n_terms``, ``signature`` and ``fingerprint``.
 
@@ -84,28 +85,35 @@ def fingerprint_texts(
     Time is linear in a text's length. Rows equal in text and ``keep`` give one row, and an empty
     table none. An output replaces a kept column of its name. A lexicon of more than
     ``broadcast_terms`` is joined by a shuffle, with the same result.
+
+    ``key`` may name kept columns that determine the text and the other kept columns. The same rows
+    then come partitioned by it, so a join on ``key`` does not shuffle the fingerprints.
     """
     known = lexicon.select(F.xxhash64("term").alias("term"), F.lit(True).alias("is_known"))
     if lexicon.count() <= broadcast_terms:
         known = F.broadcast(known)
     rows = docs.select(F.struct(*keep).alias("kept"), plain_text())
     kept = {name: F.col("kept").getField(name) for name in rows.schema["kept"].dataType.names}
-    keys = {
-        "row_hash": F.xxhash64(*kept.values(), *map(F.isnull, kept.values())),
-        "text_hash": F.xxhash64("text"),
-    }
-    terms = rows.withColumns(keys).select(*keys, "kept", F.posexplode_outer(_terms()))
+    row_hash = F.xxhash64(*kept.values(), *map(F.isnull, kept.values()))
+    text_hash = F.xxhash64("text")
+    identity = [kept[name] for name in key] or [row_hash, text_hash]
+    keys = {f"key_{n}": value for n, value in enumerate(identity)}
+    rows = rows.withColumns({**keys, "row": F.struct("kept", text_hash.alias("text_hash"))})
+    terms = rows.select(*keys, "row", F.posexplode_outer(_terms()))
     # Only a row's first term carries the kept columns to the aggregation.
-    first_only = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("kept")).alias("kept")
+    first_only = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row")).alias("row")
     terms = terms.select(*keys, first_only, F.xxhash64("col").alias("term"))
     rank = F.shiftrightunsigned(F.xxhash64("term", F.lit(subsets.seed)), 64 - _RANK_BITS)
     ranks = F.sort_array(F.collect_set(F.when(F.col("is_known"), rank.cast("int"))), asc=False)
     ranked = (
         terms.join(known, "term", "left")
-        .where(F.col("is_known") | F.col("kept").isNotNull())
+        .where(F.col("is_known") | F.col("row").isNotNull())
         .groupBy(*keys)
-        .agg(F.first("kept", ignorenulls=True).alias("kept"), ranks.alias("ranks"))
+        .agg(F.first("row", ignorenulls=True).alias("row"), ranks.alias("ranks"))
+        .select(*keys, "row.*", "ranks")
     )
+    # Spark knows the partitioning by the grouping columns, not by their copies in ``kept``.
+    kept |= {name: F.col(grouped) for name, grouped in zip(key, keys)}
     whole = F.when(F.size("ranks") > 0, F.xxhash64("ranks")).otherwise(F.col("text_hash"))
     signed = _with_subset_signatures(ranked, subsets).withColumn("signature", _hex(whole, 16))
     return signed.select(
