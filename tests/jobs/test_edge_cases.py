@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import drop_file, ordered, rows_of
+from tests.helpers import MESSAGES, drop_file, message, ordered, rows_of, uid
 from vectorload.jobs import all_jobs
 from vectorload.jobs.tables import SCHEMAS
 
@@ -54,3 +54,21 @@ def test_geo_and_phone_values_must_not_repeat_their_own_keys(run):
         + [(1, "geo_json", "bad_json"), (2, "geo_json", "bad_json")]
         + [(3, "geo_json", "bad_coordinate")]
     )
+
+
+def test_routed_topics_account_for_stale_repeated_and_odd_messages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vectorload.jobs.tables.micro_batch_bytes", lambda _: 1)
+    one = {"id_column": uid(1)}
+    first = [message(0, one, topic=topic, minute=9) for topic in ("games", "people", "vectors")]
+    first += [message(0, None, topic=topic) for topic in ("bulletins", "bulletins", "news", None)]
+    second = [message(1, one, topic="games")] * 2 + [message(1, b"", topic="people")] * 2
+    for arrived in (first, second):
+        drop_file(tmp_path / "topic_messages.parquet", arrived, MESSAGES)
+    assert rows_of(JOBS["stream_route_topics"](spark, str(tmp_path))) == [
+        ("bulletins", "Bulletin", 1, 0, 1),
+        ("games", "Game", 3, 0, 1),
+        ("news", None, 1, 1, 0),
+        ("people", "Person", 3, 2, 1),
+        ("vectors", "OwnVector", 1, 1, 0),
+        (None, None, 1, 1, 0),
+    ]

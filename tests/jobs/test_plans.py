@@ -87,3 +87,11 @@ def test_routed_messages_are_scanned_and_parsed_once(spark, tables):
     messages = read_table(spark, tables, "topic_messages")
     plan = plan_of(accepted(routed_objects(messages, {"games": route, "people": route})))
     assert (nodes(plan).count("Scan"), plan.count("parseJson")) == (1, 1)
+
+
+def test_the_account_of_routed_topics_reads_the_receipts_once_and_no_content(runs):
+    plan = plan_of(runs(JOBS["stream_route_topics"])[0])
+    scans = re.findall(r"ReadSchema: .*", plan)
+    assert len([scan for scan in scans if "outcome" in scan]) == 1
+    assert not [scan for scan in scans if re.search("properties_json|vector", scan)]
+    assert nodes(plan).count("Exchange") == 2

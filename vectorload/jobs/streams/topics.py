@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,15 +137,15 @@ def stream_route_topics(
     messages = stream_table(spark, data_dir, "topic_messages")
     route_messages(messages, ROUTES, options, CATCH_UP).awaitTermination()
 
-    taken = [
-        work.traced(definition).select(
-            F.lit(topic), "class_name", F.coalesce("trace.row_count", F.lit(1)), F.lit(False)
-        )
-        for topic, definition in CLASSES_BY_TOPIC.items()
-    ]
+    topic_of_class = F.coalesce(
+        *(F.when(F.col("class_name") == fed.name, topic) for topic, fed in CLASSES_BY_TOPIC.items())
+    )
+    taken = work.traced(*CLASSES_BY_TOPIC.values(), only="row_count").select(
+        topic_of_class, "class_name", F.coalesce("trace.row_count", F.lit(1)), F.lit(False)
+    )
     rejected = work.quarantine().select("source.topic", "class_name", F.lit(1), F.lit(True))
     return (
-        functools.reduce(lambda a, b: a.union(b), taken, rejected)
+        rejected.union(taken)
         .toDF("topic", "class_name", "messages", "is_rejected")
         .groupBy("topic", "class_name")
         .agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from vectorload import storage
 from vectorload.classes import ClassDefinition
 from vectorload.errors import CountMismatchError
 from vectorload.operators.groups import line_up
+from vectorload.operators.objects import OBJECT_KEY
 from vectorload.operators.receipts import is_ok
 from vectorload.plans.load import read_quarantine
 from vectorload.sinks.delivery import read_receipts
@@ -67,19 +69,26 @@ class Workspace:
         """The objects that a class holds, with their ``properties``."""
         return with_properties(self.target.current(definition.name), definition)
 
-    def traced(self, definition: ClassDefinition) -> DataFrame:
-        """:meth:`current`, with each object's latest ``trace``."""
+    def traced(self, *definitions: ClassDefinition, only: str | None = None) -> DataFrame:
+        """:meth:`current` of one class, with each object's latest ``trace``.
+
+        With ``only``, objects come without their content, and the trace has just the latest value
+        of that field. Several classes may then be given, and share one pass over the receipts.
+        """
         traces = self.receipts().where(is_ok())
         if (unchanged := read_unchanged(self.spark, self.path("receipts"))) is not None:
             traces = traces.select(*unchanged.columns).union(unchanged)
-        own = traces.where(F.col("class_name") == definition.name)
-        paired = line_up(
-            KEY,
-            held=(self.target.read(definition.name), WRITE_ORDER),
-            receipt=(own.select(*KEY, "run_id", "trace"), ["run_id"]),
-        )
-        objects = paired.where(F.col("held").isNotNull()).select(*KEY, "held.*", "receipt.trace")
-        return with_properties(objects, definition)
+        names = [definition.name for definition in definitions]
+        key = OBJECT_KEY if len(names) > 1 else KEY
+        own = traces.where(F.col("class_name").isin(names)).select(*key, "run_id", "trace")
+        held = functools.reduce(lambda a, b: a.unionByName(b), map(self.target.read, names))
+        if only:
+            value = F.col("trace")[only]
+            own = own.where(value.isNotNull()).withColumn("trace", F.struct(value.alias(only)))
+            held = held.select(*key, *WRITE_ORDER)
+        paired = line_up(key, held=(held, WRITE_ORDER), receipt=(own, ["run_id"]))
+        objects = paired.where(F.col("held").isNotNull()).select(*key, "held.*", "receipt.trace")
+        return objects if only else with_properties(objects, *definitions)
 
     def check_count(self, definition: ClassDefinition, expected: int) -> None:
         """Raise unless :meth:`loaded` has so many objects."""
